@@ -1,14 +1,21 @@
 """Turning the sums of a pass over the examples into a model's next weights."""
 
+from collections import deque
 from typing import NamedTuple
 
 import numpy as np
 
+from topicsieve.learning.partition_sums import Weights
 from topicsieve.learning.settings import LINEAR_SVM, Setting
 
+_HISTORY = 5
+
 
 class Moments(NamedTuple):
-    """What one pass tells about a model's training examples. The arrays have one value per bucket."""
+    """What one pass tells about a model's training examples.
+
+    The arrays have one sum per bucket. `brevity` sums 1 / length over the examples that hold the bucket.
+    """
 
     n: float
     n_positives: float
@@ -16,10 +23,13 @@ class Moments(NamedTuple):
     counts: np.ndarray
     squares: np.ndarray
     positive_counts: np.ndarray
+    brevity: np.ndarray
 
     @classmethod
-    def from_sums(cls, sums: np.ndarray) -> "Moments":
-        return cls(sums[0], sums[1], *sums[2:].reshape(4, -1))
+    def from_sums(cls, sums: np.ndarray | float, width: int) -> "Moments":
+        """Unpack the total of `partition_sums.moments`, which is a plain 0 if there were no examples."""
+        sums = np.broadcast_to(sums, 2 + 5 * width)
+        return cls(sums[0], sums[1], *sums[2:].reshape(5, width))
 
     @property
     def idf(self) -> np.ndarray:
@@ -31,82 +41,106 @@ class Moments(NamedTuple):
         return float(np.log(max(self.n_positives, 0.5) / max(self.n - self.n_positives, 0.5)))
 
 
-def naive_bayes_weights(moments: Moments) -> np.ndarray:
-    """Each bucket's log ratio of likelihoods with add-one smoothing; 0 for a bucket that was never seen."""
-    seen = moments.counts > 0
+def naive_bayes_weights(moments: Moments) -> Weights:
+    """The log ratio of likelihoods, with add-one smoothing, of each bucket that was seen."""
+    seen = np.flatnonzero(moments.counts)
     positive, negative = moments.positive_counts[seen] + 1, (moments.counts - moments.positive_counts)[seen] + 1
-    weights = np.zeros(len(seen))
-    weights[seen] = np.log(positive / positive.sum()) - np.log(negative / negative.sum())
-    return weights
+    return Weights(moments.prior, seen, np.log(positive / positive.sum()) - np.log(negative / negative.sum()))
 
 
 class Descent:
-    """Proximal gradient descent with Barzilai-Borwein steps (Wright, Nowak and Figueiredo, 2009), one pass at a time.
+    """Orthant-wise quasi-Newton descent (Andrew and Gao, 2007) on one model's objective, one pass at a time.
 
     Ask for the `trial` model, sum its loss and gradient over the examples, and `observe` those sums, until `done`.
-    Steps are taken on centred features of unit variance, with the intercept as the last coordinate; centring is
-    folded into the intercept, so the examples stay sparse.
+    A point holds the weights of the buckets that vary, then the intercept for centred features. Centring is folded
+    into the intercept that is handed out, so the examples stay sparse.
     """
 
     def __init__(self, setting: Setting, moments: Moments):
         self.idf = moments.idf
+        self.done = not 0 < moments.n_positives < moments.n
         self._setting = setting
         self._n = max(moments.n, 1)
-        self._mean = moments.counts / self._n
-        deviation = np.sqrt(np.maximum(moments.squares / self._n - self._mean**2, 0))
-        self._free = (deviation > 0) & (self.idf > 0)
-        self._mean, self._deviation = self._mean[self._free], deviation[self._free]
-
-        # One unit of a coordinate is this many units of the coefficient that is penalised.
-        unit = np.ones(len(self._mean)) if setting.standardize else 1 / (self._deviation * self.idf[self._free])
-        self._l1 = np.append(setting.penalty * setting.l1_ratio * unit, 0)
-        self._l2 = np.append(setting.penalty * (1 - setting.l1_ratio) * unit**2, 0)
-
-        self._best = self._trial = np.append(np.zeros(len(unit)), moments.prior)
-        self._best_objective, self._gradient = np.inf, None
+        mean = moments.counts / self._n
+        variance = moments.squares / self._n - mean**2
+        self._buckets = free = np.flatnonzero((variance > 0) & (self.idf > 0))
+        self._mean = mean[free]
+
+        # The penalised coefficient is this many times the weight per token.
+        unit = np.append(np.sqrt(variance[free]) if setting.standardize else 1 / self.idf[free], 0)
+        self._l1 = setting.penalty * setting.l1_ratio * unit
+        self._l2 = setting.penalty * (1 - setting.l1_ratio) * unit**2
+        # The rare words of a text all move together. Unless each takes a smaller step, one long text stalls the rest.
+        self._pace = np.append(1 / (variance[free] * (1 + 1 / moments.brevity[free])), 1)
+
+        self._best = self._trial = np.append(np.zeros(len(free)), moments.prior)
+        self._objective, self._gradient = np.inf, None
+        self._history: deque[tuple[np.ndarray, np.ndarray, np.ndarray, float]] = deque(maxlen=_HISTORY)
         self._step = 0.25 if setting.classifier == LINEAR_SVM else 2.0
-        self._steps_taken = 0
-        self.done = not 0 < moments.n_positives < moments.n
+        self._n_observed = 0
 
-    def trial(self) -> tuple[np.ndarray, float]:
-        """The weights per token and the intercept to evaluate next."""
-        return self._on_counts(self._trial)
+    def trial(self) -> Weights:
+        """The model to evaluate next."""
+        return self._as_weights(self._trial)
 
-    def best(self) -> tuple[np.ndarray, float]:
-        """The weights per token and the intercept with the least objective so far."""
-        return self._on_counts(self._best)
+    def best(self) -> Weights:
+        """The model with the least objective so far."""
+        return self._as_weights(self._best)
 
     def observe(self, sums: np.ndarray) -> None:
-        """Take in the trial's summed loss and gradient, and choose the next trial."""
-        loss, by_intercept, by_weight = sums[0], sums[1], sums[2:][self._free]
-        objective = loss / self._n + self._penalties(self._trial).sum()
-        if objective <= self._best_objective:
-            gradient = np.append((by_weight - self._mean * by_intercept) / self._deviation, by_intercept) / self._n
-            if self._gradient is not None:
-                moved = self._trial - self._best
-                turned = (gradient - self._gradient) * (moved != 0)
-                if (curvature := (moved * turned).sum()) > 0:
-                    self._step = curvature / (turned**2).sum()
-            self._best, self._best_objective, self._gradient = self._trial, objective, gradient
+        """Take in the trial's summed loss and gradient. Go on from it if it is the best so far, else step back."""
+        point = self._trial
+        penalty = (self._l1 * np.abs(point) + self._l2 * point**2 / 2).sum()
+        objective = sums[0] / self._n + penalty
+        if objective <= self._objective:
+            loss_gradient = np.append(sums[2:][self._buckets] - self._mean * sums[1], sums[1]) / self._n
+            self.done = self._gap(point, penalty, loss_gradient) <= self._setting.tolerance
+            self._move_to(point, objective, loss_gradient + self._l2 * point)
         else:
-            self._step /= 3
-
-        self.done = self._steps_taken >= self._setting.max_iter or self._gap() <= self._setting.tolerance
-        self._steps_taken += 1
-        target = self._best - self._step * self._gradient
-        shrunk = np.sign(target) * np.maximum(np.abs(target) - self._step * self._l1, 0)
-        self._trial = shrunk / (1 + self._step * self._l2)
+            self._direction /= 4
 
-    def _penalties(self, point: np.ndarray) -> np.ndarray:
-        return self._l1 * np.abs(point) + self._l2 * point**2 / 2
+        self._n_observed += 1
+        self.done |= self._n_observed > self._setting.max_iter
+        self._trial = self._best + self._direction
+        self._trial[self._trial * self._orthant < 0] = 0
 
-    def _gap(self) -> float:
+    def _gap(self, point: np.ndarray, penalty: float, loss_gradient: np.ndarray) -> float:
         """How far the objective can still fall: the duality gap of the weights, plus the slope along the intercept."""
-        excess = np.maximum(np.abs(self._gradient) - self._l1, 0)
-        gaps = self._penalties(self._best) + self._best * self._gradient + excess**2 / np.maximum(2 * self._l2, 1e-12)
-        return gaps[:-1].sum() + abs(self._gradient[-1])
-
-    def _on_counts(self, point: np.ndarray) -> tuple[np.ndarray, float]:
-        weights = np.zeros(len(self._free))
-        weights[self._free] = free_weights = point[:-1] / self._deviation
-        return weights, float(point[-1] - (free_weights * self._mean).sum())
+        excess = _shrunk(loss_gradient, self._l1)
+        gaps = point * loss_gradient + excess**2 / np.maximum(2 * self._l2, 1e-15)
+        return penalty + gaps[:-1].sum() + abs(loss_gradient[-1])
+
+    def _move_to(self, point: np.ndarray, objective: float, gradient: np.ndarray) -> None:
+        if self._gradient is not None:
+            changed = np.flatnonzero(point != self._best)
+            moved, turned = point[changed] - self._best[changed], gradient[changed] - self._gradient[changed]
+            if (curvature := moved @ turned) > 1e-18:
+                self._history.append((changed, moved, turned, curvature))
+                self._step = curvature / (turned**2 @ self._pace[changed])
+        self._best, self._objective, self._gradient = point, objective, gradient
+
+        # A weight at zero may only leave it downhill, and no weight with an L1 penalty may cross it in one step.
+        at_zero = point == 0
+        downhill = -np.where(at_zero, _shrunk(gradient, self._l1), gradient + self._l1 * np.sign(point))
+        self._direction = self._newton_direction(downhill.copy())
+        self._direction[at_zero & (self._direction * downhill <= 0)] = 0
+        self._orthant = np.where(at_zero, downhill, point) * (self._l1 > 0)
+
+    def _newton_direction(self, direction: np.ndarray) -> np.ndarray:
+        """Correct a direction for the curvature that the last few steps have shown."""
+        shares = []
+        for changed, moved, turned, curvature in reversed(self._history):
+            shares.append(moved @ direction[changed] / curvature)
+            direction[changed] -= shares[-1] * turned
+        direction *= self._step * self._pace
+        for (changed, moved, turned, curvature), share in zip(self._history, reversed(shares)):
+            direction[changed] += (share - turned @ direction[changed] / curvature) * moved
+        return direction
+
+    def _as_weights(self, point: np.ndarray) -> Weights:
+        used = np.flatnonzero(point[:-1])
+        return Weights(float(point[-1] - point[used] @ self._mean[used]), self._buckets[used], point[used])
+
+
+def _shrunk(values: np.ndarray, by: np.ndarray) -> np.ndarray:
+    return np.sign(values) * np.maximum(np.abs(values) - by, 0)

@@ -8,17 +8,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+class Weights(NamedTuple):
+    """A linear model: each token in `buckets[i]` adds `values[i]` to the intercept."""
+
+    intercept: float
+    buckets: np.ndarray
+    values: np.ndarray
+
+
 class Request(NamedTuple):
-    """Which examples a model looks at, and the model's non-zero weights per token, if it has any yet."""
+    """Which examples a model looks at, and its weights, if it has any yet."""
 
     collection_id: str
     tokens: str
     width: int
     folds: tuple[int, ...]
+    weights: Weights | None = None
     hinge: bool = False
-    intercept: float = 0.0
-    buckets: np.ndarray | None = None
-    weights: np.ndarray | None = None
 
 
 class Examples(NamedTuple):
@@ -30,18 +36,19 @@ class Examples(NamedTuple):
 
 
 def moments(examples: Examples, request: Request) -> np.ndarray:
-    """The numbers of examples and of positives; then per bucket its holders, count, squared count and positive count."""
+    """The fields of `descent.Moments`, end to end."""
     labels, rows, buckets = examples
     cells, counts = np.unique(rows * request.width + buckets, return_counts=True)
     cell_rows, cell_buckets = np.divmod(cells, request.width)
-    summands = (None, counts, counts**2, counts * labels[cell_rows])
-    return np.concatenate([[len(labels), labels.sum()], *(np.bincount(cell_buckets, s, request.width) for s in summands)])
+    summands = (None, counts, counts**2, counts * labels[cell_rows], 1 / np.bincount(rows)[cell_rows])
+    per_bucket = (np.bincount(cell_buckets, summand, request.width) for summand in summands)
+    return np.concatenate([[len(labels), labels.sum()], *per_bucket])
 
 
 def margins(examples: Examples, request: Request) -> np.ndarray:
     weights = np.zeros(request.width)
-    weights[request.buckets] = request.weights
-    return request.intercept + np.bincount(examples.rows, weights[examples.buckets], len(examples.labels))
+    weights[request.weights.buckets] = request.weights.values
+    return request.weights.intercept + np.bincount(examples.rows, weights[examples.buckets], len(examples.labels))
 
 
 def loss_and_gradient(examples: Examples, request: Request) -> np.ndarray:

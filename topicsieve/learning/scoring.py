@@ -36,10 +36,10 @@ def model_table(
             "model_id": model_id,
             "collection_id": model.fit.collection_id,
             "trained_at": trained_at,
-            "intercept": model.intercept,
+            "intercept": model.weights.intercept,
             "weights": [
-                {"bucket": bucket, "idf": idf, "coefficient": coefficient}
-                for bucket, idf, coefficient in zip(model.buckets.tolist(), model.idf, model.coefficients)
+                {"bucket": bucket, "idf": idf, "coefficient": weight / idf}
+                for bucket, weight, idf in zip(model.weights.buckets, model.weights.values, model.idf)
             ],
         }
         for model_id, model in zip(ids or range(first_id, first_id + len(models)), models)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from topicsieve.functions.hashing import hash_codes, uniform
 from topicsieve.learning import partition_sums
 from topicsieve.learning.descent import Descent, Moments, naive_bayes_weights
-from topicsieve.learning.partition_sums import Request
+from topicsieve.learning.partition_sums import Request, Weights
 from topicsieve.learning.settings import LINEAR_SVM, N_FOLDS, NAIVE_BAYES, Fit
 from topicsieve.operators.evaluation import area_under_roc
 from topicsieve.runtime.session import ship_with_tasks
@@ -35,21 +35,11 @@ FAN_IN = Limit("spark.topicsieve.fanIn", 64)
 
 @dataclass(frozen=True, eq=False)
 class Model:
-    """A fitted model: margin = intercept + the sum, over a record's tokens, of idf * coefficient of the token's bucket.
-
-    The arrays list only the buckets with a coefficient other than 0.
-    """
+    """A fitted model. Each of its weights is a TF-IDF coefficient times the `idf` of its bucket."""
 
     fit: Fit
-    intercept: float
-    buckets: np.ndarray
+    weights: Weights
     idf: np.ndarray
-    coefficients: np.ndarray
-
-    @classmethod
-    def from_weights(cls, fit: Fit, weights: np.ndarray, intercept: float, idf: np.ndarray) -> "Model":
-        buckets = np.flatnonzero(weights)
-        return cls(fit, intercept, buckets, idf[buckets], weights[buckets] / idf[buckets])
 
 
 def with_random_folds(rows: DataFrame, key: str = "row_key") -> DataFrame:
@@ -109,24 +99,23 @@ class Trainer:
 
     def _fit_together(self, fits: Sequence[Fit]) -> Iterator[Model]:
         views = list(dict.fromkeys(_request(fit, fit.train_folds) for fit in fits))
-        moments_by_view = {
-            view: Moments.from_sums(np.zeros(2 + 4 * view.width) + sums)
-            for view, sums in zip(views, self._sum(views, partition_sums.moments))
-        }
+        totals = self._sum(views, partition_sums.moments)
+        moments_by_view = {view: Moments.from_sums(sums, view.width) for view, sums in zip(views, totals)}
         moments = {fit: moments_by_view[_request(fit, fit.train_folds)] for fit in fits}
         descents = {fit: Descent(fit.setting, moments[fit]) for fit in fits if fit.setting.classifier != NAIVE_BAYES}
 
         while moving := {fit: descent for fit, descent in descents.items() if not descent.done}:
-            trials = [_request(fit, fit.train_folds, *descent.trial()) for fit, descent in moving.items()]
+            trials = [_request(fit, fit.train_folds, descent.trial()) for fit, descent in moving.items()]
             for descent, sums in zip(moving.values(), self._sum(trials, partition_sums.loss_and_gradient)):
                 descent.observe(sums)
 
         for fit in fits:
             if fit in descents:
-                yield Model.from_weights(fit, *descents[fit].best(), descents[fit].idf)
+                weights = descents[fit].best()
+                yield Model(fit, weights, descents[fit].idf[weights.buckets])
             else:
                 weights = naive_bayes_weights(moments[fit])
-                yield Model.from_weights(fit, weights, moments[fit].prior, np.ones_like(weights))
+                yield Model(fit, weights, np.ones(len(weights.buckets)))
 
     def _sum(self, requests: Sequence[Request], measure: Callable) -> list[np.ndarray | float]:
         """One pass: the total of a measure over the examples of each request, or 0 if it has none."""
@@ -150,7 +139,7 @@ class Trainer:
     def _test(self, models: Sequence[Model], summarise: Callable[[DataFrame], DataFrame], figure: str) -> list:
         figures = []
         for wave in self._waves([model.fit for model in models]):
-            requests = [_test_request(model) for model in models[wave]]
+            requests = [_request(model.fit, model.fit.test_folds, model.weights) for model in models[wave]]
             in_task = partial(partition_sums.score_partition, requests=requests)
             scored = self._examples.mapInArrow(in_task, "request int, label int, margin double")
             found = dict(collect_small(summarise(scored).select("request", figure)))
@@ -158,15 +147,6 @@ class Trainer:
         return figures
 
 
-def _request(fit: Fit, folds: tuple[int, ...], weights: np.ndarray | None = None, intercept: float = 0.0) -> Request:
-    view = Request(fit.collection_id, fit.setting.tokens, fit.setting.num_features, folds)
-    if weights is None:
-        return view
-    buckets = np.flatnonzero(weights).astype(np.int32)
-    hinge = fit.setting.classifier == LINEAR_SVM
-    return view._replace(hinge=hinge, intercept=intercept, buckets=buckets, weights=weights[buckets])
-
-
-def _test_request(model: Model) -> Request:
-    view = _request(model.fit, model.fit.test_folds)
-    return view._replace(intercept=model.intercept, buckets=model.buckets, weights=model.idf * model.coefficients)
+def _request(fit: Fit, folds: tuple[int, ...], weights: Weights | None = None) -> Request:
+    hinge = weights is not None and fit.setting.classifier == LINEAR_SVM
+    return Request(fit.collection_id, fit.setting.tokens, fit.setting.num_features, folds, weights, hinge)

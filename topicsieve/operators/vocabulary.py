@@ -96,8 +96,8 @@ def approx_frequent_terms(records: DataFrame, share: float = 0.001) -> DataFrame
         .where("term IS NOT NULL")
         .groupBy(F.expr(f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group"))
         .agg(F.expr("count(*) AS n"), F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"))
-        .selectExpr("sum(n) AS total_terms", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
-        .where("total_terms > 0")
+        .groupBy(F.lit("all"))
+        .agg(F.expr("sum(n) AS total_terms"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
         .selectExpr("total_terms", f"inline(approx_top_k_estimate(sketch, {reported})) AS (term, est_count)")
         .where(f"est_count >= {0.9 * share}D * total_terms")
         .select("term", "est_count", "total_terms")

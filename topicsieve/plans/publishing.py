@@ -21,7 +21,7 @@ from topicsieve.sources.folders import clustered
 from topicsieve.sources.outputs import Outputs, Run
 from topicsieve.sources.score_files import read_score_files
 from topicsieve.sources.store import DocumentStore
-from topicsieve.sources.versions import Versions
+from topicsieve.sources.versions import write_version
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +37,12 @@ def load_scores(spark: SparkSession, folder: str, run: Run) -> DataFrame:
     return scores.parse_scores(lines)
 
 
+def write_histograms(spark: SparkSession, folder: str, run: Run) -> DataFrame:
+    """Write the histograms of all score files in a folder as one table, and return it as read back."""
+    bins = scores.probability_histogram(scores.parse_scores(read_score_files(spark, folder)))
+    return write_version(bins, f"{run.folder}/histograms")
+
+
 def import_scores(store: DocumentStore, saved_scores: DataFrame) -> DataFrame:
     """Load the newest score of each record id into the store, and return the store with each row's `outcome`."""
     return store.load(scores.newest_scores(saved_scores, ["record_id"]))
@@ -72,5 +78,4 @@ def export_relevant(records: DataFrame, current: DataFrame, folder: str) -> Data
     """
     relevant = scores.with_current_scores(records, current.where("prediction = 1"))
     rows = relevant.select("collection_id", "record_id", "raw_text", "run", "probability")
-    versions = Versions(records.sparkSession, folder, rows.schema)
-    return versions.write(clustered(rows, "collection_id"), partition_by=["collection_id"])
+    return write_version(clustered(rows, "collection_id"), folder, partition_by=["collection_id"])

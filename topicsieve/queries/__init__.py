@@ -3,3 +3,36 @@
 A query that writes files puts them in a new folder below `spark.topicsieve.outputDir`, or else below the cluster's
 shared folder, and logs where. The `*_sql` modules state the same results in DuckDB's SQL, for the tests.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = (
+    "records",
+    "words",
+    "patterns",
+    "labels",
+    "runs",
+    "classifiers",
+    "experiments",
+    "saved_models",
+    "scores",
+    "documents",
+    "streams",
+)
+
+
+def all_queries() -> dict[str, Query]:
+    """The public functions of the topic modules, by name."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

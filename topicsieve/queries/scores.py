@@ -5,8 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from topicsieve.operators import evaluation, scores
 from topicsieve.plans import publishing, training_sets
 from topicsieve.queries.archive import Archive, new_run
-from topicsieve.sources.score_files import read_score_files
-from topicsieve.sources.versions import Versions
 
 
 def _judged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,9 +24,7 @@ def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def probability_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the score files of all runs to a written table of ten-bin histograms."""
-    saved = scores.parse_scores(read_score_files(spark, Archive(spark, data_dir).score_files()))
-    bins = scores.probability_histogram(saved)
-    return Versions(spark, f"{new_run(spark).folder}/histograms", bins.schema).write(bins)
+    return publishing.write_histograms(spark, Archive(spark, data_dir).score_files(), new_run(spark))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,3 +56,8 @@ class Versions:
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.parquet(folders[number], partitionBy=list(partition_by))
         return self._spark.read.schema(rows.schema).parquet(folders[number]).select(rows.columns)
+
+
+def write_version(rows: DataFrame, root: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the table at `root` by writing its next version, and return the rows as read back."""
+    return Versions(rows.sparkSession, root, rows.schema).write(rows, partition_by=partition_by)
