@@ -14,8 +14,10 @@ def spark(tmp_path_factory):
     session = build_session(
         "topicsieve-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
+            # Tests run many tiny jobs, for which the optimizing compiler costs more than it gains.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that a result that depends on the session's time zone shows.

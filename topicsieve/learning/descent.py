@@ -62,7 +62,7 @@ class Descent:
         self._setting = setting
         self._n = max(moments.n, 1)
         mean = moments.counts / self._n
-        variance = moments.squares / self._n - mean**2
+        variance = (moments.squares - moments.counts * mean) / max(self._n - 1, 1)
         self._buckets = free = np.flatnonzero((variance > 0) & (self.idf > 0))
         self._mean = mean[free]
 

@@ -22,7 +22,7 @@ MARGIN_DECIMALS = 6
 
 _MODEL_COLUMNS = ["collection_id", "model_id", "intercept", "num_features"]
 # Spark searches a map from start to end, so a model's weights are dealt out to this many short maps.
-_SLOTS = 32
+_SLOTS = 256
 
 
 def model_table(
@@ -55,19 +55,22 @@ def newest_models(models: DataFrame) -> DataFrame:
 def feature_weights(models: DataFrame) -> DataFrame:
     """What one use of each `feature` adds to a model's margin. A model without usable entries keeps one null row.
 
-    A feature is a word or, for a hashed model, `<width>:<bucket>`. Repeated entries add up.
+    A feature is the 64-bit hash of a word or, for a hashed model, of its width and a bucket. Repeated entries add up.
     """
-    feature = "if(num_features IS NULL, word, concat(num_features, ':', bucket))"
+    usable = "idf * coefficient IS NOT NULL AND (word IS NOT NULL OR bucket IS NOT NULL)"
+    feature = "if(num_features IS NULL, xxhash64(word), xxhash64(num_features, bucket))"
     return (
         models.repartition("collection_id")
         .selectExpr(*_MODEL_COLUMNS, "inline_outer(weights)")
-        .groupBy(*_MODEL_COLUMNS, F.expr(f"if(idf * coefficient IS NULL, NULL, {feature}) AS feature"))
+        .groupBy(*_MODEL_COLUMNS, F.expr(f"if({usable}, {feature}, NULL) AS feature"))
         .agg(F.expr("sum(idf * coefficient) AS weight"))
     )
 
 
-def _hashed_features(tokens: str, width: int | str) -> str:
-    return f"transform({tokens}, token -> concat({width}, ':', pmod(hash(token), {width})))"
+def _features(tokens: str, width: int | str) -> str:
+    """SQL for the features of some tokens under a model of that width, which is NULL for a model of words."""
+    feature = f"if({width} IS NULL, xxhash64(token), xxhash64({width}, pmod(hash(token), {width})))"
+    return f"transform({tokens}, token -> {feature})"
 
 
 class Scorer:
@@ -77,10 +80,12 @@ class Scorer:
         entries = "collect_list(struct(feature, weight)) FILTER (WHERE feature IS NOT NULL)"
         self._packed = lookup_table(
             feature_weights(models)
-            .groupBy(*_MODEL_COLUMNS, F.expr(f"pmod(hash(feature), {_SLOTS}) AS slot"))
+            .groupBy(*_MODEL_COLUMNS, F.expr(f"int(coalesce(feature, 0) & {_SLOTS - 1}) AS slot"))
             .agg(F.expr(f"map_from_entries({entries}) AS weights"))
             .groupBy(*_MODEL_COLUMNS)
-            .agg(F.expr("map_from_entries(collect_list(struct(slot, weights))) AS slots"))
+            .agg(F.expr("collect_list(struct(slot, weights)) AS slots"))
+            .withColumn("slots", text.evaluated_once(F.map_from_entries("slots")))
+            .withColumn("slots", F.expr(f"transform(sequence(0, {_SLOTS - 1}), slot -> slots[slot])"))
         )
 
     def collections(self) -> DataFrame:
@@ -92,8 +97,8 @@ class Scorer:
 
         Weights are added in sorted order, so that the same tokens in any order give the very same number.
         """
-        features = f"sort_array(if(num_features IS NULL, {tokens}, {_hashed_features(tokens, 'num_features')}))"
-        weight = f"coalesce(slots[pmod(hash(feature), {_SLOTS})][feature], 0D)"
+        features = f"sort_array({_features(tokens, 'num_features')})"
+        weight = f"coalesce(slots[int(feature & {_SLOTS - 1})][feature], 0D)"
         margin = F.expr(f"aggregate({features}, intercept, (total, feature) -> total + {weight})")
         paired = records.join(self._packed, list(on))
         return paired.withColumn("margin", text.evaluated_once(margin)).drop("intercept", "num_features", "slots")
@@ -130,13 +135,13 @@ def assign_best_collection(records: DataFrame, models: DataFrame) -> DataFrame:
     """
     entries = collect_small(feature_weights(models))
     intercepts = {entry.collection_id: entry.intercept for entry in entries}
-    weights: dict[str, dict[str, float]] = {collection_id: {} for collection_id in sorted(intercepts)}
+    weights: dict[str, dict[int, float]] = {collection_id: {} for collection_id in sorted(intercepts)}
     for entry in entries:
         if entry.feature is not None:
             weights[entry.collection_id][entry.feature] = entry.weight
     owners, decimals = pa.array(list(weights), pa.string()), MARGIN_DECIMALS
     lookups = [
-        (intercepts[owner], pa.array(list(known), pa.string()), np.array([*known.values(), 0.0]))
+        (intercepts[owner], pa.array(list(known), pa.int64()), np.array([*known.values(), 0.0]))
         for owner, known in weights.items()
     ]
 
@@ -152,8 +157,8 @@ def assign_best_collection(records: DataFrame, models: DataFrame) -> DataFrame:
         fields = [owners.take(best), pa.array(margins[best, each]), pa.array(margins[own, each], mask=own < 0)]
         return pa.StructArray.from_arrays(fields, ["best_collection", "best_margin", "own_margin"])
 
-    widths = sorted({entry.num_features for entry in entries} - {None})
-    features = F.expr(f"sort_array(concat({', '.join(['words', *(_hashed_features('words', w) for w in widths)])}))")
+    widths = ["NULL", *sorted({entry.num_features for entry in entries} - {None})]
+    features = F.sort_array(F.concat(*(F.expr(_features("words", width)) for width in widths)))
     return (
         records.where(F.lit(bool(lookups)))
         .select("collection_id", "record_id", compare("collection_id", features).alias("fit"))

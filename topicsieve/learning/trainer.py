@@ -7,6 +7,7 @@ scans of the cached examples, and a large collection is shared by as many tasks
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -62,6 +63,7 @@ class Trainer:
 
     def __init__(self, examples: DataFrame):
         self._spark = examples.sparkSession
+        self._wave_size = WEIGHTS_PER_WAVE.of(self._spark)
         self._n_partitions = task_count(examples)
         # Ranges keep a partition to few collections, so that it returns few sums, and split a large one evenly.
         ranges = examples.repartitionByRange(self._n_partitions, "collection_id", "row_key")
@@ -88,9 +90,9 @@ class Trainer:
         return self._test(models, lambda scored: scored.groupBy("request").agg(loss), "loss")
 
     def _waves(self, fits: Sequence[Fit]) -> Iterator[slice]:
-        limit, start, weights = WEIGHTS_PER_WAVE.of(self._spark), 0, 0
+        start = weights = 0
         for position, fit in enumerate(fits):
-            if weights and weights + fit.setting.num_features > limit:
+            if weights and weights + fit.setting.num_features > self._wave_size:
                 yield slice(start, position)
                 start, weights = position, 0
             weights += fit.setting.num_features
@@ -122,10 +124,15 @@ class Trainer:
         in_task = partial(partition_sums.sum_partition, requests=requests, measure=measure)
         partials = self._examples.mapInArrow(in_task, "request int, total binary")
 
+        # Every partition may return sums for the widest collection. Merge them in Spark until they are few enough.
+        widths = Counter()
+        for request in requests:
+            widths[request.collection_id] += request.width
         n_parts, fan_in = self._n_partitions, FAN_IN.of(self._spark)
-        if n_parts > fan_in:
+        few_enough = max(1, self._wave_size // max(widths.values()))
+        if n_parts > few_enough:
             partials = partials.withColumn("part", F.spark_partition_id())
-        while n_parts > fan_in:
+        while n_parts > few_enough:
             n_parts = math.ceil(n_parts / fan_in)
             neighbours = partials.withColumn("part", F.expr(f"int(part DIV {fan_in})")).groupBy("request", "part")
             partials = neighbours.applyInArrow(partition_sums.merge_totals, "request int, part int, total binary")

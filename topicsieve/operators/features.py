@@ -8,14 +8,24 @@ from topicsieve.operators.ordering import top_rows
 from topicsieve.runtime.scratch import materialize
 from topicsieve.runtime.sizing import lookup_table
 
+_LONG_TEXT = 1000
+
 
 def word_counts(records: DataFrame) -> DataFrame:
-    """One row per record and distinct `word`, with its count as `tf`. Counted within the row, so nothing is shuffled."""
+    """One row per record and distinct `word`, with its count as `tf`. Nothing is shuffled.
+
+    Among a record's sorted words, a word's count is the distance from its first place to its last. Searching for the
+    first place is the fastest way for a short text; a long one is counted in a single sweep instead.
+    """
     others = [column for column in records.columns if column != "words"]
+    swept = F.when(F.expr(f"size(words) > {_LONG_TEXT}"), text.value_counts("words"))
+    searched = "if(get(words, place - 1) = word, place + 2 - array_position(words, word), 1)"
     return (
         records.withColumn("words", text.evaluated_once(F.sort_array("words")))
-        .select(*others, F.inline(text.value_counts("words")))
-        .withColumnsRenamed({"value": "word", "n": "tf"})
+        .withColumn("swept", swept)
+        .selectExpr("*", "posexplode(coalesce(swept.value, words)) AS (place, word)")
+        .where("swept IS NOT NULL OR get(words, place + 1) IS DISTINCT FROM word")
+        .selectExpr(*others, "word", f"coalesce(swept[place].n, {searched}) AS tf")
     )
 
 

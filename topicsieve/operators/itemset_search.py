@@ -11,33 +11,38 @@ _SETS_PER_BATCH = 50_000
 
 
 def search_shard(shard: pa.Table, keys: list[str], max_size: int | None) -> Iterator[pa.RecordBatch]:
-    """The sets of terms whose baskets weigh at least `min_weight`. Each set lists its rarest term first."""
+    """The sets of terms whose baskets weigh at least `min_weight`, each as a `core` that starts with its rarest term.
+
+    Without a size limit, terms that all baskets of a core hold are not searched but listed as `optional`: the core has
+    the same weight with any subset of them. A text with k terms and many copies then gives few rows instead of 2^k.
+    """
     baskets = shard["basket"].combine_chunks()
     terms = baskets.flatten().dictionary_encode()
     rows, columns = pc.list_parent_indices(baskets).to_numpy(), terms.indices.to_numpy()
-    weights = shard["weight"].to_numpy()
-    min_weight = shard["min_weight"][0].as_py()
-
-    def grow(prefix: list[int], candidates: np.ndarray, totals: np.ndarray, held: np.ndarray, weights: np.ndarray):
-        frequent = totals >= min_weight
-        candidates, totals, held = candidates[frequent], totals[frequent], held[:, frequent]
-        for place, (term, total) in enumerate(zip(candidates.tolist(), totals.tolist())):
-            found = [*prefix, term]
-            yield found, total
-            if len(found) != max_size and place + 1 < len(candidates):
-                holders = held[:, place]
-                later, their_weights = held[holders, place + 1 :], weights[holders]
-                later_totals = np.einsum("b,bt->t", their_weights, later)
-                yield from grow(found, candidates[place + 1 :], later_totals, later, their_weights)
-
-    term_totals = np.bincount(columns, weights[rows])
-    rarest_first = np.argsort(term_totals)
-    holds = np.zeros((len(baskets), len(term_totals)), dtype=bool)
+    all_weights, min_weight = shard["weight"].to_numpy(), shard["min_weight"][0].as_py()
+
+    def grow(core: list[int], optional: list[int], candidates: np.ndarray, held: np.ndarray, weights: np.ndarray):
+        """`held` says which of the candidate terms are in each basket that holds the core."""
+        frequent = np.einsum("b,bt->t", weights, held) >= min_weight
+        if core and max_size is None:
+            always = held.all(axis=0)
+            optional, frequent = optional + candidates[always].tolist(), frequent & ~always
+        if core:
+            yield core, optional, weights.sum()
+        candidates, held = candidates[frequent], held[:, frequent]
+        for place, term in enumerate(candidates.tolist()):
+            holders, later = held[:, place], slice(place + 1, 0 if len(core) + 1 == max_size else None)
+            yield from grow([*core, term], optional, candidates[later], held[holders, later], weights[holders])
+
+    def decoded(sets: tuple[list[int], ...]) -> pa.Array:
+        codes = pa.array(sets, pa.list_(pa.int32()))
+        return pa.ListArray.from_arrays(codes.offsets, terms.dictionary.take(codes.values))
+
+    rarest_first = np.argsort(np.bincount(columns, all_weights[rows]))
+    holds = np.zeros((len(baskets), len(rarest_first)), dtype=bool)
     holds[rows, np.argsort(rarest_first)[columns]] = True
 
-    for batch in batched(grow([], rarest_first, term_totals[rarest_first], holds, weights), _SETS_PER_BATCH):
-        sets, totals = zip(*batch)
-        codes = pa.array(sets, pa.list_(pa.int32()))
-        items = pa.ListArray.from_arrays(codes.offsets, terms.dictionary.take(codes.values))
+    for batch in batched(grow([], [], rarest_first, holds, all_weights), _SETS_PER_BATCH):
+        cores, optionals, totals = zip(*batch)
         group = {key: pa.repeat(shard[key][0], len(batch)) for key in keys}
-        yield pa.record_batch({**group, "items": items, "weight": pa.array(totals, pa.float64())})
+        yield pa.record_batch({**group, "core": decoded(cores), "optional": decoded(optionals), "weight": list(totals)})

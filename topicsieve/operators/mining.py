@@ -32,6 +32,9 @@ ship_with_tasks(itemset_search)
 SHARD_TERMS = Limit("spark.topicsieve.shardTerms", 1_000_000)
 # A basket with many copies is cut into pieces of at most this part of a shard's threshold.
 _HEAVIEST_PIECE = 0.05
+_SUBSETS_PER_CHUNK = 2**14
+# Beyond 2^40 sets from a single text, failing at once is more useful than trying to list them.
+_MOST_OPTIONAL = 40
 
 BY_COLLECTION = ("collection_id",)
 
@@ -66,7 +69,7 @@ def frequent_itemsets(
     keys = list(keys)
     sizes = lookup_table(group_sizes(baskets, keys).withColumn("min_count", support.min_count("n_records")))
     frequent_terms = term_counts(baskets, keys).join(sizes, keys).where("freq >= min_count")
-    merged = materialize(narrow_baskets(baskets, frequent_terms, keys).join(sizes, keys).transform(_without_empty))
+    merged = materialize(narrow_baskets(baskets, frequent_terms, keys).join(sizes, keys).where("size(basket) > 0"))
 
     shard_terms = SHARD_TERMS.of(baskets.sparkSession)
     if (merged.selectExpr("sum(size(basket))").first()[0] or 0) <= shard_terms:
@@ -109,28 +112,28 @@ def narrow_baskets(baskets: DataFrame, terms: DataFrame, keys: Sequence[str] = B
     return merge_baskets(narrowed, keys)
 
 
-def match_itemsets(baskets: DataFrame, itemsets: DataFrame, keys: Sequence[str] = BY_COLLECTION) -> DataFrame:
+def match_itemsets(
+    baskets: DataFrame, itemsets: DataFrame, keys: Sequence[str] = BY_COLLECTION, only: str = "true"
+) -> DataFrame:
     """Pair each basket with the stored sets of its group that it holds. With no keys, with those of any group.
 
-    A set is looked up by its `anchor`, so a basket only meets the sets whose anchor is among its terms.
+    A set is looked up by its `anchor`, so a basket only meets the sets whose anchor is among its terms. `only` is a
+    SQL condition that rules pairs out before their terms are compared.
     """
     return (
         baskets.withColumn("anchor", F.explode("basket"))
         .join(broadcast_if_small(itemsets), [*keys, "anchor"])
-        .where(text.holds_all("basket", "items"))
+        .where(F.expr(only) & text.holds_all("basket", "items"))
     )
 
 
 def count_itemsets(baskets: DataFrame, itemsets: DataFrame, keys: Sequence[str] = BY_COLLECTION) -> DataFrame:
     """The `freq` of each stored set among the baskets of its group. Sets that no basket holds are left out."""
-    matches = match_itemsets(baskets, itemsets.select(*keys, "items", "anchor"), keys)
+    narrowed = narrow_baskets(baskets, itemsets.selectExpr(*keys, "explode(items) AS term"), keys)
+    matches = match_itemsets(narrowed, itemsets.select(*keys, "items", "anchor"), keys)
     return matches.groupBy(*keys, "items").agg(F.expr("sum(copies) AS freq"))
 
 
-def _without_empty(baskets: DataFrame) -> DataFrame:
-    return baskets.where("size(basket) > 0")
-
-
 def _search_shards(merged: DataFrame, keys: list[str], max_size: int | None) -> DataFrame:
     """Search each group in `n_shards` parts. `freq` is a set's count within the shard that found it.
 
@@ -156,11 +159,23 @@ def _search_shards(merged: DataFrame, keys: list[str], max_size: int | None) ->
         return search_shard(pa.Table.from_batches(batches), group, max_size)
 
     group_schema = ", ".join(f"{name} {kind}" for name, kind in dealt.dtypes if name in group)
-    return (
+    cores = (
         dealt.repartition(task_count(merged), *group, "shard")
         .groupBy(*group, "shard")
-        .applyInArrow(search, f"{group_schema}, items array<string>, weight double")
-        .selectExpr(
-            *keys, "sort_array(items) AS items", "CAST(weight AS BIGINT) AS freq", "n_records", "items[0] AS anchor"
-        )
+        .applyInArrow(search, f"{group_schema}, core array<string>, optional array<string>, weight double")
+    )
+    return _with_optional_terms(cores).selectExpr(*keys, "items", "bigint(weight) AS freq", "n_records", "core[0] AS anchor")
+
+
+def _with_optional_terms(cores: DataFrame) -> DataFrame:
+    """One row of sorted `items` for each core and subset of its optional terms. Many subsets go to many tasks."""
+    too_many = "concat('one frequent text has 2^', size(optional), ' frequent subsets; mine with a max_size')"
+    last = f"if(size(optional) > {_MOST_OPTIONAL}, raise_error({too_many}), shiftleft(1L, size(optional)) - 1)"
+    chosen = "filter(optional, (term, place) -> getbit(subset, place) = 1)"
+    return (
+        cores.withColumn("last", F.expr(last))
+        .withColumn("first", F.expr(f"explode(sequence(0L, last, {_SUBSETS_PER_CHUNK}))"))
+        .repartition(cores.sparkSession.sparkContext.defaultParallelism, "core", "first")
+        .withColumn("subset", F.expr(f"explode(sequence(first, least(first + {_SUBSETS_PER_CHUNK - 1}, last)))"))
+        .withColumn("items", F.expr(f"sort_array(concat(core, {chosen}))"))
     )

@@ -1,13 +1,12 @@
 """Ranks and running totals within groups, also when one group is too large for a task."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicsieve.runtime.scratch import materialize
-from topicsieve.runtime.sizing import SLICE_BYTES, lookup_table, stored_bytes
+from topicsieve.runtime.sizing import lookup_table, slice_count, stored_bytes
 
 Order = Sequence[Column | str]
 
@@ -28,8 +27,8 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, measures:
     totals of the ranges before it. Keys must not be null.
     """
     rows = materialize(rows)
-    n_slices = math.ceil(stored_bytes(rows) / SLICE_BYTES.of(rows.sparkSession))
-    if n_slices <= 1:
+    n_slices = slice_count(rows.sparkSession, stored_bytes(rows))
+    if n_slices == 1:
         return rows.withColumns(_running_sums(keys, order, measures) | _group_sums(keys, measures))
 
     slice_keys = [*keys, "slice"]

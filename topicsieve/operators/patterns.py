@@ -65,13 +65,15 @@ def closed_patterns(itemsets: DataFrame) -> DataFrame:
 def distinctive_patterns(baskets: DataFrame, support: Support = Support()) -> DataFrame:
     """Each collection's choices with their count in all other collections, and the `lift` of their rate over that."""
     own = mine_choices(baskets, support=support)
-    searched = materialize(own.groupBy("items").agg(F.expr("min(anchor) AS anchor")))
+    # Mining has counted each set where it is frequent, which is where most of its matches are.
+    searched = own.groupBy("items").agg(F.expr("min(anchor) AS anchor"), F.expr("collect_list(collection_id) AS homes"))
     everywhere = (
-        mining.match_itemsets(baskets, searched, keys=())
+        mining.match_itemsets(baskets, materialize(searched), keys=(), only="NOT array_contains(homes, collection_id)")
         .groupBy("items", "collection_id")
-        .agg(F.expr("sum(copies) AS n"))
+        .agg(F.expr("sum(copies) AS freq"))
+        .union(own.select("items", "collection_id", "freq"))
         .groupBy("items")
-        .agg(F.expr("sum(n) AS total_freq"), F.expr("count(*) - 1 AS n_other_collections"))
+        .agg(F.expr("sum(freq) AS total_freq"), F.expr("count(*) - 1 AS n_other_collections"))
     )
     all_records = baskets.selectExpr("coalesce(sum(copies), 0)").first()[0]
     return own.join(everywhere, "items").selectExpr(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from topicsieve.functions.hashing import uniform
 from topicsieve.operators.ordering import ranked
 from topicsieve.runtime.scratch import materialize
-from topicsieve.runtime.sizing import lookup_table
+from topicsieve.runtime.sizing import broadcast_if_small, lookup_table
 
 _COPIES_PER_CHUNK = 10_000
 # The k-th least of n uniform draws lies this close to k / n, but for odds of about one in 10^14.
@@ -46,16 +46,16 @@ def draw_sample(rows: DataFrame, sizes: DataFrame, keys: Sequence[str], n: int,
     `sizes` holds each group's `group_size`. Knowing it, nearly all rows are ruled out before anything is shuffled.
     Should that ever leave a group short, all rows are ranked instead, with the same result.
     """
-    quotas = lookup_table(sizes.selectExpr(*keys, "group_size", f"least(group_size, {n}) AS quota"))
-    drawn = rows.join(quotas, list(keys)).withColumn("draw", uniform("row_key", seed))
-    likely = materialize(drawn.where(f"draw < quota / group_size + {_MARGIN}"))
-    short = quotas.join(likely.groupBy(*keys).count(), list(keys), "left").where("coalesce(count, 0) < quota")
-    return (
-        ranked(likely if short.isEmpty() else drawn, keys, ["draw", "row_key"], "sample_no")
-        .where("sample_no <= quota")
-        .withColumn("sample_no", F.expr("CAST(sample_no AS INT)"))
-        .drop("draw", "quota")
-    )
+    quotas = materialize(sizes.selectExpr(*keys, "group_size", f"least(group_size, {n}) AS quota"))
+    drawn = rows.join(broadcast_if_small(quotas), list(keys)).withColumn("draw", uniform("row_key", seed))
+
+    def first_of_each_group(candidates: DataFrame) -> DataFrame:
+        return ranked(candidates, keys, ["draw", "row_key"], "sample_no").where("sample_no <= quota")
+
+    sample = first_of_each_group(drawn.where(f"draw < quota / group_size + {_MARGIN}"))
+    if not quotas.join(sample.where("sample_no = quota"), list(keys), "left_anti").isEmpty():
+        sample = first_of_each_group(drawn)
+    return sample.withColumn("sample_no", F.expr("int(sample_no)")).drop("draw", "quota")
 
 
 def mark_exact_draw(rows: DataFrame, quotas: DataFrame, keys: Sequence[str], seed: int | str, mark: str) -> DataFrame:

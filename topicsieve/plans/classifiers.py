@@ -11,11 +11,11 @@ from topicsieve.learning.scoring import Scorer, model_table
 from topicsieve.learning.settings import ALL_FOLDS, N_FOLDS, Fit, Setting, leaving_out
 from topicsieve.learning.trainer import Model, Trainer, hashed_examples, with_random_folds
 from topicsieve.operators.features import word_rarity
-from topicsieve.operators.labeling import catalog_patterns
-from topicsieve.operators.records import attach_collections, with_terms
+from topicsieve.operators.labeling import catalog_patterns, class_counts
+from topicsieve.operators.records import attach_collections, catalogued, with_terms
 from topicsieve.plans.corpus import Corpus, TrainingData
 from topicsieve.runtime.scratch import materialize, materialize_numbered
-from topicsieve.runtime.sizing import broadcast_if_small, collect_small, local_table, lookup_table
+from topicsieve.runtime.sizing import broadcast_if_small, collect_small, lookup_table
 from topicsieve.sources.catalog import collection_ids
 
 INTERCEPT = "(intercept)"
@@ -78,27 +78,29 @@ def ensemble_scores(data: TrainingData, members: Sequence[str] = ENSEMBLE_MEMBER
     )
 
 
-def converged_coefficients(data: TrainingData, min_share: float = 0.01, tolerance: float = 5e-4) -> DataFrame:
+def converged_coefficients(labelled: DataFrame, min_share: float = 0.01, tolerance: float = 5e-4) -> DataFrame:
     """Fit each collection's elastic net to its optimum on all records, with one unscaled TF-IDF feature per word.
 
     The features are the words that at least `min_share` of the records hold. A collection has no more of those than
     its average record has words, divided by that share, so their list is short whatever the collection's size.
+    The records must be materialized and have a `row_no`.
     """
-    records = data.records_of()
+    sizes = materialize(class_counts(labelled).where("trainable"))
+    records = catalogued(labelled, sizes)
     features = materialize(word_rarity(records).where(f"df >= n_records * CAST('{min_share}' AS DECIMAL(16, 15))"))
     vocabularies = lookup_table(features.groupBy("collection_id").agg(F.expr("sort_array(collect_list(word)) AS known")))
     widths = dict(collect_small(vocabularies.selectExpr("collection_id", "size(known)")))
 
     codes = "array_compact(transform(words, token -> int(nullif(array_position(known, token), 0) - 1)))"
     examples = records.join(vocabularies, "collection_id", "left").selectExpr(
-        "collection_id", "row_key", "label", "0 AS fold", f"{codes} AS words"
+        "collection_id", "row_no AS row_key", "label", "0 AS fold", f"{codes} AS words"
     )
     fits = [
-        Fit(id_, Setting(num_features=widths.get(id_, 1), standardize=False, max_iter=10_000, tolerance=tolerance))
-        for id_ in data.trainable
+        Fit(id_, Setting(num_features=widths.get(id_, 1), standardize=False, max_iter=1000, tolerance=tolerance))
+        for id_ in collection_ids(sizes)
     ]
     with Trainer(examples) as trainer:
-        models = model_table(data.spark, trainer.fit(fits))
+        models = model_table(labelled.sparkSession, trainer.fit(fits))
 
     fitted = models.selectExpr("collection_id", "inline(weights)").select("collection_id", "bucket", "coefficient")
     coefficients = (
@@ -107,7 +109,7 @@ def converged_coefficients(data: TrainingData, min_share: float = 0.01, toleranc
         .join(fitted, ["collection_id", "bucket"], "left")
         .selectExpr("collection_id", "word", "df", "coalesce(coefficient, 0D) AS coefficient")
     )
-    intercepts = models.join(data.counts, "collection_id")
+    intercepts = models.join(sizes, "collection_id")
     return coefficients.union(intercepts.selectExpr("collection_id", f"'{INTERCEPT}'", "n_records", "intercept"))
 
 

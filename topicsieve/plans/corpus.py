@@ -10,7 +10,7 @@ from topicsieve.learning.trainer import Trainer, hashed_examples, with_random_fo
 from topicsieve.operators import labeling
 from topicsieve.operators.records import parse_records, with_baskets, with_words
 from topicsieve.operators.sampling import with_row_keys
-from topicsieve.runtime.scratch import materialize
+from topicsieve.runtime.scratch import materialize, materialize_numbered
 from topicsieve.runtime.sizing import collect_small, local_table
 from topicsieve.sources.catalog import collection_ids, read_catalog
 from topicsieve.sources.stop_words import english_stop_words
@@ -47,6 +47,10 @@ class Corpus:
         """The records with their `words` and weak `label`."""
         return labeling.label_records(self.records, self.catalog, self.stop_words, keep_unlabelled)
 
+    def labelled_once(self, keep_unlabelled: bool = False) -> DataFrame:
+        """The ids, `words` and `label` of the records, materialized with a `row_no` for jobs that take several passes."""
+        return materialize_numbered(self.labelled(keep_unlabelled).select("collection_id", "record_id", "label", "words"))
+
 
 class TrainingData:
     """A corpus that has been keyed, tokenized and labelled once, for jobs that draw from it and then score it.

@@ -43,7 +43,7 @@ def persist_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def converged_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each collection's elastic net fitted to its optimum on all records, for weights that can be read by word."""
-    return classifiers.converged_coefficients(TrainingData(Archive(spark, data_dir).tweets()))
+    return classifiers.converged_coefficients(Archive(spark, data_dir).tweets().labelled_once())
 
 
 def ensemble_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +68,10 @@ def naive_bayes_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def centroid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each record the class whose mean TF-IDF vector it resembles more."""
-    labelled = materialize_numbered(Archive(spark, data_dir).tweets().labelled().select(*_LABELLED, "words"))
-    return centroids.centroid_scores(labelled).select(*_LABELLED, "positive_similarity", "negative_similarity", "prediction")
+    scored = centroids.centroid_scores(Archive(spark, data_dir).tweets().labelled_once())
+    return scored.select(*_LABELLED, "positive_similarity", "negative_similarity", "prediction")
 
 
 def multiclass_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn all events in one classifier from their positives, and say which event each record is about."""
-    labelled = Archive(spark, data_dir).tweets().labelled(keep_unlabelled=True)
-    return bayes.classify_across_collections(materialize(labelled.select(*_LABELLED, "words")))
+    return bayes.classify_across_collections(Archive(spark, data_dir).tweets().labelled_once(keep_unlabelled=True))

@@ -8,7 +8,7 @@ from topicsieve.operators.records import with_baskets
 from topicsieve.plans import training_sets
 from topicsieve.plans.modes import catalog_path_of
 from topicsieve.queries.archive import Archive, new_run
-from topicsieve.runtime.scratch import materialize, materialize_numbered
+from topicsieve.runtime.scratch import materialize
 from topicsieve.sources.catalog import write_catalog
 
 _LABELLED = ["collection_id", "record_id", "label"]
@@ -47,8 +47,7 @@ def review_training_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def representative_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty positives and negatives of each collection that are most typical of their class."""
-    labelled = materialize_numbered(Archive(spark, data_dir).tweets().labelled().select(*_LABELLED, "words"))
-    samples = centroids.representative_samples(labelled)
+    samples = centroids.representative_samples(Archive(spark, data_dir).tweets().labelled_once())
     return samples.select("collection_id", "label", "sample_rank", "record_id", "similarity")
 
 

@@ -6,7 +6,6 @@ from topicsieve.functions import text
 from topicsieve.operators import records
 from topicsieve.queries.archive import Archive, new_run
 from topicsieve.sources.catalog import read_catalog
-from topicsieve.sources.folders import clustered
 from topicsieve.sources.text_folders import read_text_folders
 from topicsieve.sources.versions import write_version
 
@@ -44,7 +43,7 @@ def parse_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the lines that are not records to a quarantine folder, with the reason, so that none is lost unseen."""
     rejected = records.malformed_lines(Archive(spark, data_dir).lines())
-    return write_version(clustered(rejected, "collection_id"), f"{new_run(spark).folder}/quarantine")
+    return write_version(rejected, f"{new_run(spark).folder}/quarantine")
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -35,6 +34,7 @@ SLICE_BYTES = Limit("spark.topicsieve.sliceBytes", 32 * MIB)
 # The most rows that are collected. Only catalog-sized tables are: a few rows per collection, or the stop list.
 COLLECT_ROWS = Limit("spark.topicsieve.collectRows", 200_000)
 
+_MOST_SLICES = 100_000
 _LEAST_TASK_BYTES = 128 * KIB
 _LARGEST_SPREAD_BYTES = 1024 * MIB
 
@@ -56,8 +56,11 @@ def stored_bytes(rows: DataFrame) -> int:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if it is small enough. A larger one is joined by shuffle."""
-    return F.broadcast(table) if stored_bytes(table) <= BROADCAST_BYTES.of(table.sparkSession) else table
+    """Mark a stored table for broadcast if it is small enough, and otherwise for a sort-merge join.
+
+    The second mark matters too: Spark's own size estimate for a checkpoint is only a guess from the plan behind it.
+    """
+    return table.hint("broadcast" if stored_bytes(table) <= BROADCAST_BYTES.of(table.sparkSession) else "merge")
 
 
 def lookup_table(table: DataFrame) -> DataFrame:
@@ -70,11 +73,16 @@ def lookup_table(table: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(table))
 
 
+def slice_count(spark: SparkSession, size: int) -> int:
+    """The slices that so many stored bytes are cut into."""
+    return min(_MOST_SLICES, max(1, math.ceil(size / SLICE_BYTES.of(spark))))
+
+
 def task_count(rows: DataFrame) -> int:
     """Tasks for stored rows: one per slice, but enough to occupy every core if there is work for them."""
     spark, size = rows.sparkSession, stored_bytes(rows)
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / _LEAST_TASK_BYTES))
-    return max(1, busy_cores, math.ceil(size / SLICE_BYTES.of(spark)))
+    return max(busy_cores, slice_count(spark, size))
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ class CatalogError(ValueError):
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     """Load and validate a catalog file. Later edits of the file do not affect the returned table."""
+    _check_syntax(spark, path)
     documents = collect_small(
         spark.read.schema(_FILE_SCHEMA).json(path, multiLine=True, columnNameOfCorruptRecord="unreadable")
     )
@@ -39,6 +40,15 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     return local_table(spark, rows, schemas.CATALOG)
 
 
+def _check_syntax(spark: SparkSession, path: str) -> None:
+    """Spark stops reading at the end of the first object, so a stray brace would silently drop the entries after it."""
+    for (text,) in collect_small(spark.read.text(path, wholetext=True)):
+        try:
+            json.loads(text.encode("utf-8"))
+        except json.JSONDecodeError as error:
+            raise CatalogError(f"{path} is not valid JSON: {error}") from error
+
+
 def write_catalog(catalog: DataFrame, path: str) -> None:
     """Write a catalog as a new JSON file, indented for editing by hand. Null members are left out."""
     entries = [

@@ -1,5 +1,6 @@
 """Many named folders side by side, written by one job and read by one scan."""
 
+import math
 import re
 from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -7,16 +8,26 @@ from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from topicsieve.runtime.files import Entry, Files
+from topicsieve.runtime.sizing import MIB, stored_bytes
 
+_BYTES_PER_SALT = 8 * MIB
+_MOST_SALTS = 64
 _PARALLEL_MOVES = 8
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 def clustered(rows: DataFrame, key: str) -> DataFrame:
-    """Bring the rows of a key together, so that a write makes few files. Spark splits a large key over many tasks."""
-    return rows.hint("rebalance", key)
+    """Bring the stored rows of each key together, so that a write makes few files.
+
+    Unless the table is small, keys are salted, so that a large one is written by many tasks, copies of one row
+    included. Spark splits whatever is still too large for a task.
+    """
+    n_salts = min(_MOST_SALTS, max(1, math.ceil(stored_bytes(rows) / _BYTES_PER_SALT)))
+    salt = F.expr(f"pmod(bigint(hash(*)) + spark_partition_id(), {n_salts})")
+    return rows.withColumn("salt", salt).hint("rebalance", key, "salt").drop("salt")
 
 
 def write_folders(

@@ -13,7 +13,7 @@ def english_stop_words() -> frozenset[str]:
 
 def stop_words_of(table: DataFrame) -> frozenset[str]:
     """The stop list in a table's `word` column."""
-    return frozenset(row.word.lower() for row in collect_small(table.where("word IS NOT NULL").distinct()))
+    return frozenset(row.word.lower() for row in collect_small(table.where("word IS NOT NULL")))
 
 
 def read_stop_words(spark: SparkSession, path: str) -> frozenset[str]:

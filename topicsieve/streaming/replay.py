@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicsieve.runtime.files import Files
+from topicsieve.runtime.sizing import spread
 from topicsieve.streaming.job import StreamJob, read_inbox
 
 N_DELIVERIES = 3
@@ -20,7 +21,7 @@ def replay(job: StreamJob, *tables: DataFrame, n_deliveries: int = N_DELIVERIES)
     with files.staging_folder(job.folder) as staging:
         for position, table in enumerate(tables):
             files.make_folder(inboxes[position])
-            dealt = table.withColumn("delivery", F.expr(f"pmod(xxhash64(*), {n_deliveries})"))
+            dealt = spread(table).withColumn("delivery", F.expr(f"pmod(xxhash64(*), {n_deliveries})"))
             dealt.write.parquet(f"{staging}/{position}", partitionBy="delivery")
 
         streams = [read_inbox(job.spark, inbox, table.schema) for inbox, table in zip(inboxes, tables)]
