@@ -8,6 +8,9 @@ from tests.support import LARGE_DATA_SETTINGS
 from topicsieve.runtime.scratch import SHARED_FOLDER_SETTING
 from topicsieve.runtime.session import build_session, overridden
 
+# Tests run many tiny jobs, for which the optimizing compiler costs more than it gains.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,8 +19,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
-            # Tests run many tiny jobs, for which the optimizing compiler costs more than it gains.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that a result that depends on the session's time zone shows.

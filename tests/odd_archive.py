@@ -57,6 +57,8 @@ ODD_LINES = [
 ODD_SCORES = ["Id\tProbability", "", "1-0", "1-0\tnan", "1-0\t1.5", "1-0\t0,75", "1-0\t-0.1", "1-0\t.5", "1-0\t 0.5"]
 ODD_SCORES += ["1-1\t0.5", "1-2\t3.1e-05 ", "1-3\t1\t", "1-4\t1E0", "1-5\t1e999", "1-6\t0.21-7\t0.3", "unknown\t0.9"]
 
+STRAY_FILES = ["stray.tsv", "_hidden", "", "20240315-120000__x", "20240315-120000_1"]
+
 
 def _text(randomness: random.Random, topic: str, on_topic: bool, length: int = 4) -> str:
     words = randomness.choices(topic.split() if on_topic else CHATTER, k=length) + randomness.choices(CHATTER, k=2)
@@ -104,14 +106,16 @@ def tables() -> dict[str, list[tuple]]:
 
     score_lines += [("20240315-120000_1_x", raw_line) for raw_line in ODD_SCORES * 2]
     score_lines += [("20240315-120000_007_50%+[a]*:\N{SHOOTING STAR}", "1-1\t0.9"), ("20240301-000000_6_", "6-1\t0.3")]
-    score_lines += [(name, "1-8\t0.99") for name in ("stray.tsv", "_hidden", "", "20240315-120000__x", "20240315-120000_1")]
-    documents += [("a", None, "webpage", "river flood", None), ("b", "1", "tweet", None, None), ("c", "1", "", "", None)]
+    score_lines += [(name, "1-8\t0.99") for name in STRAY_FILES]
+    documents += [("a", None, "webpage", "river flood", None), ("b", "1", "tweet", None, None)]
+    documents += [("c", "1", "", "", None)]
     pages += [("1-w0", "1", None, None, None), ("1-w1", "1", None, None, " ")]
 
     def weights(*entries: tuple | None) -> list:
         return [entry and dict(zip(("word", "idf", "coefficient"), entry)) for entry in entries]
 
-    river = weights(("river", 1.5, 0.4), ("flood", 1.0, 0.9), ("flood", 2.0, 0.1), ("cheap", 1.1, -0.7), ("the", 0.3, 0.2))
+    river = weights(("river", 1.5, 0.4), ("flood", 1.0, 0.9), ("flood", 2.0, 0.1))
+    river += weights(("cheap", 1.1, -0.7), ("the", 0.3, 0.2))
     damaged = weights(None, (None, 1.0, 9.0), ("water", None, 9.0), ("boats", 1.0, None), ("River", 1.0, 9.0))
     return {
         "collections": CATALOG,

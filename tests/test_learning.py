@@ -16,9 +16,10 @@ from topicsieve.functions.hashing import buckets
 from topicsieve.learning import tuning
 from topicsieve.learning.scoring import Scorer, assign_best_collection, model_table
 from topicsieve.learning.settings import CLASSIFIERS, NAIVE_BAYES, Fit, Setting, leaving_out
-from topicsieve.learning.trainer import Model, Trainer, hashed_examples
+from topicsieve.learning.trainer import FAN_IN, WEIGHTS_PER_WAVE, Model, Trainer, hashed_examples
 from topicsieve.plans.classifiers import judgment_scores
 from topicsieve.runtime.session import overridden
+from topicsieve.runtime.sizing import SLICE_BYTES
 
 SCHEMA = "collection_id string, row_key bigint, label int, fold int, words array<string>"
 NARROW = Setting(num_features=16)
@@ -87,14 +88,15 @@ def test_every_classifier_generalises_and_is_scored_as_it_was_tested(spark, rows
 def test_a_model_ignores_other_collections_held_out_folds_and_partitioning(spark, rows):
     wanted = leaving_out("a", Setting(), fold=0)
     [alone] = fit(rows.where("fold != 0"), wanted)
-    many_tasks = {"spark.topicsieve.sliceBytes": 6000, "spark.topicsieve.fanIn": 4, "spark.topicsieve.weightsPerWave": 20_000}
+    many_tasks = {SLICE_BYTES.setting: 6000, FAN_IN.setting: 4, WEIGHTS_PER_WAVE.setting: 20_000}
     with overridden(spark, many_tasks):
         _, together = fit(table(spark, SCHEMA, planted("b", 200, seed=2)).union(rows), Fit("b"), wanted)
     assert dense(together) == pytest.approx(dense(alone), abs=1e-9)
 
 
 def test_a_missing_class_or_no_words_leave_only_an_intercept(spark):
-    rows = [("one class", 1, 1, 0, ["a"]), ("one class", 2, 1, 1, ["b"]), ("blank", 1, 1, 0, []), ("blank", 2, 0, 0, [])]
+    rows = [("one class", 1, 1, 0, ["a"]), ("one class", 2, 1, 1, ["b"])]
+    rows += [("blank", 1, 1, 0, []), ("blank", 2, 0, 0, [])]
     models = fit(table(spark, SCHEMA, rows), Fit("one class"), Fit("blank"), Fit("absent"))
     assert [len(model.weights.buckets) for model in models] == [0, 0, 0]
     assert [model.weights.intercept for model in models] == pytest.approx([np.log(4), 0, 0])

@@ -16,11 +16,11 @@ def test_ties_count_half_and_one_class_has_no_area(spark):
 
 
 def test_estimated_area_follows_crowded_and_equal_scores(spark):
-    noise = "pmod(xxhash64(id), 1000) / 1000"
-    scored = spark.range(200_000).selectExpr("id", "int(id % 2) AS label").selectExpr(
-        "label",
-        f"stack(3, 'crowded', 1 - exp(-25 - {noise} - 0.4 * label), 'equal', 0.3D, 'coarse', rint({noise} + 0.2 * label)) "
-        "AS (collection_id, probability)",
+    shapes = "'crowded', 1 - exp(-25 - signal), 'equal', 0.3D, 'coarse', rint(signal)"
+    scored = (
+        spark.range(200_000)
+        .selectExpr("int(id % 2) AS label", "pmod(xxhash64(id), 1000) / 1000 + 0.3 * (id % 2) AS signal")
+        .selectExpr("label", f"stack(3, {shapes}) AS (collection_id, probability)")
     )
     arguments = (scored, ["collection_id"], "probability", "label")
     exact = [row[3] for row in tuples(evaluation.area_under_roc(*arguments))]
@@ -28,7 +28,8 @@ def test_estimated_area_follows_crowded_and_equal_scores(spark):
 
 
 def test_training_error_per_training_record_and_per_record(spark):
-    training = table(spark, "collection_id string, label int, prediction int", [("a", 1, 1), ("a", 1, 1), ("a", 0, 1), ("a", 0, 0)])
+    predicted = [("a", 1, 1), ("a", 1, 1), ("a", 0, 1), ("a", 0, 0)]
+    training = table(spark, "collection_id string, label int, prediction int", predicted)
     counts = table(spark, "collection_id string, n_records bigint, n_positives bigint", [("a", 6, 2)])
     assert tuples(evaluation.training_error(training, counts)) == [("a", 6, 2, 4, 1, 1 / 4, 1 / 6)]
 

@@ -13,9 +13,9 @@ from tests.support import file_states, table, tuples
 from topicsieve.operators import patterns
 from topicsieve.operators.mining import Support, frequent_itemsets
 from topicsieve.plans.corpus import Corpus
-from topicsieve.plans.mining import BASKETS, PatternTable, preview_patterns
+from topicsieve.plans.mining import PatternTable, preview_patterns
 from topicsieve.runtime.session import overridden
-from topicsieve.sources import schemas
+from topicsieve.sources.schemas import BASKETS, CATALOG
 
 
 def random_baskets(seed: int, n: int, groups: str = "abc") -> list[tuple]:
@@ -133,8 +133,9 @@ def test_pattern_table_follows_the_deliveries(spark, tmp_path):
 
 
 def test_preview_of_a_large_collection_is_close(spark):
-    text = "CASE WHEN id % 3 = 0 THEN 'hot copy' WHEN id % 21 = 1 THEN 'river flood' WHEN id % 99 = 2 THEN 'too rare' END"
-    records = spark.range(150_000).selectExpr("'1' AS collection_id", "id AS row_key", f"coalesce({text}, '') AS raw_text")
-    estimates = {row.pattern: row.est_freq for row in preview_patterns(Corpus(table(spark, schemas.CATALOG, []), records, ())).collect()}
+    text = "if(id % 3 = 0, 'hot copy', if(id % 21 = 1, 'river flood', if(id % 99 = 2, 'too rare', '')))"
+    records = spark.range(150_000).selectExpr("'1' AS collection_id", "id AS row_key", f"{text} AS raw_text")
+    preview = preview_patterns(Corpus(table(spark, CATALOG, []), records, stop_words=()))
+    estimates = {row.pattern: row.est_freq for row in preview.collect()}
     assert estimates == pytest.approx({"copy hot": 50_000, "flood river": 150_000 / 21}, rel=0.1)
     assert estimates["copy hot"] != 50_000

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -48,8 +48,10 @@ def labelled_texts(data_dir, source, text):
         select(
             data_dir,
             f"""
-            SELECT collection_id, record_id, (list_has_all(words, chosen) AND NOT list_has_any(chosen, stops))::INT, words
-            FROM (SELECT *, {words_of(text)} AS words FROM {source}) JOIN chosen_patterns USING (collection_id), stop_list
+            SELECT collection_id, record_id,
+                   (list_has_all(words, chosen) AND NOT list_has_any(chosen, stops))::INT, words
+            FROM (SELECT *, {words_of(text)} AS words FROM {source})
+            JOIN chosen_patterns USING (collection_id), stop_list
             WHERE len(chosen) > 0 AND words IS NOT NULL
             """,
         )
@@ -102,6 +104,11 @@ def test_training_sets_hold_all_positives_and_a_fair_number_of_negatives(spark,
         drawn = sum(row.in_training for row in records if not row.label)
         assert_fair_number_of_negatives(drawn, *tweets.sizes(collection_id))
 
+    # The table and the text folders hold the lines in different orders, and must give the same draw.
+    exported = labels.write_training_set(spark, data_dir).collect()
+    assert keys_of(exported) == keys_of(row for row in rows if row.in_training)
+    assert all(row.words == row.clean_text.lower() for row in exported)
+
 
 def test_balanced_training_sets_have_equal_classes(spark, data_dir, tweets):
     rows = labels.balanced_training_set(spark, data_dir).collect()
@@ -180,7 +187,7 @@ def test_webpages_are_classified_by_their_whole_text(spark, data_dir):
     rows = runs.classify_webpages(spark, data_dir).collect()
     pages = labelled_texts(data_dir, "webpages", "coalesce(page_text, '')")
     assert_classified(rows, pages, 0.85)
-    lengths = [(record_id, len(text)) for id_ in pages.with_at_least(5) for record_id, _, text in pages.by_collection[id_]]
+    lengths = [(page[0], len(page[2])) for id_ in pages.with_at_least(5) for page in pages.by_collection[id_]]
     assert Counter((row.record_id, row.n_words) for row in rows) == Counter(lengths)
 
 
@@ -208,9 +215,11 @@ def test_top_mined_pattern_replaces_the_chosen_one(spark, data_dir):
 
 def test_every_mode_accounts_for_every_collection(spark, data_dir, tweets):
     rows = runs.run_modes(spark, data_dir).collect()
-    sizes = dict(select(data_dir, "SELECT collection_id, coalesce(n, 0) FROM collections NATURAL LEFT JOIN collection_sizes"))
+    sizes = dict(
+        select(data_dir, "SELECT collection_id, coalesce(n, 0) FROM collections NATURAL LEFT JOIN collection_sizes")
+    )
     n_patterns = Counter(row[0] for row in run_sql(data_dir, patterns_sql.RANKED_PATTERNS)[1])
-    assert sorted(row[:2] for row in rows) == [(mode, id_) for mode in ("FPM", "predict", "training") for id_ in sorted(sizes)]
+    assert sorted(row[:2] for row in rows) == sorted(product(("FPM", "predict", "training"), sizes))
     for mode, collection_id, n_records, status, output_name, n_written in rows:
         positives, negatives = tweets.sizes(collection_id)
         reasons = {
@@ -345,12 +354,14 @@ def test_verdicts_are_predicted_without_seeing_them(spark, data_dir):
 
 def test_grid_search_marks_the_best_of_eight_settings(spark, data_dir, tweets):
     searches = grouped(experiments.grid_search(spark, data_dir).collect(), "collection_id")
-    assert searches.keys() == tweets.with_at_least(5)
+    selected = {row.collection_id: row for row in experiments.select_best_model(spark, data_dir).collect()}
+    assert searches.keys() == selected.keys() == tweets.with_at_least(5)
     for collection_id, rows in searches.items():
         settings = sorted((row.num_features, row.penalty) for row in rows)
         assert settings == [(width, penalty) for width in (10, 100, 1000, 10000) for penalty in (0.01, 0.1)]
         best = max(rows, key=lambda row: (row.mean_auc, -row.num_features, row.penalty))
         assert [row for row in rows if row.is_best] == [best]
+        assert selected[collection_id][1:4] == pytest.approx((best.num_features, best.penalty, best.mean_auc))
         assert best.n_positives == tweets.sizes(collection_id)[0]
         assert best.mean_auc >= 0.9 or collection_id not in tweets.with_at_least(100)
 
@@ -392,7 +403,7 @@ def test_feature_sets_are_compared_on_their_own_vocabularies(spark, data_dir, tw
 
 def test_learning_curve_has_the_stated_sizes(spark, data_dir, tweets):
     rows = experiments.learning_curve(spark, data_dir).collect()
-    assert sorted(row[:2] for row in rows) == [(id_, n) for id_ in sorted(tweets.with_at_least(5)) for n in (10, 25, 50, 100)]
+    assert sorted(row[:2] for row in rows) == sorted(product(tweets.with_at_least(5), (10, 25, 50, 100)))
     for row in rows:
         sizes = tweets.sizes(row.collection_id)
         assert row.n_held_out == sum(size // 5 for size in sizes)
@@ -450,12 +461,15 @@ def test_estimated_roc_area_is_close(spark, data_dir):
     for row in rows:
         sizes = Counter(label for label, _ in truth[row.collection_id])
         assert (row.n_positives, row.n_negatives) == (sizes[1], sizes[0])
-        assert row.est_auc == (pytest.approx(roc_area(truth[row.collection_id]), abs=0.005) if len(sizes) == 2 else None)
+        exact = roc_area(truth[row.collection_id]) if len(sizes) == 2 else None
+        assert row.est_auc == pytest.approx(exact, abs=0.005)
 
 
 def test_estimated_relevant_share_is_close(spark, data_dir):
     rows = tuples(saved_models.estimate_collection_relevance(spark, data_dir))
-    truth = select(data_dir, "SELECT collection_id, count(*), avg((probability > 0.5)::INT) FROM scored_records GROUP BY 1")
+    truth = select(
+        data_dir, "SELECT collection_id, count(*), avg((probability > 0.5)::INT) FROM scored_records GROUP BY ALL"
+    )
     for (*sizes, estimate, error), (collection_id, n, share) in zip(rows, sorted(truth), strict=True):
         sampled = min(n, 2000)
         assert sizes == [collection_id, n, sampled]
@@ -471,18 +485,20 @@ def test_previewed_patterns_of_small_collections_are_exact(spark, data_dir):
 
 def test_dominant_terms_are_found(spark, data_dir):
     rows = words.approx_frequent_words(spark, data_dir).collect()
-    counts = dict(select(data_dir, "SELECT term, count(*) FROM (SELECT unnest(terms) AS term FROM tokens) GROUP BY ALL"))
+    counts = dict(select(data_dir, "SELECT term, count(*) FROM (SELECT unnest(terms) AS term FROM tokens) GROUP BY 1"))
     total = sum(counts.values())
     assert {row.term for row in rows} >= {term for term, n in counts.items() if n >= 0.001 * total}
     for term, estimate, total_terms in rows:
-        assert total_terms == total and counts[term] >= 0.0008 * total and abs(estimate - counts[term]) <= 0.0002 * total
+        assert total_terms == total
+        assert counts[term] >= 0.0008 * total and abs(estimate - counts[term]) <= 0.0002 * total
 
 
 def test_estimated_vocabulary_sizes_are_close(spark, data_dir):
     truth = select(
         data_dir,
         """
-        SELECT coalesce(r.collection_id, 'all'), count(DISTINCT row_no), count(DISTINCT word), count(DISTINCT r.record_id)
+        SELECT coalesce(r.collection_id, 'all'), count(DISTINCT row_no), count(DISTINCT word),
+               count(DISTINCT r.record_id)
         FROM records r LEFT JOIN word_counts USING (row_no)
         GROUP BY ROLLUP (r.collection_id)
         """,

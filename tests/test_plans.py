@@ -17,8 +17,9 @@ from topicsieve.runtime.sizing import collect_small, lookup_table, stored_bytes
 def test_from_lines_to_labels_counts_and_scores_without_a_shuffle_or_python(spark, sample_dir):
     archive = Archive(spark, sample_dir)
     parsed = records.parse_records(archive.table("tweet_lines"))
+    labelled = labeling.label_records(parsed, archive.catalog, archive.stop_words)
     for result in (
-        labeling.label_records(parsed, archive.catalog, archive.stop_words).where("label = 1").select("record_id", "words"),
+        labelled.where("label = 1").select("record_id", "words"),
         features.word_counts(records.with_words(parsed).select("record_id", "words")),
         score_texts(parsed, Scorer(newest_models(archive.models()))).where("prediction = 1").select("probability"),
     ):
@@ -29,8 +30,8 @@ def test_from_lines_to_labels_counts_and_scores_without_a_shuffle_or_python(spar
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark):
-    rows = spark.range(1000).selectExpr("id % 3 AS key", "id")
-    assert re.search(r"WindowGroupLimit .* Partial", executed_plan(ordering.top_rows(rows, ["key"], ["id"], 20, "rank")))
+    top = ordering.top_rows(spark.range(1000).selectExpr("id % 3 AS key", "id"), ["key"], ["id"], 20, "rank")
+    assert re.search(r"WindowGroupLimit .* Partial", executed_plan(top))
 
 
 def test_a_large_group_is_ranked_in_slices(spark, as_if_large):
@@ -39,9 +40,11 @@ def test_a_large_group_is_ranked_in_slices(spark, as_if_large):
 
 
 def test_a_lookup_is_broadcast_by_its_measured_size_not_by_its_source(spark):
-    rows, grown = spark.range(10), spark.range(1).selectExpr("explode(sequence(1L, 200000)) AS id")
-    with overridden(spark, {"spark.topicsieve.broadcastBytes": 100_000, "spark.sql.autoBroadcastJoinThreshold": 100_000}):
-        assert "BroadcastExchange" in executed_plan(rows.join(lookup_table(spark.range(10**6).where("id < 5")), "id", "left"))
+    rows, shrunk = spark.range(10), spark.range(10**6).where("id < 5")
+    grown = spark.range(1).selectExpr("explode(sequence(1L, 200000)) AS id")
+    limits = {"spark.topicsieve.broadcastBytes": 100_000, "spark.sql.autoBroadcastJoinThreshold": 100_000}
+    with overridden(spark, limits):
+        assert "BroadcastExchange" in executed_plan(rows.join(lookup_table(shrunk), "id", "left"))
         assert "BroadcastExchange" not in executed_plan(rows.join(lookup_table(grown), "id", "left"))
     assert stored_bytes(materialize(grown)) > 100_000
 

@@ -109,9 +109,19 @@ def test_predictions_go_on_to_histograms_and_into_the_store(spark, inputs, tmp_p
     assert len(stored) == 120 and stored["3-3"] == float(scores["3-3"])
 
 
+def test_a_model_of_the_context_does_not_see_the_pattern(spark, tmp_path):
+    texts = ["flood bridge closed", "cheap hotel offers"] * 10 + ["bridge closed", "flood"]
+    records = table(spark, "collection_id string, record_id string, raw_text string", [("1", t, t) for t in texts])
+    corpus = Corpus(table(spark, schemas.CATALOG, [("1", "flood", None, ["flood"])]), records, stop_words=())
+    result = prediction.run_prediction(corpus, Run(str(tmp_path)), [Setting(tokens="context")])
+    scores = dict(tuples(result.rows.select("record_id", "probability")))
+    assert scores["bridge closed"] == scores["flood bridge closed"] > 0.5 > scores["cheap hotel offers"]
+
+
 def test_any_query_can_be_run_by_name(spark, odd_dir, tmp_path):
     cli.main(["query", "missing_collections", "--tables", odd_dir, "--output", str(tmp_path)])
-    assert tuples(spark.read.parquet(f"{tmp_path}/missing_collections/*")) == [("5", "no data"), ("7", "only malformed")]
+    written = spark.read.parquet(f"{tmp_path}/missing_collections/*")
+    assert tuples(written) == [("5", "no data"), ("7", "only malformed")]
 
 
 def test_a_run_that_dies_while_publishing_is_resumed(corpus, tmp_path, monkeypatch):
@@ -129,7 +139,7 @@ def test_a_run_that_dies_while_publishing_is_resumed(corpus, tmp_path, monkeypat
         prediction.run_prediction(corpus, run, UNTUNED)
 
     trained, before = [], file_states(finished)
-    monkeypatch.setattr(prediction, "classify", lambda data, ids, grid: trained.extend(ids) or classify(data, ids, grid))
+    monkeypatch.setattr(prediction, "classify", lambda *inputs: trained.extend(inputs[1]) or classify(*inputs))
     prediction.run_prediction(corpus, run, UNTUNED)
     assert trained == ["3"] and file_states(finished) == before
     assert sorted(line.split("\t")[0] for line in output_lines(torn)) == sorted(f"3-{number}" for number in range(60))
@@ -149,6 +159,7 @@ def test_later_runs_build_on_earlier_ones_and_leave_them_untouched(spark, corpus
     assert before.items() <= file_states(tmp_path).items()
     assert tuples(second.select("collection_id", "retrained").distinct()) == [("1", False), ("3", True)]
     assert tuples(second.where("NOT retrained").drop("retrained")) == tuples(first.drop("retrained"))
-    assert tuples(load_models(spark, str(tmp_path)).select("collection_id", "num_features")) == [("1", 10000), ("3", 10000)]
+    models = load_models(spark, str(tmp_path))
+    assert tuples(models.select("collection_id", "num_features")) == [("1", 10000), ("3", 10000)]
     saved = parse_scores(read_score_files(spark, str(tmp_path / "predictions")))
     assert unscored_records(corpus.records, saved).isEmpty()

@@ -7,7 +7,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import file_states, output_lines, table, tuples
+from tests.support import output_lines, table, tuples
 from topicsieve.operators.scores import parse_scores
 from topicsieve.plans import publishing
 from topicsieve.runtime.files import Files
@@ -135,7 +135,8 @@ def test_a_failed_version_leaves_the_last_one_current(spark, tmp_path):
 
 
 def test_a_second_export_replaces_the_first(spark, tmp_path):
-    records = table(spark, "collection_id string, record_id string, raw_text string", [("007", "a", "x"), ("2", "b", "y")])
+    texts = [("007", "a", "x"), ("2", "b", "y")]
+    records = table(spark, "collection_id string, record_id string, raw_text string", texts)
     current = "collection_id string, record_id string, run string, probability double, prediction int"
     publishing.export_relevant(records, table(spark, current, [("2", "b", "1", 0.9, 1)]), str(tmp_path))
     second = publishing.export_relevant(records, table(spark, current, [("007", "a", "2", 0.8, 1)]), str(tmp_path))
@@ -172,7 +173,8 @@ def test_a_failed_load_leaves_the_store_readable(spark, tmp_path, documents):
     store = DocumentStore(str(tmp_path), documents)
     lines = table(spark, schemas.SCORE_LINES, [("20240101-000000_1_x", "a\t0.7")])
     before = tuples(publishing.import_scores(store, parse_scores(lines)).drop("outcome"))
-    broken = spark.range(1).selectExpr("'b' AS record_id", "'9' AS run", "double(raise_error('meant to fail')) AS probability")
+    failure = "double(raise_error('meant to fail'))"
+    broken = spark.range(1).selectExpr("'b' AS record_id", "'9' AS run", f"{failure} AS probability")
     with pytest.raises(Exception, match="meant to fail"):
         store.load(broken)
     assert tuples(store.read()) == before

@@ -5,7 +5,6 @@ from pathlib import Path
 import pytest
 
 from tests.support import assert_same_rows, table, tuples
-from topicsieve.plans.mining import BASKETS
 from topicsieve.queries.archive import Archive
 from topicsieve.sources import schemas
 from topicsieve.streaming import scores, tweets
@@ -68,8 +67,8 @@ def test_shortlist_is_mined_again_only_when_it_is_in_doubt(spark, tmp_path, monk
     monkeypatch.setattr(job, "_mine", lambda baskets: mined.append(baskets) or mine(baskets))
     early, late = ["flood", "river"], ["clean", "crews"]
 
-    job.add_batch(table(spark, BASKETS, [("1", early, 100), ("1", late, 7)]), 0)
-    job.add_batch(table(spark, BASKETS, [("1", early, 1), ("1", late, 50)]), 1)
+    job.add_batch(table(spark, schemas.BASKETS, [("1", early, 100), ("1", late, 7)]), 0)
+    job.add_batch(table(spark, schemas.BASKETS, [("1", early, 1), ("1", late, 50)]), 1)
     assert (tuples(job.result()), len(mined)) == ([("1", 1, "flood river", 101)], 1)
-    job.add_batch(table(spark, BASKETS, [("1", late, 45)]), 2)
+    job.add_batch(table(spark, schemas.BASKETS, [("1", late, 45)]), 2)
     assert (tuples(job.result()), len(mined)) == ([("1", 1, "clean crews", 102)], 2)

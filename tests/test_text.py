@@ -45,7 +45,8 @@ def test_white_space_is_that_of_unicode():
 
 
 def test_a_line_is_either_a_record_or_malformed(spark):
-    raw = ["1-1\thello", "1-2\thello\t", " 1-3 \t !! ", "1-4\ta\tb", "1-5\t\tb", "1-6\t", "\thello", "no tab", "", "\t "]
+    raw = ["1-1\thello", "1-2\thello\t", " 1-3 \t !! "]
+    raw += ["1-4\ta\tb", "1-5\t\tb", "1-6\t", "\thello", "no tab", "", "\t "]
     lines = table(spark, "collection_id string, raw_line string", [("1", line) for line in raw])
     assert tuples(records.parse_records(lines)) == [("1", "1-1", "hello"), ("1", "1-2", "hello"), ("1", "1-3 ", " !!")]
     assert {row[1]: row[2:] for row in tuples(records.malformed_lines(lines))} == {
@@ -95,7 +96,8 @@ def test_cleaning_follows_the_rule_and_is_final(spark, randomness):
 
 def test_holding_all_of_a_pattern_of_any_length(spark):
     pairs = [(list("abcdef".replace(gone, "")), list("abcdef"[:size])) for gone in "adefz" for size in range(7)]
-    held = table(spark, "tokens array<string>, items array<string>", pairs).select("*", text.holds_all("tokens", "items"))
+    rows = table(spark, "tokens array<string>, items array<string>", pairs)
+    held = rows.select("*", text.holds_all("tokens", "items"))
     assert all(holds == (set(items) <= set(tokens)) for tokens, items, holds in tuples(held))
 
 

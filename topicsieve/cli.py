@@ -3,10 +3,12 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from topicsieve.learning.settings import DEFAULT_GRID
 from topicsieve.operators.mining import Support
 from topicsieve.plans import modes, publishing
 from topicsieve.queries import all_queries
@@ -22,8 +24,12 @@ _ROWS_SHOWN = 200
 
 def _run_mode(spark: SparkSession, run: Run, options: argparse.Namespace) -> DataFrame:
     stop_words = read_stop_words(spark, options.stop_words) if options.stop_words else None
-    support = Support(options.min_support, options.min_count) if options.command == modes.MINING else Support()
-    return modes.run_mode(spark, options.command, options.catalog, options.data, run, stop_words, support)
+    settings = {}
+    if options.command == modes.MINING:
+        settings = {"support": Support(options.min_support, options.min_count), "max_size": options.max_size}
+    elif options.command == modes.PREDICT:
+        settings = {"grid": [replace(setting, tokens=options.learn_from) for setting in DEFAULT_GRID]}
+    return modes.run_mode(spark, options.command, options.catalog, options.data, run, stop_words, **settings)
 
 
 def _write_histograms(spark: SparkSession, run: Run, options: argparse.Namespace) -> DataFrame:
@@ -32,7 +38,8 @@ def _write_histograms(spark: SparkSession, run: Run, options: argparse.Namespace
 
 def _import_scores(spark: SparkSession, run: Run, options: argparse.Namespace) -> DataFrame:
     store = DocumentStore(f"{run.folder}/documents", spark.read.parquet(options.documents))
-    return publishing.import_scores(store, publishing.load_scores(spark, options.scores, run)).groupBy("outcome").count()
+    saved_scores = publishing.load_scores(spark, options.scores, run)
+    return publishing.import_scores(store, saved_scores).groupBy("outcome").count()
 
 
 def _run_query(spark: SparkSession, run: Run, options: argparse.Namespace) -> DataFrame:
@@ -68,6 +75,10 @@ def build_parser() -> argparse.ArgumentParser:
         if mode == modes.MINING:
             command.add_argument("--min-support", type=float, default=Support.share, help="least share of the records")
             command.add_argument("--min-count", type=int, default=Support.floor, help="least number of records")
+            command.add_argument("--max-size", type=int, help="most words in a set (default: no limit)")
+        if mode == modes.PREDICT:
+            views = "all words, the words without stop words, or those without the pattern's own words as well"
+            command.add_argument("--learn-from", choices=("words", "terms", "context"), default="words", help=views)
 
     command = add_command("histogram", _write_histograms, "write a ten-bin histogram of each score file")
     command.add_argument("--scores", required=True, help="folder of score files")

@@ -94,7 +94,9 @@ def score_partition(batches: Iterable[pa.RecordBatch], requests: Sequence[Reques
         )
 
 
-def _requested_examples(batches: Iterable[pa.RecordBatch], requests: Sequence[Request]) -> Iterator[tuple[int, Examples]]:
+def _requested_examples(
+    batches: Iterable[pa.RecordBatch], requests: Sequence[Request]
+) -> Iterator[tuple[int, Examples]]:
     """Pair each request's number with its examples in each batch. Requests that look at the same ones share them."""
     wanted: dict[str, dict[tuple, dict[int, list[int]]]] = {}
     for number, request in enumerate(requests):

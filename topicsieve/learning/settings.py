@@ -58,3 +58,4 @@ def leaving_out(collection_id: str, setting: Setting, fold: int) -> Fit:
 
 # Simpler models come first, since the earlier setting wins a tie.
 DEFAULT_GRID = tuple(Setting(width, penalty) for width in HASH_WIDTHS for penalty in PENALTIES)
+PENALTY_GRID = tuple(Setting(penalty=penalty) for penalty in PENALTIES)

@@ -24,7 +24,7 @@ class Trial:
 
     collection_id: str
     setting: Setting
-    mean_auc: float
+    mean_auc: float | None
     mean_log_loss: float | None = None
     model: Model | None = None
 
@@ -37,7 +37,7 @@ def cross_validate(
     Folds that lack a label are left out of the mean ROC area, which is 0.5 if all do. Refitting every setting along
     with the folds costs a fifth more arithmetic, but saves a second series of passes for the winners.
     """
-    held_out = [leaving_out(collection_id, setting, fold) for collection_id, setting in candidates for fold in ALL_FOLDS]
+    held_out = [leaving_out(*candidate, fold) for candidate in candidates for fold in ALL_FOLDS]
     whole = [Fit(*candidate) for candidate in candidates] if refit else []
     models = trainer.fit(held_out + whole)
     tested, refitted = models[: len(held_out)], dict(zip(candidates, models[len(held_out) :]))
@@ -67,6 +67,14 @@ def best_trials(trials: Iterable[Trial]) -> dict[str, Trial]:
     return best
 
 
+def choose_models(trainer: Trainer, collection_ids: Sequence[str], grid: Sequence[Setting]) -> list[Trial]:
+    """Each collection's best trial, with its model. A single setting leaves nothing to choose, and is not tested."""
+    if len(grid) > 1:
+        return list(best_trials(grid_search(trainer, collection_ids, grid)).values())
+    models = trainer.fit([Fit(collection_id, grid[0]) for collection_id in collection_ids])
+    return [Trial(model.fit.collection_id, grid[0], mean_auc=None, model=model) for model in models]
+
+
 def adaptive_search(
     trainer: Trainer, collection_ids: Sequence[str], n_steps: int = 3, trials_per_step: int = 3
 ) -> list[list[Trial]]:
@@ -111,7 +119,7 @@ def _propose(history: Sequence[Trial], randomness: np.random.Generator) -> Setti
 
 def _setting_at(point: np.ndarray) -> Setting:
     log_width, log_penalty, l1_ratio = (_LOWEST + point * (_HIGHEST - _LOWEST)).tolist()
-    return Setting(num_features=round(2**log_width), penalty=float(f"{10**log_penalty:.3g}"), l1_ratio=round(l1_ratio, 3))
+    return Setting(num_features=round(2**log_width), penalty=round(10**log_penalty, 6), l1_ratio=round(l1_ratio, 3))
 
 
 def _point_of(setting: Setting) -> np.ndarray:

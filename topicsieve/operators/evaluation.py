@@ -65,7 +65,7 @@ def with_accuracy(confusion: DataFrame) -> DataFrame:
 
 
 def label_agreement(scored: DataFrame) -> DataFrame:
-    """Each collection's records by `prediction` and weak `label`, and the share of predicted ones that lack the pattern."""
+    """Each collection's records by `prediction` and weak `label`, and the share found beyond the pattern."""
     return (
         scored.groupBy("collection_id")
         .agg(
@@ -100,7 +100,9 @@ def training_error(scored_training_set: DataFrame, counts: DataFrame) -> DataFra
 def _score_levels(scored: DataFrame, keys: Sequence[str], score: str, truth: str) -> DataFrame:
     """One row per group and distinct score, from the greatest down, with running and total counts of both classes."""
     levels = scored.groupBy(*keys, score).agg(
-        F.expr(f"count_if({truth} = 1) AS positives"), F.expr(f"count_if({truth} = 0) AS negatives"), F.expr("1 AS levels")
+        F.expr(f"count_if({truth} = 1) AS positives"),
+        F.expr(f"count_if({truth} = 0) AS negatives"),
+        F.expr("1 AS levels"),
     )
     return running_totals(levels, keys, [F.desc(score)], ["positives", "negatives", "levels"])
 

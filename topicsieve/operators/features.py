@@ -69,7 +69,8 @@ def word_rarity(records: DataFrame) -> DataFrame:
 def tf_idf(records: DataFrame) -> DataFrame:
     """`word_counts` with each word's `df` and `weight`. The records are read three times: materialize them."""
     rarity = lookup_table(word_rarity(records).drop("n_records"))
-    return word_counts(records).join(rarity, ["collection_id", "word"]).selectExpr("* EXCEPT (idf)", "tf * idf AS weight")
+    counts = word_counts(records).join(rarity, ["collection_id", "word"])
+    return counts.selectExpr("* EXCEPT (idf)", "tf * idf AS weight")
 
 
 def token_counts_by_label(labelled: DataFrame, tokens: str) -> DataFrame:

@@ -23,15 +23,22 @@ def search_shard(shard: pa.Table, keys: list[str], max_size: int | None) -> Iter
 
     def grow(core: list[int], optional: list[int], candidates: np.ndarray, held: np.ndarray, weights: np.ndarray):
         """`held` says which of the candidate terms are in each basket that holds the core."""
-        frequent = np.einsum("b,bt->t", weights, held) >= min_weight
+        totals = np.einsum("b,bt->t", weights, held)
+        frequent = totals >= min_weight
         if core and max_size is None:
             always = held.all(axis=0)
             optional, frequent = optional + candidates[always].tolist(), frequent & ~always
         if core:
             yield core, optional, weights.sum()
-        candidates, held = candidates[frequent], held[:, frequent]
+
+        candidates = candidates[frequent]
+        if len(core) + 1 == max_size:
+            for term, total in zip(candidates.tolist(), totals[frequent].tolist()):
+                yield [*core, term], optional, total
+            return
+        held = held[:, frequent]
         for place, term in enumerate(candidates.tolist()):
-            holders, later = held[:, place], slice(place + 1, 0 if len(core) + 1 == max_size else None)
+            holders, later = held[:, place], slice(place + 1, None)
             yield from grow([*core, term], optional, candidates[later], held[holders, later], weights[holders])
 
     def decoded(sets: tuple[list[int], ...]) -> pa.Array:

@@ -41,6 +41,15 @@ def label_records(
     )
 
 
+def negatives(labelled: DataFrame) -> DataFrame:
+    """The negative records, with the pattern words that their `terms` are `lacking` and the number that they hold."""
+    return (
+        labelled.where("label = 0")
+        .withColumn("lacking", F.array_except("pattern", "terms"))
+        .withColumn("n_held", F.expr("size(pattern) - size(lacking)"))
+    )
+
+
 def class_counts(labelled: DataFrame) -> DataFrame:
     """Per collection: its records and positives, the two rates for drawing negatives, and whether it can be trained."""
     return (

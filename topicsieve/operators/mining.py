@@ -104,7 +104,10 @@ def merge_baskets(baskets: DataFrame, keys: Sequence[str] = BY_COLLECTION) -> Da
 
 
 def narrow_baskets(baskets: DataFrame, terms: DataFrame, keys: Sequence[str] = BY_COLLECTION) -> DataFrame:
-    """Keep only the given `term`s of each group, a list as short as that of its frequent terms, and merge the baskets."""
+    """Keep only the given `term`s of each group, and merge the baskets.
+
+    A group's terms are gathered in one row, so they must be as few as its frequent terms.
+    """
     wanted = terms.groupBy(*keys).agg(F.expr("sort_array(collect_set(term)) AS wanted"))
     narrowed = baskets.join(lookup_table(wanted), list(keys), "left").withColumn(
         "basket", text.evaluated_once(F.expr("coalesce(array_intersect(wanted, basket), array())"))
@@ -164,7 +167,8 @@ def _search_shards(merged: DataFrame, keys: list[str], max_size: int | None) ->
         .groupBy(*group, "shard")
         .applyInArrow(search, f"{group_schema}, core array<string>, optional array<string>, weight double")
     )
-    return _with_optional_terms(cores).selectExpr(*keys, "items", "bigint(weight) AS freq", "n_records", "core[0] AS anchor")
+    found = _with_optional_terms(cores)
+    return found.selectExpr(*keys, "items", "bigint(weight) AS freq", "n_records", "core[0] AS anchor")
 
 
 def _with_optional_terms(cores: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ _VERDICT_COUNTS = {"n_judged": "verdict IS NOT NULL", "n_relevant": "verdict = 1
 
 
 def check_patterns(baskets: DataFrame, catalog: DataFrame, stop_words: Collection[str]) -> DataFrame:
-    """For each word of each chosen pattern: whether it can match, how often it does, and what dropping it would give."""
+    """For each word of a chosen pattern: whether it can match, how often it does, and what dropping it would give."""
     patterns = catalog_patterns(catalog)
     by_lacking_words = (
         attach_collections(baskets, patterns)
@@ -89,16 +89,16 @@ def refine_patterns(judged_baskets: DataFrame, candidates: DataFrame, catalog: D
     """
     chosen = catalog.selectExpr("CAST(NULL AS BIGINT) AS candidate_id", "collection_id", "pattern_words")
     proposals = _proposals(chosen.unionByName(candidates), catalog).where("size(items) > 0")
-    judged_negatives = "all_n_judged - n_judged"
+    judged_negatives, relevant_negatives = F.expr("all_n_judged - n_judged"), F.expr("all_n_relevant - n_relevant")
+    agreements = {
+        "positive_agreement": F.try_divide("n_relevant", "n_judged"),
+        "negative_agreement": F.try_divide(judged_negatives - relevant_negatives, judged_negatives),
+    }
     in_turn = Window.partitionBy("collection_id").orderBy(F.asc_nulls_first("candidate_id"))
     return (
         _tally(judged_baskets, proposals, {"n_positives": "true", **_VERDICT_COUNTS})
         .where("all_n_positives > 0")
-        .selectExpr(
-            "*",
-            "try_divide(n_relevant, n_judged) AS positive_agreement",
-            f"try_divide({judged_negatives} - (all_n_relevant - n_relevant), {judged_negatives}) AS negative_agreement",
-        )
+        .withColumns(agreements)
         .withColumn("accepted", F.expr("coalesce(positive_agreement > 0.5 AND negative_agreement > 0.5, false)"))
         .withColumns(
             {
@@ -108,16 +108,14 @@ def refine_patterns(judged_baskets: DataFrame, candidates: DataFrame, catalog: D
             }
         )
         .where("n_accepted = CAST(accepted AS INT)")
-        .select(
-            "collection_id", "round_no", "pattern", "n_positives", "positive_agreement", "negative_agreement", "accepted"
-        )
+        .select("collection_id", "round_no", "pattern", "n_positives", *agreements, "accepted")
     )
 
 
 def rate_mined_patterns(judged_baskets: DataFrame, support: mining.Support = mining.Support()) -> DataFrame:
     """Rank each collection's mined choices by the F1 score with which they predict `verdict`."""
-    rated = _tally(judged_baskets.where("verdict IS NOT NULL"), mine_choices(judged_baskets, support=support), _VERDICT_COUNTS)
-    scored = rated.selectExpr(
+    choices = mine_choices(judged_baskets, support=support)
+    scored = _tally(judged_baskets.where("verdict IS NOT NULL"), choices, _VERDICT_COUNTS).selectExpr(
         "collection_id",
         "pattern",
         "freq",
@@ -147,8 +145,8 @@ def _proposals(candidates: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _tally(baskets: DataFrame, itemsets: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
-    """Count the records that meet each condition: among a set's matches, and as `all_<name>` in its whole collection."""
-    everything = itemsets.selectExpr("collection_id", f"array('{_EVERY_RECORD}') AS items", f"'{_EVERY_RECORD}' AS anchor")
+    """Count the records that meet each condition: among a set's matches, and as `all_<name>` in its collection."""
+    everything = itemsets.select("collection_id", F.lit([_EVERY_RECORD]), F.lit(_EVERY_RECORD))
     searched = materialize(itemsets.select("collection_id", "items", "anchor").union(everything).distinct())
     counts = materialize(
         mining.match_itemsets(baskets.withColumn("basket", F.array_append("basket", _EVERY_RECORD)), searched)

@@ -8,7 +8,7 @@ from topicsieve.operators import mining
 from topicsieve.operators.mining import BY_COLLECTION, Support
 from topicsieve.operators.ordering import ranked, top_rows
 from topicsieve.runtime.scratch import materialize, materialize_numbered
-from topicsieve.runtime.sizing import broadcast_if_small, collect_small, local_table, lookup_table
+from topicsieve.runtime.sizing import broadcast_if_small, collect_small, local_table
 
 # One word says too little about an event, and more than four match too few records.
 SHORTEST_CHOICE = 2
@@ -38,8 +38,10 @@ def rank_patterns(itemsets: DataFrame) -> DataFrame:
 
 def shortlist_patterns(itemsets: DataFrame, length: int = SHORTLIST_LENGTH) -> DataFrame:
     """The most frequent choices of each collection."""
-    top = top_rows(choices(itemsets), BY_COLLECTION, [F.desc("freq"), F.desc("pattern")], length, "shortlist_rank")
-    return top.selectExpr("collection_id", "shortlist_rank", "pattern", "n_terms", "freq", "freq / n_records AS support")
+    order = [F.desc("freq"), F.desc("pattern")]
+    return top_rows(choices(itemsets), BY_COLLECTION, order, length, "shortlist_rank").selectExpr(
+        "collection_id", "shortlist_rank", "pattern", "n_terms", "freq", "freq / n_records AS support"
+    )
 
 
 def closed_patterns(itemsets: DataFrame) -> DataFrame:
@@ -141,46 +143,3 @@ def greedy_cover(baskets: DataFrame, n_picks: int = 10, support: Support = Suppo
         .withColumn("n_covered", F.sum("n_new").over(Window.partitionBy("collection_id").orderBy("round_no")))
         .selectExpr("collection_id", "round_no", "pattern", "n_new", "n_covered", "n_covered / n_records AS coverage")
     )
-
-
-def update_itemsets(stored: DataFrame, old: DataFrame, new: DataFrame, support: Support = Support()) -> DataFrame:
-    """Bring the sets mined from the `old` baskets up to date with the `new` ones.
-
-    Returns the sets that were or now are frequent, with `old_freq`, `freq`, `n_records` and a `status`.
-
-    Stored sets only need counting in the new baskets. Any other set fell short of the old threshold, so it can reach
-    the new one only if the new baskets hold it more often than the threshold rose; and so must each of its terms. The
-    old baskets are therefore read once, cut down to such terms, and only for the collections that have new records.
-    """
-    arrivals = materialize(mining.group_sizes(new).withColumnRenamed("n_records", "n_new"))
-    old = old.join(broadcast_if_small(arrivals), "collection_id", "left_semi")
-    # A collection with no stored set has an unknown old size; 0 stands in, which can only understate the rise.
-    old_sizes = stored.groupBy("collection_id").agg(F.expr("max(n_records) AS n_old"))
-    rises = lookup_table(
-        arrivals.join(old_sizes, "collection_id", "left").withColumn(
-            "rise", F.when(F.expr("n_old IS NULL"), 0).otherwise(support.min_count("(n_old + n_new)") - support.min_count("n_old"))
-        )
-    )
-    rising_terms = mining.term_counts(new).join(rises, "collection_id").where("freq > rise")
-    searched = materialize(mining.narrow_baskets(old.unionByName(new), rising_terms))
-    added = mining.frequent_itemsets(searched, support=support).join(stored, ["collection_id", "items"], "left_anti")
-
-    tracked = materialize(stored.withColumn("added", F.lit(False)).unionByName(added.withColumn("added", F.lit(True))))
-    gains = mining.count_itemsets(new, tracked).withColumnRenamed("freq", "gain")
-    return (
-        tracked.join(gains, ["collection_id", "items"], "left")
-        .join(broadcast_if_small(arrivals), "collection_id", "left")
-        .fillna(0, ["gain", "n_new"])
-        .selectExpr(
-            "collection_id",
-            "items",
-            "if(added, freq, freq + gain) AS freq",
-            "if(added, n_records, n_records + n_new) AS n_records",
-            "anchor",
-            "if(added, freq - gain, freq) AS old_freq",
-            "added",
-        )
-        .withColumn("min_count", support.min_count("n_records"))
-        .withColumn("status", F.expr("CASE WHEN added THEN 'added' WHEN freq < min_count THEN 'dropped' ELSE 'kept' END"))
-        .drop("added", "min_count")
-    )

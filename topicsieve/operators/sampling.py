@@ -1,4 +1,4 @@
-"""Random draws that repeat exactly, whatever the order and partitioning of the rows and however often a task is retried.
+"""Random draws that repeat exactly, whatever the order and partitioning of the rows, and when a task is retried.
 
 Every draw hashes a row's `row_key` with a seed. Different seeds give independent draws.
 """

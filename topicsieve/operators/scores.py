@@ -86,7 +86,9 @@ def probability_histogram(scores: DataFrame, n_bins: int = N_BINS) -> DataFrame:
 
     Only the last bin includes its upper edge. A run with a single value gets a range of width 1 around it.
     """
-    ranges = lookup_table(scores.groupBy(*_BY_RUN).agg(F.expr("min(probability) AS lo"), F.expr("max(probability) AS hi")))
+    ranges = lookup_table(
+        scores.groupBy(*_BY_RUN).agg(F.expr("min(probability) AS lo"), F.expr("max(probability) AS hi"))
+    )
     bin_no = f"if(lo = hi, {n_bins // 2 + 1}, least({n_bins}, floor({n_bins} * (probability - lo) / (hi - lo)) + 1))"
     counts = (
         scores.join(ranges, _BY_RUN)

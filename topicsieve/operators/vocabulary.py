@@ -19,8 +19,9 @@ _MERGE_GROUPS = 64
 def word_frequencies(records: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """For each collection and word: its uses, the records that hold it, and their share of the collection."""
     # The empty string is never a word. Added to every record, it counts the records in the same pass.
+    ordered = text.evaluated_once(F.expr("sort_array(array_append(words, ''))"))
     counts = materialize(
-        records.select("collection_id", text.evaluated_once(F.expr("sort_array(array_append(words, ''))")).alias("ordered"))
+        records.withColumn("ordered", ordered)
         .selectExpr("collection_id", "ordered", "posexplode(ordered) AS (place, word)")
         .groupBy("collection_id", "word")
         .agg(
@@ -39,7 +40,7 @@ def word_frequencies(records: DataFrame, stop_words: Collection[str]) -> DataFra
 
 def collection_growth(records: DataFrame) -> DataFrame:
     """For each collection and day of `delivered_at`: its records, its new ids and new words, and running totals."""
-    # One pass finds the first day of every id and word, and the size of every day. The first character tells them apart.
+    # One pass finds the first day of every id and word, and the size of every day. A prefix tells them apart.
     facts = "concat(array(concat('@', delivery_day), concat('#', record_id)), words)"
     so_far = Window.partitionBy("collection_id").orderBy("delivery_day")
     return (

@@ -5,15 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicsieve.functions import hashing, text
+from topicsieve.functions import hashing
 from topicsieve.functions.scores import prediction, sigmoid
 from topicsieve.learning.scoring import Scorer, model_table
 from topicsieve.learning.settings import ALL_FOLDS, N_FOLDS, Fit, Setting, leaving_out
 from topicsieve.learning.trainer import Model, Trainer, hashed_examples, with_random_folds
 from topicsieve.operators.features import word_rarity
-from topicsieve.operators.labeling import catalog_patterns, class_counts
-from topicsieve.operators.records import attach_collections, catalogued, with_terms
-from topicsieve.plans.corpus import Corpus, TrainingData
+from topicsieve.operators.labeling import class_counts
+from topicsieve.operators.records import catalogued
+from topicsieve.plans.corpus import TrainingData
 from topicsieve.runtime.scratch import materialize, materialize_numbered
 from topicsieve.runtime.sizing import broadcast_if_small, collect_small, lookup_table
 from topicsieve.sources.catalog import collection_ids
@@ -48,34 +48,19 @@ def word_weights(records: DataFrame, hashed_models: DataFrame) -> DataFrame:
     )
 
 
-def with_views(records: DataFrame, corpus: Corpus) -> DataFrame:
-    """Add other views of a record's words: `terms`, adjacent `pairs`, and `context`, the terms outside the pattern."""
-    return (
-        with_terms(attach_collections(records, catalog_patterns(corpus.catalog)), corpus.stop_words)
-        .withColumns(
-            {
-                "pairs": text.adjacent_pairs("words"),
-                "context": F.expr("filter(terms, term -> NOT array_contains(pattern, term))"),
-            }
-        )
-        .drop("pattern")
-    )
-
-
 def ensemble_scores(data: TrainingData, members: Sequence[str] = ENSEMBLE_MEMBERS) -> DataFrame:
     """Fit one model per view of the training set, and give each record their probabilities and the mean of those."""
-    with Trainer(hashed_examples(with_views(data.training_set(), data.corpus), members)) as trainer:
+    with data.trainer(views=members) as trainer:
         models = trainer.fit([Fit(id_, Setting(tokens=view)) for id_ in data.trainable for view in members])
 
-    scored = with_views(data.records_of(), data.corpus)
+    scored = data.corpus.with_views(data.records_of())
     for view in members:
         scorer = Scorer(model_table(data.spark, [model for model in models if model.fit.setting.tokens == view]))
         scored = scorer.margins(scored, view).withColumn(f"p_{view}", sigmoid("margin")).drop("model_id", "margin")
     probabilities = [f"p_{view}" for view in members]
     mean = f"({' + '.join(probabilities)}) / {len(members)}"
-    return scored.selectExpr("collection_id", "record_id", "label", *probabilities, f"{mean} AS probability").withColumn(
-        "prediction", prediction("probability")
-    )
+    combined = scored.selectExpr("collection_id", "record_id", "label", *probabilities, f"{mean} AS probability")
+    return combined.withColumn("prediction", prediction("probability"))
 
 
 def converged_coefficients(labelled: DataFrame, min_share: float = 0.01, tolerance: float = 5e-4) -> DataFrame:
@@ -88,7 +73,8 @@ def converged_coefficients(labelled: DataFrame, min_share: float = 0.01, toleran
     sizes = materialize(class_counts(labelled).where("trainable"))
     records = catalogued(labelled, sizes)
     features = materialize(word_rarity(records).where(f"df >= n_records * CAST('{min_share}' AS DECIMAL(16, 15))"))
-    vocabularies = lookup_table(features.groupBy("collection_id").agg(F.expr("sort_array(collect_list(word)) AS known")))
+    known = F.expr("sort_array(collect_list(word)) AS known")
+    vocabularies = lookup_table(features.groupBy("collection_id").agg(known))
     widths = dict(collect_small(vocabularies.selectExpr("collection_id", "size(known)")))
 
     codes = "array_compact(transform(words, token -> int(nullif(array_position(known, token), 0) - 1)))"

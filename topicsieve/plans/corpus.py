@@ -1,14 +1,15 @@
 """The inputs that most jobs share, and their labelled form."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicsieve.functions import text
 from topicsieve.learning.trainer import Trainer, hashed_examples, with_random_folds
 from topicsieve.operators import labeling
-from topicsieve.operators.records import parse_records, with_baskets, with_words
+from topicsieve.operators.records import attach_collections, parse_records, with_baskets, with_terms, with_words
 from topicsieve.operators.sampling import with_row_keys
 from topicsieve.runtime.scratch import materialize, materialize_numbered
 from topicsieve.runtime.sizing import collect_small, local_table
@@ -48,8 +49,15 @@ class Corpus:
         return labeling.label_records(self.records, self.catalog, self.stop_words, keep_unlabelled)
 
     def labelled_once(self, keep_unlabelled: bool = False) -> DataFrame:
-        """The ids, `words` and `label` of the records, materialized with a `row_no` for jobs that take several passes."""
-        return materialize_numbered(self.labelled(keep_unlabelled).select("collection_id", "record_id", "label", "words"))
+        """The ids, `words` and `label` of the records, materialized with a `row_no` for jobs with several passes."""
+        labelled = self.labelled(keep_unlabelled)
+        return materialize_numbered(labelled.select("collection_id", "record_id", "label", "words"))
+
+    def with_views(self, tokenized: DataFrame) -> DataFrame:
+        """Add other views of the `words`: `terms`, adjacent `pairs`, and `context`, the terms outside the pattern."""
+        context = F.expr("filter(terms, term -> NOT array_contains(pattern, term))")
+        rows = attach_collections(with_terms(tokenized, self.stop_words), labeling.catalog_patterns(self.catalog))
+        return rows.withColumns({"pairs": text.adjacent_pairs("words"), "context": context}).drop("pattern")
 
 
 class TrainingData:
@@ -63,7 +71,8 @@ class TrainingData:
         self.corpus = corpus
         self.spark = corpus.records.sparkSession
         keyed = replace(corpus, records=with_row_keys(corpus.records.select("collection_id", "record_id", "raw_text")))
-        records = materialize(keyed.labelled(keep_unlabelled=True).drop("pattern", *([] if keep_text else ["raw_text"])))
+        labelled = keyed.labelled(keep_unlabelled=True).drop("pattern")
+        records = materialize(labelled if keep_text else labelled.drop("raw_text"))
         counts = labeling.class_counts(records)
 
         self.records = records.where("label IS NOT NULL")
@@ -85,6 +94,10 @@ class TrainingData:
         """All positives and the drawn negatives, each with a random `fold`."""
         return with_random_folds(self.marked(ids).where("in_training").drop("in_training"))
 
-    def trainer(self, ids: Collection[str] | None = None) -> Trainer:
-        """A trainer on the words of the `training_set`."""
-        return Trainer(hashed_examples(self.training_set(ids)))
+    def viewed(self, records: DataFrame, views: Collection[str]) -> DataFrame:
+        """Records that have the given columns of `Corpus.with_views`."""
+        return records if set(views) <= set(records.columns) else self.corpus.with_views(records)
+
+    def trainer(self, ids: Collection[str] | None = None, views: Sequence[str] = ("words",)) -> Trainer:
+        """A trainer on some views of the `training_set`."""
+        return Trainer(hashed_examples(self.viewed(self.training_set(ids), views), views))

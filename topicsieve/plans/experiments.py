@@ -16,8 +16,8 @@ from topicsieve.operators import labeling
 from topicsieve.operators.evaluation import with_verdicts
 from topicsieve.operators.ordering import ranked
 from topicsieve.operators.sampling import mark_exact_draw
-from topicsieve.plans.classifiers import with_views
 from topicsieve.plans.corpus import TrainingData
+from topicsieve.plans.prediction import classify
 from topicsieve.runtime.scratch import materialize, materialize_numbered
 from topicsieve.runtime.sizing import broadcast_if_small, collect_small, local_table
 from topicsieve.sources.models import save_models
@@ -32,6 +32,10 @@ _TRIALS = (
     "collection_id string, step_no int, classifier string, tokens string, num_features int, penalty double, "
     "l1_ratio double, n_positives bigint, mean_auc double, mean_log_loss double, is_best boolean"
 )
+_WINNERS = (
+    "collection_id string, num_features int, penalty double, mean_auc double, n_weights int, n_training bigint, "
+    "error_rate double"
+)
 
 
 def _trial_table(data: TrainingData, steps: Sequence[Sequence[Trial]]) -> DataFrame:
@@ -59,6 +63,12 @@ def search_grid(data: TrainingData, grid: Sequence[Setting], run: Run) -> DataFr
     return _trial_table(data, [trials])
 
 
+def describe_winners(data: TrainingData, grid: Sequence[Setting]) -> DataFrame:
+    """One row for the model that the predict job would use for each collection, with its non-zero `n_weights`."""
+    _, facts = classify(data, data.trainable, grid)
+    return local_table(data.spark, facts.values(), _WINNERS)
+
+
 def search_adaptively(data: TrainingData, n_steps: int = 3, trials_per_step: int = 3) -> DataFrame:
     """The trials of `tuning.adaptive_search`."""
     with data.trainer() as trainer:
@@ -67,13 +77,14 @@ def search_adaptively(data: TrainingData, n_steps: int = 3, trials_per_step: int
 
 def compare_feature_sets(data: TrainingData, views: Sequence[str] = FEATURE_SETS) -> DataFrame:
     """Cross-validate the default model on each view of the records, on the same folds, and size each vocabulary."""
-    with Trainer(hashed_examples(with_views(data.training_set(), data.corpus), views)) as trainer:
-        trials = tuning.cross_validate(trainer, [(id_, Setting(tokens=view)) for id_ in data.trainable for view in views])
+    candidates = [(collection_id, Setting(tokens=view)) for collection_id in data.trainable for view in views]
+    with data.trainer(views=views) as trainer:
+        trials = tuning.cross_validate(trainer, candidates)
 
     # Each of these views keeps or drops a word whatever surrounds it, so they can be applied to the vocabulary.
     vocabulary = data.records_of().selectExpr("collection_id", "explode(words) AS word").distinct()
     sizes = (
-        with_views(vocabulary.selectExpr("collection_id", "array(word) AS words"), data.corpus)
+        data.corpus.with_views(vocabulary.selectExpr("collection_id", "array(word) AS words"))
         .groupBy("collection_id")
         .agg(*(F.sum(F.size(view)).alias(view) for view in views))
         .unpivot("collection_id", list(views), "tokens", "n_vocabulary")
@@ -106,9 +117,8 @@ def learning_curve(data: TrainingData, percents: Sequence[int] = TRAIN_PERCENTS)
     )
     points = [(id_, tier) for id_ in data.trainable for tier in range(len(percents))]
     fits = [Fit(id_, Setting(), tuple(range(tier + 1)), (held_out_fold,)) for id_, tier in points]
-    rows = (
-        {**outcome, "train_percent": percents[tier]} for (_, tier), outcome in zip(points, _fit_and_test(examples, fits))
-    )
+    outcomes = _fit_and_test(examples, fits)
+    rows = ({**outcome, "train_percent": percents[tier]} for (_, tier), outcome in zip(points, outcomes))
     schema = "collection_id string, train_percent int, n_training bigint, n_held_out bigint, auc double"
     return local_table(data.spark, rows, schema)
 
@@ -126,19 +136,21 @@ def representative_training_gain(data: TrainingData, verdicts: DataFrame) -> Dat
         labeling.class_sizes(labeling.class_counts(pool)).withColumn("quota", F.expr("(smaller_class + 1) DIV 2"))
     )
     closest_first = [F.round("similarity", SIMILARITY_DECIMALS).desc(), "row_key"]
-    representative = (
+    closest = (
         ranked(own_class_similarity(pool), by_class, closest_first, "place")
         .join(broadcast_if_small(quotas), by_class)
         .where("place <= quota")
     )
+    representative = pool.join(closest, "row_no", "left_semi")
     random = mark_exact_draw(pool, quotas, by_class, "random training set", "drawn").where("drawn")
     judged = records.where("verdict IS NOT NULL").withColumn("label", F.col("verdict"))
 
     def as_fold(rows: DataFrame, fold: int) -> DataFrame:
         return hashed_examples(rows.withColumn("fold", F.lit(fold)))
 
-    examples = as_fold(pool.join(representative, "row_no", "left_semi"), 0).union(as_fold(random, 1)).union(as_fold(judged, 2))
-    outcomes = _fit_and_test(examples, [Fit(id_, Setting(), (fold,), (2,)) for id_ in data.trainable for fold in (0, 1)])
+    examples = as_fold(representative, 0).union(as_fold(random, 1)).union(as_fold(judged, 2))
+    fits = [Fit(id_, train_folds=(fold,), test_folds=(2,)) for id_ in data.trainable for fold in (0, 1)]
+    outcomes = _fit_and_test(examples, fits)
     rows = (
         {**first, "n_judged": first["n_held_out"], "representative_auc": first["auc"], "random_auc": second["auc"]}
         for first, second in zip(outcomes[::2], outcomes[1::2])

@@ -7,21 +7,20 @@ from pyspark.sql import functions as F
 
 from topicsieve.functions.hashing import uniform
 from topicsieve.operators import mining
+from topicsieve.operators.itemset_updates import update_itemsets
 from topicsieve.operators.mining import Support
-from topicsieve.operators.patterns import mine_choices, rank_patterns, update_itemsets
+from topicsieve.operators.patterns import mine_choices, rank_patterns
 from topicsieve.plans.corpus import Corpus
 from topicsieve.plans.reports import DONE, Result, file_report
 from topicsieve.runtime.scratch import materialize
 from topicsieve.runtime.sizing import collect_small, lookup_table
 from topicsieve.sources.outputs import Outputs, Run
+from topicsieve.sources.schemas import BASKETS, ITEMSETS
 from topicsieve.sources.versions import Versions
 
 PATTERNS_FOLDER = "patterns"
 _PREVIEW_COUNT = 1000
 
-BASKETS = "collection_id string, basket array<string>, copies bigint"
-ITEMSETS = "collection_id string, items array<string>, freq bigint, n_records bigint, anchor string"
-
 
 def run_mining(corpus: Corpus, run: Run, support: Support = Support(), max_size: int | None = None) -> Result:
     """Mine and rank every collection's frequent word sets, and write them as lines `<freq> <pattern>`."""
@@ -34,6 +33,13 @@ def run_mining(corpus: Corpus, run: Run, support: Support = Support(), max_size:
     return Result(patterns, outputs, file_report(outputs, facts))
 
 
+def read_patterns(outputs: Outputs) -> DataFrame:
+    """The `collection_id`, `pattern` and `freq` in the files of a mining run."""
+    return outputs.read().selectExpr(
+        "collection_id", "split(raw_line, ' ', 2)[1] AS pattern", "bigint(substring_index(raw_line, ' ', 1)) AS freq"
+    )
+
+
 def preview_patterns(keyed_corpus: Corpus, support: Support = Support()) -> DataFrame:
     """Estimate each collection's choices and their `est_freq` from a random sample. Records must have a `row_key`.
 

@@ -23,7 +23,9 @@ from topicsieve.sources.outputs import Run
 
 MINING, TRAINING, PREDICT = MODES = ("FPM", "training", "predict")
 
-_SUMMARY = "run_mode string, collection_id string, n_records bigint, status string, output_name string, n_written bigint"
+_SUMMARY = (
+    "run_mode string, collection_id string, n_records bigint, status string, output_name string, n_written bigint"
+)
 
 
 def run_mode(
@@ -34,6 +36,7 @@ def run_mode(
     run: Run,
     stop_words: Collection[str] | None = None,
     support: Support = Support(),
+    max_size: int | None = None,
     grid: Sequence[Setting] = DEFAULT_GRID,
 ) -> DataFrame:
     """Run one mode over a JSON catalog and its text folders.
@@ -45,7 +48,7 @@ def run_mode(
 
     corpus = Corpus.from_files(spark, catalog_path, data_dir, stop_words)
     if mode == MINING:
-        result = run_mining(corpus, run, support)
+        result = run_mining(corpus, run, support, max_size)
     elif mode == TRAINING:
         result = export_training_sets(corpus, run)
     else:

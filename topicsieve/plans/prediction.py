@@ -5,10 +5,11 @@ from functools import reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from topicsieve.learning import tuning
 from topicsieve.learning.scoring import Scorer, model_table
-from topicsieve.learning.settings import DEFAULT_GRID, Fit, Setting
+from topicsieve.learning.settings import DEFAULT_GRID, Setting
 from topicsieve.operators.evaluation import training_error
 from topicsieve.plans.corpus import Corpus, TrainingData
 from topicsieve.plans.reports import DONE, Result, account, file_report, labelling_status
@@ -33,35 +34,31 @@ def classify(
 ) -> tuple[DataFrame, dict[str, dict[str, object]]]:
     """Tune and refit a model for each of some trainable collections, and score all of their records.
 
-    Returns the scored records, and for each collection its chosen setting and training error. A grid with a single
-    setting leaves nothing to choose, and is not cross-validated.
+    Returns the scored records, and for each collection its chosen setting and training error.
     """
-    with data.trainer(ids) as trainer:
-        if len(grid) == 1:
-            models = trainer.fit([Fit(collection_id, grid[0]) for collection_id in ids])
-            aucs = {}
-        else:
-            best = tuning.best_trials(tuning.grid_search(trainer, ids, grid))
-            models = [trial.model for trial in best.values()]
-            aucs = {collection_id: trial.mean_auc for collection_id, trial in best.items()}
+    views = sorted({setting.tokens for setting in grid})
+    if len(views) != 1:
+        raise ValueError(f"a grid needs settings that all learn from the same tokens, not from {views}")
+    with data.trainer(ids, views) as trainer:
+        winners = tuning.choose_models(trainer, ids, grid)
 
+    scorer = Scorer(model_table(data.spark, [trial.model for trial in winners]))
     scored = materialize(
-        Scorer(model_table(data.spark, models))
-        .score(data.marked(ids))
-        .selectExpr(
-            "collection_id", "record_id", "bigint(size(words)) AS n_words", "label", "probability", "prediction", "in_training"
-        )
+        scorer.score(data.viewed(data.marked(ids), views), *views)
+        .withColumn("n_words", F.expr("bigint(size(words))"))
+        .select("collection_id", "record_id", "n_words", "label", "probability", "prediction", "in_training")
     )
     errors = {row.collection_id: row for row in collect_small(training_error(scored.where("in_training"), data.counts))}
     facts = {
-        fit.collection_id: {
+        trial.collection_id: {
             "status": DONE,
-            **errors[fit.collection_id].asDict(),
-            "num_features": fit.setting.num_features,
-            "penalty": fit.setting.penalty,
-            "mean_auc": aucs.get(fit.collection_id),
+            **errors[trial.collection_id].asDict(),
+            "num_features": trial.setting.num_features,
+            "penalty": trial.setting.penalty,
+            "mean_auc": trial.mean_auc,
+            "n_weights": len(trial.model.weights.buckets),
         }
-        for fit in (model.fit for model in models)
+        for trial in winners
     }
     return scored.drop("in_training"), facts
 

@@ -14,6 +14,7 @@ from topicsieve.operators.documents import as_records
 from topicsieve.operators.records import catalogued
 from topicsieve.plans.corpus import Corpus, TrainingData
 from topicsieve.plans.prediction import classify, skipped
+from topicsieve.plans.reports import NO_DATA
 from topicsieve.plans.rescoring import score_texts
 from topicsieve.runtime.files import Files
 from topicsieve.runtime.sizing import collect_small
@@ -61,7 +62,7 @@ def classify_documents(
     updated = store.load(scored.select("record_id", F.lit(run.stamp).alias("run"), "probability", "label"))
     facts |= skipped(data)
     outputs = Outputs(run, "store", catalog)
-    outputs.write_report([{"collection_id": id_, **facts.get(id_, {"status": "no_data"})} for id_ in outputs.names])
+    outputs.write_report([{"collection_id": id_, **facts.get(id_, {"status": NO_DATA})} for id_ in outputs.names])
     return updated
 
 

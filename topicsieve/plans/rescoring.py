@@ -73,7 +73,9 @@ def estimate_relevance(keyed_records: DataFrame, models: DataFrame, n: int = EST
         score_texts(draw_sample(records, sizes, ["collection_id"], n, "estimate"), scorer)
         .groupBy("collection_id")
         .agg(
-            F.expr("max(group_size) AS n_records"), F.expr("count(*) AS n_sampled"), F.expr("avg(prediction) AS est_share")
+            F.expr("max(group_size) AS n_records"),
+            F.expr("count(*) AS n_sampled"),
+            F.expr("avg(prediction) AS est_share"),
         )
         .withColumn("std_error", F.expr("sqrt(est_share * (1 - est_share) / n_sampled * (1 - n_sampled / n_records))"))
     )

@@ -7,6 +7,7 @@ from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicsieve.operators.evaluation import majority_verdicts
 from topicsieve.operators.records import catalogued, parse_records, with_words
@@ -54,7 +55,8 @@ class Archive:
 
     def keyed_records(self) -> DataFrame:
         """Records whose `row_key` is their place in the table's files. Unlike a key by content, it costs no shuffle."""
-        lines = self.table("tweet_lines").selectExpr("*", "xxhash64(_metadata.file_name, _metadata.row_index) AS row_key")
+        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+        lines = self.table("tweet_lines").withColumn("row_key", place)
         return parse_records(catalogued(spread(lines), self.catalog))
 
     def words(self) -> DataFrame:

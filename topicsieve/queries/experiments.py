@@ -18,6 +18,11 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return trials.select("collection_id", "num_features", "penalty", "n_positives", "mean_auc", "is_best")
 
 
+def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model that tuning picks for each collection: its setting, its held-out ROC area and its training error."""
+    return experiments.describe_winners(_training_data(spark, data_dir), DEFAULT_GRID)
+
+
 def adaptive_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search hash width, penalty and elastic-net mix beyond the grid, choosing each step's trials from the earlier."""
     return experiments.search_adaptively(_training_data(spark, data_dir)).drop("classifier", "tokens", "n_positives")

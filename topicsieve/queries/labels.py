@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from topicsieve.functions import text
 from topicsieve.learning import centroids
 from topicsieve.operators import evaluation, labeling, pattern_quality
-from topicsieve.operators.records import with_baskets
+from topicsieve.operators.records import with_baskets, with_terms
 from topicsieve.plans import training_sets
 from topicsieve.plans.modes import catalog_path_of
 from topicsieve.queries.archive import Archive, new_run
@@ -23,6 +24,13 @@ def match_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     return Archive(spark, data_dir).tweets().labelled().select(_LABELLED)
 
 
+def exclude_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The negative records with the pattern words that each lacks, which shows how many are near misses."""
+    corpus = Archive(spark, data_dir).tweets()
+    negatives = labeling.negatives(with_terms(corpus.labelled(), corpus.stop_words))
+    return negatives.select("collection_id", "record_id", text.spaced("lacking").alias("lacking"), "n_held")
+
+
 def positive_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of both classes in each collection, the rate for drawing negatives, and whether it can be trained."""
     return labeling.class_counts(Archive(spark, data_dir).tweets().labelled()).drop("has_pattern")
@@ -34,6 +42,12 @@ def label_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.rows.select(*_LABELLED, "in_training")
 
 
+def write_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported training sets as they read back: id, clean text, words and label of every training record."""
+    outputs = training_sets.export_training_sets(Archive(spark, data_dir).tweets(), new_run(spark)).outputs
+    return outputs.read(training_sets.training_set_reader(spark)).withColumn("words", text.spaced("words"))
+
+
 def balanced_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a training set with exactly as many positives as negatives, drawn at random from the larger class."""
     result = training_sets.export_training_sets(Archive(spark, data_dir).tweets(), new_run(spark), equal_classes=True)
@@ -72,7 +86,8 @@ def positive_set_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_candidate_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each proposed pattern would change its collection's positives, and how well it agrees with the verdicts."""
     archive = Archive(spark, data_dir)
-    return pattern_quality.compare_candidates(_judged_baskets(archive), archive.table("pattern_candidates"), archive.catalog)
+    candidates = archive.table("pattern_candidates")
+    return pattern_quality.compare_candidates(_judged_baskets(archive), candidates, archive.catalog)
 
 
 def refine_pattern(spark: SparkSession, data_dir: str) -> DataFrame:

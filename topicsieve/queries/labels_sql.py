@@ -6,6 +6,14 @@ WEAK_LABELS = f"""{DEFINITIONS}
 SELECT collection_id, record_id, label FROM labelled
 """
 
+NEGATIVES = f"""{DEFINITIONS}
+SELECT collection_id, record_id,
+       array_to_string(list_filter(chosen, lambda w: NOT list_contains(terms, w)), ' ') AS lacking,
+       CAST(len(list_intersect(chosen, terms)) AS INTEGER) AS n_held
+FROM labelled
+WHERE label = 0
+"""
+
 CLASS_COUNTS = f"""{DEFINITIONS}
 SELECT collection_id, n AS n_records, p AS n_positives, p / n AS positive_fraction,
        CASE WHEN n > p THEN least(1, p / (n - p)) END AS balanced_fraction, p >= 5 AND n - p >= 5 AS trainable

@@ -6,7 +6,7 @@ from topicsieve.functions.dates import utc_week
 from topicsieve.operators import mining, pattern_quality, patterns
 from topicsieve.operators.evaluation import with_verdicts
 from topicsieve.plans.corpus import Corpus
-from topicsieve.plans.mining import PatternTable, preview_patterns, run_mining
+from topicsieve.plans.mining import PatternTable, preview_patterns, read_patterns, run_mining
 from topicsieve.queries.archive import Archive, new_run
 from topicsieve.runtime.scratch import materialize
 
@@ -23,6 +23,11 @@ def mine_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_mining(Archive(spark, data_dir).tweets_from_files(), new_run(spark)).rows.select(_RANKED)
 
 
+def write_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pattern files of a mining run as they read back, which is what the person who chooses a pattern sees."""
+    return read_patterns(run_mining(Archive(spark, data_dir).tweets(), new_run(spark)).outputs)
+
+
 def mine_webpages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank and write the frequent sets of up to four words in the full texts of each collection's web pages."""
     pages = Archive(spark, data_dir).webpages()
@@ -59,7 +64,8 @@ def rate_mined_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patterns of each week of capture, to see when new wording arrives and a chosen pattern goes stale."""
     dated = Archive(spark, data_dir).tweets().baskets("collected_at").where("collected_at IS NOT NULL")
-    return patterns.weekly_patterns(materialize(dated.withColumn("week_start", utc_week("collected_at")).drop("collected_at")))
+    by_week = dated.withColumn("week_start", utc_week("collected_at")).drop("collected_at")
+    return patterns.weekly_patterns(materialize(by_week))
 
 
 def update_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

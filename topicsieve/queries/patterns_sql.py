@@ -37,6 +37,8 @@ FROM mined
 
 RANKED_PATTERNS = f"""{DEFINITIONS}, {_mined("mined", "tokens")} {_RANKED}"""
 
+PATTERN_COUNTS = f"SELECT collection_id, pattern, freq FROM ({RANKED_PATTERNS})"
+
 RANKED_PAGE_PATTERNS = f"""{DEFINITIONS},
 page_baskets AS MATERIALIZED (
     SELECT collection_id, row_number() OVER () AS row_no,

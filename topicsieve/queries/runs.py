@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicsieve.learning.settings import PENALTY_GRID
 from topicsieve.plans import modes
 from topicsieve.plans.prediction import Prediction, run_prediction
 from topicsieve.queries.archive import Archive, new_run
@@ -32,23 +33,28 @@ def mine_then_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the mining, training and predict modes, and account for every collection and output."""
+    """Run the mining, training and predict modes, and account for every collection and output.
+
+    The predict mode tunes only the penalty here.
+    """
     archive, run = Archive(spark, data_dir), new_run(spark, _RUN_TIME)
-    catalog_path, text_folders = archive.catalog_file(), archive.text_folders()
-    summaries = [modes.run_mode(spark, mode, catalog_path, text_folders, run, archive.stop_words) for mode in modes.MODES]
-    return reduce(DataFrame.union, summaries)
+    inputs = (archive.catalog_file(), archive.text_folders(), run, archive.stop_words)
+    return reduce(DataFrame.union, [modes.run_mode(spark, mode, *inputs, grid=PENALTY_GRID) for mode in modes.MODES])
 
 
 def resume_classification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leave a predict run after half of its collections, start it again, and describe the score files that result."""
+    """Leave a predict run after half of its collections, start it again, and describe the score files that result.
+
+    Only the penalty is tuned here.
+    """
     corpus, run = Archive(spark, data_dir).tweets_from_files(), new_run(spark)
-    first_start = Prediction(corpus, run)
+    first_start = Prediction(corpus, run, PENALTY_GRID)
     first_start.complete(first_start.pending[: len(first_start.pending) // 2])
     finished_early = first_start.outputs.finished()
 
     probability = r"try_cast(split_part(raw_line, '\t', 2) AS DOUBLE)"
     return (
-        run_prediction(corpus, run)
+        run_prediction(corpus, run, PENALTY_GRID)
         .outputs.read()
         .groupBy("collection_id")
         .agg(

@@ -7,6 +7,8 @@ SELECT collection_id, record_id, model_id, probability, CAST(probability > 0.5 A
 FROM scored_records
 """
 
+PROBABILITIES = f"SELECT collection_id, record_id, probability FROM ({RECORD_SCORES})"
+
 NEW_RECORD_SCORES = f"""{RECORD_SCORES} ANTI JOIN saved_scores USING (collection_id, record_id)"""
 
 MODEL_RATINGS = f"""{DEFINITIONS},

@@ -9,7 +9,8 @@ from topicsieve.queries.archive import Archive, new_run
 
 def _judged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
-    return scores.current_scores(evaluation.with_verdicts(archive.saved_scores(), archive.verdicts(), "inner"), ["verdict"])
+    judged = evaluation.with_verdicts(archive.saved_scores(), archive.verdicts(), how="inner")
+    return scores.current_scores(judged, carried=["verdict"])
 
 
 def read_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each collection's current predictions against human verdicts: confusion counts, accuracy, precision and recall."""
+    """Each collection's predictions against human verdicts: confusion counts, accuracy, precision and recall."""
     return evaluation.with_accuracy(evaluation.confusion_counts(_judged_scores(spark, data_dir)))
 
 
@@ -62,13 +63,14 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def pattern_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the classifier merely repeats the pattern, or finds relevant records beyond it."""
     archive = Archive(spark, data_dir)
-    return evaluation.label_agreement(scores.with_current_scores(archive.tweets().labelled(), archive.current_scores(), "left"))
+    scored = scores.with_current_scores(archive.tweets().labelled(), archive.current_scores(), how="left")
+    return evaluation.label_agreement(scored)
 
 
 def review_prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write sheets of twenty random records per collection and predicted class, for people to mark right or wrong."""
-    archive = Archive(spark, data_dir)
-    return training_sets.review_prediction_sample(archive.records(), archive.current_scores(), archive.catalog, new_run(spark))
+    archive, run = Archive(spark, data_dir), new_run(spark)
+    return training_sets.review_prediction_sample(archive.records(), archive.current_scores(), archive.catalog, run)
 
 
 def export_relevant_records(spark: SparkSession, data_dir: str) -> DataFrame:

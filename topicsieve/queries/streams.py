@@ -67,4 +67,5 @@ def stream_upsert_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_evaluate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each collection's accuracy, kept current while both scores and judgments keep arriving."""
     archive = Archive(spark, data_dir)
-    return replay(RunningEvaluation(spark, new_run(spark).folder), archive.table("score_lines"), archive.table("judgments"))
+    job = RunningEvaluation(spark, new_run(spark).folder)
+    return replay(job, archive.table("score_lines"), archive.table("judgments"))

@@ -47,7 +47,8 @@ def write_folders(
     files = Files(rows.sparkSession)
     with files.staging_folder(parent) as staging:
         rows.write.partitionBy(key).format(file_format).options(**options).save(staging)
-        staged = {unquote(name.removeprefix(f"{key}=")): name for name, is_folder in files.entries(staging) if is_folder}
+        partitions = (entry.name for entry in files.entries(staging) if entry.name.startswith(f"{key}="))
+        staged = {unquote(name.removeprefix(f"{key}=")): name for name in partitions}
 
         def publish(value: str) -> None:
             target = f"{parent}/{folder_name(value)}"
@@ -59,6 +60,13 @@ def write_folders(
             list(pool.map(publish, sorted({*staged, *expected})))
 
 
+def finished_entries(spark: SparkSession, parent: str) -> list[Entry]:
+    """The plain files and complete folders below `parent`. A folder without the mark may be half-written."""
+    files = Files(spark)
+    visible = (entry for entry in files.entries(parent) if not entry.name.startswith(("_", ".")))
+    return [entry for entry in visible if not entry.is_folder or files.is_complete(f"{parent}/{entry.name}")]
+
+
 def read_entries(reader: DataFrameReader, parent: str, entries: Iterable[Entry]) -> DataFrame:
     """Read files and folders below `parent`, adding to each row the `entry_name` that it came from.
 

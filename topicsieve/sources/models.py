@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicsieve.runtime.files import Files
 from topicsieve.sources import schemas
 from topicsieve.sources.catalog import collection_ids
-from topicsieve.sources.folders import read_entries
+from topicsieve.sources.folders import finished_entries, read_entries
 from topicsieve.sources.outputs import Outputs, Run
 
 MODELS_FOLDER = "models"
@@ -19,7 +18,6 @@ def save_models(models: DataFrame, catalog: DataFrame, run: Run) -> None:
 
 def load_models(spark: SparkSession, output_folder: str) -> DataFrame:
     """The models that all runs have saved below an output folder."""
-    files, folder = Files(spark), f"{output_folder}/{MODELS_FOLDER}"
-    saved = [entry for entry in files.entries(folder) if entry.name[0].isdigit() and files.is_complete(f"{folder}/{entry.name}")]
-    models = read_entries(spark.read.format("parquet").schema(schemas.MODELS), folder, saved)
+    folder = f"{output_folder}/{MODELS_FOLDER}"
+    models = read_entries(spark.read.format("parquet").schema(schemas.MODELS), folder, finished_entries(spark, folder))
     return models.selectExpr("split_part(entry_name, '_', 2) AS collection_id", "* EXCEPT (collection_id, entry_name)")

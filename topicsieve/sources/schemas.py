@@ -1,4 +1,4 @@
-"""The declared schemas of the archive's tables."""
+"""The declared schemas of the archive's tables, and of the tables that several jobs store."""
 
 CATALOG = "collection_id string, collection_name string, collection_type string, pattern_words array<string>"
 
@@ -24,6 +24,10 @@ MODELS = (
     "classifier string, tokens string, num_features int, penalty double, l1_ratio double"
 )
 
+BASKETS = "collection_id string, basket array<string>, copies bigint"
+
+ITEMSETS = "collection_id string, items array<string>, freq bigint, n_records bigint, anchor string"
+
 BY_TABLE = {
     "collections": CATALOG,
     "pattern_candidates": PATTERN_CANDIDATES,

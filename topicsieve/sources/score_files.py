@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from topicsieve.runtime.files import Files
-from topicsieve.sources.folders import clustered, line_reader, read_entries, write_folders
+from topicsieve.sources.folders import clustered, finished_entries, line_reader, read_entries, write_folders
 
 _HIDING_PREFIX = re.compile(r"^[_.]")
 
@@ -16,15 +16,9 @@ def read_score_files(spark: SparkSession, folder: str) -> DataFrame:
     A score file is either a plain file or a folder of part files. A folder that is not marked complete is still
     being written, or was abandoned, and is passed over.
     """
-    files = Files(spark)
-    if not files.exists(folder):
+    if not Files(spark).exists(folder):
         raise FileNotFoundError(folder)
-    entries = [
-        entry
-        for entry in files.entries(folder)
-        if not _HIDING_PREFIX.match(entry.name) and (not entry.is_folder or files.is_complete(f"{folder}/{entry.name}"))
-    ]
-    lines = read_entries(line_reader(spark), folder, entries)
+    lines = read_entries(line_reader(spark), folder, finished_entries(spark, folder))
     return lines.selectExpr("coalesce(try_url_decode(entry_name), entry_name) AS file_name", "raw_line")
 
 

@@ -20,7 +20,7 @@ _STATE_PARTITIONS = 4
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType | str, **options: object) -> DataFrame:
-    """A stream of the Parquet files that arrive below a folder. Options such as `maxBytesPerTrigger` size its batches."""
+    """A stream of the Parquet files that arrive below a folder. Options like `maxBytesPerTrigger` size its batches."""
     return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(folder)
 
 
@@ -54,7 +54,8 @@ class StreamJob(ABC):
         return Versions(self.spark, f"{self.folder}/{name}", schema)
 
     def _writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
-        return rows.writeStream.trigger(**self._trigger).option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
+        checkpoints = f"{self.folder}/checkpoints/{name}"
+        return rows.writeStream.trigger(**self._trigger).option("checkpointLocation", checkpoints)
 
     def _append(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Append to a Parquet table. The sink's own log hides the files of a batch that did not commit."""
@@ -65,7 +66,7 @@ class StreamJob(ABC):
         return self.spark.read.schema(struct).parquet(f"{self.folder}/{name}").select(struct.names)
 
     def _publish(self, aggregate: DataFrame, name: str, table: Versions) -> StreamingQuery:
-        """Write a small aggregate as the next version of a table after each batch. With no watermark, late rows count."""
+        """Write a small aggregate as the next version of a table after each batch. No row is too late to count."""
         writer = self._writer(aggregate, name).outputMode("complete").foreachBatch(lambda rows, _: table.write(rows))
         with overridden(self.spark, {"spark.sql.shuffle.partitions": _STATE_PARTITIONS}):
             return writer.start()

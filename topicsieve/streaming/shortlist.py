@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from topicsieve.operators import mining
+from topicsieve.operators.itemset_updates import count_arrivals, with_gains
 from topicsieve.operators.mining import Support
 from topicsieve.operators.patterns import SHORTLIST_LENGTH, mine_choices, shortlist_patterns
 from topicsieve.operators.records import catalogued, parse_records
 from topicsieve.plans.corpus import Corpus
-from topicsieve.plans.mining import BASKETS, ITEMSETS
 from topicsieve.runtime.scratch import materialize
-from topicsieve.runtime.sizing import lookup_table
 from topicsieve.sources.catalog import collection_ids
+from topicsieve.sources.schemas import BASKETS, ITEMSETS
 from topicsieve.streaming.job import AVAILABLE_NOW, Trigger
 from topicsieve.streaming.tweets import CatalogJob
 
+_SHORTLIST = "collection_id string, shortlist_rank int, pattern string, freq bigint"
+
 
 class Shortlist(CatalogJob):
     """Publishes the shortlist of all records so far after each batch.
@@ -42,7 +43,7 @@ class Shortlist(CatalogJob):
         self._length = length
         self._baskets = self._versions("baskets", BASKETS)
         self._tracked = self._versions("tracked", f"{ITEMSETS}, ceiling bigint")
-        self._published = self._versions("shortlist", "collection_id string, shortlist_rank int, pattern string, freq bigint")
+        self._published = self._versions("shortlist", _SHORTLIST)
 
     def start(self, lines: DataFrame) -> list[StreamingQuery]:
         corpus = Corpus(self._catalog, parse_records(catalogued(lines, self._catalog)), self._stop_words)
@@ -56,8 +57,8 @@ class Shortlist(CatalogJob):
         if batch_no == self._baskets.numbers()[0]:
             tracked = self._mine(new)
         else:
-            arrivals = lookup_table(mining.group_sizes(new).withColumnRenamed("n_records", "n_new"))
-            tracked = materialize(self._advance(self._tracked.latest(before=batch_no), new, arrivals))
+            arrivals = count_arrivals(new)
+            tracked = materialize(_advanced(self._tracked.latest(before=batch_no), new, arrivals))
             if uncertain := self._uncertain(tracked, arrivals):
                 is_uncertain = F.col("collection_id").isin(uncertain)
                 history = self._baskets.read(number for number in self._baskets.numbers() if number <= batch_no)
@@ -68,24 +69,13 @@ class Shortlist(CatalogJob):
         mined = mine_choices(baskets, support=self._support).drop("pattern", "n_terms")
         return mined.withColumn("ceiling", self._support.min_count("n_records") - 1)
 
-    @staticmethod
-    def _advance(tracked: DataFrame, new: DataFrame, arrivals: DataFrame) -> DataFrame:
-        gains = mining.count_itemsets(new, tracked).withColumnRenamed("freq", "gain")
-        return (
-            tracked.join(gains, ["collection_id", "items"], "left")
-            .join(arrivals, "collection_id", "left")
-            .fillna(0, ["gain", "n_new"])
-            .selectExpr(
-                "collection_id",
-                "items",
-                "freq + gain AS freq",
-                "n_records + n_new AS n_records",
-                "anchor",
-                "ceiling + n_new AS ceiling",
-            )
-        )
-
     def _uncertain(self, tracked: DataFrame, arrivals: DataFrame) -> list[str]:
         """The collections that grew and no longer have a full shortlist above their ceiling."""
         certain = tracked.where("freq > ceiling").groupBy("collection_id").count().where(f"count >= {self._length}")
         return sorted(set(collection_ids(arrivals)).difference(collection_ids(certain)))
+
+
+def _advanced(tracked: DataFrame, new: DataFrame, arrivals: DataFrame) -> DataFrame:
+    increments = {"freq": "gain", "n_records": "n_new", "ceiling": "n_new"}
+    sums = {column: F.expr(f"{column} + {increment}") for column, increment in increments.items()}
+    return with_gains(tracked, new, arrivals).withColumns(sums).drop("gain", "n_new")
