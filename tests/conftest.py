@@ -12,6 +12,16 @@ from topicsieve.runtime.session import build_session, overridden
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
+def pytest_addoption(parser):
+    parser.addoption("--thorough", action="store_true", help="also repeat every query on further inputs and plans")
+
+
+def pytest_collection_modifyitems(config, items):
+    if not config.getoption("--thorough", default=False):
+        config.hook.pytest_deselected(items=[item for item in items if item.get_closest_marker("thorough")])
+        items[:] = [item for item in items if not item.get_closest_marker("thorough")]
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -66,7 +76,7 @@ def empty_dir(tmp_path_factory, spark) -> str:
     return odd_archive.write(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(scope="session", params=["sample_dir", "odd_dir"])
+@pytest.fixture(scope="session", params=["odd_dir", pytest.param("sample_dir", marks=pytest.mark.thorough)])
 def data_dir(request) -> str:
-    """Runs a test on the sample archive, and again on one that is built to be awkward."""
+    """Runs a test on an archive that is built to be awkward, and again on the sample archive."""
     return request.getfixturevalue(request.param)
