@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicsieve.runtime.scratch import materialize
-from topicsieve.runtime.sizing import lookup_table, slice_count, stored_bytes
+from topicsieve.runtime.sizing import fits_one_task, lookup_table, task_count
 
 Order = Sequence[Column | str]
 
@@ -27,12 +27,12 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, measures:
     totals of the ranges before it. Keys must not be null.
     """
     rows = materialize(rows)
-    n_slices = slice_count(rows.sparkSession, stored_bytes(rows))
-    if n_slices == 1:
+    if fits_one_task(rows):
         return rows.withColumns(_running_sums(keys, order, measures) | _group_sums(keys, measures))
 
     slice_keys = [*keys, "slice"]
-    sliced = materialize(rows.repartitionByRange(n_slices, *keys, *order).withColumn("slice", F.spark_partition_id()))
+    ranges = rows.repartitionByRange(task_count(rows), *keys, *order)
+    sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()))
     offsets = (
         sliced.groupBy(*slice_keys)
         .agg(*(F.sum(measure).alias(measure) for measure in measures))

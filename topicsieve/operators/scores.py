@@ -13,22 +13,18 @@ N_BINS = 10
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
 _BY_RUN = ["collection_id", "run"]
-_FILE_NAME = r"\A\d{8}-\d{6}_[^_]+_"
+_WELL_NAMED = r"file_name RLIKE r'\A\d{8}-\d{6}_[^_]+_'"
 _NUMBER = r"\A\d+(\.\d+)?([eE][-+]?\d+)?\z"
 
 
 def _validated(lines: DataFrame) -> DataFrame:
-    """Add `well_named`, `record_id`, and `probability`, which is null unless the line is a proper score."""
-    number = f"if(size(fields) = 2 AND get(fields, 1) RLIKE r'{_NUMBER}', try_cast(get(fields, 1) AS DOUBLE), NULL)"
+    """Replace `raw_line` by `record_id` and `probability`, which is null unless the line is a proper score."""
+    is_score = f"{_WELL_NAMED} AND size(fields) = 2 AND get(fields, 1) RLIKE r'{_NUMBER}'"
+    number = F.expr(f"if({is_score}, try_cast(get(fields, 1) AS DOUBLE), NULL)")
     return (
         lines.withColumn("fields", text.evaluated_once(text.tab_fields("raw_line")))
-        .withColumn("number", text.evaluated_once(F.expr(number)))
-        .selectExpr(
-            "file_name",
-            f"file_name RLIKE r'{_FILE_NAME}' AS well_named",
-            "get(fields, 0) AS record_id",
-            "if(number <= 1, number, NULL) AS probability",
-        )
+        .withColumn("number", text.evaluated_once(number))
+        .selectExpr("file_name", "get(fields, 0) AS record_id", "if(number <= 1, number, NULL) AS probability")
     )
 
 
@@ -36,9 +32,12 @@ def parse_scores(lines: DataFrame) -> DataFrame:
     """The proper scores among lines of `file_name` and `raw_line`. Headers, torn lines and stray files are dropped."""
     return (
         _validated(lines)
-        .where("well_named AND probability IS NOT NULL")
+        .where("probability IS NOT NULL")
         .selectExpr(
-            "split_part(file_name, '_', 2) AS collection_id", "left(file_name, 15) AS run", "record_id", "probability"
+            "substring_index(substring_index(file_name, '_', 2), '_', -1) AS collection_id",
+            "substring_index(file_name, '_', 1) AS run",
+            "record_id",
+            "probability",
         )
     )
 
@@ -47,8 +46,9 @@ def audit_score_files(lines: DataFrame) -> DataFrame:
     """For each file: whether its name is usable, its lines, and how many of them `parse_scores` rejects."""
     return (
         _validated(lines)
-        .groupBy("file_name", "well_named")
-        .agg(F.expr("count(*) AS n_lines"), F.expr("count_if(NOT well_named OR probability IS NULL) AS n_rejected"))
+        .groupBy("file_name")
+        .agg(F.expr("count(*) AS n_lines"), F.expr("count_if(probability IS NULL) AS n_rejected"))
+        .selectExpr("file_name", f"{_WELL_NAMED} AS well_named", "n_lines", "n_rejected")
     )
 
 

@@ -36,7 +36,7 @@ def missing_collections(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id and text of every well-formed line of a catalogued collection. Repeated lines stay."""
     archive = Archive(spark, data_dir)
-    named = records.attach_collections(archive.records(), archive.catalog)
+    named = records.parse_records(records.attach_collections(archive.table("tweet_lines"), archive.catalog))
     return named.select("collection_id", "collection_name", "record_id", "raw_text")
 
 

@@ -30,7 +30,7 @@ class Limit:
 # The largest stored table that is broadcast.
 BROADCAST_BYTES = Limit("spark.topicsieve.broadcastBytes", 16 * MIB)
 # The stored bytes that one task gets when a table is cut into ranges.
-SLICE_BYTES = Limit("spark.topicsieve.sliceBytes", 32 * MIB)
+SLICE_BYTES = Limit("spark.topicsieve.sliceBytes", 16 * MIB)
 # The most rows that are collected. Only catalog-sized tables are: a few rows per collection, or the stop list.
 COLLECT_ROWS = Limit("spark.topicsieve.collectRows", 200_000)
 
@@ -73,16 +73,16 @@ def lookup_table(table: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(table))
 
 
-def slice_count(spark: SparkSession, size: int) -> int:
-    """The slices that so many stored bytes are cut into."""
-    return min(_MOST_SLICES, max(1, math.ceil(size / SLICE_BYTES.of(spark))))
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether stored rows are no more than one slice."""
+    return stored_bytes(rows) <= SLICE_BYTES.of(rows.sparkSession)
 
 
 def task_count(rows: DataFrame) -> int:
     """Tasks for stored rows: one per slice, but enough to occupy every core if there is work for them."""
     spark, size = rows.sparkSession, stored_bytes(rows)
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / _LEAST_TASK_BYTES))
-    return max(busy_cores, slice_count(spark, size))
+    return max(1, busy_cores, min(_MOST_SLICES, math.ceil(size / SLICE_BYTES.of(spark))))
 
 
 def spread(rows: DataFrame) -> DataFrame:

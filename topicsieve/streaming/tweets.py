@@ -39,7 +39,10 @@ class IngestRecords(CatalogJob):
         records = with_terms(with_words(parse_records(lines)), self._stop_words).select(
             "collection_id", "record_id", utc_day("delivered_at").alias("delivery_day"), "words", "terms"
         )
-        return [self._append(records, "records", ["collection_id"]), self._append(malformed_lines(lines), "malformed")]
+        return [
+            self._append(records.hint("rebalance", "collection_id"), "records", partition_by=["collection_id"]),
+            self._append(malformed_lines(lines), "malformed"),
+        ]
 
     def result(self) -> DataFrame:
         return self._appended(
