@@ -34,9 +34,12 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(top))
 
 
-def test_a_large_group_is_ranked_in_slices(spark, as_if_large):
-    plan = executed_plan(ordering.ranked(spark.range(3000).selectExpr("'hot' AS key", "id"), ["key"], ["id"], "rank"))
+def test_no_window_spans_a_large_group(spark, as_if_large):
+    rows = spark.range(3000).selectExpr("'hot' AS key", "id")
+    assert "Window" not in executed_plan(ordering.ranked(rows, ["key"], ["id"], "rank"))
+    plan = executed_plan(ordering.running_totals(rows, ["key"], ["id"], ["id"]))
     assert re.search(r"windowspecdefinition\(key#\d+, slice#", plan)
+    assert "hashpartitioning" not in plan.split("SortMergeJoin")[0]
 
 
 def test_a_lookup_is_broadcast_by_its_measured_size_not_by_its_source(spark):

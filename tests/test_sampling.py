@@ -59,11 +59,14 @@ def test_negatives_are_drawn_at_the_stated_rate_even_if_all_are_copies(spark, ba
     assert drawn == {1: 1000, 0: pytest.approx(expected, abs=80)}
 
 
-def test_running_totals(spark, any_size):
+def test_ranks_and_running_totals(spark, any_size):
     randomness = random.Random(1)
     values = {"hot": [randomness.randrange(9) for _ in range(3000)], "cold": [4, 2], "single": [7]}
     rows = [(group, place, value) for group, column in values.items() for place, value in enumerate(column)]
     shuffled = table(spark, "key string, place int, value int", randomness.sample(rows, len(rows)))
+    ranks = ordering.ranked(shuffled, ["key"], ["place"], "rank")
+    assert tuples(ranks) == sorted((group, place, value, place + 1) for group, place, value in rows)
+
     result = ordering.running_totals(shuffled, ["key"], ["place"], ["value"])
     assert tuples(result.select("key", "place", "running_value", "total_value")) == sorted(
         (group, place, so_far, sum(column))

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from topicsieve.learning.partition_sums import Weights
+from topicsieve.learning.partition_sums import Weights, losses_and_slopes
 from topicsieve.learning.settings import LINEAR_SVM, Setting
 
 _HISTORY = 5
@@ -40,6 +40,13 @@ class Moments(NamedTuple):
         """The log-odds of a positive, kept finite when a class is absent."""
         return float(np.log(max(self.n_positives, 0.5) / max(self.n - self.n_positives, 0.5)))
 
+    def sums_at_prior(self, hinge: bool) -> np.ndarray:
+        """The total of `partition_sums.loss_and_gradient` for a model with only the prior. It needs no pass."""
+        sizes = np.array([self.n - self.n_positives, self.n_positives])
+        losses, slopes = losses_and_slopes(np.array([0, 1]), self.prior, hinge)
+        by_bucket = slopes[0] * (self.counts - self.positive_counts) + slopes[1] * self.positive_counts
+        return np.concatenate([[sizes @ losses, sizes @ slopes], by_bucket])
+
 
 def naive_bayes_weights(moments: Moments) -> Weights:
     """The log ratio of likelihoods, with add-one smoothing, of each bucket that was seen."""
@@ -58,7 +65,6 @@ class Descent:
 
     def __init__(self, setting: Setting, moments: Moments):
         self.idf = moments.idf
-        self.done = not 0 < moments.n_positives < moments.n
         self._setting = setting
         self._n = max(moments.n, 1)
         mean = moments.counts / self._n
@@ -78,6 +84,9 @@ class Descent:
         self._history: deque[tuple[np.ndarray, np.ndarray, np.ndarray, float]] = deque(maxlen=_HISTORY)
         self._step = 0.25 if setting.classifier == LINEAR_SVM else 2.0
         self._n_observed = 0
+        self.done = not 0 < moments.n_positives < moments.n
+        if not self.done:
+            self.observe(moments.sums_at_prior(hinge=setting.classifier == LINEAR_SVM))
 
     def trial(self) -> Weights:
         """The model to evaluate next."""

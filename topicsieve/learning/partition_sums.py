@@ -45,22 +45,25 @@ def moments(examples: Examples, request: Request) -> np.ndarray:
     return np.concatenate([[len(labels), labels.sum()], *per_bucket])
 
 
-def margins(examples: Examples, request: Request) -> np.ndarray:
+def _margins(examples: Examples, request: Request) -> np.ndarray:
     weights = np.zeros(request.width)
     weights[request.weights.buckets] = request.weights.values
     return request.weights.intercept + np.bincount(examples.rows, weights[examples.buckets], len(examples.labels))
 
 
+def losses_and_slopes(labels: np.ndarray, margins: np.ndarray | float, hinge: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The logistic or squared hinge loss of each example, and its derivative by the margin."""
+    signs = 2 * labels - 1
+    if hinge:
+        shortfall = np.maximum(1 - signs * margins, 0)
+        return shortfall**2, -2 * signs * shortfall
+    losses = np.logaddexp(0, -signs * margins)
+    return losses, signs * np.expm1(-losses)
+
+
 def loss_and_gradient(examples: Examples, request: Request) -> np.ndarray:
-    """The summed logistic or squared hinge loss, then its derivatives by the intercept and by each bucket's weight."""
-    signs = 2 * examples.labels - 1
-    lead = signs * margins(examples, request)
-    if request.hinge:
-        shortfall = np.maximum(1 - lead, 0)
-        losses, slopes = shortfall**2, -2 * signs * shortfall
-    else:
-        losses = np.logaddexp(0, -lead)
-        slopes = signs * np.expm1(-losses)
+    """The summed loss, then its derivatives by the intercept and by each bucket's weight."""
+    losses, slopes = losses_and_slopes(examples.labels, _margins(examples, request), request.hinge)
     by_bucket = np.bincount(examples.buckets, slopes[examples.rows], request.width)
     return np.concatenate([[losses.sum(), slopes.sum()], by_bucket])
 
@@ -89,7 +92,7 @@ def score_partition(batches: Iterable[pa.RecordBatch], requests: Sequence[Reques
             {
                 "request": np.full(len(examples.labels), number, np.int32),
                 "label": examples.labels.astype(np.int32),
-                "margin": margins(examples, requests[number]),
+                "margin": _margins(examples, requests[number]),
             }
         )
 

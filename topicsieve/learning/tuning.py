@@ -108,7 +108,9 @@ def _propose(history: Sequence[Trial], randomness: np.random.Generator) -> Setti
         return _setting_at(randomness.random(3))
     points = np.array([_point_of(trial.setting) for trial in sorted(history, key=_merit, reverse=True)])
     good, rest = np.split(points, [max(1, len(points) // 3)])
-    candidates = np.clip(randomness.normal(randomness.choice(good, _CANDIDATES_PER_TRIAL), _BANDWIDTH), 0, 1)
+    nearby = randomness.normal(randomness.choice(good, _CANDIDATES_PER_TRIAL), _BANDWIDTH)
+    # Points outside the space are mirrored back into it. Clipping would try its corners again and again.
+    candidates = 1 - np.abs(nearby % 2 - 1)
 
     def density(centres: np.ndarray) -> np.ndarray:
         squared_distances = ((candidates[:, None] - centres) ** 2).sum(axis=2)

@@ -1,4 +1,9 @@
-"""Ranks and running totals within groups, also when one group is too large for a task."""
+"""Ranks and running totals within groups, also when one group is too large for a task.
+
+A window over the keys would put a whole group into one task, so that is done only if the whole table fits one.
+Otherwise the table is cut into slices of the sort order. Each slice is counted on its own, and then shifted by the
+totals of the slices before it. Keys must not be null.
+"""
 
 from collections.abc import Sequence
 
@@ -19,21 +24,32 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, n: int, rank: s
     return rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(f"{rank} <= {n}")
 
 
-def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, measures: Sequence[str]) -> DataFrame:
-    """Add `running_<measure>`, the sum up to and including each row of its group, and `total_<measure>`.
+def ranked(rows: DataFrame, keys: Sequence[str], order: Order, rank: str) -> DataFrame:
+    """Number all rows of each group 1, 2, ... in the column `rank`, a bigint."""
+    rows = materialize(rows)
+    if fits_one_task(rows):
+        return rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
+
+    in_order = _sliced(rows, keys, order).sortWithinPartitions(*keys, *order)
+    numbered = materialize(in_order.withColumn("serial", F.monotonically_increasing_id()))
+    shifts = (
+        numbered.groupBy(*keys, "slice")
+        .agg(F.expr("count(*) AS n"), F.expr("max(serial) AS last_serial"))
+        .withColumns(_running_sums(keys, ["slice"], ["n"]))
+        .selectExpr(*keys, "slice", "running_n - last_serial AS shift")
+    )
+    return numbered.join(lookup_table(shifts), [*keys, "slice"]).selectExpr(*rows.columns, f"serial + shift AS {rank}")
 
-    A window over the keys would put a whole group into one task, so that is done only if the whole table fits one.
-    Otherwise the table is cut into ranges of the sort order; each range is summed on its own, and then shifted by the
-    totals of the ranges before it. Keys must not be null.
-    """
+
+def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, measures: Sequence[str]) -> DataFrame:
+    """Add `running_<measure>`, the sum up to and including each row of its group, and `total_<measure>`."""
     rows = materialize(rows)
     if fits_one_task(rows):
         return rows.withColumns(_running_sums(keys, order, measures) | _group_sums(keys, measures))
 
     slice_keys = [*keys, "slice"]
-    ranges = rows.repartitionByRange(task_count(rows), *keys, *order)
-    sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()))
-    offsets = (
+    sliced = materialize(_sliced(rows, keys, order))
+    shifts = (
         sliced.groupBy(*slice_keys)
         .agg(*(F.sum(measure).alias(measure) for measure in measures))
         .withColumns(_running_sums(keys, ["slice"], measures) | _group_sums(keys, measures))
@@ -44,17 +60,17 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, measures:
         )
     )
     return (
-        sliced.join(lookup_table(offsets), slice_keys)
+        sliced.join(lookup_table(shifts), slice_keys)
+        .repartitionById(task_count(rows), "slice")
         .withColumns(_running_sums(slice_keys, order, measures))
         .withColumns({f"running_{measure}": F.expr(f"before_{measure} + running_{measure}") for measure in measures})
         .drop("slice", *(f"before_{measure}" for measure in measures))
     )
 
 
-def ranked(rows: DataFrame, keys: Sequence[str], order: Order, rank: str) -> DataFrame:
-    """Number all rows of each group 1, 2, ... in the column `rank`, a bigint."""
-    counted = running_totals(rows.withColumn("one", F.lit(1)), keys, order, ["one"])
-    return counted.withColumnRenamed("running_one", rank).drop("one", "total_one")
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Rows with the number of their `slice`. The bounds come from a sample, so the result must be materialized."""
+    return rows.repartitionByRange(task_count(rows), *keys, *order).withColumn("slice", F.spark_partition_id())
 
 
 def _running_sums(keys: Sequence[str], order: Order, measures: Sequence[str]) -> dict[str, Column]:

@@ -86,10 +86,14 @@ def task_count(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores, since it may be a single row group. A large scan is parallel already."""
-    if not _LEAST_TASK_BYTES < stored_bytes(rows) <= _LARGEST_SPREAD_BYTES:
+    """Deal a scan of a few small files out to all cores, since each may be a single row group.
+
+    A scan of many files or many bytes is parallel already, and is left alone.
+    """
+    n_tasks = min(task_count(rows), rows.sparkSession.sparkContext.defaultParallelism)
+    if stored_bytes(rows) > _LARGEST_SPREAD_BYTES or len(rows.inputFiles()) >= n_tasks:
         return rows
-    return rows.repartition(task_count(rows))
+    return rows.repartition(n_tasks)
 
 
 def collect_small(table: DataFrame) -> list[Row]:
