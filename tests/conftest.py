@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -80,3 +81,26 @@ def empty_dir(tmp_path_factory, spark) -> str:
 def data_dir(request) -> str:
     """Runs a test on an archive that is built to be awkward, and again on the sample archive."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def results() -> dict[tuple, Future]:
+    return {}
+
+
+@pytest.fixture
+def rows(request, spark, data_dir, query, results) -> list:
+    """The rows of a test's `query`.
+
+    Small queries spend their time waiting, so the first test of a module runs the queries of all its selected tests
+    side by side. A query that fails only fails its own test.
+    """
+    if (query, data_dir) not in results:
+        archive = request.node.callspec.params["data_dir"]
+        with ThreadPoolExecutor(5) as pool:
+            for item in request.session.items:
+                if item.parent is request.node.parent and "rows" in item.fixturenames:
+                    wanted = item.callspec.params["query"]
+                    if item.callspec.params["data_dir"] == archive and (wanted, data_dir) not in results:
+                        results[wanted, data_dir] = pool.submit(lambda run: run(spark, data_dir).collect(), wanted)
+    return results.pop((query, data_dir)).result()

@@ -26,12 +26,12 @@ NARROW = Setting(num_features=16)
 
 
 def planted(collection_id: str, n: int, seed: int) -> list[tuple]:
-    randomness, rows = random.Random(seed), []
+    randomness, texts = random.Random(seed), []
     for number in range(n):
         label = int(randomness.random() < 0.4)
         words = [f"w{int(randomness.gauss(40 + 14 * label, 20))}" for _ in range(randomness.randrange(12))]
-        rows.append((collection_id, number, label, number % 5, words))
-    return rows
+        texts.append((collection_id, number, label, number % 5, words))
+    return texts
 
 
 def dense(model: Model) -> np.ndarray:
@@ -40,78 +40,78 @@ def dense(model: Model) -> np.ndarray:
     return np.append(weights, model.weights.intercept)
 
 
-def fit(rows, *fits: Fit) -> list[Model]:
-    with Trainer(hashed_examples(rows)) as trainer:
+def fit(texts, *fits: Fit) -> list[Model]:
+    with Trainer(hashed_examples(texts)) as trainer:
         return trainer.fit(fits)
 
 
 @pytest.fixture(scope="module")
-def rows(spark):
+def texts(spark):
     return table(spark, SCHEMA, planted("a", 600, seed=1))
 
 
 @pytest.fixture(scope="module")
-def count_vectors(rows):
+def count_vectors(texts):
     counts = F.expr(f"transform(sequence(0, {NARROW.num_features - 1}), b -> size(filter(used, u -> u = b)))")
-    return rows.withColumn("used", buckets("words", NARROW.num_features)).withColumn("counts", array_to_vector(counts))
+    return texts.withColumn("used", buckets("words", NARROW.num_features)).withColumn("counts", array_to_vector(counts))
 
 
 @pytest.mark.parametrize("standardize", [True, False])
-def test_logistic_regression_has_the_optimum_of_spark_ml(rows, count_vectors, standardize):
+def test_logistic_regression_has_the_optimum_of_spark_ml(texts, count_vectors, standardize):
     rarity = IDF(inputCol="counts", outputCol="features").fit(count_vectors)
     learner = LogisticRegression(regParam=0.02, elasticNetParam=0.8, standardization=standardize, tol=1e-10)
     expected = learner.fit(rarity.transform(count_vectors).coalesce(1))
 
-    [model] = fit(rows, Fit("a", replace(NARROW, penalty=0.02, standardize=standardize, max_iter=100, tolerance=1e-8)))
+    [model] = fit(texts, Fit("a", replace(NARROW, penalty=0.02, standardize=standardize, max_iter=100, tolerance=1e-8)))
     weights = expected.coefficients.toArray() * rarity.idf.toArray()
     assert dense(model) == pytest.approx([*weights, expected.intercept], abs=1e-4)
     assert model.idf == pytest.approx(rarity.idf.toArray()[model.weights.buckets])
     assert 0 < len(model.weights.buckets) < NARROW.num_features
 
 
-def test_naive_bayes_equals_spark_ml(rows, count_vectors):
+def test_naive_bayes_equals_spark_ml(texts, count_vectors):
     likelihoods = NaiveBayes(featuresCol="counts").fit(count_vectors).theta.toArray()
-    [model] = fit(rows, Fit("a", replace(NARROW, classifier=NAIVE_BAYES)))
+    [model] = fit(texts, Fit("a", replace(NARROW, classifier=NAIVE_BAYES)))
     assert dense(model)[:-1] == pytest.approx(likelihoods[1] - likelihoods[0])
 
 
-def test_every_classifier_generalises_and_is_scored_as_it_was_tested(spark, rows):
-    with Trainer(hashed_examples(rows)) as trainer:
+def test_every_classifier_generalises_and_is_scored_as_it_was_tested(spark, texts):
+    with Trainer(hashed_examples(texts)) as trainer:
         models = trainer.fit([leaving_out("a", Setting(classifier=kind), fold=0) for kind in CLASSIFIERS])
         areas = trainer.test_auc(models)
-    scored = Scorer(model_table(spark, models)).margins(rows.where("fold = 0"))
+    scored = Scorer(model_table(spark, models)).margins(texts.where("fold = 0"))
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="margin", numBins=0)
     assert areas == pytest.approx([evaluator.evaluate(scored.where(f"model_id = {n}")) for n in range(3)], abs=1e-3)
     assert min(areas) > 0.7
 
 
-def test_a_model_ignores_other_collections_held_out_folds_and_partitioning(spark, rows):
+def test_a_model_ignores_other_collections_held_out_folds_and_partitioning(spark, texts):
     wanted = leaving_out("a", Setting(), fold=0)
-    [alone] = fit(rows.where("fold != 0"), wanted)
+    [alone] = fit(texts.where("fold != 0"), wanted)
     many_tasks = {SLICE_BYTES.setting: 6000, FAN_IN.setting: 4, WEIGHTS_PER_WAVE.setting: 20_000}
     with overridden(spark, many_tasks):
-        _, together = fit(table(spark, SCHEMA, planted("b", 200, seed=2)).union(rows), Fit("b"), wanted)
+        _, together = fit(table(spark, SCHEMA, planted("b", 200, seed=2)).union(texts), Fit("b"), wanted)
     assert dense(together) == pytest.approx(dense(alone), abs=1e-9)
 
 
 def test_a_missing_class_or_no_words_leave_only_an_intercept(spark):
-    rows = [("one class", 1, 1, 0, ["a"]), ("one class", 2, 1, 1, ["b"])]
-    rows += [("blank", 1, 1, 0, []), ("blank", 2, 0, 0, [])]
-    models = fit(table(spark, SCHEMA, rows), Fit("one class"), Fit("blank"), Fit("absent"))
+    texts = [("one class", 1, 1, 0, ["a"]), ("one class", 2, 1, 1, ["b"])]
+    texts += [("blank", 1, 1, 0, []), ("blank", 2, 0, 0, [])]
+    models = fit(table(spark, SCHEMA, texts), Fit("one class"), Fit("blank"), Fit("absent"))
     assert [len(model.weights.buckets) for model in models] == [0, 0, 0]
     assert [model.weights.intercept for model in models] == pytest.approx([np.log(4), 0, 0])
 
 
 def test_one_very_long_text_does_not_stall_training(spark):
-    rows = [(*row[:4], row[4] + ["flood"] * row[2]) for row in planted("a", 300, seed=3)]
-    rows = table(spark, SCHEMA, [*rows, ("a", -1, 1, 0, ["flood", *(f"rare{n}" for n in range(5000))])])
-    scored = Scorer(model_table(spark, fit(rows, Fit("a")))).score(rows)
+    texts = [(*row[:4], row[4] + ["flood"] * row[2]) for row in planted("a", 300, seed=3)]
+    texts = table(spark, SCHEMA, [*texts, ("a", -1, 1, 0, ["flood", *(f"rare{n}" for n in range(5000))])])
+    scored = Scorer(model_table(spark, fit(texts, Fit("a")))).score(texts)
     assert scored.where("prediction != label").count() == 0
 
 
 def test_folds_without_both_labels_give_an_area_of_one_half(spark):
-    rows = table(spark, SCHEMA, [("a", n, n % 2, n % 2, ["word"] * (n % 2)) for n in range(10)])
-    with Trainer(hashed_examples(rows)) as trainer:
+    texts = table(spark, SCHEMA, [("a", n, n % 2, n % 2, ["word"] * (n % 2)) for n in range(10)])
+    with Trainer(hashed_examples(texts)) as trainer:
         trials = tuning.grid_search(trainer, ["a"], [NARROW, Setting()])
     assert [trial.mean_auc for trial in trials] == [0.5, 0.5]
     best = tuning.best_trials(trials)["a"]
@@ -134,10 +134,10 @@ def test_a_judged_record_is_scored_by_a_model_that_never_saw_its_id(spark):
     assert all(abs(row.probability - row.verdict) > 0.35 for row in scored if row.verdict is not None)
 
 
-def test_fitted_models_of_different_widths_compete_for_records(spark, rows):
-    both = rows.union(rows.withColumns({"collection_id": F.lit("b"), "label": 1 - F.col("label")}))
+def test_fitted_models_of_different_widths_compete_for_records(spark, texts):
+    both = texts.union(texts.withColumns({"collection_id": F.lit("b"), "label": 1 - F.col("label")}))
     models = model_table(spark, fit(both, Fit("a"), Fit("b", Setting(1000))))
-    records = rows.selectExpr("collection_id", "string(row_key) AS record_id", "words")
+    records = texts.selectExpr("collection_id", "string(row_key) AS record_id", "words")
     assigned = assign_best_collection(records, models)
     own = dict(tuples(Scorer(models).score(records).select("record_id", "probability")))
     assert dict(tuples(assigned.select("record_id", "own_probability"))) == pytest.approx(own)

@@ -7,7 +7,7 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, grouped, run_sql, select, tuples
+from tests.support import assert_same_rows, grouped, run_sql, select
 from topicsieve.queries import (
     classifiers,
     documents,
@@ -24,6 +24,11 @@ from topicsieve.queries import (
 from topicsieve.queries.shared_sql import words_of
 
 
+def of(query):
+    """Names the query whose `rows` a test checks."""
+    return pytest.mark.parametrize("query", [query])
+
+
 class Labelled:
     """Records of collection, id, label and words, worked out apart from Spark."""
 
@@ -96,8 +101,8 @@ def assert_fair_number_of_negatives(drawn, positives, negatives):
     assert abs(drawn - expected) <= 6 * math.sqrt(expected) + 3
 
 
-def test_training_sets_hold_all_positives_and_a_fair_number_of_negatives(spark, data_dir, tweets):
-    rows = labels.label_collections(spark, data_dir).collect()
+@of(labels.label_collections)
+def test_training_sets_hold_all_positives_and_a_fair_number_of_negatives(rows, spark, data_dir, tweets):
     assert keys_of(rows) == tweets.keys()
     assert all(row.in_training for row in rows if row.label)
     for collection_id, records in grouped(rows, "collection_id").items():
@@ -110,8 +115,8 @@ def test_training_sets_hold_all_positives_and_a_fair_number_of_negatives(spark,
     assert all(row.words == row.clean_text.lower() for row in exported)
 
 
-def test_balanced_training_sets_have_equal_classes(spark, data_dir, tweets):
-    rows = labels.balanced_training_set(spark, data_dir).collect()
+@of(labels.balanced_training_set)
+def test_balanced_training_sets_have_equal_classes(rows, tweets):
     assert keys_of(rows) == tweets.keys()
     for (collection_id, _), records in grouped(rows, "collection_id", "label").items():
         assert sum(row.in_training for row in records) == min(tweets.sizes(collection_id))
@@ -126,15 +131,15 @@ def assert_sample(rows, population, class_column):
         assert {row.n_in_class for row in sample} == {class_sizes[key]}
 
 
-def test_training_samples_are_records_of_their_class(spark, data_dir):
-    rows = labels.review_training_sample(spark, data_dir).collect()
+@of(labels.review_training_sample)
+def test_training_samples_are_records_of_their_class(rows, data_dir):
     population = select(data_dir, "SELECT collection_id, label, record_id, raw_text FROM labelled")
     assert_sample(rows, population, "label")
     assert Counter((row.collection_id, row.label, row.record_id, row.raw_text) for row in rows) <= Counter(population)
 
 
-def test_prediction_samples_are_scores_with_their_texts(spark, data_dir):
-    rows = scores.review_prediction_sample(spark, data_dir).collect()
+@of(scores.review_prediction_sample)
+def test_prediction_samples_are_scores_with_their_texts(rows, data_dir):
     population = select(
         data_dir,
         "SELECT collection_id, prediction, record_id, probability FROM current_scores "
@@ -147,8 +152,8 @@ def test_prediction_samples_are_scores_with_their_texts(spark, data_dir):
     assert {(row.collection_id, row.record_id, row.raw_text) for row in rows} <= texts
 
 
-def test_hashed_counts_lose_nothing_and_spread_evenly(spark, data_dir):
-    rows = tuples(words.term_frequencies(spark, data_dir))
+@of(words.term_frequencies)
+def test_hashed_counts_lose_nothing_and_spread_evenly(rows, data_dir):
     expected = select(data_dir, "SELECT collection_id, record_id, word, tf FROM word_counts")
     assert Counter(row[:4] for row in rows) == Counter(expected)
     buckets = {(word, bucket) for _, _, word, _, bucket, _ in rows}
@@ -158,7 +163,8 @@ def test_hashed_counts_lose_nothing_and_spread_evenly(spark, data_dir):
     assert len(used) >= 0.9 * width * (1 - math.exp(-len(buckets) / width))
 
 
-def test_greedy_cover_equals_brute_force(spark, data_dir):
+@of(patterns.greedy_pattern_cover)
+def test_greedy_cover_equals_brute_force(rows, data_dir):
     choices, expected = defaultdict(list), []
     for collection_id, pattern, *_ in run_sql(data_dir, patterns_sql.RANKED_PATTERNS)[1]:
         if 2 <= len(pattern.split()) <= 4:
@@ -174,25 +180,25 @@ def test_greedy_cover_equals_brute_force(spark, data_dir):
             if n_new:
                 covered |= holders[pattern]
                 expected.append((collection_id, step, pattern, n_new, len(covered), len(covered) / len(baskets)))
-    assert tuples(patterns.greedy_pattern_cover(spark, data_dir)) == sorted(expected)
+    assert sorted(rows) == sorted(expected)
 
 
-def test_predict_mode(spark, data_dir, tweets):
-    rows = runs.classify_collections(spark, data_dir).collect()
+@of(runs.classify_collections)
+def test_predict_mode(rows, tweets):
     assert_classified(rows, tweets, 0.9)
     assert_word_order_is_ignored(rows, tweets)
 
 
-def test_webpages_are_classified_by_their_whole_text(spark, data_dir):
-    rows = runs.classify_webpages(spark, data_dir).collect()
+@of(runs.classify_webpages)
+def test_webpages_are_classified_by_their_whole_text(rows, data_dir):
     pages = labelled_texts(data_dir, "webpages", "coalesce(page_text, '')")
     assert_classified(rows, pages, 0.85)
     lengths = [(page[0], len(page[2])) for id_ in pages.with_at_least(5) for page in pages.by_collection[id_]]
     assert Counter((row.record_id, row.n_words) for row in rows) == Counter(lengths)
 
 
-def test_only_trainable_documents_are_rescored(spark, data_dir):
-    rows = documents.classify_store(spark, data_dir).collect()
+@of(documents.classify_store)
+def test_only_trainable_documents_are_rescored(rows, data_dir):
     stored = dict(select(data_dir, "SELECT record_id, relevance FROM document_store"))
     assert sorted(row.record_id for row in rows) == sorted(stored)
     truth = labelled_texts(data_dir, "document_store", "doc_text")
@@ -200,8 +206,8 @@ def test_only_trainable_documents_are_rescored(spark, data_dir):
     assert all((row.label, row.relevance) == (None, stored[row.record_id]) for row in rows if not row.rescored)
 
 
-def test_top_mined_pattern_replaces_the_chosen_one(spark, data_dir):
-    rows = runs.mine_then_classify(spark, data_dir).collect()
+@of(runs.mine_then_classify)
+def test_top_mined_pattern_replaces_the_chosen_one(rows, data_dir):
     top = {id_: pattern for id_, rank, pattern, *_ in run_sql(data_dir, patterns_sql.SHORTLIST)[1] if rank == 1}
     records = select(data_dir, "SELECT collection_id, record_id, words FROM records")
     truth = Labelled(
@@ -213,8 +219,8 @@ def test_top_mined_pattern_replaces_the_chosen_one(spark, data_dir):
     assert_classified(rows, truth, 0.9)
 
 
-def test_every_mode_accounts_for_every_collection(spark, data_dir, tweets):
-    rows = runs.run_modes(spark, data_dir).collect()
+@of(runs.run_modes)
+def test_every_mode_accounts_for_every_collection(rows, data_dir, tweets):
     sizes = dict(
         select(data_dir, "SELECT collection_id, coalesce(n, 0) FROM collections NATURAL LEFT JOIN collection_sizes")
     )
@@ -241,28 +247,30 @@ def test_every_mode_accounts_for_every_collection(spark, data_dir, tweets):
             assert n_written == (n_patterns[collection_id] if mode == "FPM" else n_records)
 
 
-def test_resumed_run_has_every_record_once(spark, data_dir, tweets):
-    rows = tuples(runs.resume_classification(spark, data_dir))
+@of(runs.resume_classification)
+def test_resumed_run_has_every_record_once(rows, tweets):
     ids = {id_: [record[0] for record in tweets.by_collection[id_]] for id_ in tweets.with_at_least(5)}
-    assert [row[:4] for row in rows] == sorted((id_, len(lines), len(set(lines)), 0) for id_, lines in ids.items())
+    expected = [(collection_id, len(lines), len(set(lines)), 0) for collection_id, lines in ids.items()]
+    assert sorted(row[:4] for row in rows) == sorted(expected)
     assert {row[4] for row in rows} == {1, 2}
 
 
-def test_word_weights_reproduce_the_labels(spark, data_dir, tweets):
-    models = grouped(classifiers.train_classifier(spark, data_dir).collect(), "collection_id")
+@of(classifiers.train_classifier)
+def test_word_weights_reproduce_the_labels(rows, tweets):
+    models = grouped(rows, "collection_id")
     assert models.keys() == tweets.with_at_least(5)
-    for collection_id, rows in models.items():
-        records, weights = tweets.by_collection[collection_id], {row.word: row.weight for row in rows}
-        assert sorted(row.word for row in rows) == sorted({word for *_, tokens in records for word in tokens})
-        assert len({row.intercept for row in rows}) == 1
-        assert len({(row.bucket, row.weight) for row in rows}) == len({row.bucket for row in rows})
-        assert all(0 <= row.bucket < 10000 and math.isfinite(row.weight) for row in rows)
+    for collection_id, listed in models.items():
+        records, weights = tweets.by_collection[collection_id], {row.word: row.weight for row in listed}
+        assert sorted(row.word for row in listed) == sorted({word for *_, tokens in records for word in tokens})
+        assert len({row.intercept for row in listed}) == 1
+        assert len({(row.bucket, row.weight) for row in listed}) == len({row.bucket for row in listed})
+        assert all(0 <= row.bucket < 10000 and math.isfinite(row.weight) for row in listed)
         if collection_id in tweets.with_at_least(100):
             assert roc_area((label, sum(map(weights.get, tokens))) for _, label, tokens in records) >= 0.9
 
 
-def test_training_error_is_small(spark, data_dir, tweets):
-    rows = classifiers.training_error(spark, data_dir).collect()
+@of(classifiers.training_error)
+def test_training_error_is_small(rows, tweets):
     assert {row.collection_id for row in rows} == tweets.with_at_least(5)
     for row in rows:
         positives, negatives = tweets.sizes(row.collection_id)
@@ -272,20 +280,21 @@ def test_training_error_is_small(spark, data_dir, tweets):
         assert row.error_rate <= 0.15 or min(positives, negatives) < 100
 
 
-def test_reloaded_models_give_the_same_scores(spark, data_dir, tweets):
-    rows = classifiers.persist_models(spark, data_dir).collect()
+@of(classifiers.persist_models)
+def test_reloaded_models_give_the_same_scores(rows, tweets):
     assert_classified(rows, tweets, 0.9)
     assert all(row.probability == row.reloaded_probability for row in rows)
 
 
-def test_converged_coefficients_are_optimal(spark, data_dir, tweets):
-    models = grouped(classifiers.converged_classifier(spark, data_dir).collect(), "collection_id")
+@of(classifiers.converged_classifier)
+def test_converged_coefficients_are_optimal(rows, tweets):
+    models = grouped(rows, "collection_id")
     assert models.keys() == tweets.with_at_least(5)
-    for collection_id, rows in models.items():
+    for collection_id, fitted in models.items():
         records = tweets.by_collection[collection_id]
         n, holders = len(records), Counter(word for *_, tokens in records for word in set(tokens))
         features = {word: df for word, df in holders.items() if 100 * df >= n}
-        assert {row.word: row.df for row in rows} == {**features, "(intercept)": n}
+        assert {row.word: row.df for row in fitted} == {**features, "(intercept)": n}
 
         idf = np.log((n + 1) / (np.array(list(features.values())) + 1))
         counts = (Counter(tokens) for *_, tokens in records)
@@ -296,7 +305,7 @@ def test_converged_coefficients_are_optimal(spark, data_dir, tweets):
             return np.mean(np.logaddexp(0, x @ w) - y * (x @ w)) + penalised @ (0.008 * np.abs(w) + 0.001 * w**2)
 
         # An independent solver, accelerated proximal gradient descent, carries on from the returned coefficients.
-        returned = {row.word: row.coefficient for row in rows}
+        returned = {row.word: row.coefficient for row in fitted}
         start = best = ahead = np.array([returned[word] for word in [*features, "(intercept)"]])
         step = 4 * n / np.linalg.norm(x, 2) ** 2
         for k in range(300):
@@ -307,8 +316,8 @@ def test_converged_coefficients_are_optimal(spark, data_dir, tweets):
         assert objective(start) - objective(best) <= 1e-3
 
 
-def test_ensemble_is_the_mean_of_useful_members(spark, data_dir, tweets):
-    rows = classifiers.ensemble_classifier(spark, data_dir).collect()
+@of(classifiers.ensemble_classifier)
+def test_ensemble_is_the_mean_of_useful_members(rows, tweets):
     assert_classified(rows, tweets, 0.85)
     assert all(math.isclose(row.probability, (row.p_words + row.p_pairs + row.p_context) / 3) for row in rows)
     by_collection = grouped(rows, "collection_id")
@@ -317,14 +326,14 @@ def test_ensemble_is_the_mean_of_useful_members(spark, data_dir, tweets):
             assert roc_area((row.label, row[member]) for row in by_collection[collection_id]) > 0.5
 
 
-def test_online_classifier_learns_the_labels(spark, data_dir, tweets):
-    rows = streams.stream_update_classifier(spark, data_dir).collect()
+@of(streams.stream_update_classifier)
+def test_online_classifier_learns_the_labels(rows, tweets):
     assert_classified(rows, tweets, 0.85)
     assert_word_order_is_ignored(rows, tweets)
 
 
-def test_positives_are_assigned_to_their_own_event(spark, data_dir, tweets):
-    rows = classifiers.multiclass_classifier(spark, data_dir).collect()
+@of(classifiers.multiclass_classifier)
+def test_positives_are_assigned_to_their_own_event(rows, data_dir, tweets):
     classes = {id_: tweets.sizes(id_)[0] for id_ in list(tweets.by_collection) if tweets.sizes(id_)[0] >= 5}
     assert Counter(row[:2] for row in rows) == Counter(select(data_dir, "SELECT collection_id, record_id FROM records"))
     assert all(row.predicted_collection in classes and 1 / len(classes) <= row.probability <= 1 for row in rows)
@@ -334,8 +343,8 @@ def test_positives_are_assigned_to_their_own_event(spark, data_dir, tweets):
         assert len(positives) < 100 or np.mean([row.predicted_collection == collection_id for row in positives]) >= 0.85
 
 
-def test_verdicts_are_predicted_without_seeing_them(spark, data_dir):
-    rows = classifiers.train_on_judgments(spark, data_dir).collect()
+@of(classifiers.train_on_judgments)
+def test_verdicts_are_predicted_without_seeing_them(rows, data_dir):
     expected = select(
         data_dir,
         """
@@ -352,42 +361,45 @@ def test_verdicts_are_predicted_without_seeing_them(spark, data_dir):
             assert roc_area((row.verdict, row.probability) for row in judged) >= 0.65
 
 
-def test_grid_search_marks_the_best_of_eight_settings(spark, data_dir, tweets):
-    searches = grouped(experiments.grid_search(spark, data_dir).collect(), "collection_id")
+@of(experiments.grid_search)
+def test_grid_search_marks_the_best_of_eight_settings(rows, spark, data_dir, tweets):
+    searches = grouped(rows, "collection_id")
     selected = {row.collection_id: row for row in experiments.select_best_model(spark, data_dir).collect()}
     assert searches.keys() == selected.keys() == tweets.with_at_least(5)
-    for collection_id, rows in searches.items():
-        settings = sorted((row.num_features, row.penalty) for row in rows)
+    for collection_id, trials in searches.items():
+        settings = sorted((row.num_features, row.penalty) for row in trials)
         assert settings == [(width, penalty) for width in (10, 100, 1000, 10000) for penalty in (0.01, 0.1)]
-        best = max(rows, key=lambda row: (row.mean_auc, -row.num_features, row.penalty))
-        assert [row for row in rows if row.is_best] == [best]
+        best = max(trials, key=lambda row: (row.mean_auc, -row.num_features, row.penalty))
+        assert [row for row in trials if row.is_best] == [best]
         assert selected[collection_id][1:4] == pytest.approx((best.num_features, best.penalty, best.mean_auc))
         assert best.n_positives == tweets.sizes(collection_id)[0]
         assert best.mean_auc >= 0.9 or collection_id not in tweets.with_at_least(100)
 
 
-def test_every_kind_of_classifier_learns(spark, data_dir, tweets):
-    searches = grouped(experiments.best_classifier(spark, data_dir).collect(), "collection_id")
+@of(experiments.best_classifier)
+def test_every_kind_of_classifier_learns(rows, tweets):
+    searches = grouped(rows, "collection_id")
     assert searches.keys() == tweets.with_at_least(5)
-    for collection_id, rows in searches.items():
-        assert sorted(row.classifier for row in rows) == ["linear_svm", "logistic_regression", "naive_bayes"]
-        best = min(rows, key=lambda row: (-row.mean_auc, row.classifier))
-        assert [row for row in rows if row.is_best] == [best]
+    for collection_id, trials in searches.items():
+        assert sorted(row.classifier for row in trials) == ["linear_svm", "logistic_regression", "naive_bayes"]
+        best = min(trials, key=lambda row: (-row.mean_auc, row.classifier))
+        assert [row for row in trials if row.is_best] == [best]
         if collection_id in tweets.with_at_least(100):
-            assert best.mean_auc >= 0.9 and all(row.mean_auc >= 0.7 for row in rows)
+            assert best.mean_auc >= 0.9 and all(row.mean_auc >= 0.7 for row in trials)
 
 
-def test_adaptive_search_starts_from_the_default_and_keeps_the_best(spark, data_dir, tweets):
-    searches = grouped(experiments.adaptive_tuning(spark, data_dir).collect(), "collection_id")
+@of(experiments.adaptive_tuning)
+def test_adaptive_search_starts_from_the_default_and_keeps_the_best(rows, tweets):
+    searches = grouped(rows, "collection_id")
     assert searches.keys() == tweets.with_at_least(5)
-    for rows in searches.values():
-        settings = {(row.num_features, row.penalty, row.l1_ratio): row.step_no for row in rows}
+    for trials in searches.values():
+        settings = {(row.num_features, row.penalty, row.l1_ratio): row.step_no for row in trials}
         assert len(settings) == 9 and settings[10000, 0.01, 0.8] == 1
-        assert [row.mean_auc for row in rows if row.is_best] == [max(row.mean_auc for row in rows)]
+        assert [row.mean_auc for row in trials if row.is_best] == [max(row.mean_auc for row in trials)]
 
 
-def test_feature_sets_are_compared_on_their_own_vocabularies(spark, data_dir, tweets):
-    rows = experiments.compare_feature_sets(spark, data_dir).collect()
+@of(experiments.compare_feature_sets)
+def test_feature_sets_are_compared_on_their_own_vocabularies(rows, data_dir, tweets):
     [(stop_words,)] = select(data_dir, "SELECT stops FROM stop_list")
     chosen = dict(select(data_dir, "SELECT * FROM chosen_patterns"))
     assert {row.collection_id for row in rows} == tweets.with_at_least(5)
@@ -401,8 +413,8 @@ def test_feature_sets_are_compared_on_their_own_vocabularies(spark, data_dir, tw
             assert min(auc["words"], auc["terms"]) >= max(0.9, auc["context"] - 0.05)
 
 
-def test_learning_curve_has_the_stated_sizes(spark, data_dir, tweets):
-    rows = experiments.learning_curve(spark, data_dir).collect()
+@of(experiments.learning_curve)
+def test_learning_curve_has_the_stated_sizes(rows, tweets):
     assert sorted(row[:2] for row in rows) == sorted(product(tweets.with_at_least(5), (10, 25, 50, 100)))
     for row in rows:
         sizes = tweets.sizes(row.collection_id)
@@ -411,8 +423,8 @@ def test_learning_curve_has_the_stated_sizes(spark, data_dir, tweets):
         assert (0.85 if row.train_percent == 100 and min(sizes) >= 100 else 0) <= row.auc <= 1
 
 
-def test_representative_and_random_training_are_tested_on_the_judged_records(spark, data_dir, tweets):
-    rows = experiments.representative_training_gain(spark, data_dir).collect()
+@of(experiments.representative_training_gain)
+def test_representative_and_random_training_are_tested_on_the_judged_records(rows, data_dir, tweets):
     expected = select(
         data_dir,
         """
@@ -429,8 +441,8 @@ def test_representative_and_random_training_are_tested_on_the_judged_records(spa
     assert np.median([min(row.representative_auc, row.random_auc) for row in measured]) > 0.6
 
 
-def test_only_outgrown_collections_are_retrained(spark, data_dir, tweets):
-    rows = saved_models.retrain_grown_collections(spark, data_dir).collect()
+@of(saved_models.retrain_grown_collections)
+def test_only_outgrown_collections_are_retrained(rows, data_dir, tweets):
     outgrown = select(
         data_dir,
         """
@@ -453,8 +465,8 @@ def test_only_outgrown_collections_are_retrained(spark, data_dir, tweets):
         assert roc_area((label[row.record_id], row.probability) for row in scored) >= 0.9
 
 
-def test_estimated_roc_area_is_close(spark, data_dir):
-    rows = saved_models.approx_area_under_roc(spark, data_dir).collect()
+@of(saved_models.approx_area_under_roc)
+def test_estimated_roc_area_is_close(rows, data_dir):
     pairs = "SELECT labelled.collection_id, list([label, probability]) FROM labelled JOIN scored_records USING (row_no)"
     truth = dict(select(data_dir, f"{pairs} GROUP BY ALL"))
     assert {row.collection_id for row in rows} == truth.keys()
@@ -465,26 +477,27 @@ def test_estimated_roc_area_is_close(spark, data_dir):
         assert row.est_auc == pytest.approx(exact, abs=0.005)
 
 
-def test_estimated_relevant_share_is_close(spark, data_dir):
-    rows = tuples(saved_models.estimate_collection_relevance(spark, data_dir))
+@of(saved_models.estimate_collection_relevance)
+def test_estimated_relevant_share_is_close(rows, data_dir):
     truth = select(
         data_dir, "SELECT collection_id, count(*), avg((probability > 0.5)::INT) FROM scored_records GROUP BY ALL"
     )
-    for (*sizes, estimate, error), (collection_id, n, share) in zip(rows, sorted(truth), strict=True):
+    for (*sizes, estimate, error), (collection_id, n, share) in zip(sorted(rows), sorted(truth), strict=True):
         sampled = min(n, 2000)
         assert sizes == [collection_id, n, sampled]
         assert estimate == pytest.approx(share, abs=0.06 if sampled < n else 1e-12)
         assert error == pytest.approx(math.sqrt(estimate * (1 - estimate) / sampled * (1 - sampled / n)))
 
 
-def test_previewed_patterns_of_small_collections_are_exact(spark, data_dir):
+@of(patterns.approx_frequent_patterns)
+def test_previewed_patterns_of_small_collections_are_exact(rows, data_dir):
     mined = run_sql(data_dir, patterns_sql.RANKED_PATTERNS)[1]
     expected = sorted(row[:3] for row in mined if 2 <= len(row[1].split()) <= 4)
-    assert tuples(patterns.approx_frequent_patterns(spark, data_dir)) == expected
+    assert sorted(rows) == expected
 
 
-def test_dominant_terms_are_found(spark, data_dir):
-    rows = words.approx_frequent_words(spark, data_dir).collect()
+@of(words.approx_frequent_words)
+def test_dominant_terms_are_found(rows, data_dir):
     counts = dict(select(data_dir, "SELECT term, count(*) FROM (SELECT unnest(terms) AS term FROM tokens) GROUP BY 1"))
     total = sum(counts.values())
     assert {row.term for row in rows} >= {term for term, n in counts.items() if n >= 0.001 * total}
@@ -493,7 +506,8 @@ def test_dominant_terms_are_found(spark, data_dir):
         assert counts[term] >= 0.0008 * total and abs(estimate - counts[term]) <= 0.0002 * total
 
 
-def test_estimated_vocabulary_sizes_are_close(spark, data_dir):
+@of(words.approx_vocabulary_size)
+def test_estimated_vocabulary_sizes_are_close(rows, data_dir):
     truth = select(
         data_dir,
         """
@@ -503,19 +517,20 @@ def test_estimated_vocabulary_sizes_are_close(spark, data_dir):
         GROUP BY ROLLUP (r.collection_id)
         """,
     )
-    for row, exact in zip(tuples(words.approx_vocabulary_size(spark, data_dir)), sorted(truth), strict=True):
+    for row, exact in zip(sorted(rows), sorted(truth), strict=True):
         assert row[:2] == exact[:2] and row[2:] == pytest.approx(exact[2:], rel=0.05, abs=2)
 
 
-def test_estimated_percentiles_have_a_small_rank_error(spark, data_dir):
-    estimates = grouped(scores.approx_score_quantiles(spark, data_dir).collect(), "collection_id", "run")
+@of(scores.approx_score_quantiles)
+def test_estimated_percentiles_have_a_small_rank_error(rows, data_dir):
+    estimates = grouped(rows, "collection_id", "run")
     truth = select(data_dir, "SELECT collection_id, run, list(probability) FROM saved_scores GROUP BY ALL")
     assert len(estimates) == len(truth)
     for collection_id, run, values in truth:
-        rows, n = sorted(estimates[collection_id, run]), len(values)
-        assert [(row.pct, row.n_scores) for row in rows] == [(pct, n) for pct in (1, 5, 25, 50, 75, 95, 99)]
-        assert all(low.probability <= high.probability for low, high in combinations(rows, 2))
-        for row in rows:
+        points, n = sorted(estimates[collection_id, run]), len(values)
+        assert [(row.pct, row.n_scores) for row in points] == [(pct, n) for pct in (1, 5, 25, 50, 75, 95, 99)]
+        assert all(low.probability <= high.probability for low, high in combinations(points, 2))
+        for row in points:
             assert row.probability in values
             assert sum(value < row.probability for value in values) <= (row.pct / 100 + 0.005) * n + 1
             assert sum(value <= row.probability for value in values) >= (row.pct / 100 - 0.005) * n - 1

@@ -12,20 +12,20 @@ from topicsieve.operators import labeling, ordering, sampling
 
 
 @pytest.fixture(scope="module")
-def rows(spark):
+def source(spark):
     """Two groups of 3,000 rows; in one, half of the rows are copies of each other."""
     return spark.range(6000).selectExpr("id % 2 AS part", "if(id % 4 = 0, -1, id) AS value")
 
 
 @pytest.fixture(scope="module")
-def keyed(rows):
-    return sampling.with_row_keys(rows).cache()
+def keyed(source):
+    return sampling.with_row_keys(source).cache()
 
 
-def test_row_keys_are_unique_and_ignore_the_order_of_rows(rows, keyed):
-    assert Counter(row[:2] for row in tuples(keyed)) == Counter(tuples(rows))
+def test_row_keys_are_unique_and_ignore_the_order_of_rows(source, keyed):
+    assert Counter(row[:2] for row in tuples(keyed)) == Counter(tuples(source))
     assert keyed.select("row_key").distinct().count() == 6000
-    assert tuples(sampling.with_row_keys(rows.orderBy(F.rand(1)).repartition(5))) == tuples(keyed)
+    assert tuples(sampling.with_row_keys(source.orderBy(F.rand(1)).repartition(5))) == tuples(keyed)
 
 
 def test_a_huge_group_of_copies_is_shared_by_many_tasks(spark):

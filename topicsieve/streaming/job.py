@@ -1,5 +1,6 @@
 """What the streaming jobs have in common: a folder for checkpoints and results, and three kinds of sink."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 
@@ -17,6 +18,8 @@ AVAILABLE_NOW: Trigger = {"availableNow": True}
 
 # The aggregates have a few rows per collection, and each partition of state costs several files per batch.
 _STATE_PARTITIONS = 4
+# A query takes that number from the session as it starts, so queries take turns at changing the setting.
+_STARTING = threading.Lock()
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType | str, **options: object) -> DataFrame:
@@ -68,7 +71,7 @@ class StreamJob(ABC):
     def _publish(self, aggregate: DataFrame, name: str, table: Versions) -> StreamingQuery:
         """Write a small aggregate as the next version of a table after each batch. No row is too late to count."""
         writer = self._writer(aggregate, name).outputMode("complete").foreachBatch(lambda rows, _: table.write(rows))
-        with overridden(self.spark, {"spark.sql.shuffle.partitions": _STATE_PARTITIONS}):
+        with _STARTING, overridden(self.spark, {"spark.sql.shuffle.partitions": _STATE_PARTITIONS}):
             return writer.start()
 
     def _each_batch(self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
