@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from tests.support import executed_plan
+from tests.support import executed_plan, tuples
 from topicsieve.learning.scoring import Scorer, newest_models
 from topicsieve.operators import evaluation, features, labeling, ordering, records
+from topicsieve.operators.joins import WordTable
 from topicsieve.plans.rescoring import score_texts
 from topicsieve.queries.archive import Archive
 from topicsieve.runtime.scratch import materialize
@@ -65,6 +66,15 @@ def test_a_hot_record_id_is_split_when_verdicts_are_too_many_to_broadcast(spark,
         assert "skew=true" in executed_plan(evaluation.with_verdicts(rows, verdicts))
 
 
+def test_only_the_uses_of_rare_words_are_shuffled_to_a_large_vocabulary(spark):
+    vocabulary = spark.range(1, 50_000).selectExpr("id AS word", "100000 DIV id AS df")
+    uses = spark.sql("SELECT explode(array(1L, 1, 2, 40000, 99999, NULL)) AS word")
+    with overridden(spark, {"spark.topicsieve.broadcastBytes": 100_000, "spark.topicsieve.commonWords": 100}):
+        joined = WordTable(vocabulary, ["word"], count="df").attach_to(uses)
+        assert re.search(r"SortMergeJoin.*BroadcastHashJoin[^\n]*LeftAnti", executed_plan(joined), re.DOTALL)
+    assert tuples(joined) == [(None, None), (1, 100_000), (1, 100_000), (2, 50_000), (40_000, 2), (99_999, None)]
+
+
 def test_only_small_tables_are_collected(spark):
     with overridden(spark, {"spark.topicsieve.collectRows": 5}):
         assert len(collect_small(spark.range(5))) == 5

@@ -6,10 +6,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicsieve.operators.joins import WordTable
 from topicsieve.operators.labeling import MIN_CLASS_SIZE, class_counts
 from topicsieve.runtime.sizing import local_table, lookup_table
 from topicsieve.sources.catalog import collection_ids
 
+# Weights are multiples of 2^-40. Their sums are then exact, and so the same in whatever order they are added.
+_WEIGHT_STEPS = 2**40
+
 _MULTICLASS_WIDTH = 2**15
 # Add-one smoothing over so many buckets would drown the counts of a small class.
 _MULTICLASS_SMOOTHING = 0.02
@@ -35,16 +39,18 @@ def with_log_odds(records: DataFrame, tokens: str, counts: DataFrame, min_class_
         .where(f"least(positives, negatives) >= {min_class_size}")
     )
     ratio = "((in_positives + 1) / positive_mass) / ((in_negatives + 1) / negative_mass)"
+    weight = f"rint(ln({ratio}) * {_WEIGHT_STEPS}) / {_WEIGHT_STEPS}"
     weights = (
         counts.where("token IS NOT NULL")
         .join(totals, "collection_id")
-        .selectExpr("collection_id", "token", f"ln({ratio}) AS weight")
+        .selectExpr("collection_id", "token", f"{weight} AS weight", "in_positives + in_negatives AS n_uses")
     )
     others = [column for column in records.columns if column != tokens]
+    priors = totals.selectExpr("collection_id", "ln(positives / negatives) AS prior")
+    uses = records.join(priors, "collection_id").selectExpr(*others, "prior", f"explode_outer({tokens}) AS token")
     return (
-        records.join(totals.selectExpr("collection_id", "ln(positives / negatives) AS prior"), "collection_id")
-        .selectExpr(*others, "prior", f"explode_outer({tokens}) AS token")
-        .join(lookup_table(weights), ["collection_id", "token"], "left")
+        WordTable(weights, ["collection_id", "token"], count="n_uses")
+        .attach_to(uses)
         .groupBy(*others)
         .agg(F.expr("max(prior) + coalesce(sum(weight), 0) AS log_odds"))
         .drop("row_no")

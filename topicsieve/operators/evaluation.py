@@ -14,6 +14,9 @@ VOTE = "CASE relevant WHEN 1 THEN 1 WHEN 0 THEN -1 ELSE 0 END"
 # The cells of a confusion matrix by (prediction, verdict).
 CONFUSION_CELLS = {"tp": (1, 1), "fp": (1, 0), "fn": (0, 1), "tn": (0, 0)}
 
+# The partial quantile sketches that one task merges.
+_SKETCHES_PER_TASK = 2000
+
 
 def majority_verdicts(judgments: DataFrame) -> DataFrame:
     """Each record id's `verdict`: the majority of its marks. A tie gives none."""
@@ -97,25 +100,25 @@ def training_error(scored_training_set: DataFrame, counts: DataFrame) -> DataFra
     )
 
 
-def _score_levels(scored: DataFrame, keys: Sequence[str], score: str, truth: str) -> DataFrame:
+def _score_levels(scored: DataFrame, keys: Sequence[str], score: str, truth: str, weight: str = "1") -> DataFrame:
     """One row per group and distinct score, from the greatest down, with running and total counts of both classes."""
     levels = scored.groupBy(*keys, score).agg(
-        F.expr(f"count_if({truth} = 1) AS positives"),
-        F.expr(f"count_if({truth} = 0) AS negatives"),
+        F.expr(f"sum(if({truth} = 1, {weight}, 0)) AS positives"),
+        F.expr(f"sum(if({truth} = 0, {weight}, 0)) AS negatives"),
         F.expr("1 AS levels"),
     )
     return running_totals(levels, keys, [F.desc(score)], ["positives", "negatives", "levels"])
 
 
-def area_under_roc(scored: DataFrame, keys: Sequence[str], score: str, truth: str) -> DataFrame:
+def area_under_roc(scored: DataFrame, keys: Sequence[str], score: str, truth: str, weight: str = "1") -> DataFrame:
     """Each group's `n_positives`, `n_negatives` and exact `auc`: the chance that a positive outscores a negative.
 
     Ties count half, and the area is null without both classes. No pairs are formed: each negative is outscored by the
-    running count of positives above it.
+    running count of positives above it. Each row counts `weight` times.
     """
     won = "sum(negatives * (running_positives - positives / 2))"
     return (
-        _score_levels(scored, keys, score, truth)
+        _score_levels(scored, keys, score, truth, weight)
         .groupBy(*keys)
         .agg(
             F.expr("sum(positives) AS n_positives"),
@@ -134,16 +137,13 @@ def approx_area_under_roc(
     and keep ties as ties, which bins of fixed width do not.
     """
     midpoints = ", ".join(f"{(point + 0.5) / n_points}D" for point in range(n_points))
-    classes = lookup_table(
-        scored.groupBy(*keys, truth).agg(
-            F.expr("count(*) AS n"), F.expr(f"percentile_approx({score}, array({midpoints}), {n_points}) AS points")
-        )
+    points = (
+        scored.groupBy(*keys, truth, F.expr(f"spark_partition_id() DIV {_SKETCHES_PER_TASK} AS part"))
+        .agg(F.expr("count(*) AS n"), F.expr(f"percentile_approx({score}, array({midpoints}), {n_points}) AS points"))
+        .withColumn("point", F.explode("points"))
     )
-    estimates = area_under_roc(classes.withColumn("point", F.explode("points")), keys, "point", truth)
-    return (
-        classes.groupBy(*keys)
-        .agg(F.expr(f"sum(n * {truth}) AS n_positives"), F.expr(f"sum(n * (1 - {truth})) AS n_negatives"))
-        .join(estimates.selectExpr(*keys, "auc AS est_auc"), list(keys))
+    return area_under_roc(points, keys, "point", truth, weight="n").selectExpr(
+        *keys, *(f"{total} DIV {n_points} AS {total}" for total in ("n_positives", "n_negatives")), "auc AS est_auc"
     )
 
 

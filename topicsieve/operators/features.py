@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicsieve.functions import hashing, text
+from topicsieve.operators.joins import WordTable
 from topicsieve.operators.ordering import top_rows
 from topicsieve.runtime.scratch import materialize
 from topicsieve.runtime.sizing import lookup_table
@@ -68,9 +69,8 @@ def word_rarity(records: DataFrame) -> DataFrame:
 
 def tf_idf(records: DataFrame) -> DataFrame:
     """`word_counts` with each word's `df` and `weight`. The records are read three times: materialize them."""
-    rarity = lookup_table(word_rarity(records).drop("n_records"))
-    counts = word_counts(records).join(rarity, ["collection_id", "word"])
-    return counts.selectExpr("* EXCEPT (idf)", "tf * idf AS weight")
+    rarity = WordTable(word_rarity(records).drop("n_records"), ["collection_id", "word"], count="df")
+    return rarity.attach_to(word_counts(records)).selectExpr("* EXCEPT (idf)", "tf * idf AS weight")
 
 
 def token_counts_by_label(labelled: DataFrame, tokens: str) -> DataFrame:

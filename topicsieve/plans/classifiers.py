@@ -107,7 +107,9 @@ def judgment_scores(judged_records: DataFrame, setting: Setting = JUDGED_SETTING
     """
     spark = judged_records.sparkSession
     records = with_random_folds(judged_records, key="record_id")
-    judged = materialize_numbered(records.where("verdict IS NOT NULL"))
+    # A verdict is one opinion on a text, however often its line was delivered.
+    texts = records.select("collection_id", "record_id", "verdict", "fold", "words")
+    judged = materialize_numbered(texts.where("verdict IS NOT NULL").distinct())
     ids = collection_ids(
         judged.groupBy("collection_id", "verdict")
         .agg(F.expr("count(DISTINCT record_id) AS n_ids"))

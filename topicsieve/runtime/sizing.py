@@ -55,12 +55,16 @@ def stored_bytes(rows: DataFrame) -> int:
     return total
 
 
+def can_broadcast(table: DataFrame) -> bool:
+    return stored_bytes(table) <= BROADCAST_BYTES.of(table.sparkSession)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if it is small enough, and otherwise for a sort-merge join.
 
     The second mark matters too: Spark's own size estimate for a checkpoint is only a guess from the plan behind it.
     """
-    return table.hint("broadcast" if stored_bytes(table) <= BROADCAST_BYTES.of(table.sparkSession) else "merge")
+    return table.hint("broadcast" if can_broadcast(table) else "merge")
 
 
 def lookup_table(table: DataFrame) -> DataFrame:
