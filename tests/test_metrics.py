@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import table, tuples
-from topicsieve.operators import evaluation, scores
+from topicsieve.operators import evaluation, scores, vocabulary
 
 SCORED = "collection_id string, label int, probability double"
 SAVED = "collection_id string, run string, record_id string, probability double"
@@ -46,3 +46,26 @@ def test_verdicts_are_majorities_of_proper_marks(spark):
     marks = {"yes": [1, 1, 0], "no": [0, 2, 2], "tied": [1, 0, None], "unmarked": [None, -1]}
     judgments = table(spark, "record_id string, relevant int", [(id_, mark) for id_ in marks for mark in marks[id_]])
     assert tuples(evaluation.majority_verdicts(judgments)) == [("no", 0), ("yes", 1)]
+
+
+@pytest.fixture(scope="module")
+def many_words(spark):
+    """Far more distinct words than a sketch holds, and one word in every record."""
+    words = "array(concat('rare', id % 70000), concat('w', bigint(sqrt(id))), 'common')"
+    numbers = spark.range(100_000, numPartitions=1)
+    return numbers.selectExpr("'1' AS collection_id", "string(id) AS record_id", f"{words} AS words")
+
+
+def test_vocabulary_estimates_ignore_order_and_repeats(many_words):
+    once = tuples(vocabulary.approx_vocabulary_size(many_words).drop("n_records"))
+    twice = tuples(vocabulary.approx_vocabulary_size(many_words.union(many_words).repartition(5)).drop("n_records"))
+    assert once == twice
+    assert once[0][1:] == pytest.approx((70_318, 100_000), rel=0.03)
+
+
+def test_dominant_terms_are_found_among_more_than_the_sketch_holds(many_words):
+    terms = many_words.withColumnRenamed("words", "terms").repartition(3)
+    exact = dict(tuples(terms.selectExpr("explode(terms) AS term").groupBy("term").count()))
+    found = {term: estimate for term, estimate, _ in tuples(vocabulary.approx_frequent_terms(terms))}
+    assert {term for term, n in exact.items() if n >= 300} <= found.keys()
+    assert all(exact[term] >= 240 and abs(estimate - exact[term]) <= 30 for term, estimate in found.items())

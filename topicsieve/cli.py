@@ -16,7 +16,6 @@ from topicsieve.queries.archive import OUTPUT_FOLDER_SETTING
 from topicsieve.runtime.session import build_session, overridden
 from topicsieve.sources.outputs import Run
 from topicsieve.sources.stop_words import read_stop_words
-from topicsieve.sources.store import DocumentStore
 from topicsieve.sources.versions import write_version
 
 _ROWS_SHOWN = 200
@@ -37,7 +36,7 @@ def _write_histograms(spark: SparkSession, run: Run, options: argparse.Namespace
 
 
 def _import_scores(spark: SparkSession, run: Run, options: argparse.Namespace) -> DataFrame:
-    store = DocumentStore(f"{run.folder}/documents", spark.read.parquet(options.documents))
+    store = publishing.open_store(run, spark.read.parquet(options.documents))
     saved_scores = publishing.load_scores(spark, options.scores, run)
     return publishing.import_scores(store, saved_scores).groupBy("outcome").count()
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicsieve.functions import text
@@ -76,15 +76,21 @@ def approx_vocabulary_size(records: DataFrame) -> DataFrame:
             F.expr(f"hll_sketch_agg(if({first_of_record}, record_id, NULL), {_SKETCH_BITS}) AS ids"),
         )
     )
-    estimates = [
-        F.expr("coalesce(sum(n), 0) AS n_records"),
-        F.expr("hll_sketch_estimate(hll_union_agg(words)) AS est_words"),
-        F.expr("hll_sketch_estimate(hll_union_agg(ids)) AS est_ids"),
-    ]
+    estimates = [F.expr("coalesce(sum(n), 0) AS n_records"), _distinct_count("words"), _distinct_count("ids")]
     overall = sketches.select(F.lit("all").alias("collection_id"), *estimates)
     return sketches.groupBy("collection_id").agg(*estimates).union(overall)
 
 
+def _distinct_count(sketches: str) -> Column:
+    """The estimate of merged sketches, from their registers alone.
+
+    A sketch that was never merged with another also estimates from the order of its input. Merging it with itself
+    turns that off, so that neither order nor repeats can change the result.
+    """
+    merged = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged)).alias(f"est_{sketches}")
+
+
 def approx_frequent_terms(records: DataFrame, share: float = 0.001) -> DataFrame:
     """The `terms` that make up at least `share` of all term occurrences, from one pass with a frequent-items sketch.
 

@@ -12,7 +12,7 @@ from topicsieve.learning.scoring import Scorer, model_table
 from topicsieve.learning.settings import DEFAULT_GRID, Setting
 from topicsieve.operators.evaluation import training_error
 from topicsieve.plans.corpus import Corpus, TrainingData
-from topicsieve.plans.reports import DONE, Result, account, file_report, labelling_status
+from topicsieve.plans.reports import DONE, Facts, Result, account, file_report, labelling_status
 from topicsieve.runtime.scratch import materialize
 from topicsieve.runtime.sizing import collect_small, local_table
 from topicsieve.sources.outputs import Outputs, Run
@@ -29,9 +29,7 @@ def write_scores(outputs: Outputs, scored: DataFrame, ids: Collection[str]) -> N
     outputs.write(scored, ids, "text", [r"concat(record_id, '\t', probability)"])
 
 
-def classify(
-    data: TrainingData, ids: Sequence[str], grid: Sequence[Setting] = DEFAULT_GRID
-) -> tuple[DataFrame, dict[str, dict[str, object]]]:
+def classify(data: TrainingData, ids: Sequence[str], grid: Sequence[Setting] = DEFAULT_GRID) -> tuple[DataFrame, Facts]:
     """Tune and refit a model for each of some trainable collections, and score all of their records.
 
     Returns the scored records, and for each collection its chosen setting and training error.
@@ -63,7 +61,7 @@ def classify(
     return scored.drop("in_training"), facts
 
 
-def skipped(data: TrainingData) -> dict[str, dict[str, object]]:
+def skipped(data: TrainingData) -> Facts:
     """For each collection that has records but cannot be trained, the reason."""
     return {
         collection_id: {"status": labelling_status(size, needs_model=True), "n_records": size.n_records}

@@ -14,7 +14,7 @@ from topicsieve.operators.documents import as_records
 from topicsieve.operators.records import catalogued
 from topicsieve.plans.corpus import Corpus, TrainingData
 from topicsieve.plans.prediction import classify, skipped
-from topicsieve.plans.reports import NO_DATA
+from topicsieve.plans.reports import file_report
 from topicsieve.plans.rescoring import score_texts
 from topicsieve.runtime.files import Files
 from topicsieve.runtime.sizing import collect_small
@@ -26,6 +26,13 @@ from topicsieve.sources.versions import write_version
 
 log = logging.getLogger(__name__)
 
+DOCUMENTS_FOLDER = "documents"
+
+
+def open_store(run: Run, initial: DataFrame) -> DocumentStore:
+    """The copy of the document table in a run's output folder, which all runs with that folder share."""
+    return DocumentStore(f"{run.folder}/{DOCUMENTS_FOLDER}", initial)
+
 
 def load_scores(spark: SparkSession, folder: str, run: Run) -> DataFrame:
     """The valid scores in a folder of score files. What is rejected is counted per file, in an audit of the run."""
@@ -60,9 +67,7 @@ def classify_documents(
     data = TrainingData(Corpus(catalog, catalogued(as_records(store.read()), catalog), stop_words))
     scored, facts = classify(data, data.trainable, grid)
     updated = store.load(scored.select("record_id", F.lit(run.stamp).alias("run"), "probability", "label"))
-    facts |= skipped(data)
-    outputs = Outputs(run, "store", catalog)
-    outputs.write_report([{"collection_id": id_, **facts.get(id_, {"status": NO_DATA})} for id_ in outputs.names])
+    file_report(Outputs(run, DOCUMENTS_FOLDER, catalog), facts | skipped(data), named=False)
     return updated
 
 

@@ -1,7 +1,6 @@
 """The account that a job gives of every catalog entry: what was done for it, or why it was skipped."""
 
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -17,6 +16,8 @@ NO_POSITIVES = "no_positives"
 TOO_FEW = "too_few"
 NO_MODEL = "no_model"
 
+# What a job knows about some collections, by id. Each has at least a status.
+Facts = dict[str, dict[str, object]]
 Report = list[dict[str, object]]
 
 
@@ -38,20 +39,22 @@ def labelling_status(size: Row, needs_model: bool) -> str:
     return TOO_FEW if needs_model and not size.trainable else DONE
 
 
-def account(outputs: Outputs, facts: Mapping[str, Mapping[str, object]]) -> Report:
-    """One entry per catalog entry, from the facts that are known about some. Those without facts have no data."""
+def account(outputs: Outputs, facts: Facts, named: bool = True) -> Report:
+    """One entry per catalog entry; those without facts have no data. With `named`, a finished one names its output."""
     report = []
     for collection_id, name in outputs.names.items():
         entry = {"collection_id": collection_id, **facts.get(collection_id, {"status": NO_DATA, "n_records": 0})}
-        report.append({**entry, "output_name": name if entry["status"] == DONE else None})
+        report.append({**entry, "output_name": name if named and entry["status"] == DONE else None})
     return report
 
 
-def file_report(outputs: Outputs, facts: Mapping[str, Mapping[str, object]]) -> Report:
-    """Write the `account` beside the outputs, and log the skipped collections."""
-    report = account(outputs, facts)
+def file_report(outputs: Outputs, facts: Facts, named: bool = True) -> Report:
+    """Write the `account` beside the outputs, and log the skipped collections and the training errors."""
+    report = account(outputs, facts, named)
     outputs.write_report(report)
     for entry in report:
         if entry["status"] != DONE:
             log.info("skipped collection %s: %s", entry["collection_id"], entry["status"])
+        elif "error_rate" in entry:
+            log.info("collection %s has a training error of %.4f", entry["collection_id"], entry["error_rate"])
     return report

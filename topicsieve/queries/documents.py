@@ -10,7 +10,7 @@ from topicsieve.sources.store import DocumentStore
 
 
 def _store(archive: Archive, run: Run) -> DocumentStore:
-    return DocumentStore(f"{run.folder}/documents", archive.table("document_store"))
+    return publishing.open_store(run, archive.table("document_store"))
 
 
 def upsert_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
