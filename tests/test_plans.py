@@ -53,7 +53,7 @@ def test_a_lookup_is_broadcast_by_its_measured_size_not_by_its_source(spark):
     assert stored_bytes(materialize(grown)) > 100_000
 
 
-def test_a_hot_record_id_is_split_when_verdicts_are_too_many_to_broadcast(spark, as_if_large):
+def test_adaptive_execution_can_split_a_hot_key_of_a_lookup_that_is_too_large_to_broadcast(spark, as_if_large):
     rows = spark.range(0, 90_000, 1, 16).selectExpr("if(id % 3 = 0, '0', string(id)) AS record_id", "sha1(string(id))")
     verdicts = evaluation.majority_verdicts(spark.range(1000).selectExpr("string(id) AS record_id", "1 AS relevant"))
     scaled_down = {
@@ -63,7 +63,23 @@ def test_a_hot_record_id_is_split_when_verdicts_are_too_many_to_broadcast(spark,
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
     with overridden(spark, scaled_down):
-        assert "skew=true" in executed_plan(evaluation.with_verdicts(rows, verdicts))
+        assert "skew=true" in executed_plan(rows.join(lookup_table(verdicts), "record_id", "left"))
+
+
+@pytest.mark.parametrize(("how", "hot_id"), [("inner", "0"), ("left", "0"), ("left_anti", "unknown")])
+def test_a_hot_id_is_joined_by_many_tasks(spark, as_if_large, how, hot_id):
+    rows = spark.range(0, 9000, 1, 16).selectExpr(f"if(id % 3 = 0, '{hot_id}', string(id)) AS record_id")
+    verdicts = spark.range(1000).selectExpr("string(id) AS record_id", "id % 2 AS verdict")
+    salted, plain = evaluation.with_verdicts(rows, verdicts, how), rows.join(verdicts, "record_id", how)
+    assert tuples(salted) == tuples(plain)
+
+    def tasks_with_hot_id(joined):
+        return {task for id_, task in tuples(joined.selectExpr("record_id", "spark_partition_id()")) if id_ == hot_id}
+
+    # Spark would merge partitions as tiny as these into one.
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert len(tasks_with_hot_id(plain)) == 1
+        assert len(tasks_with_hot_id(salted)) >= min(3, spark.sparkContext.defaultParallelism // 2)
 
 
 def test_only_the_uses_of_rare_words_are_shuffled_to_a_large_vocabulary(spark):

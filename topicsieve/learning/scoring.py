@@ -13,16 +13,15 @@ from topicsieve.functions import text
 from topicsieve.functions.scores import is_relevant, prediction, sigmoid
 from topicsieve.learning.trainer import Model
 from topicsieve.operators.evaluation import area_under_roc
+from topicsieve.operators.joins import looked_up, pack_dictionaries
 from topicsieve.operators.ordering import top_rows
-from topicsieve.runtime.sizing import collect_small, local_table, lookup_table
+from topicsieve.runtime.sizing import collect_small, local_table
 from topicsieve.sources import schemas
 
 # Margins of different models, or of different records, count as equal if they agree to this many decimals.
 MARGIN_DECIMALS = 6
 
 _MODEL_COLUMNS = ["collection_id", "model_id", "intercept", "num_features"]
-# Spark searches a map from start to end, so a model's weights are dealt out to this many short maps.
-_SLOTS = 256
 
 
 def model_table(
@@ -77,16 +76,7 @@ class Scorer:
     """A table of models, packed once so that any number of batches or streams can be scored with it."""
 
     def __init__(self, models: DataFrame):
-        entries = "collect_list(struct(feature, weight)) FILTER (WHERE feature IS NOT NULL)"
-        self._packed = lookup_table(
-            feature_weights(models)
-            .groupBy(*_MODEL_COLUMNS, F.expr(f"int(coalesce(feature, 0) & {_SLOTS - 1}) AS slot"))
-            .agg(F.expr(f"map_from_entries({entries}) AS weights"))
-            .groupBy(*_MODEL_COLUMNS)
-            .agg(F.expr("collect_list(struct(slot, weights)) AS slots"))
-            .withColumn("slots", text.evaluated_once(F.map_from_entries("slots")))
-            .withColumn("slots", F.expr(f"transform(sequence(0, {_SLOTS - 1}), slot -> slots[slot])"))
-        )
+        self._packed = pack_dictionaries(feature_weights(models), _MODEL_COLUMNS, "weight")
 
     def collections(self) -> DataFrame:
         """The `collection_id` of each model."""
@@ -98,7 +88,7 @@ class Scorer:
         Weights are added in sorted order, so that the same tokens in any order give the very same number.
         """
         features = f"sort_array({_features(tokens, 'num_features')})"
-        weight = f"coalesce(slots[int(feature & {_SLOTS - 1})][feature], 0D)"
+        weight = f"coalesce({looked_up('feature')}, 0D)"
         margin = F.expr(f"aggregate({features}, intercept, (total, feature) -> total + {weight})")
         paired = records.join(self._packed, list(on))
         return paired.withColumn("margin", text.evaluated_once(margin)).drop("intercept", "num_features", "slots")

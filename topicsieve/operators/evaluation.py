@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicsieve.operators.joins import join_by_key
 from topicsieve.operators.ordering import running_totals
 from topicsieve.runtime.sizing import broadcast_if_small, lookup_table
 
@@ -30,17 +31,28 @@ def majority_verdicts(judgments: DataFrame) -> DataFrame:
 
 def with_verdicts(rows: DataFrame, verdicts: DataFrame, how: str = "left") -> DataFrame:
     """Give each row the `verdict` of its record id. An inner join keeps only the judged rows."""
-    return rows.join(lookup_table(verdicts), "record_id", how)
+    return join_by_key(rows, verdicts, ["record_id"], how)
 
 
-def evaluate_weak_labels(judged: DataFrame) -> DataFrame:
-    """For each collection and `label`, how often the records that have a `verdict` agree with it."""
+def _labels_by_id(labelled: DataFrame) -> DataFrame:
+    """The `positives` and `negatives` of each collection and id. Joins on this have no hot key."""
+    return labelled.groupBy("collection_id", "record_id").agg(
+        F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives")
+    )
+
+
+def evaluate_weak_labels(labelled: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """For each collection and `label`, how often the records that have a verdict agree with it."""
     return (
-        judged.groupBy("collection_id", "label")
+        _labels_by_id(labelled)
+        .join(verdicts, "record_id", "left")
+        .selectExpr("collection_id", "verdict", "stack(2, 1, positives, 0, negatives) AS (label, n)")
+        .where("n > 0")
+        .groupBy("collection_id", "label")
         .agg(
-            F.expr("count(*) AS n_records"),
-            F.expr("count(verdict) AS n_judged"),
-            F.expr("count_if(verdict = label) AS n_agree"),
+            F.expr("sum(n) AS n_records"),
+            F.expr("sum(if(verdict IS NULL, 0, n)) AS n_judged"),
+            F.expr("sum(if(verdict = label, n, 0)) AS n_agree"),
         )
         .withColumn("agreement", F.try_divide("n_agree", "n_judged"))
         .withColumn("mostly_right", F.expr("agreement > 0.5"))
@@ -67,16 +79,18 @@ def with_accuracy(confusion: DataFrame) -> DataFrame:
     )
 
 
-def label_agreement(scored: DataFrame) -> DataFrame:
-    """Each collection's records by `prediction` and weak `label`, and the share found beyond the pattern."""
+def label_agreement(labelled: DataFrame, current: DataFrame) -> DataFrame:
+    """Each collection's records by current `prediction` and weak `label`, and the share found beyond the pattern."""
     return (
-        scored.groupBy("collection_id")
+        _labels_by_id(labelled)
+        .join(current, ["collection_id", "record_id"], "left")
+        .groupBy("collection_id")
         .agg(
-            F.expr("count_if(prediction = 1 AND label = 1) AS n_both"),
-            F.expr("count_if(prediction = 1 AND label = 0) AS n_model_only"),
-            F.expr("count_if(prediction = 0 AND label = 1) AS n_pattern_only"),
-            F.expr("count_if(prediction = 0 AND label = 0) AS n_neither"),
-            F.expr("count_if(prediction IS NULL) AS n_unscored"),
+            F.expr("sum(if(prediction = 1, positives, 0)) AS n_both"),
+            F.expr("sum(if(prediction = 1, negatives, 0)) AS n_model_only"),
+            F.expr("sum(if(prediction = 0, positives, 0)) AS n_pattern_only"),
+            F.expr("sum(if(prediction = 0, negatives, 0)) AS n_neither"),
+            F.expr("sum(if(prediction IS NULL, positives + negatives, 0)) AS n_unscored"),
         )
         .withColumn("beyond_pattern_share", F.expr("try_divide(n_model_only, n_both + n_model_only)"))
     )

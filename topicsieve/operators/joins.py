@@ -1,16 +1,76 @@
-"""Joining the uses of words to a table that has a row for every word."""
+"""Looking things up from many rows whose keys are skewed."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicsieve.functions.text import evaluated_once
 from topicsieve.runtime.scratch import materialize
-from topicsieve.runtime.sizing import Limit, broadcast_if_small, can_broadcast, collect_small, lookup_table
+from topicsieve.runtime.sizing import (
+    Limit,
+    broadcast_if_small,
+    can_broadcast,
+    collect_small,
+    lookup_table,
+    stored_bytes,
+)
 
 # The most words of a large vocabulary that are broadcast.
 COMMON_WORDS = Limit("spark.topicsieve.commonWords", 200_000)
 
+_HOT_KEYS = 100
+_SAMPLED_BYTES = 10_000_000
+# Spark searches a map from start to end, so a dictionary is dealt out to this many short maps.
+_SLOTS = 256
+
+
+def join_by_key(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join rows to a computed table with one row per key.
+
+    A small table is broadcast. For a large one, a first pass samples the rows' commonest keys. Those are salted and
+    their rows of the table repeated, so that a hot key is joined, and worked on afterwards, by many tasks. Adaptive
+    execution would miss it: it goes by bytes, and the copies of one row compress to next to nothing.
+    """
+    keys, table = list(keys), materialize(table)
+    if can_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+
+    sample = rows.select(*keys).sample(min(1.0, _SAMPLED_BYTES / max(1, stored_bytes(rows))), seed=0)
+    hot = F.broadcast(materialize(sample.groupBy(*keys).count().orderBy(F.desc("count")).limit(_HOT_KEYS)))
+    n_salts = f"if(count IS NULL, 1, {rows.sparkSession.sparkContext.defaultParallelism})"
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return side.join(hot, keys, "left").withColumn("salt", F.expr(salt)).drop("count")
+
+    repeated = salted(table, f"explode(sequence(0, {n_salts} - 1))").hint("merge")
+    return salted(rows, f"spark_partition_id() % {n_salts}").join(repeated, [*keys, "salt"], how).drop("salt")
+
+
+def pack_dictionaries(entries: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Pack each group's entries, from a bigint `feature` to a value, into one column, `slots`, ready for joining.
+
+    This is for dictionaries of a bounded size, such as a model's weights. With one in its row, a record can look up
+    all of its tokens without being exploded and grouped again. Entries with a null feature only keep their group.
+    """
+    return lookup_table(
+        entries.groupBy(*keys, F.expr(f"{_slot('coalesce(feature, 0)')} AS slot"))
+        .agg(F.expr(f"collect_list(struct(feature, {value})) FILTER (WHERE feature IS NOT NULL) AS entries"))
+        .groupBy(*keys)
+        .agg(F.expr("collect_list(struct(slot, map_from_entries(entries))) AS slots"))
+        .withColumn("slots", evaluated_once(F.map_from_entries("slots")))
+        .withColumn("slots", F.expr(f"transform(sequence(0, {_SLOTS - 1}), slot -> slots[slot])"))
+    )
+
+
+def looked_up(feature: str) -> str:
+    """SQL for a feature's value in the row's packed dictionary, or null."""
+    return f"slots[{_slot(feature)}][{feature}]"
+
+
+def _slot(feature: str) -> str:
+    return f"int({feature} & {_SLOTS - 1})"
+
 
 class WordTable:
     """A materialized table with one row per collection and word, and a `count` that says how common each is.

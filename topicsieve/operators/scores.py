@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from topicsieve.functions import text
 from topicsieve.functions.scores import is_relevant, prediction
+from topicsieve.operators.joins import join_by_key
 from topicsieve.runtime.sizing import lookup_table
 
 N_BINS = 10
@@ -70,15 +71,15 @@ def current_scores(scores: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def with_current_scores(records: DataFrame, current: DataFrame, how: str = "inner") -> DataFrame:
-    """Give each record the `run`, `probability` and `prediction` of its current score."""
-    return records.join(lookup_table(current.drop("n_runs")), ["collection_id", "record_id"], how)
+def with_current_scores(records: DataFrame, current: DataFrame) -> DataFrame:
+    """The records that have a current score, with its `run`, `probability` and `prediction`."""
+    return join_by_key(records, current.drop("n_runs"), ["collection_id", "record_id"], "inner")
 
 
 def unscored_records(records: DataFrame, scores: DataFrame) -> DataFrame:
     """The records that no run has scored."""
     scored = scores.select("collection_id", "record_id").distinct()
-    return records.join(lookup_table(scored), ["collection_id", "record_id"], "left_anti")
+    return join_by_key(records, scored, ["collection_id", "record_id"], "left_anti")
 
 
 def probability_histogram(scores: DataFrame, n_bins: int = N_BINS) -> DataFrame:

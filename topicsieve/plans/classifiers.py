@@ -11,7 +11,9 @@ from topicsieve.learning.scoring import Scorer, model_table
 from topicsieve.learning.settings import ALL_FOLDS, N_FOLDS, Fit, Setting, leaving_out
 from topicsieve.learning.trainer import Model, Trainer, hashed_examples, with_random_folds
 from topicsieve.operators.features import word_rarity
+from topicsieve.operators.joins import looked_up, pack_dictionaries
 from topicsieve.operators.labeling import class_counts
+from topicsieve.operators.mining import Support
 from topicsieve.operators.records import catalogued
 from topicsieve.plans.corpus import TrainingData
 from topicsieve.runtime.scratch import materialize, materialize_numbered
@@ -72,28 +74,27 @@ def converged_coefficients(labelled: DataFrame, min_share: float = 0.01, toleran
     """
     sizes = materialize(class_counts(labelled).where("trainable"))
     records = catalogued(labelled, sizes)
-    features = materialize(word_rarity(records).where(f"df >= n_records * CAST('{min_share}' AS DECIMAL(16, 15))"))
-    known = F.expr("sort_array(collect_list(word)) AS known")
-    vocabularies = lookup_table(features.groupBy("collection_id").agg(known))
-    widths = dict(collect_small(vocabularies.selectExpr("collection_id", "size(known)")))
-
-    codes = "array_compact(transform(words, token -> int(nullif(array_position(known, token), 0) - 1)))"
-    examples = records.join(vocabularies, "collection_id", "left").selectExpr(
+    features = materialize(
+        word_rarity(records)
+        .where(F.col("df") >= Support(min_share, floor=1).min_count("n_records"))
+        .withColumn("bucket", F.expr("row_number() OVER (PARTITION BY collection_id ORDER BY word) - 1"))
+    )
+    widths = dict(collect_small(features.groupBy("collection_id").count()))
+    buckets = pack_dictionaries(features.withColumn("feature", F.xxhash64("word")), ["collection_id"], "bucket")
+    codes = f"array_compact(transform(words, token -> {looked_up('xxhash64(token)')}))"
+    examples = records.join(buckets, "collection_id", "left").selectExpr(
         "collection_id", "row_no AS row_key", "label", "0 AS fold", f"{codes} AS words"
     )
     fits = [
         Fit(id_, Setting(num_features=widths.get(id_, 1), standardize=False, max_iter=1000, tolerance=tolerance))
         for id_ in collection_ids(sizes)
     ]
-    with Trainer(examples) as trainer:
+    with Trainer(materialize(examples)) as trainer:
         models = model_table(labelled.sparkSession, trainer.fit(fits))
 
     fitted = models.selectExpr("collection_id", "inline(weights)").select("collection_id", "bucket", "coefficient")
-    coefficients = (
-        vocabularies.selectExpr("collection_id", "posexplode(known) AS (bucket, word)")
-        .join(features, ["collection_id", "word"])
-        .join(fitted, ["collection_id", "bucket"], "left")
-        .selectExpr("collection_id", "word", "df", "coalesce(coefficient, 0D) AS coefficient")
+    coefficients = features.join(fitted, ["collection_id", "bucket"], "left").selectExpr(
+        "collection_id", "word", "df", "coalesce(coefficient, 0D) AS coefficient"
     )
     intercepts = models.join(sizes, "collection_id")
     return coefficients.union(intercepts.selectExpr("collection_id", f"'{INTERCEPT}'", "n_records", "intercept"))

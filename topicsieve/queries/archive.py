@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicsieve.operators.evaluation import majority_verdicts
+from topicsieve.operators.evaluation import majority_verdicts, with_verdicts
 from topicsieve.operators.records import catalogued, parse_records, with_words
 from topicsieve.operators.scores import current_scores, parse_scores
 from topicsieve.plans.corpus import Corpus
@@ -84,6 +84,10 @@ class Archive:
     def verdicts(self) -> DataFrame:
         return majority_verdicts(self.table("judgments"))
 
+    def judged_baskets(self) -> DataFrame:
+        """The basket of every record, with its `verdict` or null."""
+        return Corpus(self.catalog, with_verdicts(self.records(), self.verdicts()), self.stop_words).baskets("verdict")
+
     def catalog_file(self) -> str:
         """Write the catalog as the JSON file that the file-based jobs read, and return its path."""
         path = f"{scratch_folder(self._spark)}/collections.json"

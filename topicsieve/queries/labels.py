@@ -15,10 +15,6 @@ from topicsieve.sources.catalog import write_catalog
 _LABELLED = ["collection_id", "record_id", "label"]
 
 
-def _judged_baskets(archive: Archive) -> DataFrame:
-    return evaluation.with_verdicts(archive.tweets().baskets("record_id"), archive.verdicts())
-
-
 def match_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's weak label: 1 if it holds all words of its collection's pattern, else 0."""
     return Archive(spark, data_dir).tweets().labelled().select(_LABELLED)
@@ -68,7 +64,7 @@ def representative_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_weak_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each collection's positives and negatives are mostly right, going by human verdicts."""
     archive = Archive(spark, data_dir)
-    return evaluation.evaluate_weak_labels(evaluation.with_verdicts(archive.tweets().labelled(), archive.verdicts()))
+    return evaluation.evaluate_weak_labels(archive.tweets().labelled(), archive.verdicts())
 
 
 def check_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,14 +83,14 @@ def compare_candidate_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each proposed pattern would change its collection's positives, and how well it agrees with the verdicts."""
     archive = Archive(spark, data_dir)
     candidates = archive.table("pattern_candidates")
-    return pattern_quality.compare_candidates(_judged_baskets(archive), candidates, archive.catalog)
+    return pattern_quality.compare_candidates(archive.judged_baskets(), candidates, archive.catalog)
 
 
 def refine_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try pattern after pattern until both classes are mostly right, and write a catalog with the accepted ones."""
     archive = Archive(spark, data_dir)
     candidates = archive.table("pattern_candidates")
-    tries = materialize(pattern_quality.refine_patterns(_judged_baskets(archive), candidates, archive.catalog))
+    tries = materialize(pattern_quality.refine_patterns(archive.judged_baskets(), candidates, archive.catalog))
     refined = pattern_quality.with_patterns(archive.catalog, tries.where("accepted"), keep_others=True)
     write_catalog(refined, catalog_path_of(new_run(spark)))
     return tries

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicsieve.functions.dates import utc_week
 from topicsieve.operators import mining, pattern_quality, patterns
-from topicsieve.operators.evaluation import with_verdicts
 from topicsieve.plans.corpus import Corpus
 from topicsieve.plans.mining import PatternTable, preview_patterns, read_patterns, run_mining
 from topicsieve.queries.archive import Archive, new_run
@@ -56,9 +55,7 @@ def greedy_pattern_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_mined_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mined pattern of two to four words, ranked by how well it would label the judged records."""
-    archive = Archive(spark, data_dir)
-    judged = with_verdicts(archive.tweets().baskets("record_id"), archive.verdicts())
-    return pattern_quality.rate_mined_patterns(materialize(judged.drop("record_id")))
+    return pattern_quality.rate_mined_patterns(materialize(Archive(spark, data_dir).judged_baskets()))
 
 
 def weekly_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,8 +63,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def pattern_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the classifier merely repeats the pattern, or finds relevant records beyond it."""
     archive = Archive(spark, data_dir)
-    scored = scores.with_current_scores(archive.tweets().labelled(), archive.current_scores(), how="left")
-    return evaluation.label_agreement(scored)
+    return evaluation.label_agreement(archive.tweets().labelled(), archive.current_scores())
 
 
 def review_prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:

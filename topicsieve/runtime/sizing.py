@@ -1,4 +1,4 @@
-"""Size checks. Every broadcast and every collected table in the library passes through here."""
+"""Size checks for what is broadcast, collected or given to one task."""
 
 import math
 from collections.abc import Iterable, Mapping
