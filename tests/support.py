@@ -16,7 +16,6 @@ from topicsieve.sources import schemas
 LARGE_DATA_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.topicsieve.broadcastBytes": -1,
-    "spark.topicsieve.commonWords": 30,
     "spark.topicsieve.sliceBytes": 2000,
     "spark.topicsieve.shardTerms": 300,
     "spark.topicsieve.weightsPerWave": 150_000,

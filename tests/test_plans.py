@@ -85,7 +85,7 @@ def test_a_hot_id_is_joined_by_many_tasks(spark, as_if_large, how, hot_id):
 def test_only_the_uses_of_rare_words_are_shuffled_to_a_large_vocabulary(spark):
     vocabulary = spark.range(1, 50_000).selectExpr("id AS word", "100000 DIV id AS df")
     uses = spark.sql("SELECT explode(array(1L, 1, 2, 40000, 99999, NULL)) AS word")
-    with overridden(spark, {"spark.topicsieve.broadcastBytes": 100_000, "spark.topicsieve.commonWords": 100}):
+    with overridden(spark, {"spark.topicsieve.broadcastBytes": 100_000}):
         joined = WordTable(vocabulary, ["word"], count="df").attach_to(uses)
         assert re.search(r"SortMergeJoin.*BroadcastHashJoin[^\n]*LeftAnti", executed_plan(joined), re.DOTALL)
     assert tuples(joined) == [(None, None), (1, 100_000), (1, 100_000), (2, 50_000), (40_000, 2), (99_999, None)]

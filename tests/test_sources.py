@@ -34,6 +34,13 @@ def test_catalog_survives_its_file(spark, tmp_path):
         write_catalog(table(spark, schemas.CATALOG, []), str(path))
 
 
+def test_a_written_catalog_can_be_edited_by_hand(spark, tmp_path):
+    path = tmp_path / "catalog.json"
+    write_catalog(table(spark, schemas.CATALOG, CATALOG[:1]), str(path))
+    path.write_text(path.read_text("utf-8").replace("River", "levee"), "utf-8")
+    assert read_catalog(spark, str(path)).first().pattern_words == ["levee", None]
+
+
 @pytest.mark.parametrize(
     "content",
     [

@@ -79,6 +79,11 @@ def test_cleaning_and_terms(spark):
     assert tuples(tokens.select("raw_text", text.cleaned("raw_text"), "terms")) == sorted(cases)
 
 
+def test_a_null_text_counts_as_empty(spark):
+    texts = table(spark, "raw_text string", [(None,)])
+    assert tuples(texts.select(text.cleaned("raw_text"), text.words("raw_text"))) == [("", [])]
+
+
 FRAGMENTS = ["a", "Bc", "de9", "@", "_", "://", ":", "/", " ", "\t", "\n", "\x0b", "\xa0", "\xe9", "#", "\N{FIRE}"]
 
 

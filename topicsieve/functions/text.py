@@ -37,8 +37,8 @@ def tab_fields(line: Column | str) -> Column:
 
 
 def _scan(text: Column | str) -> Column:
-    """A text's words as written, with an empty string for each mention and link."""
-    return F.regexp_extract_all(text, F.lit(f"{_MENTION}|{_LINK}|{_WORD}"), 1)
+    """A text's words as written, with an empty string for each mention and link. A null text has none."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"{_MENTION}|{_LINK}|{_WORD}"), 1)
 
 
 def cleaned(text: Column | str) -> Column:

@@ -104,7 +104,7 @@ class Scorer:
 
 
 def rate_models(judged_records: DataFrame, models: DataFrame) -> DataFrame:
-    """Each model's ROC area against the verdicts of its collection's records; the best, or else newest, is marked."""
+    """Each model's ROC area against its collection's verdicts; of the best, the newest is marked."""
     margins = Scorer(models).margins(judged_records).withColumn("margin", F.round("margin", MARGIN_DECIMALS))
     areas = area_under_roc(margins, ["model_id"], "margin", "verdict")
     place = "row_number() OVER (PARTITION BY collection_id ORDER BY auc DESC, trained_at DESC, model_id DESC)"

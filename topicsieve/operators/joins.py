@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicsieve.functions.text import evaluated_once
 from topicsieve.runtime.scratch import materialize
 from topicsieve.runtime.sizing import (
-    Limit,
+    BROADCAST_BYTES,
     broadcast_if_small,
     can_broadcast,
     collect_small,
@@ -16,9 +16,6 @@ from topicsieve.runtime.sizing import (
     stored_bytes,
 )
 
-# The most words of a large vocabulary that are broadcast.
-COMMON_WORDS = Limit("spark.topicsieve.commonWords", 200_000)
-
 _HOT_KEYS = 100
 _SAMPLED_BYTES = 10_000_000
 # Spark searches a map from start to end, so a dictionary is dealt out to this many short maps.
@@ -84,20 +81,21 @@ class WordTable:
         self._keys = list(keys)
         self._common, self._rare = broadcast_if_small(self.rows), None
         if not can_broadcast(self.rows):
-            magnitude = F.expr(f"length(bin({count}))")
-            is_common = magnitude > self._greatest_rare(self.rows.groupBy(magnitude).count())
+            is_common = self._is_common(count)
             self._common = lookup_table(self.rows.where(is_common))
             self._rare = broadcast_if_small(self.rows.where(~is_common))
 
-    @staticmethod
-    def _greatest_rare(words_by_magnitude: DataFrame) -> int:
-        """The greatest magnitude of count whose words no longer fit in among the common ones."""
-        room = COMMON_WORDS.of(words_by_magnitude.sparkSession)
-        for magnitude, n_words in sorted(collect_small(words_by_magnitude), reverse=True):
-            room -= n_words
+    def _is_common(self, count: str) -> Column:
+        """A test for the words with the greatest counts, as many as fill up to half of what may be broadcast."""
+        magnitude = F.expr(f"length(bin({count}))")
+        n_words = dict(collect_small(self.rows.groupBy(magnitude).count()))
+        share = BROADCAST_BYTES.of(self.rows.sparkSession) / 2 / max(1, stored_bytes(self.rows))
+        room = share * sum(n_words.values())
+        for size in sorted(n_words, reverse=True):
+            room -= n_words[size]
             if room < 0:
-                return magnitude
-        return 0
+                return magnitude > size
+        return F.lit(True)
 
     def attach_to(self, uses: DataFrame) -> DataFrame:
         """Give each use the columns of its word; they are null if the word is null or unknown."""

@@ -68,7 +68,7 @@ class Archive:
 
     def webpages(self) -> Corpus:
         pages = catalogued(spread(self.table("webpages")), self.catalog)
-        records = pages.selectExpr("collection_id", "record_id", "coalesce(page_text, '') AS raw_text")
+        records = pages.selectExpr("collection_id", "record_id", "page_text AS raw_text")
         return Corpus(self.catalog, records, self.stop_words)
 
     def models(self) -> DataFrame:

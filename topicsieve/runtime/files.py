@@ -1,11 +1,13 @@
 """File and folder operations on whichever file system Spark uses: local, HDFS or an object store."""
 
 import json
+import posixpath
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import NamedTuple
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -20,6 +22,7 @@ class Files:
     """The few Hadoop file system calls that PySpark has no wrapper for."""
 
     def __init__(self, spark: SparkSession):
+        self._gateway = spark.sparkContext._gateway
         self._settings = spark._jsc.hadoopConfiguration()
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
 
@@ -57,13 +60,21 @@ class Files:
         system.mkdirs(location)
 
     def write_text(self, path: str, text: str) -> None:
-        """Create a small UTF-8 file. Never replaces anything."""
-        system, location = self._locate(path)
-        if system.exists(location):
+        """Create a small UTF-8 file, which appears whole or not at all. Never replaces anything."""
+        if self.exists(path):
             raise FileExistsError(path)
+        draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
+        self._create(draft, text.encode("utf-8"))
+        self.move(draft, path)
+
+    def _create(self, path: str, content: bytes) -> None:
+        system, location = self._locate(path)
+        # A checksum file beside it would make the file unreadable once it has been edited by hand.
+        if is_instance_of(self._gateway, system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+            system = system.getRawFileSystem()
         stream = system.create(location, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
 
@@ -71,7 +82,7 @@ class Files:
         self.write_text(path, "".join(json.dumps(entry) + "\n" for entry in entries))
 
     def mark_complete(self, folder: str) -> None:
-        self.write_text(f"{folder}/{SUCCESS_MARKER}", "")
+        self._create(f"{folder}/{SUCCESS_MARKER}", b"")
 
     def is_complete(self, folder: str) -> bool:
         return self.exists(f"{folder}/{SUCCESS_MARKER}")
