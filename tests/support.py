@@ -17,6 +17,7 @@ LARGE_DATA_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.topicsieve.broadcastBytes": -1,
     "spark.topicsieve.sliceBytes": 2000,
+    "spark.topicsieve.keyRows": 50,
     "spark.topicsieve.shardTerms": 300,
     "spark.topicsieve.weightsPerWave": 150_000,
     "spark.topicsieve.fanIn": 4,

@@ -9,6 +9,7 @@ from topicsieve.functions.text import evaluated_once
 from topicsieve.runtime.scratch import materialize
 from topicsieve.runtime.sizing import (
     BROADCAST_BYTES,
+    Limit,
     broadcast_if_small,
     can_broadcast,
     collect_small,
@@ -16,32 +17,35 @@ from topicsieve.runtime.sizing import (
     stored_bytes,
 )
 
-_HOT_KEYS = 100
-_SAMPLED_BYTES = 10_000_000
+# The rows of one key that one task of a join gets.
+KEY_ROWS = Limit("spark.topicsieve.keyRows", 1_000_000)
+
+# Bounds the broadcast list of hot keys. A key beyond it has under a hundred-thousandth of the rows.
+_MOST_HOT_KEYS = 100_000
 # Spark searches a map from start to end, so a dictionary is dealt out to this many short maps.
 _SLOTS = 256
 
 
 def join_by_key(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join rows to a computed table with one row per key.
+    """Join rows to a computed table with one row, or a few, per key.
 
-    A small table is broadcast. For a large one, a first pass samples the rows' commonest keys. Those are salted and
-    their rows of the table repeated, so that a hot key is joined, and worked on afterwards, by many tasks. Adaptive
-    execution would miss it: it goes by bytes, and the copies of one row compress to next to nothing.
+    A small table is broadcast. For a large one, a first pass counts the rows of every key. A key with more than one
+    task's share gets as many salts as it has shares, and its rows of the table are repeated, so that it is joined, and
+    worked on afterwards, by many tasks. Adaptive execution would miss it: it goes by bytes, and the copies of one row
+    compress to next to nothing.
     """
     keys, table = list(keys), materialize(table)
     if can_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    sample = rows.select(*keys).sample(min(1.0, _SAMPLED_BYTES / max(1, stored_bytes(rows))), seed=0)
-    hot = F.broadcast(materialize(sample.groupBy(*keys).count().orderBy(F.desc("count")).limit(_HOT_KEYS)))
-    n_salts = f"if(count IS NULL, 1, {rows.sparkSession.sparkContext.defaultParallelism})"
+    shares = rows.groupBy(*keys).agg(F.ceil(F.count("*") / KEY_ROWS.of(rows.sparkSession)).alias("n_salts"))
+    hot = F.broadcast(materialize(shares.where("n_salts > 1").orderBy(F.desc("n_salts")).limit(_MOST_HOT_KEYS)))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        return side.join(hot, keys, "left").withColumn("salt", F.expr(salt)).drop("count")
+        return side.join(hot, keys, "left").withColumn("salt", F.expr(salt)).drop("n_salts")
 
-    repeated = salted(table, f"explode(sequence(0, {n_salts} - 1))").hint("merge")
-    return salted(rows, f"spark_partition_id() % {n_salts}").join(repeated, [*keys, "salt"], how).drop("salt")
+    repeated = salted(table, "explode(sequence(0, coalesce(n_salts, 1) - 1))").hint("merge")
+    return salted(rows, "spark_partition_id() % coalesce(n_salts, 1)").join(repeated, [*keys, "salt"], how).drop("salt")
 
 
 def pack_dictionaries(entries: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
