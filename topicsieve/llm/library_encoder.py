@@ -1,16 +1,19 @@
 """Encoding batches of texts with the tokenizers library."""
 
 import json
-from collections.abc import Iterator
-from itertools import batched, chain, pairwise
+import os
+import re
+from collections.abc import Iterator, Sequence
+from itertools import batched, pairwise
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from topicsieve.llm.batches import offsets_of
 from topicsieve.llm.pieces import PieceMemo
 
-# The normalizers and pre-tokenizers of lower-casing BPE with word ends. Under them, words do not affect each other.
+# The normalizers and pre-tokenizers of lower-casing BPE with word ends. Under them, words do not affect each other,
+# and a run of a-z reaches the model as it is.
 _WORDWISE_STEPS = (
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
@@ -23,14 +26,21 @@ _WORDWISE_STEPS = (
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 )
-
-_OTHER, _LETTER, _SPACE, _STOP = range(4)
-_STOPS = b".,;:!?"
-_WORDS_PER_CALL = 256
+# Special tokens of this form are never cut or altered below.
+_SPECIAL_TOKEN = re.compile(r"<\|[a-z]+\|>")
+
+_OTHER, _SPACE, _DIGIT, _SYMBOL, _CAPITAL, _SMALL = range(6)
+_KIND_PATTERNS = {_SPACE: rb"\s", _DIGIT: rb"\d", _CAPITAL: b"[A-Z]", _SMALL: b"[a-z]", _SYMBOL: b"(?!['|])[!-~]"}
+_KINDS = bytes(
+    next((kind for kind, pattern in _KIND_PATTERNS.items() if re.match(pattern, bytes([byte]))), _OTHER)
+    for byte in range(256)
+)
+_BLANKED = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+_PIECES_PER_CALL = 256
 
 
 class LibraryEncoder:
-    """Any tokenizer of the library, without its special tokens, truncation and padding.
+    """Any tokenizer of the library, without added special tokens, truncation and padding.
 
     If its settings show that it encodes each word on its own, it is given every distinct word once, which is several
     times faster than giving it the texts and yields the same ids.
@@ -44,7 +54,8 @@ class LibraryEncoder:
         self._memo = None
         if _is_wordwise(settings):
             self._memo = PieceMemo(self._encode_pieces)
-            self._kinds = bytes(_kind(bytes([byte])) for byte in range(256))
+            self._model_only = Tokenizer(self._tokenizer.model)
+            self._model_only.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
             ids, suffix = self._tokenizer.get_vocab(), settings["model"]["end_of_word_suffix"]
             self._ends_word = np.zeros(max(ids.values()) + 1, bool)
             self._ends_word[[token for name, token in ids.items() if name.endswith(suffix)]] = True
@@ -52,45 +63,53 @@ class LibraryEncoder:
     def encode(self, data: bytes, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the UTF-8 texts that lie in `data` at `offsets`, and the offsets of the texts among those ids."""
         if self._memo is None:
-            encoded = [self._ids(data[start:end]) for start, end in pairwise(offsets.tolist())]
+            encoded = _encode(self._tokenizer, [data[start:end] for start, end in pairwise(offsets.tolist())])
             return np.concatenate(encoded), offsets_of(list(map(len, encoded)))
-        kinds = np.frombuffer(data.translate(self._kinds), np.uint8)
-        starts = np.append(kinds == _SPACE, True)
-        starts[1:-1] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _STOP)
-        starts[offsets] = True
-        bounds = np.flatnonzero(starts)
+        data, bounds = _cut_into_words(data, offsets)
         ids, piece_offsets = self._memo.encode(data, bounds)
         return ids, piece_offsets[np.searchsorted(bounds, offsets)]
 
-    def _ids(self, text: bytes) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids, np.uint32)
-
     def _encode_pieces(self, pieces: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
-        """Encode plain words many at a time. Each has a word end, so if there are no more of those, they part them."""
+        """Encode runs of a-z many in one text. Each has a word end, and those part the ids again."""
         words, others = [], []
         for piece in pieces:
-            (words if piece.lstrip().decode().isalpha() else others).append(piece)
-        for group in batched(words, _WORDS_PER_CALL):
-            ids = self._ids(b" ".join(group))
+            (words if piece.islower() and piece.lstrip().isalpha() else others).append(piece)
+        for group in batched(words, _PIECES_PER_CALL):
+            [ids] = _encode(self._model_only, [b" ".join(group)])
             ends, packed = 4 * (np.flatnonzero(self._ends_word[ids]) + 1), ids.tobytes()
-            if len(ends) == len(group):
-                yield from zip(group, (packed[start:end] for start, end in pairwise([0, *ends.tolist()])))
-            else:
-                others.extend(group)
-        for piece in others:
-            yield piece, self._ids(piece).tobytes()
+            yield from zip(group, [packed[start:end] for start, end in pairwise([0, *ends.tolist()])], strict=True)
+        for group in batched(others, _PIECES_PER_CALL):
+            yield from zip(group, map(np.ndarray.tobytes, _encode(self._tokenizer, group)))
+
 
+def _encode(tokenizer: Tokenizer, texts: Sequence[bytes]) -> list[np.ndarray]:
+    # A task has one core, so the library should not start a thread for each of the machine's.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    encodings = tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+    return [np.array(encoding.ids, np.uint32) for encoding in encodings]
 
-def _kind(byte: bytes) -> int:
-    return _LETTER if byte.isalpha() else _SPACE if byte.isspace() else _STOP if byte in _STOPS else _OTHER
+
+def _cut_into_words(data: bytes, offsets: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """Cut before ASCII white space, around digits, and between letters and symbols, where a pre-token always ends.
+
+    White space becomes a blank and a word's capital a small letter, as in the tokenizer, so that more pieces are equal.
+    """
+    kinds = np.frombuffer(data.translate(_KINDS), np.uint8)
+    is_letter, is_symbol, is_digit = kinds >= _CAPITAL, kinds == _SYMBOL, kinds == _DIGIT
+    starts = np.append((kinds == _SPACE) | is_digit, True)
+    starts[1:-1] |= is_letter[:-1] & is_symbol[1:] | is_symbol[:-1] & is_letter[1:] | is_digit[:-1]
+    starts[offsets] = True
+    plainer = np.frombuffer(data.translate(_BLANKED), np.uint8).copy()
+    plainer[1:-1][(kinds[:-2] == _SPACE) & (kinds[1:-1] == _CAPITAL) & is_letter[2:]] += ord("a") - ord("A")
+    return plainer.tobytes(), np.flatnonzero(starts)
 
 
 def _is_wordwise(settings: dict) -> bool:
-    steps = chain.from_iterable((settings[part] or {}).get(f"{part}s", ()) for part in ("normalizer", "pre_tokenizer"))
+    normalizer, splitter, model = settings["normalizer"] or {}, settings["pre_tokenizer"] or {}, settings["model"]
+    steps = (*normalizer.get("normalizers", ()), *splitter.get("pretokenizers", ()))
     special_tokens_stay_whole = all(
-        not (token["normalized"] or token["single_word"])
-        and not any(_kind(bytes([byte])) in (_SPACE, _STOP) for byte in token["content"].encode())
+        _SPECIAL_TOKEN.fullmatch(token["content"]) and not (token["normalized"] or token["single_word"])
         for token in settings["added_tokens"]
     )
-    is_plain_bpe = bool(settings["model"].get("end_of_word_suffix")) and not settings["model"].get("dropout")
-    return tuple(steps) == _WORDWISE_STEPS and special_tokens_stay_whole and is_plain_bpe
+    has_word_ends = bool(model.get("end_of_word_suffix"))
+    return steps == _WORDWISE_STEPS and special_tokens_stay_whole and has_word_ends and not model.get("dropout")
