@@ -19,12 +19,15 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 
 def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Give stored rows with a unique `node` a `component_id`: the least `first_id` that links lead to from there."""
+    """Give stored rows with a unique `node` a `component_id`: the least `first_id` that links lead to from there.
+
+    The least such node is added as `root`, which tells components apart even if ids are null or repeated.
+    """
     roots = broadcast_if_small(_stars(links).withColumnRenamed("parent", "root"))
     rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("n_nodes"))
     named = join_by_key(rooted, groups.where("n_nodes > 1").drop("n_nodes"), ["root"], "left")
-    return named.withColumn("component_id", F.coalesce("component_id", "first_id")).drop("root")
+    return named.withColumn("component_id", F.coalesce("component_id", "first_id"))
 
 
 def _stars(links: DataFrame) -> DataFrame:

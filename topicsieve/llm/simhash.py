@@ -50,18 +50,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     If several rows have that id, a hash of their texts decides, and of rows with the same id and text any one stays.
     """
     grouped = _grouped(docs, shingle_words, radius, shard_size, row_key().alias("row_key"))
-    contenders = (
-        grouped.groupBy("component_id", "doc_id", "row_key")
-        .count()
-        .withColumn("component", F.struct("component_id"))
-        .transform(materialize)
-    )
+    contenders = materialize(grouped.groupBy("root", "component_id", "doc_id", "row_key").count())
     winners = (
-        contenders.groupBy("component")
+        contenders.groupBy("root")
         .agg(F.expr("min(row_key) FILTER (WHERE doc_id <=> component_id) AS winner"), F.expr("sum(count) AS n_rows"))
         .where("n_rows > 1")
     )
-    judged = materialize(join_by_key(contenders, winners, ["component"], "inner"))
+    judged = materialize(join_by_key(contenders, winners, ["root"], "inner"))
     single = rows_with_keys(docs, judged.where("row_key != winner OR count > 1"), listed=False)
     repeated = judged.where("row_key = winner AND count > 1")
     if repeated.count() == 0:
@@ -130,9 +125,11 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int, shard_size: int,
     distinct = rows.groupBy(F.col("fingerprint").alias("node"))
     distinct = materialize(distinct.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
     components = with_component_ids(distinct, spanning_links(distinct, radius, shard_size))
-    not_alone = components.where("copies > 1 OR NOT component_id <=> first_id")
-    named = join_by_key(rows, not_alone.selectExpr("node AS fingerprint", "component_id"), ["fingerprint"], "left")
-    return named.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    not_alone = components.where("copies > 1 OR root != node OR NOT component_id <=> first_id")
+    not_alone = not_alone.selectExpr("node AS fingerprint", "root", "component_id")
+    return join_by_key(rows, not_alone, ["fingerprint"], "left").withColumns(
+        {"root": F.coalesce("root", "fingerprint"), "component_id": F.coalesce("component_id", "doc_id")}
+    )
 
 
 def _one_per_key(docs: DataFrame) -> DataFrame:
