@@ -4,12 +4,13 @@ An element's density is its characters per tag, weighted down by the share of li
 densities of an element's children have the greatest sum. The least density on the path from there up to the body is the
 page's threshold: other subtrees are looked at only if they reach it, and link lists within the content go if they do
 not. Density cannot tell a long reader comment or notice from an article, so elements that declare themselves to be
-such furniture add nothing to any sum, and a page that marks its article is searched only there.
+such furniture add nothing to any sum, and a page is searched only around its marked article or its headline.
 """
 
 import math
 import re
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +28,7 @@ FURNITURE_WORDS = frozenset(
     "share sidebar signup social sponsor sponsored subscribe widget".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_STORY_CHARS = 200
 _LISTS = CONTAINERS | {"dl", "ol", "table", "ul"}
 
 
@@ -62,10 +64,11 @@ class Page:
 
     def main_text(self) -> str:
         candidates = [element for element in self.elements if self.density_sums[element.number] > 0]
-        marked = [element for element in candidates if self._article[element.number] or self._in_main[element.number]]
-        best = max(marked or candidates, key=lambda element: self.density_sums[element.number], default=None)
-        if best is None:
+        if not candidates:
             return ""
+        for is_likelier in (self._is_marked, self._is_in_story):
+            candidates = list(filter(is_likelier, candidates)) or candidates
+        best = max(candidates, key=lambda element: self.density_sums[element.number])
         threshold = min(self.densities[element.number] for element in _path_to_body(best))
         parts = (part for subtree in self._selected(best, threshold) for part in self._parts(subtree, threshold))
         return " ".join("".join(parts).split())
@@ -136,20 +139,37 @@ class Page:
                 of_blocks = (self.densities[at] * self._prose[at] / self._chars[at] for at in blocks if self._prose[at])
                 self.density_sums[element.number] = sum(of_blocks) + self._density(loose, 1, 0, 0)
 
+    def _is_marked(self, element: Element) -> bool:
+        return self._article[element.number] is not None or self._in_main[element.number]
+
+    def _is_in_story(self, element: Element) -> bool:
+        return self._story is not None and 0 <= element.number - self._story.number <= self._tags[self._story.number]
+
+    @cached_property
+    def _headline(self) -> Element | None:
+        """The page's only top heading that is neither furniture nor a link."""
+        headlines = [element for element in self.elements if element.tag == "h1" and self._prose[element.number]]
+        return headlines[0] if len(headlines) == 1 else None
+
+    @cached_property
+    def _story(self) -> Element | None:
+        """The smallest container around the headline that has a long paragraph's worth of other prose."""
+        for element in _path_to_body(self._headline):
+            other_prose = self._prose[element.number] - self._prose[self._headline.number]
+            if element.tag in CONTAINERS and element.tag != "header" and other_prose >= _STORY_CHARS:
+                return element
+        return None
+
     def _selected(self, best: Element, threshold: float) -> list[Element]:
-        """The subtree with the greatest sum, widened to its article, or with its like and the headline before it."""
+        """The subtree with the greatest sum, widened to its article, or with its like and the headline before them."""
         if article := self._article[best.number]:
             return [article]
-        if best.parent is None:
-            return [best]
-        selected = []
-        for sibling in best.parent.content:
-            if type(sibling) is str or self._is_furniture[sibling.number]:
-                continue
-            is_alike = _look(sibling) == _look(best) and (sibling.tag == "section" or "class" in sibling.attributes)
-            is_headline = sibling.tag == "h1" and sibling.number < best.number and not self._has_headline[best.number]
-            if sibling is best or is_headline or is_alike and self._reaches(sibling, threshold):
-                selected.append(sibling)
+        selected = [best]
+        if best.tag == "section" or "class" in best.attributes:
+            alike = (part for part in best.parent.content if type(part) is not str and _look(part) == _look(best))
+            selected = [sibling for sibling in alike if sibling is best or self._reaches(sibling, threshold)]
+        if self._headline and self._headline.number + self._tags[self._headline.number] < selected[0].number:
+            return [self._headline, *selected]
         return selected
 
     def _reaches(self, element: Element, threshold: float) -> bool:
