@@ -11,7 +11,8 @@ from pyspark.ml.fpm import FPGrowth
 
 from tests.support import file_states, table, tuples
 from topicsieve.operators import patterns
-from topicsieve.operators.mining import Support, frequent_itemsets
+from topicsieve.operators.baskets import Shards
+from topicsieve.operators.mining import Support, closed_itemsets, frequent_itemsets, top_itemsets
 from topicsieve.plans.corpus import Corpus
 from topicsieve.plans.mining import PatternTable, preview_patterns
 from topicsieve.runtime.session import overridden
@@ -62,6 +63,48 @@ def test_equals_brute_force(spark, any_size, max_size):
     assert as_counts(mined) == brute_force(baskets, Support(), max_size)
 
 
+def test_only_groups_of_several_shards_are_counted_again(spark, monkeypatch):
+    baskets, recounted, count = random_baskets(5, 400, "a") + random_baskets(6, 20, "b"), set(), Shards.count
+
+    def spy(shards, itemsets, conditions):
+        recounted.update(tuples(itemsets.select("collection_id")))
+        return count(shards, itemsets, conditions)
+
+    monkeypatch.setattr(Shards, "count", spy)
+    monkeypatch.setattr("topicsieve.operators.baskets._ONE_BLOCK_BYTES", 0)
+    with overridden(spark, {"spark.topicsieve.shardTerms": 150}):
+        assert as_counts(frequent_itemsets(table(spark, BASKETS, baskets))) == brute_force(baskets, Support())
+    assert recounted == {("a",)}
+
+
+def test_closed_sets_equal_brute_force_and_a_long_retweet_is_one_row(spark, any_size):
+    baskets, retweet = random_baskets(7, 300, "a"), [f"w{n:02}" for n in range(45)]
+    frequent, expected = brute_force(baskets, Support()), [("b", retweet, 8, True)]
+    for (group, items), n in frequent.items():
+        supersets = [count for (_, other), count in frequent.items() if set(items) < set(other)]
+        if n not in supersets:
+            expected.append((group, list(items), n, not supersets))
+    closed = closed_itemsets(table(spark, BASKETS, [*baskets, *[("b", retweet, 1)] * 8]))
+    assert tuples(closed.drop("n_records")) == sorted(expected)
+
+
+def test_the_top_sets_equal_brute_force_and_ignore_the_rest_of_a_long_retweet(spark, any_size):
+    baskets, retweet = random_baskets(8, 600, "ab"), [f"w{n:03}" for n in range(300)]
+    # Among equally frequent sets the greatest come first, so only the retweet's last words can matter.
+    frequent, expected = brute_force([*baskets, ("c", retweet[-12:], 8)], Support(), 4), {}
+    for group in "abc":
+        own = [(n, items) for (owner, items), n in frequent.items() if owner == group and len(items) > 1]
+        expected |= {(group, items): n for n, items in sorted(own)[-20:]}
+    assert as_counts(top_itemsets(table(spark, BASKETS, [*baskets, *[("c", retweet, 1)] * 8]), 20, 4)) == expected
+
+
+def test_the_short_sets_of_a_long_repeated_page_are_listed_by_many_tasks(spark):
+    mined = frequent_itemsets(table(spark, BASKETS, [("a", [f"w{n:02}" for n in range(50)], 8)]), max_size=4)
+    per_task = [n for _, n in tuples(mined.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    assert sum(per_task) == mined.select("items").distinct().count() == sum(math.comb(50, n) for n in (1, 2, 3, 4))
+    assert max(per_task) <= 2 * sum(per_task) / spark.sparkContext.defaultParallelism
+
+
 def test_equals_spark_ml(spark):
     baskets = table(spark, BASKETS, [("a", basket, 1) for _, basket, _ in random_baskets(2, 333)])
     expected = FPGrowth(itemsCol="basket", minSupport=0.02).fit(baskets).freqItemsets.collect()
@@ -95,7 +138,7 @@ def test_all_subsets_of_a_much_copied_text_are_listed(spark):
 
 def test_a_result_beyond_all_bounds_is_refused(spark):
     baskets = table(spark, BASKETS, [("a", [f"w{n:03}" for n in range(70)], 8)])
-    with pytest.raises(Exception, match="mine with a max_size"):
+    with pytest.raises(Exception, match="in a has .* mine with a max_size"):
         frequent_itemsets(baskets)
 
 

@@ -13,8 +13,9 @@ _SETS_PER_BATCH = 50_000
 def search_shard(shard: pa.Table, keys: list[str], max_size: int | None) -> Iterator[pa.RecordBatch]:
     """The sets of terms whose baskets weigh at least `min_weight`, each as a `core` that starts with its rarest term.
 
-    Without a size limit, terms that all baskets of a core hold are not searched but listed as `optional`: the core has
-    the same weight with any subset of them. A text with k terms and many copies then gives few rows instead of 2^k.
+    Terms that all baskets of a core hold are not searched but listed as `optional`: the core has the same weight with
+    any subset of them. A text with k terms and many copies then gives k rows instead of 2^k. Of the terms in order of
+    rarity, this `lane` starts from every `n_lanes`th.
     """
     baskets = shard["basket"].combine_chunks()
     terms = baskets.flatten().dictionary_encode()
@@ -23,33 +24,35 @@ def search_shard(shard: pa.Table, keys: list[str], max_size: int | None) -> Iter
 
     def grow(core: list[int], optional: list[int], candidates: np.ndarray, held: np.ndarray, weights: np.ndarray):
         """`held` says which of the candidate terms are in each basket that holds the core."""
-        totals = np.einsum("b,bt->t", weights, held)
-        frequent = totals >= min_weight
-        if core and max_size is None:
-            always = held.all(axis=0)
-            optional, frequent = optional + candidates[always].tolist(), frequent & ~always
-        if core:
-            yield core, optional, weights.sum()
+        totals, always = np.einsum("b,bt->t", weights, held), held.all(axis=0)
+        optional, frequent = optional + candidates[always].tolist(), (totals >= min_weight) & ~always
+        yield core, optional, weights.sum()
+        if len(core) == max_size:
+            return
 
         candidates = candidates[frequent]
         if len(core) + 1 == max_size:
             for term, total in zip(candidates.tolist(), totals[frequent].tolist()):
-                yield [*core, term], optional, total
+                yield [*core, term], [], total
             return
-        held = held[:, frequent]
-        for place, term in enumerate(candidates.tolist()):
-            holders, later = held[:, place], slice(place + 1, None)
-            yield from grow([*core, term], optional, candidates[later], held[holders, later], weights[holders])
+        yield from branch(core, optional, candidates, held[:, frequent], weights, range(len(candidates)))
+
+    def branch(core, optional, candidates, held, weights, places: range):
+        for place in places:
+            holders, later, longer = held[:, place], slice(place + 1, None), [*core, int(candidates[place])]
+            yield from grow(longer, optional, candidates[later], held[holders, later], weights[holders])
 
     def decoded(sets: tuple[list[int], ...]) -> pa.Array:
         codes = pa.array(sets, pa.list_(pa.int32()))
         return pa.ListArray.from_arrays(codes.offsets, terms.dictionary.take(codes.values))
 
-    rarest_first = np.argsort(np.bincount(columns, all_weights[rows]))
+    # Whole numbers and the terms themselves decide the order, so that it is the same in all lanes.
+    rarest_first = np.lexsort([pc.rank(terms.dictionary), np.bincount(columns, np.ceil(all_weights)[rows])])
     holds = np.zeros((len(baskets), len(rarest_first)), dtype=bool)
     holds[rows, np.argsort(rarest_first)[columns]] = True
 
-    for batch in batched(grow([], [], rarest_first, holds, all_weights), _SETS_PER_BATCH):
+    lane = range(shard["lane"][0].as_py(), len(rarest_first), shard["n_lanes"][0].as_py())
+    for batch in batched(branch([], [], rarest_first, holds, all_weights, lane), _SETS_PER_BATCH):
         cores, optionals, totals = zip(*batch)
         group = {key: pa.repeat(shard[key][0], len(batch)) for key in keys}
         yield pa.record_batch({**group, "core": decoded(cores), "optional": decoded(optionals), "weight": list(totals)})

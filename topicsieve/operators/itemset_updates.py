@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicsieve.operators import mining
+from topicsieve.operators.baskets import count_itemsets, group_sizes, narrow_baskets, term_counts
 from topicsieve.operators.mining import Support
 from topicsieve.runtime.scratch import materialize
 from topicsieve.runtime.sizing import broadcast_if_small, lookup_table
@@ -13,12 +14,12 @@ _BY_SET = ["collection_id", "items"]
 
 def count_arrivals(new: DataFrame) -> DataFrame:
     """A stored table of each collection's number of new records, `n_new`."""
-    return materialize(mining.group_sizes(new).withColumnRenamed("n_records", "n_new"))
+    return materialize(group_sizes(new).withColumnRenamed("n_records", "n_new"))
 
 
 def with_gains(itemsets: DataFrame, new: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Give stored sets their count in the new baskets, `gain`, and their collection's `n_new`."""
-    gains = mining.count_itemsets(new, itemsets).withColumnRenamed("freq", "gain")
+    gains = count_itemsets(new, itemsets).withColumnRenamed("freq", "gain")
     return (
         itemsets.join(gains, _BY_SET, "left")
         .join(broadcast_if_small(arrivals), "collection_id", "left")
@@ -42,7 +43,6 @@ def update_itemsets(stored: DataFrame, old: DataFrame, new: DataFrame, support:
             *_BY_SET,
             "if(added, freq, freq + gain) AS freq",
             "if(added, n_records, n_records + n_new) AS n_records",
-            "anchor",
             "if(added, freq - gain, freq) AS old_freq",
             "added",
         )
@@ -66,7 +66,7 @@ def _newly_frequent(
     rises = arrivals.join(old_sizes, "collection_id", "left").select(
         "collection_id", F.when(F.isnull("n_old"), 0).otherwise(rise).alias("rise")
     )
-    rising_terms = mining.term_counts(new).join(lookup_table(rises), "collection_id").where("freq > rise")
+    rising_terms = term_counts(new).join(lookup_table(rises), "collection_id").where("freq > rise")
     grown = old.join(broadcast_if_small(arrivals), "collection_id", "left_semi").unionByName(new)
-    searched = materialize(mining.narrow_baskets(grown, rising_terms))
+    searched = materialize(narrow_baskets(grown, rising_terms))
     return mining.frequent_itemsets(searched, support=support).join(stored, _BY_SET, "left_anti")

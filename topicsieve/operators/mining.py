@@ -1,43 +1,38 @@
-"""Exact frequent-itemset mining for many groups of baskets at once, and counting of given sets.
+"""Exact frequent-itemset mining for many groups of baskets at once (see `baskets`).
 
-A table of baskets has key columns that name a group, a `basket` of distinct terms, and `copies`, the number of records
-that the row stands for.
+Spark ML's FPGrowth mines one group per fit, and can neither limit the size of a set nor skip the sets that are not
+wanted. Every miner here first counts the terms, cuts each basket down to its group's frequent terms, and merges the
+baskets that become equal. At a support of 2%, a group has at most 50 frequent terms for each term in its average
+basket, however large it is. The baskets are read three times for that, so they should be materialized.
 
-Spark ML's FPGrowth mines one group per fit and cannot limit the size of a set. This module mines all groups in one
-plan, by the partition method of Savasere, Omiecinski and Navathe (1995):
-
-1. Count the terms, cut each basket down to its group's frequent terms, and merge the baskets that become equal. At a
-   support of 2%, a group has at most 50 frequent terms for each term in its average basket, however large it is.
-2. Deal the merged baskets out to shards of bounded size, and search each for sets that reach its share of the
-   threshold. A set that is frequent in the group must do so in at least one shard.
-3. Count those candidates over all shards. If no group needed more than one shard, the counts are known already.
+All miners return the keys, the sorted `items`, their `freq` and the group's `n_records`.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicsieve.functions import text
 from topicsieve.operators import itemset_search
+from topicsieve.operators.baskets import BY_COLLECTION, Shards, group_sizes, term_counts
+from topicsieve.operators.ordering import top_rows
 from topicsieve.runtime.scratch import materialize
 from topicsieve.runtime.session import ship_with_tasks
-from topicsieve.runtime.sizing import Limit, broadcast_if_small, lookup_table, task_count
+from topicsieve.runtime.sizing import lookup_table, task_count
 
 ship_with_tasks(itemset_search)
 
-# The term occurrences in one shard. Searching it takes some 50 bytes for each.
-SHARD_TERMS = Limit("spark.topicsieve.shardTerms", 1_000_000)
 # A basket with many copies is cut into pieces of at most this part of a shard's threshold.
 _HEAVIEST_PIECE = 0.05
+# While cores are idle, a shard is searched by one more task for every so many terms of the longest basket.
+_TERMS_PER_LANE = 32
 _SUBSETS_PER_CHUNK = 2**14
 # Beyond 2^40 sets from a single text, failing at once is more useful than trying to list them.
 _MOST_OPTIONAL = 40
 
-BY_COLLECTION = ("collection_id",)
-
 
 @dataclass(frozen=True)
 class Support:
@@ -54,106 +49,116 @@ class Support:
             raise ValueError(f"a share in (0, 1] and a floor of at least 1 are needed, not {self}")
 
     def min_count(self, n_records: str) -> Column:
-        """The threshold for a group of that size, in decimal arithmetic so that 2% of 350 is exactly 7."""
-        share = f"CAST('{self.share}' AS DECIMAL(16, 15))"
-        return F.expr(f"CAST(greatest(ceil({n_records} * {share}), {self.floor}) AS BIGINT)")
+        """The threshold for a group of that size."""
+        return F.expr(self.as_sql(n_records))
+
+    def as_sql(self, n_records: str = "n_records") -> str:
+        """`min_count` as SQL, in decimal arithmetic so that 2% of 350 is exactly 7."""
+        return f"bigint(greatest(ceil({n_records} * CAST('{self.share}' AS DECIMAL(16, 15))), {self.floor}))"
 
 
 def frequent_itemsets(
     baskets: DataFrame, keys: Sequence[str] = BY_COLLECTION, support: Support = Support(), max_size: int | None = None
 ) -> DataFrame:
-    """Every frequent set of each group, up to `max_size` terms. The baskets are read three times: materialize them.
+    """Every frequent set of each group, up to `max_size` terms.
 
-    Returns the keys, the sorted `items`, their `freq`, the group's `n_records`, and as `anchor` a rare item of the set.
+    This is the partition method of Savasere, Omiecinski and Navathe (1995). Each shard is searched for the sets that
+    reach its share of the threshold, as a frequent set must in at least one. In a group of several shards, those
+    candidates are then counted over all of them.
     """
-    keys = list(keys)
-    sizes = lookup_table(group_sizes(baskets, keys).withColumn("min_count", support.min_count("n_records")))
-    frequent_terms = term_counts(baskets, keys).join(sizes, keys).where("freq >= min_count")
-    merged = materialize(narrow_baskets(baskets, frequent_terms, keys).join(sizes, keys).where("size(basket) > 0"))
-
-    shard_terms = SHARD_TERMS.of(baskets.sparkSession)
-    if (merged.selectExpr("sum(size(basket))").first()[0] or 0) <= shard_terms:
-        return materialize(_search_shards(merged.withColumn("n_shards", F.lit(1)), keys, max_size))
-
-    shards = merged.groupBy(*keys).agg(F.expr(f"ceil(sum(size(basket)) / {shard_terms}) AS n_shards"))
-    found = _search_shards(merged.join(lookup_table(shards), keys), keys, max_size)
-    candidates = materialize(found.groupBy(*keys, "items").agg(F.expr("min(anchor) AS anchor")))
-    return materialize(
-        match_itemsets(merged, candidates, keys)
-        .groupBy(*keys, "items", "n_records", "min_count")
-        .agg(F.expr("sum(copies) AS freq"), F.expr("min(anchor) AS anchor"))
-        .where("freq >= min_count")
-        .select(*keys, "items", "freq", "n_records", "anchor")
-    )
-
-
-def group_sizes(baskets: DataFrame, keys: Sequence[str] = BY_COLLECTION) -> DataFrame:
-    """Each group's `n_records`, those with an empty basket included."""
-    return baskets.groupBy(*keys).agg(F.expr("sum(copies) AS n_records"))
-
-
-def term_counts(baskets: DataFrame, keys: Sequence[str] = BY_COLLECTION) -> DataFrame:
-    """For each group and `term`, the number of records that hold it, as `freq`."""
-    terms = baskets.selectExpr(*keys, "copies", "explode(basket) AS term")
-    return terms.groupBy(*keys, "term").agg(F.expr("sum(copies) AS freq"))
-
-
-def merge_baskets(baskets: DataFrame, keys: Sequence[str] = BY_COLLECTION) -> DataFrame:
-    """One row for each distinct basket of a group."""
-    return baskets.groupBy(*keys, "basket").agg(F.expr("sum(copies) AS copies"))
-
-
-def narrow_baskets(baskets: DataFrame, terms: DataFrame, keys: Sequence[str] = BY_COLLECTION) -> DataFrame:
-    """Keep only the given `term`s of each group, and merge the baskets.
+    shards = _frequent_shards(baskets, keys, support)
+    found = materialize(_search(shards, support, max_size))
+    exact = found.where("n_shards = 1").drop("n_shards")
+    if shards.sizes.where("n_shards > 1").isEmpty():
+        return exact
+    candidates = materialize(found.where("n_shards > 1").select(*keys, "items").distinct())
+    recounted = shards.count(candidates, {"freq": "true"}).join(shards.sizes, list(keys))
+    return exact.union(materialize(recounted.where(f"freq >= {support.as_sql()}").select(exact.columns)))
+
+
+def top_itemsets(
+    baskets: DataFrame, n: int, max_size: int, keys: Sequence[str] = BY_COLLECTION, support: Support = Support()
+) -> DataFrame:
+    """The first `n` frequent sets of two to `max_size` terms, by `freq` and then `items`, both descending.
 
-    A group's terms are gathered in one row, so they must be as few as its frequent terms.
+    Without its least term, a set is at least as frequent and has greater items, so it comes earlier. The sets of each
+    size are therefore found by putting one term before the best sets of the size below, and no others are listed.
     """
-    wanted = terms.groupBy(*keys).agg(F.expr("sort_array(collect_set(term)) AS wanted"))
-    narrowed = baskets.join(lookup_table(wanted), list(keys), "left").withColumn(
-        "basket", text.evaluated_once(F.expr("coalesce(array_intersect(wanted, basket), array())"))
-    )
-    return merge_baskets(narrowed, keys)
-
+    shards = _frequent_shards(baskets, keys, support)
+    growing, best = _single_terms(shards), None
+    for size in range(2, max_size + 1):
+        grown = shards.extensions(growing, support.as_sql()).where("term < items[0]")
+        grown = grown.selectExpr(*keys, "array_prepend(items, term) AS items", "freq", "n_records")
+        rivals = grown if best is None else best.union(grown)
+        best = materialize(top_rows(rivals, keys, [F.desc("freq"), F.desc("items")], n, "place").drop("place"))
+        growing = best.where(f"size(items) = {size}")
+    return best
+
+
+def closed_itemsets(baskets: DataFrame, keys: Sequence[str] = BY_COLLECTION, support: Support = Support()) -> DataFrame:
+    """The frequent sets that no superset equals in `freq`; `is_maximal` marks those with no frequent superset at all.
+
+    Each pass counts the terms that occur with some seeds. Those that all of a seed's records hold complete it to a
+    closed set at once, so a much-copied text costs a row per term and not per subset. The other frequent terms give
+    the next seeds. A seed lists the term that was added last at its end, and is dropped if its completion adds a lesser
+    one, which makes each closed set turn up exactly once (Uno et al., "LCM ver. 2", 2004).
+    """
+    shards = _frequent_shards(baskets, keys, support)
+    seeds, levels = _single_terms(shards), []
+    while not levels or not seeds.isEmpty():
+        closed = materialize(
+            shards.extensions(seeds, support.as_sql())
+            .groupBy(*keys, "n_records", F.col("items").alias("seed"))
+            .agg(F.expr("max(freq) AS freq"), F.expr("sort_array(collect_list(struct(term, freq))) AS beside"))
+            .withColumn("added", F.element_at("seed", -1))
+            .withColumn("items", F.expr("filter(beside, other -> other.freq = freq).term"))
+            .where("forall(array_except(items, seed), term -> term > added)")
+            .selectExpr(
+                *keys,
+                "items",
+                "freq",
+                "n_records",
+                "size(items) = size(beside) AS is_maximal",
+                "filter(beside, other -> other.freq < freq AND other.term > added).term AS next_terms",
+            )
+        )
+        levels.append(closed.drop("next_terms"))
+        seeds = closed.selectExpr("*", "explode(next_terms) term").selectExpr(*keys, "array_append(items, term) items")
+    return reduce(DataFrame.union, levels)
 
-def match_itemsets(
-    baskets: DataFrame, itemsets: DataFrame, keys: Sequence[str] = BY_COLLECTION, only: str = "true"
-) -> DataFrame:
-    """Pair each basket with the stored sets of its group that it holds. With no keys, with those of any group.
 
-    A set is looked up by its `anchor`, so a basket only meets the sets whose anchor is among its terms. `only` is a
-    SQL condition that rules pairs out before their terms are compared.
-    """
-    return (
-        baskets.withColumn("anchor", F.explode("basket"))
-        .join(broadcast_if_small(itemsets), [*keys, "anchor"])
-        .where(F.expr(only) & text.holds_all("basket", "items"))
-    )
+def _frequent_shards(baskets: DataFrame, keys: Sequence[str], support: Support) -> Shards:
+    counts = term_counts(baskets, keys).join(lookup_table(group_sizes(baskets, keys)), list(keys))
+    return Shards(baskets, counts.where(f"freq >= {support.as_sql()}"), keys)
 
 
-def count_itemsets(baskets: DataFrame, itemsets: DataFrame, keys: Sequence[str] = BY_COLLECTION) -> DataFrame:
-    """The `freq` of each stored set among the baskets of its group. Sets that no basket holds are left out."""
-    narrowed = narrow_baskets(baskets, itemsets.selectExpr(*keys, "explode(items) AS term"), keys)
-    matches = match_itemsets(narrowed, itemsets.select(*keys, "items", "anchor"), keys)
-    return matches.groupBy(*keys, "items").agg(F.expr("sum(copies) AS freq"))
+def _single_terms(shards: Shards) -> DataFrame:
+    return term_counts(shards.merged, shards.keys).selectExpr(*shards.keys, "array(term) AS items")
 
 
-def _search_shards(merged: DataFrame, keys: list[str], max_size: int | None) -> DataFrame:
-    """Search each group in `n_shards` parts. `freq` is a set's count within the shard that found it.
+def _search(shards: Shards, support: Support, max_size: int | None) -> DataFrame:
+    """Search each shard, in lanes that share out the first terms. `freq` is a set's count in the shard that found it.
 
     A much-copied basket is shared evenly among the shards. Whole in one of them, it could make all of its subsets
     candidates even though none is frequent.
     """
-    group = [*keys, "n_records"]
-    pieces = f"least(n_shards, copies, ceil(copies * n_shards / (min_count * {_HEAVIEST_PIECE}D)))"
+    keys, group = shards.keys, [*shards.keys, "n_records", "n_shards"]
+    n_cores = shards.merged.sparkSession.sparkContext.defaultParallelism
+    pieces = f"least(n_shards, copies, ceil(copies * n_shards / ({support.as_sql()} * {_HEAVIEST_PIECE}D)))"
+    n_lanes = f"least(ceil(longest / {_TERMS_PER_LANE}), ceil({n_cores} / n_shards))"
     dealt = (
-        merged.selectExpr("*", f"{pieces} AS pieces")
+        shards.merged.where("size(basket) > 0")
+        .join(shards.sizes, keys)
+        .selectExpr("*", f"{pieces} AS pieces", f"{n_lanes} AS n_lanes")
         .selectExpr("*", "explode(sequence(1, pieces)) AS piece")
         .selectExpr(
             *group,
             "basket",
             "(pmod(xxhash64(basket), n_shards) + piece) % n_shards AS shard",
             "copies / pieces AS weight",
-            "(min_count - 0.5D) / n_shards AS min_weight",
+            f"({support.as_sql()} - 0.5D) / n_shards AS min_weight",
+            "n_lanes",
+            "explode(sequence(0, n_lanes - 1)) AS lane",
         )
     )
     search_shard = itemset_search.search_shard
@@ -163,23 +168,38 @@ def _search_shards(merged: DataFrame, keys: list[str], max_size: int | None) ->
 
     group_schema = ", ".join(f"{name} {kind}" for name, kind in dealt.dtypes if name in group)
     cores = (
-        dealt.repartition(task_count(merged), *group, "shard")
-        .groupBy(*group, "shard")
+        dealt.repartition(max(n_cores, task_count(shards.merged)), *group, "shard", "lane")
+        .groupBy(*group, "shard", "lane")
         .applyInArrow(search, f"{group_schema}, core array<string>, optional array<string>, weight double")
     )
-    found = _with_optional_terms(cores)
-    return found.selectExpr(*keys, "items", "bigint(weight) AS freq", "n_records", "core[0] AS anchor")
+    found = _with_any_terms(cores, keys, n_cores) if max_size is None else _with_few_terms(cores, max_size, n_cores)
+    return found.selectExpr(*keys, "sort_array(items) AS items", "bigint(weight) AS freq", "n_records", "n_shards")
 
 
-def _with_optional_terms(cores: DataFrame) -> DataFrame:
-    """One row of sorted `items` for each core and subset of its optional terms. Many subsets go to many tasks."""
-    too_many = "concat('one frequent text has 2^', size(optional), ' frequent subsets; mine with a max_size')"
+def _with_any_terms(cores: DataFrame, keys: Sequence[str], n_tasks: int) -> DataFrame:
+    """One row of `items` for each core and subset of its optional terms. Many subsets go to many tasks."""
+    too_many = (
+        f"concat('one frequent text in ', concat_ws(' ', {', '.join(keys)}), ' has 2^', size(optional), "
+        "' frequent subsets; mine with a max_size, or mine the closed sets')"
+    )
     last = f"if(size(optional) > {_MOST_OPTIONAL}, raise_error({too_many}), shiftleft(1L, size(optional)) - 1)"
-    chosen = "filter(optional, (term, place) -> getbit(subset, place) = 1)"
     return (
         cores.withColumn("last", F.expr(last))
         .withColumn("first", F.expr(f"explode(sequence(0L, last, {_SUBSETS_PER_CHUNK}))"))
-        .repartition(cores.sparkSession.sparkContext.defaultParallelism, "core", "first")
+        .repartition(n_tasks, "core", "first")
         .withColumn("subset", F.expr(f"explode(sequence(first, least(first + {_SUBSETS_PER_CHUNK - 1}, last)))"))
-        .withColumn("items", F.expr(f"sort_array(concat(core, {chosen}))"))
+        .withColumn("items", F.expr("concat(core, filter(optional, (term, place) -> getbit(subset, place) = 1))"))
     )
+
+
+def _with_few_terms(cores: DataFrame, max_size: int, n_tasks: int) -> DataFrame:
+    """The same up to a size. Each step adds a later optional term or stops, and the first spreads the rows out."""
+    rows = cores.withColumnRenamed("core", "items").withColumn("place", F.lit(-1))
+    first_choice = f"if(size(items) < {max_size}, least(place + 1, size(optional)), size(optional))"
+    for step in range(max_size - 1):
+        rows = rows.withColumn("place", F.expr(f"explode(sequence({first_choice}, size(optional)))"))
+        rows = rows.withColumn("items", F.expr("concat(items, slice(optional, place + 1, 1))"))
+        if step == 0:
+            rest = f"slice(optional, place + 2, if(size(items) < {max_size}, size(optional), 0))"
+            rows = rows.withColumns({"optional": F.expr(rest), "place": F.lit(-1)}).repartition(n_tasks, "items")
+    return rows

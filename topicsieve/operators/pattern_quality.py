@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from topicsieve.functions import text
 from topicsieve.operators import mining
+from topicsieve.operators.baskets import Shards
 from topicsieve.operators.labeling import catalog_patterns
 from topicsieve.operators.ordering import ranked
 from topicsieve.operators.patterns import mine_choices
@@ -14,9 +15,6 @@ from topicsieve.operators.records import attach_collections, catalogued
 from topicsieve.runtime.scratch import materialize
 from topicsieve.runtime.sizing import broadcast_if_small
 
-# Added to every basket, to count whole collections in the same pass. Terms and patterns are in lower case.
-_EVERY_RECORD = "ALL"
-
 _VERDICT_COUNTS = {"n_judged": "verdict IS NOT NULL", "n_relevant": "verdict = 1"}
 
 
@@ -137,27 +135,22 @@ def with_patterns(catalog: DataFrame, chosen: DataFrame, keep_others: bool) -> D
 
 
 def _proposals(candidates: DataFrame, catalog: DataFrame) -> DataFrame:
-    return (
-        catalogued(candidates, catalog)
-        .select("candidate_id", "collection_id", text.pattern_items("pattern_words").alias("items"))
-        .withColumn("anchor", F.get("items", 0))
-    )
+    items = text.pattern_items("pattern_words").alias("items")
+    return catalogued(candidates, catalog).select("candidate_id", "collection_id", items)
 
 
 def _tally(baskets: DataFrame, itemsets: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
-    """Count the records that meet each condition: among a set's matches, and as `all_<name>` in its collection."""
-    everything = itemsets.select("collection_id", F.lit([_EVERY_RECORD]), F.lit(_EVERY_RECORD))
-    searched = materialize(itemsets.select("collection_id", "items", "anchor").union(everything).distinct())
-    counts = materialize(
-        mining.match_itemsets(baskets.withColumn("basket", F.array_append("basket", _EVERY_RECORD)), searched)
-        .groupBy("collection_id", "items")
-        .agg(*(F.expr(f"sum(if({condition}, copies, 0)) AS {name}") for name, condition in conditions.items()))
-    )
-    totals = counts.where(f"items = array('{_EVERY_RECORD}')").selectExpr(
-        "collection_id", *(f"{name} AS all_{name}" for name in conditions)
-    )
+    """Count the records that meet each condition: among a set's matches, and as `all_<name>` in its collection.
+
+    The empty set counts a whole collection in the same pass. As a pattern, it matches nothing.
+    """
+    everything = itemsets.selectExpr("collection_id", "array() AS items")
+    searched = materialize(itemsets.select("collection_id", "items").union(everything).distinct())
+    carried = [column for column in ("verdict", "chosen") if column in baskets.columns]
+    counts = materialize(Shards.for_sets(baskets, searched, carried=carried).count(searched, conditions))
+    totals = counts.where("size(items) = 0").selectExpr("collection_id", *(f"{n} AS all_{n}" for n in conditions))
     return (
-        itemsets.join(broadcast_if_small(counts), ["collection_id", "items"], "left")
+        itemsets.join(broadcast_if_small(counts.where("size(items) > 0")), ["collection_id", "items"], "left")
         .join(broadcast_if_small(totals), "collection_id", "left")
         .fillna(0, [*conditions, *(f"all_{name}" for name in conditions)])
     )

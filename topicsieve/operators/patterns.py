@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from topicsieve.functions import text
 from topicsieve.operators import mining
-from topicsieve.operators.mining import BY_COLLECTION, Support
+from topicsieve.operators.baskets import BY_COLLECTION, Shards, count_itemsets, group_sizes
+from topicsieve.operators.mining import Support
 from topicsieve.operators.ordering import ranked, top_rows
-from topicsieve.runtime.scratch import materialize, materialize_numbered
-from topicsieve.runtime.sizing import broadcast_if_small, collect_small, local_table
+from topicsieve.runtime.scratch import materialize
+from topicsieve.runtime.sizing import collect_small, local_table
 
 # One word says too little about an event, and more than four match too few records.
 SHORTEST_CHOICE = 2
@@ -31,6 +32,11 @@ def mine_choices(baskets: DataFrame, keys: tuple[str, ...] = BY_COLLECTION, supp
     return choices(mining.frequent_itemsets(baskets, keys, support, LONGEST_CHOICE))
 
 
+def top_choices(baskets: DataFrame, n: int = SHORTLIST_LENGTH, support: Support = Support()) -> DataFrame:
+    """Mine only the `n` choices that lead each collection's ranking."""
+    return mining.top_itemsets(baskets, n, LONGEST_CHOICE, support=support)
+
+
 def rank_patterns(itemsets: DataFrame) -> DataFrame:
     """Number each collection's sets by `freq`, then by `pattern`, both descending."""
     return ranked(described(itemsets), BY_COLLECTION, [F.desc("freq"), F.desc("pattern")], "pattern_rank")
@@ -44,47 +50,28 @@ def shortlist_patterns(itemsets: DataFrame, length: int = SHORTLIST_LENGTH) -> D
     )
 
 
-def closed_patterns(itemsets: DataFrame) -> DataFrame:
-    """The sets that no superset equals in `freq`; `is_maximal` marks those with no frequent superset at all.
-
-    It is enough to look at supersets with one more term, so each set reports its count to its immediate subsets.
-    """
-    subsets = "explode(transform(items, item -> array_remove(items, item)))"
-    from_supersets = (
-        itemsets.where("size(items) > 1")
-        .selectExpr("collection_id", "freq", f"{subsets} AS items")
-        .groupBy("collection_id", "items")
-        .agg(F.expr("max(freq) AS superset_freq"))
-    )
-    return (
-        described(itemsets)
-        .join(from_supersets, ["collection_id", "items"], "left")
-        .where("NOT superset_freq <=> freq")
-        .selectExpr("collection_id", "pattern", "n_terms", "freq", "superset_freq IS NULL AS is_maximal")
-    )
+def closed_patterns(baskets: DataFrame, support: Support = Support()) -> DataFrame:
+    """Each collection's closed frequent sets, described."""
+    closed = described(mining.closed_itemsets(baskets, support=support))
+    return closed.select("collection_id", "pattern", "n_terms", "freq", "is_maximal")
 
 
 def distinctive_patterns(baskets: DataFrame, support: Support = Support()) -> DataFrame:
     """Each collection's choices with their count in all other collections, and the `lift` of their rate over that."""
-    own = mine_choices(baskets, support=support)
-    # Mining has counted each set where it is frequent, which is where most of its matches are.
-    searched = own.groupBy("items").agg(F.expr("min(anchor) AS anchor"), F.expr("collect_list(collection_id) AS homes"))
+    own, sizes = mine_choices(baskets, support=support), dict(collect_small(group_sizes(baskets)))
+    every_collection = F.explode(F.lit(list(sizes)).cast("array<string>")).alias("collection_id")
     everywhere = (
-        mining.match_itemsets(baskets, materialize(searched), keys=(), only="NOT array_contains(homes, collection_id)")
-        .groupBy("items", "collection_id")
-        .agg(F.expr("sum(copies) AS freq"))
-        .union(own.select("items", "collection_id", "freq"))
+        count_itemsets(baskets, materialize(own.select("items").distinct().select(every_collection, "items")))
         .groupBy("items")
         .agg(F.expr("sum(freq) AS total_freq"), F.expr("count(*) - 1 AS n_other_collections"))
     )
-    all_records = baskets.selectExpr("coalesce(sum(copies), 0)").first()[0]
-    return own.join(everywhere, "items").selectExpr(
+    return own.join(everywhere.hint("merge"), "items").selectExpr(
         "collection_id",
         "pattern",
         "freq",
         "total_freq - freq AS other_freq",
         "n_other_collections",
-        f"(freq / n_records) / ((total_freq - freq + 1) / ({all_records}L - n_records + 1)) AS lift",
+        f"(freq / n_records) / ((total_freq - freq + 1) / ({sum(sizes.values())}L - n_records + 1)) AS lift",
     )
 
 
@@ -108,38 +95,24 @@ def weekly_patterns(baskets: DataFrame, support: Support = Support()) -> DataFra
 def greedy_cover(baskets: DataFrame, n_picks: int = 10, support: Support = Support()) -> DataFrame:
     """Pick, again and again, the choice held by the most records that no earlier pick covers.
 
-    Records are matched against the choices only once, and merged where they hold the same ones. Each pick is then one
-    aggregation of that table, for all collections together.
+    Each pick counts the choices among the uncovered records, for all collections together.
     """
-    # Numbers rise with the pattern, so the greater number wins a tie just as the greater pattern would.
-    numbered = materialize_numbered(mine_choices(baskets, support=support).orderBy("pattern", "collection_id"))
-    narrowed = mining.narrow_baskets(baskets, numbered.selectExpr("collection_id", "explode(items) AS term"))
-    holdings = materialize(
-        mining.match_itemsets(narrowed, numbered.select("collection_id", "items", "anchor", "row_no"))
-        .groupBy("collection_id", "basket", "copies")
-        .agg(F.expr("collect_list(row_no) AS held"))
-        .drop("basket")
-    )
-
+    candidates = mine_choices(baskets, support=support)
+    shards = Shards.for_sets(baskets, candidates)
     picks: list[dict] = []
     for round_no in range(1, n_picks + 1):
-        taken = ", ".join(f"{pick['row_no']}L" for pick in picks) or "-1L"
-        best = collect_small(
-            holdings.where(f"NOT exists(held, number -> number IN ({taken}))")
-            .selectExpr("collection_id", "copies", "explode(held) AS row_no")
-            .groupBy("collection_id", "row_no")
-            .agg(F.expr("sum(copies) AS n_new"))
-            .groupBy("collection_id")
-            .agg(F.expr("max(struct(n_new, row_no)) AS best"))
-            .select("best.*")
-        )
-        if not best:
+        counts = shards.count(candidates, {"n_new": "true"})
+        best = counts.groupBy("collection_id").agg(F.expr("max(struct(n_new, items)) AS best"))
+        best = materialize(best.select("collection_id", "best.*"))
+        if not (rows := collect_small(best)):
             break
-        picks += [{"round_no": round_no, **row.asDict()} for row in best]
+        picks += [{"round_no": round_no, **row.asDict()} for row in rows]
+        shards = shards.without_holders(best)
 
-    picked = local_table(baskets.sparkSession, picks, "round_no int, row_no bigint, n_new bigint")
+    schema = "collection_id string, round_no int, items array<string>, n_new bigint"
     return (
-        numbered.join(broadcast_if_small(picked), "row_no")
+        described(local_table(baskets.sparkSession, picks, schema))
+        .join(shards.sizes, "collection_id")
         .withColumn("n_covered", F.sum("n_new").over(Window.partitionBy("collection_id").orderBy("round_no")))
         .selectExpr("collection_id", "round_no", "pattern", "n_new", "n_covered", "n_covered / n_records AS coverage")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from topicsieve.functions.hashing import uniform
 from topicsieve.operators import mining
+from topicsieve.operators.baskets import group_sizes
 from topicsieve.operators.itemset_updates import update_itemsets
 from topicsieve.operators.mining import Support
 from topicsieve.operators.patterns import mine_choices, rank_patterns
@@ -26,7 +27,7 @@ def run_mining(corpus: Corpus, run: Run, support: Support = Support(), max_size:
     """Mine and rank every collection's frequent word sets, and write them as lines `<freq> <pattern>`."""
     outputs = Outputs(run, PATTERNS_FOLDER, corpus.catalog, suffix=".txt")
     baskets = materialize(corpus.baskets())
-    sizes = dict(collect_small(mining.group_sizes(baskets)))
+    sizes = dict(collect_small(group_sizes(baskets)))
     patterns = rank_patterns(mining.frequent_itemsets(baskets, support=support, max_size=max_size))
     outputs.write(patterns, sizes, "text", ["concat(freq, ' ', pattern)"], order=["pattern_rank"])
     facts = {collection_id: {"status": DONE, "n_records": n_records} for collection_id, n_records in sizes.items()}

@@ -6,7 +6,7 @@ from dataclasses import replace
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicsieve.operators.evaluation import majority_verdicts, with_verdicts
@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 
 OUTPUT_FOLDER_SETTING = "spark.topicsieve.outputDir"
 
+_WEEK_IN_MICROSECONDS = 168 * 3600 * 10**6
+
 
 class Archive:
     """A folder that holds each table as `<name>.parquet`."""
@@ -55,10 +57,16 @@ class Archive:
 
     def keyed_records(self) -> DataFrame:
         """Records whose `row_key` is their place in the table's files. Unlike a key by content, it costs no shuffle."""
-        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+        path_in_table = F.substring_index("_metadata.file_path", "/tweet_lines.parquet", -1)
+        place = F.xxhash64(path_in_table, "_metadata.row_index")
         lines = self.table("tweet_lines").withColumn("row_key", place)
         return parse_records(catalogued(spread(lines), self.catalog))
 
+    def is_old(self) -> Column:
+        """Whether a line was delivered a week or more before the last one."""
+        last_delivery = self.table("tweet_lines").selectExpr("coalesce(unix_micros(max(delivered_at)), 0)").first()[0]
+        return F.unix_micros("delivered_at") <= last_delivery - _WEEK_IN_MICROSECONDS
+
     def words(self) -> DataFrame:
         """`collection_id`, `record_id` and `words` of every record."""
         return with_words(self.records()).select("collection_id", "record_id", "words")
@@ -111,10 +119,14 @@ class Archive:
         return Corpus.from_files(self._spark, self.catalog_file(), self.text_folders(), self.stop_words)
 
 
+def output_root(spark: SparkSession) -> str:
+    """The folder below which the queries write."""
+    return spark.conf.get(OUTPUT_FOLDER_SETTING, None) or shared_folder(spark)
+
+
 def new_run(spark: SparkSession, time: datetime | None = None) -> Run:
     """A run with a new, empty output folder."""
-    parent = spark.conf.get(OUTPUT_FOLDER_SETTING, None) or shared_folder(spark)
-    run = Run(f"{parent}/output-{uuid.uuid4().hex}")
+    run = Run(f"{output_root(spark)}/output-{uuid.uuid4().hex}")
     Files(spark).make_folder(run.folder)
     log.info("writing outputs below %s", run.folder)
     return replace(run, time=time) if time else run

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from topicsieve.functions.dates import utc_week
-from topicsieve.operators import mining, pattern_quality, patterns
+from topicsieve.operators import pattern_quality, patterns
 from topicsieve.plans.corpus import Corpus
 from topicsieve.plans.mining import PatternTable, preview_patterns, read_patterns, run_mining
 from topicsieve.queries.archive import Archive, new_run
 from topicsieve.runtime.scratch import materialize
 
 _RANKED = ["collection_id", "pattern", "freq", "pattern_rank"]
-_WEEK_IN_MICROSECONDS = 168 * 3600 * 10**6
 
 
 def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +34,12 @@ def mine_webpages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shortlist_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most frequent patterns of two to four words in each collection."""
-    return patterns.shortlist_patterns(patterns.mine_choices(_baskets(spark, data_dir)))
+    return patterns.shortlist_patterns(patterns.top_choices(_baskets(spark, data_dir)))
 
 
 def closed_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent sets without the many subsets that one much-retweeted text produces. No count is lost."""
-    return patterns.closed_patterns(mining.frequent_itemsets(_baskets(spark, data_dir)))
+    return patterns.closed_patterns(_baskets(spark, data_dir))
 
 
 def distinctive_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,13 +67,11 @@ def weekly_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the pattern table as it stood a week before the last delivery, add that week, and show what changed."""
     archive = Archive(spark, data_dir)
-    last_delivery = archive.table("tweet_lines").selectExpr("coalesce(unix_micros(max(delivered_at)), 0)").first()[0]
-    is_old = f"unix_micros(delivered_at) <= {last_delivery - _WEEK_IN_MICROSECONDS}"
-    baskets = archive.tweets().baskets("delivered_at")
+    is_old, baskets = archive.is_old(), archive.tweets().baskets("delivered_at")
 
     table = PatternTable(spark, f"{new_run(spark).folder}/pattern_table")
     table.update(0, baskets.where(is_old).drop("delivered_at"))
-    changes = table.update(1, baskets.where(f"NOT {is_old}").drop("delivered_at"))
+    changes = table.update(1, baskets.where(~is_old).drop("delivered_at"))
     return patterns.described(changes).selectExpr("collection_id", "pattern", "old_freq", "freq AS new_freq", "status")
 
 

@@ -26,7 +26,7 @@ MODELS = (
 
 BASKETS = "collection_id string, basket array<string>, copies bigint"
 
-ITEMSETS = "collection_id string, items array<string>, freq bigint, n_records bigint, anchor string"
+ITEMSETS = "collection_id string, items array<string>, freq bigint, n_records bigint"
 
 BY_TABLE = {
     "collections": CATALOG,

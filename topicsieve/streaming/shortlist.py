@@ -2,13 +2,13 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicsieve.operators.itemset_updates import count_arrivals, with_gains
 from topicsieve.operators.mining import Support
-from topicsieve.operators.patterns import SHORTLIST_LENGTH, mine_choices, shortlist_patterns
+from topicsieve.operators.patterns import SHORTLIST_LENGTH, shortlist_patterns, top_choices
 from topicsieve.operators.records import catalogued, parse_records
 from topicsieve.plans.corpus import Corpus
 from topicsieve.runtime.scratch import materialize
@@ -18,15 +18,16 @@ from topicsieve.streaming.job import AVAILABLE_NOW, Trigger
 from topicsieve.streaming.tweets import CatalogJob
 
 _SHORTLIST = "collection_id string, shortlist_rank int, pattern string, freq bigint"
+_TRACKED_PER_PLACE = 25
 
 
 class Shortlist(CatalogJob):
     """Publishes the shortlist of all records so far after each batch.
 
-    The sets that were frequent when a collection was last mined are tracked, and a batch only adds to their counts.
-    No other set can have a count above a `ceiling`: the threshold at that time, less one, plus the records since. As
-    long as a full shortlist stands above the ceiling, it is certain, and earlier batches are not read. Otherwise the
-    collection is mined again from its stored baskets. That takes growth by a share of its size, so it gets ever rarer.
+    The few hundred sets that led when a collection was last mined are tracked, and a batch only adds to their counts.
+    No other set can have a count above a `ceiling`: the most that it had then, plus the records since. As long as a
+    full shortlist stands above the ceiling, it is certain, and earlier batches are not read. Otherwise the collection
+    is mined again from its stored baskets. That takes growth by a share of its size, so it gets ever rarer.
     """
 
     def __init__(
@@ -66,8 +67,10 @@ class Shortlist(CatalogJob):
         self._published.write(shortlist_patterns(self._tracked.write(tracked, batch_no), self._length), batch_no)
 
     def _mine(self, baskets: DataFrame) -> DataFrame:
-        mined = mine_choices(baskets, support=self._support).drop("pattern", "n_terms")
-        return mined.withColumn("ceiling", self._support.min_count("n_records") - 1)
+        n_tracked, collection = _TRACKED_PER_PLACE * self._length, Window.partitionBy("collection_id")
+        least_tracked = F.when(F.count("*").over(collection) == n_tracked, F.min("freq").over(collection))
+        ceiling = least_tracked.otherwise(self._support.min_count("n_records") - 1)
+        return top_choices(baskets, n_tracked, self._support).withColumn("ceiling", ceiling)
 
     def _uncertain(self, tracked: DataFrame, arrivals: DataFrame) -> list[str]:
         """The collections that grew and no longer have a full shortlist above their ceiling."""
