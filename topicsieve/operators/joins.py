@@ -13,6 +13,7 @@ from topicsieve.runtime.sizing import (
     broadcast_if_small,
     can_broadcast,
     collect_small,
+    compacted,
     lookup_table,
     stored_bytes,
 )
@@ -34,7 +35,7 @@ def join_by_key(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     worked on afterwards, by many tasks. Adaptive execution would miss it: it goes by bytes, and the copies of one row
     compress to next to nothing.
     """
-    keys, table = list(keys), materialize(table)
+    keys, table = list(keys), compacted(table)
     if can_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 

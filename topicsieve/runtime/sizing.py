@@ -89,6 +89,14 @@ def task_count(rows: DataFrame) -> int:
     return max(1, busy_cores, min(_MOST_SLICES, math.ceil(size / SLICE_BYTES.of(spark))))
 
 
+def compacted(rows: DataFrame) -> DataFrame:
+    """Materialize rows that are no larger than what they are computed from, in no more parts than that size needs.
+
+    In a loop of unions and shuffles, parts otherwise multiply, and every later scan pays a task for each.
+    """
+    return materialize(rows.coalesce(task_count(rows)))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan of a few small files out to all cores, since each may be a single row group.
 
