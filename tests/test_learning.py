@@ -1,6 +1,7 @@
 """The trainer against Spark ML, tuning, and scoring. The examples are random words around two planted topics."""
 
 import random
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -11,13 +12,13 @@ from pyspark.ml.feature import IDF
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tests.support import table, tuples
+from tests.support import LARGE_DATA_SETTINGS, executed_plan, table, tuples
 from topicsieve.functions.hashing import buckets
 from topicsieve.learning import tuning
 from topicsieve.learning.scoring import Scorer, assign_best_collection, model_table
 from topicsieve.learning.settings import CLASSIFIERS, NAIVE_BAYES, Fit, Setting, leaving_out
 from topicsieve.learning.trainer import FAN_IN, WEIGHTS_PER_WAVE, Model, Trainer, hashed_examples
-from topicsieve.plans.classifiers import judgment_scores
+from topicsieve.plans.classifiers import converged_coefficients, judgment_scores
 from topicsieve.runtime.session import overridden
 from topicsieve.runtime.sizing import SLICE_BYTES
 
@@ -142,3 +143,34 @@ def test_fitted_models_of_different_widths_compete_for_records(spark, texts):
     own = dict(tuples(Scorer(models).score(records).select("record_id", "probability")))
     assert dict(tuples(assigned.select("record_id", "own_probability"))) == pytest.approx(own)
     assert 200 < assigned.where("misfiled").count() < 450
+
+
+def test_a_model_that_has_not_converged_is_an_error(texts):
+    with pytest.raises(RuntimeError, match="not converged"):
+        converged_coefficients(texts.withColumnRenamed("row_key", "row_no"), max_iter=1)
+
+
+@pytest.fixture(scope="module")
+def wide_models(spark):
+    """25 models of 10,000 words each. Model m weighs word n with 1 if n % 25 is m, and else with -1 / (n + 2)."""
+    weight = "if(n % 25 = id, 1, -1 / (n + 2))"
+    entry = f"named_struct('word', 'w' || n, 'bucket', int(NULL), 'idf', 1D, 'coefficient', {weight})"
+    columns = ["id AS model_id", "string(id) AS collection_id", "0.1D AS intercept", "int(NULL) AS num_features"]
+    return spark.range(25).selectExpr(*columns, f"transform(sequence(0, 9999), n -> {entry}) AS weights")
+
+
+def test_wide_models_compete_without_being_collected(spark, wide_models):
+    records = spark.sql("SELECT '3' AS collection_id, 'r' AS record_id, array('w9982', 'unknown') AS words")
+    best, own = (pytest.approx(1 / (1 + np.exp(-0.1 - weight))) for weight in (1, -1 / 9984))
+    assert tuples(assign_best_collection(records, wide_models)) == [("3", "r", "7", best, own, True)]
+
+
+def test_large_models_give_the_same_margins_without_a_shuffle_by_collection(spark, wide_models):
+    texts = [(str(n % 3), [f"w{n * k % 11_000}" for k in range(n % 9)]) for n in range(0, 4000, 7)]
+    records = table(spark, "collection_id string, words array<string>", texts)
+    models = wide_models.where("model_id < 2")
+    carried = tuples(Scorer(models).margins(records))
+    with overridden(spark, LARGE_DATA_SETTINGS):
+        looked_up = Scorer(models).margins(records)
+        assert not re.search(r"hashpartitioning\(collection_id#\d+, \d+\)|slots", executed_plan(looked_up))
+        assert tuples(looked_up) == carried

@@ -7,8 +7,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import table, tuples
+from tests.support import LARGE_DATA_SETTINGS, executed_plan, table, tuples
 from topicsieve.operators import labeling, ordering, sampling
+from topicsieve.runtime.session import overridden
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +29,15 @@ def test_row_keys_are_unique_and_ignore_the_order_of_rows(source, keyed):
     assert tuples(sampling.with_row_keys(source.orderBy(F.rand(1)).repartition(5))) == tuples(keyed)
 
 
+def test_only_rows_that_repeat_are_shuffled_to_be_numbered(source, keyed, monkeypatch):
+    shuffled, number = [], sampling._numbered_copies
+    monkeypatch.setattr(sampling, "_numbered_copies", lambda rows: shuffled.append(rows.count()) or number(rows))
+    assert "ShuffleQueryStage" not in executed_plan(sampling.with_row_keys(source))
+    with overridden(source.sparkSession, LARGE_DATA_SETTINGS):
+        assert tuples(sampling.with_row_keys(source)) == tuples(keyed)
+    assert shuffled[0] == 1500 < shuffled[1]
+
+
 def test_a_huge_group_of_copies_is_shared_by_many_tasks(spark):
     keyed = sampling.with_row_keys(spark.range(400_001).selectExpr("'same' AS line"))
     per_task = keyed.groupBy(F.spark_partition_id()).agg(F.count_distinct("row_key"))

@@ -84,7 +84,7 @@ class Descent:
         self._history: deque[tuple[np.ndarray, np.ndarray, np.ndarray, float]] = deque(maxlen=_HISTORY)
         self._step = 0.25 if setting.classifier == LINEAR_SVM else 2.0
         self._n_observed = 0
-        self.done = not 0 < moments.n_positives < moments.n
+        self.done = self.converged = not 0 < moments.n_positives < moments.n
         if not self.done:
             self.observe(moments.sums_at_prior(hinge=setting.classifier == LINEAR_SVM))
 
@@ -103,7 +103,7 @@ class Descent:
         objective = sums[0] / self._n + penalty
         if objective <= self._objective:
             loss_gradient = np.append(sums[2:][self._buckets] - self._mean * sums[1], sums[1]) / self._n
-            self.done = self._gap(point, penalty, loss_gradient) <= self._setting.tolerance
+            self.done = self.converged = self._gap(point, penalty, loss_gradient) <= self._setting.tolerance
             self._move_to(point, objective, loss_gradient + self._l2 * point)
         else:
             self._direction /= 4

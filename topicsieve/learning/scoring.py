@@ -1,11 +1,9 @@
-"""Tables of linear models (see `schemas.MODELS`), and scoring records with them. Records are never shuffled."""
+"""Tables of linear models (see `schemas.MODELS`), and scoring records with them."""
 
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from functools import cached_property
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,15 +11,20 @@ from topicsieve.functions import text
 from topicsieve.functions.scores import is_relevant, prediction, sigmoid
 from topicsieve.learning.trainer import Model
 from topicsieve.operators.evaluation import area_under_roc
-from topicsieve.operators.joins import looked_up, pack_dictionaries
+from topicsieve.operators.joins import WordTable, looked_up, pack_dictionaries
 from topicsieve.operators.ordering import top_rows
-from topicsieve.runtime.sizing import collect_small, local_table
+from topicsieve.runtime.scratch import materialize_numbered
+from topicsieve.runtime.sizing import KIB, can_broadcast, collect_small, local_table, stored_bytes, task_count
 from topicsieve.sources import schemas
 
 # Margins of different models, or of different records, count as equal if they agree to this many decimals.
 MARGIN_DECIMALS = 6
 
 _MODEL_COLUMNS = ["collection_id", "model_id", "intercept", "num_features"]
+# The stored size of an average model up to which copying it into each record's row is cheaper than a shuffle.
+_CARRIED_BYTES = 256 * KIB
+# SQL for a feature that every record has once. No word is empty.
+_INTERCEPT = "xxhash64('')"
 
 
 def model_table(
@@ -62,7 +65,7 @@ def feature_weights(models: DataFrame) -> DataFrame:
         models.repartition("collection_id")
         .selectExpr(*_MODEL_COLUMNS, "inline_outer(weights)")
         .groupBy(*_MODEL_COLUMNS, F.expr(f"if({usable}, {feature}, NULL) AS feature"))
-        .agg(F.expr("sum(idf * coefficient) AS weight"))
+        .agg(F.expr("sum(idf * coefficient) AS weight"), F.expr("min(idf) AS idf"))
     )
 
 
@@ -73,10 +76,17 @@ def _features(tokens: str, width: int | str) -> str:
 
 
 class Scorer:
-    """A table of models, packed once so that any number of batches or streams can be scored with it."""
+    """A table of models, prepared once so that any number of batches or streams can be scored with it.
+
+    Small models are broadcast and carried in the records' rows, and then no record is shuffled. The weights of large
+    ones are looked up token by token. Both ways give the very same numbers.
+    """
 
     def __init__(self, models: DataFrame):
-        self._packed = pack_dictionaries(feature_weights(models), _MODEL_COLUMNS, "weight")
+        self._weights = feature_weights(models)
+        self._packed = pack_dictionaries(self._weights, _MODEL_COLUMNS, "weight")
+        n_shares = stored_bytes(self._packed) / _CARRIED_BYTES
+        self._is_small = can_broadcast(self._packed) and (n_shares <= 1 or n_shares <= self._packed.count())
 
     def collections(self) -> DataFrame:
         """The `collection_id` of each model."""
@@ -88,10 +98,44 @@ class Scorer:
         Weights are added in sorted order, so that the same tokens in any order give the very same number.
         """
         features = f"sort_array({_features(tokens, 'num_features')})"
+        if self._is_small:
+            paired = records.join(self._packed, list(on))
+        elif records.isStreaming:
+            # A stream cannot be grouped again without state, so every core gets a copy of the models instead.
+            n_salts = records.sparkSession.sparkContext.defaultParallelism
+            copies = self._packed.withColumn("salt", F.expr(f"explode(sequence(0, {n_salts - 1}))"))
+            paired = records.withColumn("salt", F.expr(f"pmod(hash(*), {n_salts})")).join(copies, [*on, "salt"])
+        else:
+            return self._margins_by_token(records, features, on)
         weight = f"coalesce({looked_up('feature')}, 0D)"
-        margin = F.expr(f"aggregate({features}, intercept, (total, feature) -> total + {weight})")
-        paired = records.join(self._packed, list(on))
-        return paired.withColumn("margin", text.evaluated_once(margin)).drop("intercept", "num_features", "slots")
+        margin = text.evaluated_once(F.expr(f"aggregate({features}, intercept, (total, feature) -> total + {weight})"))
+        return paired.withColumn("margin", margin).drop("intercept", "num_features", "slots", "salt")
+
+    def _margins_by_token(self, records: DataFrame, features: str, on: Sequence[str]) -> DataFrame:
+        paired = materialize_numbered(records.join(F.broadcast(self._heads), list(on)))
+        uses = paired.selectExpr("row_no", "collection_id", "model_id", f"explode({features}) AS feature")
+        found = (
+            self._by_feature.attach_to(uses)
+            .where("weight IS NOT NULL")
+            .groupBy("row_no")
+            .agg(F.expr("sort_array(collect_list(struct(feature, weight))).weight AS found"))
+        )
+        margin = F.expr("coalesce(aggregate(found, intercept, (total, weight) -> total + weight), intercept)")
+        scored = paired.join(found.hint("merge"), "row_no", "left").withColumn("margin", margin)
+        return scored.drop("row_no", "intercept", "num_features", "found")
+
+    @cached_property
+    def _heads(self) -> DataFrame:
+        heads = self._packed.select(_MODEL_COLUMNS)
+        return local_table(heads.sparkSession, (row.asDict() for row in collect_small(heads)), heads.schema.toDDL())
+
+    @cached_property
+    def _by_feature(self) -> WordTable:
+        """A word's rarity tells how common it is, and so whether it would be a hot key."""
+        weights = self._weights.where("feature IS NOT NULL").selectExpr(
+            "collection_id", "model_id", "feature", "weight", "bigint(1e12 * exp(-greatest(idf, 0))) AS commonness"
+        )
+        return WordTable(weights, ["collection_id", "model_id", "feature"], count="commonness")
 
     def score(self, records: DataFrame, tokens: str = "words", on: Sequence[str] = ("collection_id",)) -> DataFrame:
         """Like `margins`, but with the `probability` of relevance and the `prediction` in place of the margin."""
@@ -120,44 +164,39 @@ def rate_models(judged_records: DataFrame, models: DataFrame) -> DataFrame:
 def assign_best_collection(records: DataFrame, models: DataFrame) -> DataFrame:
     """Score every record with the one model of every collection, and find the collection that it fits best.
 
-    A join would multiply the records by the models. Instead the models, whose size is checked, go to the tasks, and
-    each batch of records is scored against them all where it lies.
+    Each word looks up its weights in all models at once, and the intercepts are the weights of a feature that every
+    record has. Records are dealt out before they are exploded, so the sums for all models need no further shuffle.
     """
-    entries = collect_small(feature_weights(models))
-    intercepts = {entry.collection_id: entry.intercept for entry in entries}
-    weights: dict[str, dict[int, float]] = {collection_id: {} for collection_id in sorted(intercepts)}
-    for entry in entries:
-        if entry.feature is not None:
-            weights[entry.collection_id][entry.feature] = entry.weight
-    owners, decimals = pa.array(list(weights), pa.string()), MARGIN_DECIMALS
-    lookups = [
-        (intercepts[owner], pa.array(list(known), pa.int64()), np.array([*known.values(), 0.0]))
-        for owner, known in weights.items()
-    ]
-
-    @F.arrow_udf("best_collection string, best_margin double, own_margin double")
-    def compare(collection_ids: pa.Array, features: pa.Array) -> pa.Array:
-        rows, used = pc.list_parent_indices(features).to_numpy(), features.flatten().dictionary_encode()
-        margins = np.empty((len(lookups), len(features)))
-        for place, (intercept, known, values) in enumerate(lookups):
-            used_weights = values[pc.index_in(used.dictionary, known).fill_null(-1).to_numpy()]
-            margins[place] = intercept + np.bincount(rows, used_weights[used.indices.to_numpy()], len(features))
-        best, own = margins.round(decimals).argmax(axis=0), pc.index_in(collection_ids, owners).fill_null(-1).to_numpy()
-        each = np.arange(len(features))
-        fields = [owners.take(best), pa.array(margins[best, each]), pa.array(margins[own, each], mask=own < 0)]
-        return pa.StructArray.from_arrays(fields, ["best_collection", "best_margin", "own_margin"])
-
-    widths = ["NULL", *sorted({entry.num_features for entry in entries} - {None})]
-    features = F.sort_array(F.concat(*(F.expr(_features("words", width)) for width in widths)))
+    entries = feature_weights(models).where("feature IS NOT NULL").select("collection_id", "feature", "weight")
+    by_feature = (
+        entries.union(models.selectExpr("collection_id", _INTERCEPT, "intercept"))
+        .groupBy("feature")
+        .agg(F.expr("collect_list(struct(collection_id AS owner, weight)) AS weights"), F.expr("count(*) AS n_models"))
+    )
+    widths = [row.num_features or "NULL" for row in collect_small(models.select("num_features").distinct())]
+    features = ", ".join([f"array({_INTERCEPT})", *(_features("words", width) for width in widths)])
+
+    numbered, record = materialize_numbered(records), ["row_no", "collection_id", "record_id"]
+    dealt = numbered.repartition(task_count(numbered), "row_no")
+    uses = dealt.selectExpr(*record, f"explode(sort_array(concat({features}))) AS feature")
+    rounded = f"rint(margin * 1e{MARGIN_DECIMALS})"
     return (
-        records.where(F.lit(bool(lookups)))
-        .select("collection_id", "record_id", compare("collection_id", features).alias("fit"))
+        WordTable(by_feature, ["feature"], count="n_models")
+        .attach_to(uses)
+        .selectExpr(*record, "inline(weights)")
+        .groupBy(*record, "owner")
+        .agg(F.expr("sum(weight) AS margin"))
+        .groupBy(*record)
+        .agg(
+            F.expr(f"min(struct(-{rounded}, owner AS best_collection, margin AS best_margin)) AS fit"),
+            F.expr("max(if(owner = collection_id, margin, NULL)) AS own_margin"),
+        )
         .select(
             "collection_id",
             "record_id",
             "fit.best_collection",
             sigmoid("fit.best_margin").alias("best_probability"),
-            sigmoid("fit.own_margin").alias("own_probability"),
+            sigmoid("own_margin").alias("own_probability"),
         )
         .withColumn("misfiled", F.expr("best_collection != collection_id") & is_relevant("best_probability"))
     )

@@ -41,6 +41,7 @@ class Model:
     fit: Fit
     weights: Weights
     idf: np.ndarray
+    converged: bool = True
 
 
 def with_random_folds(rows: DataFrame, key: str = "row_key") -> DataFrame:
@@ -114,7 +115,7 @@ class Trainer:
         for fit in fits:
             if fit in descents:
                 weights = descents[fit].best()
-                yield Model(fit, weights, descents[fit].idf[weights.buckets])
+                yield Model(fit, weights, descents[fit].idf[weights.buckets], descents[fit].converged)
             else:
                 weights = naive_bayes_weights(moments[fit])
                 yield Model(fit, weights, np.ones(len(weights.buckets)))

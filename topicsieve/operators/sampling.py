@@ -11,19 +11,36 @@ from pyspark.sql import functions as F
 from topicsieve.functions.hashing import uniform
 from topicsieve.operators.ordering import ranked
 from topicsieve.runtime.scratch import materialize
-from topicsieve.runtime.sizing import broadcast_if_small, lookup_table
+from topicsieve.runtime.sizing import BROADCAST_BYTES, broadcast_if_small, lookup_table
 
 _COPIES_PER_CHUNK = 10_000
+# What one 64-bit word of a bitmap takes as a broadcast row.
+_BYTES_PER_WORD = 32
 # The k-th least of n uniform draws lies this close to k / n, but for odds of about one in 10^14.
 _MARGIN = "(8 * sqrt(quota) + 40) / group_size"
 
 
-def with_row_keys(rows: DataFrame) -> DataFrame:
-    """Add `row_key`, a hash of a row's content and of its number among identical rows.
+def with_row_keys(rows: DataFrame, content: str = "xxhash64(*)") -> DataFrame:
+    """Give stored rows a `row_key`, from `content`, SQL for a 64-bit hash of a row, and its number among its copies.
 
-    Numbering the copies lets each be drawn on its own, so that a much-repeated line cannot tip a sample. Copies are
-    counted before the shuffle and expanded after it; a large group of them is expanded by many tasks.
+    Numbering the copies lets each be drawn on its own, so that a much-repeated line cannot tip a sample. Only the
+    hashes are counted. A bitmap of a fixed size marks those that repeat, and unmarked rows stay where they are. A row
+    that is marked by chance turns out to be its only copy, and gets the key that it would have had anyway.
     """
+    n_words = max(1, BROADCAST_BYTES.of(rows.sparkSession) // _BYTES_PER_WORD)
+    word, bit = f"pmod(content_hash >> 6, {n_words}) AS bitmap_word", "shiftleft(1L, int(content_hash & 63))"
+    hashed = rows.selectExpr("*", f"{content} AS content_hash")
+    repeated = hashed.groupBy("content_hash").count().where("count > 1")
+    bitmap = materialize(repeated.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bit}) AS bitmap")))
+    tested = hashed.selectExpr("*", word).join(F.broadcast(bitmap), "bitmap_word", "left")
+    is_marked = F.expr(f"coalesce(bitmap, 0) & {bit} != 0")
+    single = tested.where(~is_marked).selectExpr(*hashed.columns, "0L AS copy_no")
+    numbered = single.union(materialize(_numbered_copies(tested.where(is_marked).select(hashed.columns))))
+    return numbered.selectExpr(*rows.columns, "xxhash64(content_hash, copy_no) AS row_key")
+
+
+def _numbered_copies(rows: DataFrame) -> DataFrame:
+    """Copies are counted before the shuffle and expanded after it; a large group of them is expanded by many tasks."""
     columns = rows.columns
     counted = rows.groupBy(*columns).agg(F.expr("count(*) AS copies"))
     few = counted.where(f"copies <= {_COPIES_PER_CHUNK}").selectExpr("*", "0L AS first_copy")
@@ -33,11 +50,7 @@ def with_row_keys(rows: DataFrame) -> DataFrame:
         .repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns, "first_copy")
     )
     copy_numbers = f"sequence(first_copy, least(first_copy + {_COPIES_PER_CHUNK}, copies) - 1)"
-    return (
-        few.union(many)
-        .selectExpr(*columns, f"explode({copy_numbers}) AS copy_no")
-        .selectExpr(*columns, f"xxhash64({', '.join(columns)}, copy_no) AS row_key")
-    )
+    return few.union(many).selectExpr(*columns, f"explode({copy_numbers}) AS copy_no")
 
 
 def draw_sample(rows: DataFrame, sizes: DataFrame, keys: Sequence[str], n: int, seed: int | str) -> DataFrame:

@@ -65,12 +65,14 @@ def ensemble_scores(data: TrainingData, members: Sequence[str] = ENSEMBLE_MEMBER
     return combined.withColumn("prediction", prediction("probability"))
 
 
-def converged_coefficients(labelled: DataFrame, min_share: float = 0.01, tolerance: float = 5e-4) -> DataFrame:
+def converged_coefficients(
+    labelled: DataFrame, min_share: float = 0.01, tolerance: float = 5e-4, max_iter: int = 1000
+) -> DataFrame:
     """Fit each collection's elastic net to its optimum on all records, with one unscaled TF-IDF feature per word.
 
     The features are the words that at least `min_share` of the records hold. A collection has no more of those than
     its average record has words, divided by that share, so their list is short whatever the collection's size.
-    The records must be materialized and have a `row_no`.
+    The records must be materialized and have a `row_no`. Not reaching the optimum in `max_iter` passes is an error.
     """
     sizes = materialize(class_counts(labelled).where("trainable"))
     records = catalogued(labelled, sizes)
@@ -86,12 +88,15 @@ def converged_coefficients(labelled: DataFrame, min_share: float = 0.01, toleran
         "collection_id", "row_no AS row_key", "label", "0 AS fold", f"{codes} AS words"
     )
     fits = [
-        Fit(id_, Setting(num_features=widths.get(id_, 1), standardize=False, max_iter=1000, tolerance=tolerance))
+        Fit(id_, Setting(num_features=widths.get(id_, 1), standardize=False, max_iter=max_iter, tolerance=tolerance))
         for id_ in collection_ids(sizes)
     ]
     with Trainer(materialize(examples)) as trainer:
-        models = model_table(labelled.sparkSession, trainer.fit(fits))
+        optima = trainer.fit(fits)
+    if unfinished := [model.fit.collection_id for model in optima if not model.converged]:
+        raise RuntimeError(f"the models of the collections {unfinished} have not converged after {max_iter} passes")
 
+    models = model_table(labelled.sparkSession, optima)
     fitted = models.selectExpr("collection_id", "inline(weights)").select("collection_id", "bucket", "coefficient")
     coefficients = features.join(fitted, ["collection_id", "bucket"], "left").selectExpr(
         "collection_id", "word", "df", "coalesce(coefficient, 0D) AS coefficient"

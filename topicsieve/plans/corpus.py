@@ -70,12 +70,13 @@ class TrainingData:
     def __init__(self, corpus: Corpus, keep_text: bool = False):
         self.corpus = corpus
         self.spark = corpus.records.sparkSession
-        keyed = replace(corpus, records=with_row_keys(corpus.records.select("collection_id", "record_id", "raw_text")))
-        labelled = keyed.labelled(keep_unlabelled=True).drop("pattern")
+        columns = ["collection_id", "record_id", "raw_text"]
+        hashed = replace(corpus, records=corpus.records.select(*columns, F.xxhash64(*columns).alias("content")))
+        labelled = hashed.labelled(keep_unlabelled=True).drop("pattern")
         records = materialize(labelled if keep_text else labelled.drop("raw_text"))
         counts = labeling.class_counts(records)
 
-        self.records = records.where("label IS NOT NULL")
+        self.records = with_row_keys(records.where("label IS NOT NULL"), "content").drop("content")
         self.sizes = {row.collection_id: row for row in collect_small(counts)}
         self.counts = local_table(
             self.spark, (row.asDict() for row in self.sizes.values() if row.has_pattern), counts.schema.toDDL()
