@@ -34,6 +34,7 @@ CATALOG = [
     ("7", "only malformed", "binary", [None]),
     ("8", "", "binary", ["tiny"]),
     ("10", "no words", "binary", ["word"]),
+    ("11", "marked ids", "binary", ["marked"]),
 ]
 
 ODD_LINES = [
@@ -60,7 +61,7 @@ ODD_SCORES += ["1-1\t0.5", "1-2\t3.1e-05 ", "1-3\t1\t", "1-4\t1E0", "1-5\t1e999"
 STRAY_FILES = ["stray.tsv", "_hidden", "", "20240315-120000__x", "20240315-120000_1"]
 
 
-def _text(randomness: random.Random, topic: str, on_topic: bool, length: int = 4) -> str:
+def made_up_text(randomness: random.Random, topic: str, on_topic: bool, length: int = 4) -> str:
     words = randomness.choices(topic.split() if on_topic else CHATTER, k=length) + randomness.choices(CHATTER, k=2)
     return " ".join(randomness.choice([word, word, word.title(), f"#{word}", f"{word},"]) for word in words)
 
@@ -77,7 +78,7 @@ def tables() -> dict[str, list[tuple]]:
     for collection_id, topic in TOPICS.items():
         for number in range(600 if collection_id == "1" else 250 if collection_id == "007" else 60):
             record_id, on_topic = f"{collection_id}-{number}", randomness.random() < 0.7
-            text = _text(randomness, topic, on_topic, length=6)
+            text = made_up_text(randomness, topic, on_topic, length=6)
             deliver(collection_id, f"{record_id}\t{text}")
             for _ in range(randomness.choice([0, 1, 1, 2, 3])):
                 mark = int(on_topic) if randomness.random() < 0.85 else randomness.choice([0, 1, 2, -1, None])
@@ -95,7 +96,7 @@ def tables() -> dict[str, list[tuple]]:
     for _ in range(330):
         deliver("1", "1-0\tRT @spam: win free tickets today river")
     for _ in range(30):
-        deliver(randomness.choice(["1", "007"]), f"1-1\t{_text(randomness, TOPICS['1'], True)}")
+        deliver(randomness.choice(["1", "007"]), f"1-1\t{made_up_text(randomness, TOPICS['1'], True)}")
     for raw_line in ODD_LINES:
         deliver("1", raw_line)
     for number in range(9):
@@ -104,6 +105,11 @@ def tables() -> dict[str, list[tuple]]:
         deliver("8", f"8-{number}\t{'tiny' if number < 4 else 'other'}")
         deliver("10", f"10-{number}\t:-)")
 
+    # These lines come first in their files, where a reader would take their first character for a byte order mark.
+    deliver("11", "\N{ZERO WIDTH NO-BREAK SPACE}1-1\tmarked")
+    deliver("11", "\N{ZERO WIDTH NO-BREAK SPACE}1-1\tmarked")
+    score_lines.append(("20240316-120000_11_marked", "\N{ZERO WIDTH NO-BREAK SPACE}1-1\t0.125"))
+
     score_lines += [("20240315-120000_1_x", raw_line) for raw_line in ODD_SCORES * 2]
     score_lines += [("20240315-120000_007_50%+[a]*:\N{SHOOTING STAR}", "1-1\t0.9"), ("20240301-000000_6_", "6-1\t0.3")]
     score_lines += [(name, "1-8\t0.99") for name in STRAY_FILES]
@@ -148,6 +154,7 @@ def tables() -> dict[str, list[tuple]]:
             (6, "3", START, 0.0, []),
             (7, "5", START, -2.0, river),
             (8, "9", START, 5.0, river),
+            (9, "11", START, -3.0, []),
         ],
     }
 

@@ -86,11 +86,16 @@ def test_rejected_score_lines_are_counted_and_unfinished_outputs_are_not_read(sp
     (folder / "backup.tsv").write_text("1-1\t0.7\n")
     saved = publishing.load_scores(spark, str(folder), Run(str(tmp_path)))
     assert tuples(saved) == [("1", "20240101-000000", "1-1", 3.1e-05)]
-    [audit] = (tmp_path / "audits").glob("*.json")
-    counts = [tuple(json.loads(line).values()) for line in audit.read_text().splitlines()]
+    [audit] = (tmp_path / "audits").iterdir()
+    counts = sorted(tuple(json.loads(line).values()) for line in output_lines(audit))
     assert counts == [("20240101-000000_1_100% #flood ", True, 3, 2), ("backup.tsv", False, 1, 1)]
 
 
+def test_score_files_are_parsed_only_once(spark, tmp_path):
+    (tmp_path / "20240101-000000_1_flood").write_text("1-1\t0.5\n")
+    assert not publishing.load_scores(spark, str(tmp_path), Run(str(tmp_path / "out"))).inputFiles()
+
+
 def test_output_names_are_safe(spark, tmp_path):
     run = Run(str(tmp_path), NOON)
     assert Outputs(run, "patterns", table(spark, schemas.CATALOG, CATALOG), ".txt").names == {
@@ -148,7 +153,7 @@ def test_a_second_export_replaces_the_first(spark, tmp_path):
     publishing.export_relevant(records, table(spark, current, [("2", "b", "1", 0.9, 1)]), str(tmp_path))
     second = publishing.export_relevant(records, table(spark, current, [("007", "a", "2", 0.8, 1)]), str(tmp_path))
     assert tuples(second) == [("007", "a", "x", "2", 0.8)]
-    assert tuples(Versions(spark, str(tmp_path), second.schema).latest().select(second.columns)) == tuples(second)
+    assert tuples(publishing.read_export(spark, str(tmp_path))) == tuples(second)
 
 
 @pytest.fixture
@@ -169,11 +174,13 @@ def test_store_ends_up_the_same_in_any_order_of_updates(spark, tmp_path, documen
     ]
 
 
-def test_small_upserts_do_not_rewrite_a_large_store(spark, tmp_path):
+def test_small_upserts_copy_a_large_store_once_and_do_not_rewrite_it(spark, tmp_path):
     store = DocumentStore(str(tmp_path), spark.range(20_000).selectExpr("string(id) AS record_id", "0D AS relevance"))
-    store.upsert(table(spark, UPDATES, [("7", "run", 0.9)]))
-    assert tuples(store.read().agg(F.count("*"), F.sum("relevance"))) == [(20_000, 0.9)]
-    assert not (tmp_path / "snapshots").exists()
+    for record_id in "78":
+        store.upsert(table(spark, UPDATES, [(record_id, "run", 0.25)]))
+    reopened = DocumentStore.open(spark, str(tmp_path)).read()
+    assert tuples(reopened.agg(F.count("*"), F.sum("relevance"))) == [(20_000, 0.5)]
+    assert len(list((tmp_path / "snapshots").iterdir())) == 1
 
 
 def test_a_failed_load_leaves_the_store_readable(spark, tmp_path, documents):

@@ -18,7 +18,7 @@ _WELL_NAMED = r"file_name RLIKE r'\A\d{8}-\d{6}_[^_]+_'"
 _NUMBER = r"\A\d+(\.\d+)?([eE][-+]?\d+)?\z"
 
 
-def _validated(lines: DataFrame) -> DataFrame:
+def validated(lines: DataFrame) -> DataFrame:
     """Replace `raw_line` by `record_id` and `probability`, which is null unless the line is a proper score."""
     is_score = f"{_WELL_NAMED} AND size(fields) = 2 AND get(fields, 1) RLIKE r'{_NUMBER}'"
     number = F.expr(f"if({is_score}, try_cast(get(fields, 1) AS DOUBLE), NULL)")
@@ -29,25 +29,25 @@ def _validated(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_run(files: DataFrame) -> DataFrame:
+    """Add the `collection_id` and `run` that a usable `file_name` gives."""
+    return files.selectExpr("*", "split_part(file_name, '_', 2) AS collection_id", "left(file_name, 15) AS run")
+
+
+def accepted(validated_lines: DataFrame) -> DataFrame:
+    """`collection_id`, `run`, `record_id` and `probability` of the proper scores among `validated` lines."""
+    return with_run(validated_lines.where("probability IS NOT NULL")).select(*_BY_RUN, "record_id", "probability")
+
+
 def parse_scores(lines: DataFrame) -> DataFrame:
     """The proper scores among lines of `file_name` and `raw_line`. Headers, torn lines and stray files are dropped."""
-    return (
-        _validated(lines)
-        .where("probability IS NOT NULL")
-        .selectExpr(
-            "substring_index(substring_index(file_name, '_', 2), '_', -1) AS collection_id",
-            "substring_index(file_name, '_', 1) AS run",
-            "record_id",
-            "probability",
-        )
-    )
+    return accepted(validated(lines))
 
 
-def audit_score_files(lines: DataFrame) -> DataFrame:
-    """For each file: whether its name is usable, its lines, and how many of them `parse_scores` rejects."""
+def audit_score_files(validated_lines: DataFrame) -> DataFrame:
+    """For each file: whether its name is usable, its `validated` lines, and how many of them are not `accepted`."""
     return (
-        _validated(lines)
-        .groupBy("file_name")
+        validated_lines.groupBy("file_name")
         .agg(F.expr("count(*) AS n_lines"), F.expr("count_if(probability IS NULL) AS n_rejected"))
         .selectExpr("file_name", f"{_WELL_NAMED} AS well_named", "n_lines", "n_rejected")
     )

@@ -16,18 +16,19 @@ from topicsieve.plans.corpus import Corpus, TrainingData
 from topicsieve.plans.prediction import classify, skipped
 from topicsieve.plans.reports import file_report
 from topicsieve.plans.rescoring import score_texts
-from topicsieve.runtime.files import Files
-from topicsieve.runtime.sizing import collect_small
+from topicsieve.runtime.scratch import materialize
 from topicsieve.sources.folders import clustered
 from topicsieve.sources.outputs import Outputs, Run
 from topicsieve.sources.score_files import read_score_files
 from topicsieve.sources.store import DocumentStore
-from topicsieve.sources.versions import write_version
+from topicsieve.sources.versions import Versions, write_version
 
 log = logging.getLogger(__name__)
 
 DOCUMENTS_FOLDER = "documents"
 
+_EXPORT = "collection_id string, record_id string, raw_text string, run string, probability double"
+
 
 def open_store(run: Run, initial: DataFrame) -> DocumentStore:
     """The copy of the document table in a run's output folder, which all runs with that folder share."""
@@ -36,19 +37,17 @@ def open_store(run: Run, initial: DataFrame) -> DocumentStore:
 
 def load_scores(spark: SparkSession, folder: str, run: Run) -> DataFrame:
     """The valid scores in a folder of score files. What is rejected is counted per file, in an audit of the run."""
-    lines = read_score_files(spark, folder)
-    audit = collect_small(scores.audit_score_files(lines))
-    path = f"{run.folder}/audits/{run.stamp}-{uuid.uuid4().hex}.json"
-    Files(spark).write_json_lines(path, [file.asDict() for file in sorted(audit)])
-    n_lines, n_files = sum(file.n_rejected for file in audit), sum(not file.well_named for file in audit)
-    log.info("rejected %d lines and %d whole files in %s; see %s", n_lines, n_files, folder, path)
-    return scores.parse_scores(lines)
+    lines = materialize(scores.validated(read_score_files(spark, folder)))
+    audit = f"{run.folder}/audits/{run.stamp}-{uuid.uuid4().hex}"
+    scores.audit_score_files(lines).write.json(audit)
+    log.info("the lines and files that were rejected in %s are counted in %s", folder, audit)
+    return scores.accepted(lines)
 
 
 def write_histograms(spark: SparkSession, folder: str, run: Run) -> DataFrame:
     """Write the histograms of all score files in a folder as one table, and return it as read back."""
-    bins = scores.probability_histogram(scores.parse_scores(read_score_files(spark, folder)))
-    return write_version(bins, f"{run.folder}/histograms")
+    probabilities = materialize(scores.parse_scores(read_score_files(spark, folder)).drop("record_id"))
+    return write_version(scores.probability_histogram(probabilities), f"{run.folder}/histograms")
 
 
 def import_scores(store: DocumentStore, saved_scores: DataFrame) -> DataFrame:
@@ -85,3 +84,8 @@ def export_relevant(records: DataFrame, current: DataFrame, folder: str) -> Data
     relevant = scores.with_current_scores(records, current.where("prediction = 1"))
     rows = relevant.select("collection_id", "record_id", "raw_text", "run", "probability")
     return write_version(clustered(rows, "collection_id"), folder, partition_by=["collection_id"])
+
+
+def read_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The current export in a folder of `export_relevant`."""
+    return Versions(spark, folder, _EXPORT).latest().selectExpr("collection_id", "* EXCEPT (collection_id)")

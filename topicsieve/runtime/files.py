@@ -46,6 +46,14 @@ class Files:
             return []
         return sorted(Entry(status.getPath().getName(), status.isDirectory()) for status in system.listStatus(location))
 
+    def names(self, folder: str) -> list[str]:
+        return [entry.name for entry in self.entries(folder)]
+
+    def depth(self, path: str) -> int:
+        """The number of names in the absolute form of a path."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).depth()
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. Never replaces anything."""
         system, location = self._locate(target)
@@ -59,6 +67,17 @@ class Files:
         system, location = self._locate(folder)
         system.mkdirs(location)
 
+    def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
+        system, location = self._locate(path)
+        if not system.exists(location):
+            raise FileNotFoundError(path)
+        stream = system.open(location)
+        try:
+            return stream.readAllBytes().decode("utf-8")
+        finally:
+            stream.close()
+
     def write_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file, which appears whole or not at all. Never replaces anything."""
         if self.exists(path):

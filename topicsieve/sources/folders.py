@@ -14,7 +14,7 @@ from topicsieve.runtime.files import Entry, Files
 from topicsieve.runtime.sizing import MIB, stored_bytes
 
 _BYTES_PER_SALT = 8 * MIB
-_MOST_SALTS = 64
+_SALTS_PER_CORE = 8
 _PARALLEL_MOVES = 8
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
@@ -25,7 +25,8 @@ def clustered(rows: DataFrame, key: str) -> DataFrame:
     Unless the table is small, keys are salted, so that a large one is written by many tasks, copies of one row
     included. Spark splits whatever is still too large for a task.
     """
-    n_salts = min(_MOST_SALTS, max(1, math.ceil(stored_bytes(rows) / _BYTES_PER_SALT)))
+    most_salts = _SALTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    n_salts = min(most_salts, max(1, math.ceil(stored_bytes(rows) / _BYTES_PER_SALT)))
     salt = F.expr(f"pmod(bigint(hash(*)) + spark_partition_id(), {n_salts})")
     return rows.withColumn("salt", salt).hint("rebalance", key, "salt").drop("salt")
 
@@ -37,12 +38,14 @@ def write_folders(
     folder_name: Callable[[str], str],
     file_format: str,
     expected: Collection[str] = (),
+    append: bool = False,
     **options: object,
 ) -> None:
     """Write the rows of each value of `key` to a new folder `folder_name(value)` below `parent`.
 
     The job writes to a staging folder through Spark's commit protocol, so a retried task never repeats rows. Each
     folder is then moved into place and marked complete last. An `expected` value without rows gets an empty folder.
+    With `append`, a folder that exists already gets the new files beside its own.
     """
     files = Files(rows.sparkSession)
     with files.staging_folder(parent) as staging:
@@ -52,6 +55,10 @@ def write_folders(
 
         def publish(value: str) -> None:
             target = f"{parent}/{folder_name(value)}"
+            if value in staged and append and files.exists(target):
+                for name in files.names(f"{staging}/{staged[value]}"):
+                    files.move(f"{staging}/{staged[value]}/{name}", f"{target}/{name}")
+                return
             if value in staged:
                 files.move(f"{staging}/{staged[value]}", target)
             files.mark_complete(target)
@@ -74,16 +81,44 @@ def read_entries(reader: DataFrameReader, parent: str, entries: Iterable[Entry])
     """
     paths_by_depth: dict[int, list[str]] = {}
     for name, is_folder in entries:
-        literal_name = _GLOB_CHARACTER.sub(r"\\\g<0>", name)
-        paths_by_depth.setdefault(2 if is_folder else 1, []).append(f"{parent}/{literal_name}")
+        paths_by_depth.setdefault(2 if is_folder else 1, []).append(f"{parent}/{_literal(name)}")
 
     def scan(depth: int, paths: list[str]) -> DataFrame:
         segment = f"substring_index(substring_index(_metadata.file_path, '/', -{depth}), '/', 1)"
-        return reader.load(paths).selectExpr("*", f"url_decode(replace({segment}, '+', '%2B')) AS entry_name")
+        return reader.load(paths).selectExpr("*", _entry_name(segment))
 
     return reduce(DataFrame.union, [scan(depth, paths) for depth, paths in (paths_by_depth or {1: []}).items()])
 
 
+def watch_entries(spark: SparkSession, parent: str, **options: object) -> DataFrame:
+    """A stream of `raw_line` and `entry_name` for the text files that arrive in a folder or in its subfolders.
+
+    A file is read once, so it must appear whole: write it elsewhere, or under a name that starts with `_` or `.`, and
+    then move it. Options like `maxBytesPerTrigger` size the batches.
+    """
+    # Spark would otherwise pass over a file that was last changed a week before the newest one.
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d", **options}
+    lines = spark.readStream.format("text").schema("raw_line string").options(**options).load(_literal(parent))
+    path = "regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?/', '')"
+    return lines.selectExpr("raw_line", _entry_name(f"split_part({path}, '/', {Files(spark).depth(parent) + 1})"))
+
+
+def as_line(text: str) -> str:
+    """SQL that makes a text safe to write as a line whose outer white space is stripped when it is parsed.
+
+    A reader takes U+FEFF at the start of a file for a byte order mark and drops it, unless a blank comes first.
+    """
+    return rf"if(startswith({text}, '\uFEFF'), concat(' ', {text}), {text})"
+
+
 def line_reader(spark: SparkSession) -> DataFrameReader:
     """A reader of UTF-8 text with one `raw_line` per row."""
     return spark.read.format("text").schema("raw_line string")
+
+
+def _literal(path: str) -> str:
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
+
+
+def _entry_name(segment: str) -> str:
+    return f"url_decode(replace({segment}, '+', '%2B')) AS entry_name"

@@ -5,7 +5,15 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from topicsieve.runtime.files import Files
-from topicsieve.sources.folders import clustered, finished_entries, line_reader, read_entries, write_folders
+from topicsieve.sources.folders import (
+    as_line,
+    clustered,
+    finished_entries,
+    line_reader,
+    read_entries,
+    watch_entries,
+    write_folders,
+)
 
 _HIDING_PREFIX = re.compile(r"^[_.]")
 
@@ -18,14 +26,22 @@ def read_score_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     if not Files(spark).exists(folder):
         raise FileNotFoundError(folder)
-    lines = read_entries(line_reader(spark), folder, finished_entries(spark, folder))
-    return lines.selectExpr("coalesce(try_url_decode(entry_name), entry_name) AS file_name", "raw_line")
+    return _by_file(read_entries(line_reader(spark), folder, finished_entries(spark, folder)))
+
+
+def watch_score_files(spark: SparkSession, folder: str, **options: object) -> DataFrame:
+    """The same as a stream of the files that arrive. See `watch_entries`."""
+    return _by_file(watch_entries(spark, folder, **options))
 
 
 def write_score_files(lines: DataFrame, folder: str) -> None:
     """Lay a table of `file_name` and `raw_line` out as score files, URL-encoding the names to suit any file system."""
-    rows = clustered(lines.selectExpr("url_encode(file_name) AS file_name", "raw_line"), "file_name")
-    write_folders(rows, folder, "file_name", _visible, "text")
+    rows = lines.selectExpr("url_encode(file_name) AS file_name", f"{as_line('raw_line')} AS raw_line")
+    write_folders(clustered(rows, "file_name"), folder, "file_name", _visible, "text")
+
+
+def _by_file(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr("coalesce(try_url_decode(entry_name), entry_name) AS file_name", "raw_line")
 
 
 def _visible(encoded_name: str) -> str:

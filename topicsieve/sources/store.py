@@ -1,10 +1,14 @@
 """A written copy of the shared document table, whose `relevance` column is updated by row key."""
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from topicsieve.operators.documents import upsert_relevance
 from topicsieve.operators.scores import newest_scores
+from topicsieve.runtime.files import Files
 from topicsieve.runtime.sizing import stored_bytes
 from topicsieve.sources.versions import Versions
 
@@ -16,16 +20,29 @@ _LARGEST_BACKLOG = 0.25
 class DocumentStore:
     """Snapshots of the table in a folder, plus a log of the updates since the newest.
 
-    Until the first snapshot exists, the store is the `initial` table, which is never changed. A failed write leaves
-    the store as it was. Besides its own columns, each document has the `run` that its relevance came from.
+    The first change copies the `initial` table, which is not read again after that. A failed write leaves the store as
+    it was. Besides its own columns, each document has the `run` that its relevance came from.
     """
 
     def __init__(self, folder: str, initial: DataFrame):
         spark = initial.sparkSession
+        self._files = Files(spark)
+        self._schema_path = _schema_path(folder)
         self._initial = initial.withColumn("run", F.lit(None).cast("string"))
         self._snapshots = Versions(spark, f"{folder}/snapshots", self._initial.schema)
         self._log = Versions(spark, f"{folder}/updates", _UPDATES)
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "DocumentStore":
+        """A store that has been written, from its folder alone."""
+        schema = StructType.fromJson(json.loads(Files(spark).read_text(_schema_path(folder))))
+        return cls(folder, spark.read.schema(schema).parquet())
+
+    def create(self) -> None:
+        """Copy the initial table, unless the store has a snapshot already."""
+        if not self._files.exists(self._schema_path):
+            self._write_snapshot(self.read())
+
     def read(self) -> DataFrame:
         """The documents with every update so far."""
         snapshot, backlog = self._snapshot(), self._backlog()
@@ -39,23 +56,33 @@ class DocumentStore:
 
         Returns the snapshot as read back, with each row's `outcome` and any further columns of the updates.
         """
-        return self._snapshots.write(upsert_relevance(self.read(), updates), self._next_number())
+        return self._write_snapshot(upsert_relevance(self.read(), updates))
 
     def upsert(self, updates: DataFrame) -> None:
         """Apply a small set of updates. Readers see it at once, and its cost does not depend on the table's size.
 
         Only when enough updates have gathered is the table rewritten.
         """
+        self.create()
         self._log.write(updates.select("record_id", "run", "probability"), self._next_number())
         if stored_bytes(self._log.read(self._backlog())) > _LARGEST_BACKLOG * stored_bytes(self._snapshot()):
-            self._snapshots.write(self.read(), self._next_number())
+            self._write_snapshot(self.read())
+
+    def _write_snapshot(self, rows: DataFrame) -> DataFrame:
+        written = self._snapshots.write(rows, self._next_number())
+        if not self._files.exists(self._schema_path):
+            self._files.write_text(self._schema_path, self._initial.schema.json())
+        return written
 
     def _snapshot(self) -> DataFrame:
-        return self._snapshots.latest() if self._snapshots.numbers() else self._initial
+        return self._snapshots.latest() if self._snapshots.newest() >= 0 else self._initial
 
     def _backlog(self) -> list[int]:
-        newest_snapshot = max(self._snapshots.numbers(), default=-1)
-        return [number for number in self._log.numbers() if number > newest_snapshot]
+        return self._log.numbers(after=self._snapshots.newest())
 
     def _next_number(self) -> int:
-        return max(self._snapshots.numbers() + self._log.numbers(), default=-1) + 1
+        return max(self._snapshots.newest(), self._log.newest()) + 1
+
+
+def _schema_path(folder: str) -> str:
+    return f"{folder}/schema.json"

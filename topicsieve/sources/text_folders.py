@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from topicsieve.runtime.files import Files
-from topicsieve.sources.folders import clustered, line_reader, read_entries, write_folders
+from topicsieve.sources.folders import as_line, clustered, line_reader, read_entries, watch_entries, write_folders
 
 FOLDER_PREFIX = "z_"
 
@@ -22,11 +22,19 @@ def read_text_folders(spark: SparkSession, data_dir: str, only: Collection[str]
     if only is not None:
         wanted = {FOLDER_PREFIX + collection_id for collection_id in only}
         entries = [entry for entry in entries if entry.name in wanted]
-    lines = read_entries(line_reader(spark), data_dir, entries)
-    return lines.selectExpr(f"substring(entry_name, {len(FOLDER_PREFIX) + 1}) AS collection_id", "raw_line")
+    return _by_collection(read_entries(line_reader(spark), data_dir, entries))
+
+
+def watch_text_folders(spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
+    """The same as a stream of the files that arrive, also in folders that appear later. See `watch_entries`."""
+    return _by_collection(watch_entries(spark, data_dir, **options).where(f"startswith(entry_name, '{FOLDER_PREFIX}')"))
 
 
 def write_text_folders(lines: DataFrame, data_dir: str) -> None:
-    """Lay a table of `collection_id` and `raw_line` out as text folders."""
-    rows = clustered(lines.select("collection_id", "raw_line"), "collection_id")
-    write_folders(rows, data_dir, "collection_id", lambda collection_id: FOLDER_PREFIX + collection_id, "text")
+    """Lay a table of `collection_id` and `raw_line` out as text folders, or as more files in those that exist."""
+    rows = clustered(lines.selectExpr("collection_id", f"{as_line('raw_line')} AS raw_line"), "collection_id")
+    write_folders(rows, data_dir, "collection_id", lambda id_: FOLDER_PREFIX + id_, "text", append=True)
+
+
+def _by_collection(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr(f"substring(entry_name, {len(FOLDER_PREFIX) + 1}) AS collection_id", "raw_line")

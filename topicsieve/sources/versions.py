@@ -1,8 +1,9 @@
 """A table that is replaced by writing its next version, so readers never see a half-written one."""
 
+import math
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,37 +26,42 @@ class Versions:
         self._root = root
         self._schema = schema
 
-    def _folders(self) -> dict[int, str]:
-        matches = (_VERSION_FOLDER.fullmatch(entry.name) for entry in self._files.entries(self._root))
-        attempts = ((int(match[1]), f"{self._root}/{match[0]}") for match in matches if match)
-        return {number: folder for number, folder in attempts if self._files.is_complete(folder)}
+    def _committed(self, is_wanted: Callable[[int], bool]) -> Iterator[tuple[int, str]]:
+        """The wanted versions with their folders, newest first. Only those that are asked for are looked into."""
+        for match in map(_VERSION_FOLDER.fullmatch, reversed(self._files.names(self._root))):
+            if match and is_wanted(int(match[1])) and self._files.is_complete(folder := f"{self._root}/{match[0]}"):
+                yield int(match[1]), folder
 
-    def numbers(self) -> list[int]:
+    def numbers(self, after: int = -1) -> list[int]:
         """The committed versions, oldest first."""
-        return sorted(self._folders())
+        return sorted(dict(self._committed(lambda number: number > after)))
+
+    def newest(self, before: float = math.inf) -> int:
+        """The number of the newest version, or of the newest below `before`; -1 if there is none."""
+        return next((number for number, _ in self._committed(lambda number: number < before)), -1)
 
     def read(self, numbers: Iterable[int]) -> DataFrame:
         """The rows of some committed versions together."""
-        folders = self._folders()
-        return self._spark.read.schema(self._schema).parquet(*(folders[number] for number in numbers))
+        wanted = set(numbers)
+        folders = dict(self._committed(wanted.__contains__))
+        return self._spark.read.schema(self._schema).parquet(*(folders[number] for number in sorted(wanted)))
 
-    def latest(self, before: int | None = None) -> DataFrame:
-        """The newest version, or the newest with a number below `before`. Empty if there is none."""
-        return self.read([number for number in self.numbers() if before is None or number < before][-1:])
+    def latest(self, before: float = math.inf) -> DataFrame:
+        """The rows of the `newest` version. Empty if there is none."""
+        return self.read({self.newest(before)} - {-1})
 
     def write(self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Commit rows as the given version, by default the next, and return them as read back.
 
         A version that exists already is kept, which makes it safe to repeat a numbered write.
         """
-        folders = self._folders()
         if number is None:
-            number = max(folders, default=-1) + 1
-        if number not in folders:
-            folders[number] = f"{self._root}/v{number:08d}-{uuid.uuid4().hex}"
+            number = self.newest() + 1
+        if (folder := dict(self._committed(number.__eq__)).get(number)) is None:
+            folder = f"{self._root}/v{number:08d}-{uuid.uuid4().hex}"
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(folders[number], partitionBy=list(partition_by))
-        return self._spark.read.schema(rows.schema).parquet(folders[number]).select(rows.columns)
+            writer.parquet(folder, partitionBy=list(partition_by))
+        return self._spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
 
 
 def write_version(rows: DataFrame, root: str, partition_by: Sequence[str] = ()) -> DataFrame:
