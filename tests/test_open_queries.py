@@ -189,6 +189,52 @@ def test_predict_mode(rows, tweets):
     assert_word_order_is_ignored(rows, tweets)
 
 
+@of(runs.classify_then_rescore)
+def test_saved_models_reproduce_their_run_and_score_the_new_records(rows, data_dir, tweets):
+    is_old = "epoch_us(delivered_at) <= (SELECT max(epoch_us(delivered_at)) - 168 * 3600e6 FROM tweet_lines)"
+    old = Labelled(select(data_dir, f"SELECT collection_id, record_id, label, words FROM labelled WHERE {is_old}"))
+    grown = Labelled((id_, *record) for id_ in old.with_at_least(5) for record in tweets.by_collection[id_])
+    by_mode = grouped(rows, "run_mode")
+    assert_classified(by_mode["predict"], old, 0.9)
+    assert_classified(by_mode["score"], grown, 0.9)
+    assert Counter(row[1:] for row in by_mode["predict"]) < Counter(row[1:] for row in by_mode["score"])
+
+
+@of(runs.evaluate_method)
+def test_the_classifier_is_at_least_as_good_as_its_pattern(rows, data_dir, tweets):
+    judged = Counter(select(data_dir, "SELECT collection_id, verdict, label FROM labelled NATURAL JOIN verdicts"))
+    assert {row.collection_id for row in rows} == tweets.with_at_least(5)
+    compared = []
+    for row in rows:
+        tp, fn, fp, tn = (judged[row.collection_id, verdict, label] for verdict in (1, 0) for label in (1, 0))
+        assert row[1:5] == (tp + fn, fp + tn, tp, fp) and row.model_tp <= tp + fn and row.model_fp <= fp + tn
+        if min(tp + fn, fp + tn) == 0:
+            assert row.pattern_auc is None and row.model_auc is None
+            continue
+        assert row.pattern_auc == pytest.approx((1 + tp / (tp + fn) - fp / (fp + tn)) / 2)
+        if min(tp + fn, fp + tn, *tweets.sizes(row.collection_id)) >= 100 and row.pattern_auc >= 0.6:
+            compared.append(row.model_auc >= row.pattern_auc)
+    assert all(compared)
+
+
+@of(scores.calibrate_scores)
+def test_calibrated_scores_follow_the_isotonic_fit(rows, data_dir):
+    scored = "SELECT collection_id, record_id, probability, verdict FROM current_scores NATURAL LEFT JOIN verdicts"
+    expected = []
+    for own in grouped(select(data_dir, scored), 0).values():
+        levels = sorted(grouped((row for row in own if row[3] is not None), 2).items())
+        n = np.cumsum([0, *(len(pairs) for _, pairs in levels)])
+        hits = np.cumsum([0, *(sum(pair[3] for pair in pairs) for _, pairs in levels)])
+        # The fit at a level is the greatest over all starts before it of the least mean over all ends after it.
+        fitted = [
+            ((hits[at + 1 :] - hits[: at + 1, None]) / (n[at + 1 :] - n[: at + 1, None])).min(axis=1).max()
+            for at in range(len(levels))
+        ]
+        known = [level for level, _ in levels]
+        expected += [(*row[:3], float(np.interp(row[2], known, fitted)) if levels else None) for row in own]
+    assert_same_rows(rows, expected)
+
+
 @of(runs.classify_webpages)
 def test_webpages_are_classified_by_their_whole_text(rows, data_dir):
     pages = labelled_texts(data_dir, "webpages", "coalesce(page_text, '')")

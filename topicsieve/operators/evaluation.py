@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from topicsieve.operators.joins import join_by_key
 from topicsieve.operators.ordering import running_totals
+from topicsieve.runtime.scratch import materialize
 from topicsieve.runtime.sizing import broadcast_if_small, lookup_table
 
 # A mark of 1 votes for relevance and a mark of 0 against it. Any other value is no vote.
@@ -142,6 +143,35 @@ def area_under_roc(scored: DataFrame, keys: Sequence[str], score: str, truth: st
     )
 
 
+def pattern_against_model(scored: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """For each scored collection, the hits, false alarms and ROC area of `label` and of the model, by the verdicts."""
+    judged = materialize(with_verdicts(scored, verdicts, how="inner").drop("record_id"))
+    finds = {
+        f"{finder}_{cell}": F.expr(f"count_if({column} = 1 AND verdict = {verdict})")
+        for finder, column in (("pattern", "label"), ("model", "prediction"))
+        for cell, verdict in (("tp", 1), ("fp", 0))
+    }
+    counts = judged.groupBy("collection_id").agg(*(count.alias(name) for name, count in finds.items()))
+    figures = counts.join(area_under_roc(judged, ["collection_id"], "probability", "verdict"), "collection_id")
+    return (
+        scored.select("collection_id")
+        .distinct()
+        .join(figures, "collection_id", "left")
+        .fillna(0, ["n_positives", "n_negatives", *finds])
+        .selectExpr(
+            "collection_id",
+            "n_positives AS n_relevant",
+            "n_negatives AS n_irrelevant",
+            "pattern_tp",
+            "pattern_fp",
+            "(1 + try_divide(pattern_tp, n_positives) - try_divide(pattern_fp, n_negatives)) / 2 AS pattern_auc",
+            "model_tp",
+            "model_fp",
+            "auc AS model_auc",
+        )
+    )
+
+
 def approx_area_under_roc(
     scored: DataFrame, keys: Sequence[str], score: str, truth: str, n_points: int = 1000
 ) -> DataFrame:

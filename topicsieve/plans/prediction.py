@@ -15,6 +15,8 @@ from topicsieve.plans.corpus import Corpus, TrainingData
 from topicsieve.plans.reports import DONE, Facts, Result, account, file_report, labelling_status
 from topicsieve.runtime.scratch import materialize
 from topicsieve.runtime.sizing import collect_small, local_table
+from topicsieve.sources.folders import as_line
+from topicsieve.sources.models import save_models
 from topicsieve.sources.outputs import Outputs, Run
 
 SCORES_FOLDER = "predictions"
@@ -26,13 +28,16 @@ _SCORED = "collection_id string, record_id string, n_words bigint, label int, pr
 
 def write_scores(outputs: Outputs, scored: DataFrame, ids: Collection[str]) -> None:
     """Write the headerless lines `<record id><TAB><probability>` of some collections."""
-    outputs.write(scored, ids, "text", [r"concat(record_id, '\t', probability)"])
+    outputs.write(scored, ids, "text", [rf"concat({as_line('record_id')}, '\t', probability)"])
 
 
-def classify(data: TrainingData, ids: Sequence[str], grid: Sequence[Setting] = DEFAULT_GRID) -> tuple[DataFrame, Facts]:
+def classify(
+    data: TrainingData, ids: Sequence[str], grid: Sequence[Setting] = DEFAULT_GRID, run: Run | None = None
+) -> tuple[DataFrame, Facts]:
     """Tune and refit a model for each of some trainable collections, and score all of their records.
 
-    Returns the scored records, and for each collection its chosen setting and training error.
+    Returns the scored records, and for each collection its chosen setting and training error. With a `run`, the
+    models are saved under its name.
     """
     views = sorted({setting.tokens for setting in grid})
     if len(views) != 1:
@@ -40,7 +45,10 @@ def classify(data: TrainingData, ids: Sequence[str], grid: Sequence[Setting] = D
     with data.trainer(ids, views) as trainer:
         winners = tuning.choose_models(trainer, ids, grid)
 
-    scorer = Scorer(model_table(data.spark, [trial.model for trial in winners]))
+    models = model_table(data.spark, [trial.model for trial in winners], run and run.time)
+    if run:
+        save_models(models, data.corpus.catalog, run)
+    scorer = Scorer(models)
     scored = materialize(
         scorer.score(data.viewed(data.marked(ids), views), *views)
         .withColumn("n_words", F.expr("bigint(size(words))"))
@@ -78,6 +86,7 @@ class Prediction:
         finished = self.outputs.finished()
         self._data = TrainingData(corpus.only(self.outputs.names.keys() - finished) if finished else corpus)
         self._grid = grid
+        self._run = run
         self._facts = {collection_id: {"status": DONE, "resumed": True} for collection_id in finished}
         self._facts |= skipped(self._data)
         self._scored: list[DataFrame] = []
@@ -88,9 +97,9 @@ class Prediction:
         return [collection_id for collection_id in self._data.trainable if collection_id not in self._facts]
 
     def complete(self, ids: Sequence[str]) -> None:
-        """Train, score and write some of the pending collections."""
+        """Train some of the pending collections, save their models, and write their scores."""
         for group in batched(ids, COLLECTIONS_PER_GROUP):
-            scored, facts = classify(self._data, group, self._grid)
+            scored, facts = classify(self._data, group, self._grid, self._run)
             write_scores(self.outputs, scored, group)
             self._scored.append(scored)
             self._facts |= facts

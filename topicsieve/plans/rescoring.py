@@ -11,7 +11,7 @@ from topicsieve.plans.corpus import Corpus, TrainingData
 from topicsieve.plans.prediction import SCORES_FOLDER, write_scores
 from topicsieve.plans.reports import DONE, NO_MODEL, Result, file_report
 from topicsieve.runtime.scratch import materialize
-from topicsieve.runtime.sizing import lookup_table
+from topicsieve.runtime.sizing import collect_small, lookup_table
 from topicsieve.sources.catalog import collection_ids
 from topicsieve.sources.models import load_models, save_models
 from topicsieve.sources.outputs import Outputs, Run
@@ -26,11 +26,31 @@ def score_texts(records: DataFrame, scorer: Scorer) -> DataFrame:
 
 def run_scoring(records: DataFrame, catalog: DataFrame, models: DataFrame, run: Run) -> Result:
     """Score records with their collection's newest model, and write a score file for each collection that has one."""
-    outputs = Outputs(run, SCORES_FOLDER, catalog)
     scorer = Scorer(newest_models(models))
-    scored = materialize(
-        score_texts(records, scorer).select("collection_id", "record_id", "model_id", "probability", "prediction")
-    )
+    scored = score_texts(records, scorer).select("collection_id", "record_id", "model_id", "probability", "prediction")
+    return _write_run(scored, scorer, Outputs(run, SCORES_FOLDER, catalog))
+
+
+def rescore(corpus: Corpus, models_folder: str, run: Run) -> Result:
+    """Score a corpus with the newest models that runs have saved below a folder, and write score files. Fits nothing.
+
+    Each model sees the view of the words that it learnt from. The result also has the `label` under today's pattern.
+    """
+    models = materialize(newest_models(load_models(corpus.catalog.sparkSession, models_folder)))
+    views = dict(collect_small(models.selectExpr("collection_id", "coalesce(tokens, 'words')")))
+    records, seen = corpus.labelled(keep_unlabelled=True).drop("pattern"), F.col("words")
+    for view in set(views.values()) - {"words"}:
+        owners = [collection_id for collection_id in views if views[collection_id] == view]
+        seen = F.when(F.col("collection_id").isin(owners), F.col(view)).otherwise(seen)
+
+    scorer = Scorer(models)
+    scored = scorer.score(corpus.with_views(records).withColumn("seen", seen), "seen")
+    scored = scored.select("collection_id", "record_id", "label", "probability", "prediction")
+    return _write_run(scored, scorer, Outputs(run, SCORES_FOLDER, corpus.catalog))
+
+
+def _write_run(scored: DataFrame, scorer: Scorer, outputs: Outputs) -> Result:
+    scored = materialize(scored)
     with_model = outputs.names.keys() & collection_ids(scorer.collections())
     write_scores(outputs, scored, with_model)
     facts = {id_: {"status": DONE if id_ in with_model else NO_MODEL} for id_ in outputs.names}

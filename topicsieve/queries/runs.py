@@ -1,15 +1,21 @@
 """Whole runs: from raw texts and patterns, through a tuned classifier per collection, to score files."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicsieve.learning.settings import PENALTY_GRID
+from topicsieve.operators import evaluation
 from topicsieve.plans import modes
+from topicsieve.plans.corpus import Corpus
 from topicsieve.plans.prediction import Prediction, run_prediction
+from topicsieve.plans.rescoring import rescore
 from topicsieve.queries.archive import Archive, new_run
+from topicsieve.runtime.scratch import scratch_folder
+from topicsieve.sources.outputs import Run
+from topicsieve.sources.text_folders import write_text_folders
 
 # A fixed run time gives the outputs of `run_modes` the same names whenever it is run.
 _RUN_TIME = datetime(2024, 5, 1, 12, tzinfo=UTC)
@@ -21,6 +27,28 @@ def classify_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.rows.drop("n_words")
 
 
+def classify_then_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train once, score later: predict as of a week ago, then score the grown folders with the models that it saved."""
+    archive, run, folders = Archive(spark, data_dir), new_run(spark), scratch_folder(spark)
+    lines, is_old, catalog_path = archive.table("tweet_lines"), archive.is_old(), archive.catalog_file()
+
+    def after_delivery(delivered: DataFrame) -> Corpus:
+        write_text_folders(delivered, folders)
+        return Corpus.from_files(spark, catalog_path, folders, archive.stop_words)
+
+    predicted = run_prediction(after_delivery(lines.where(is_old)), run).rows.drop("n_words")
+    later = Run(run.folder, max(datetime.now(UTC), run.time + timedelta(seconds=1)))
+    scored = rescore(after_delivery(lines.where(~is_old)), run.folder, later).rows
+    return predicted.selectExpr("'predict' AS run_mode", "*").union(scored.selectExpr("'score'", "*"))
+
+
+def evaluate_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the classifier that a pattern teaches finds relevant records better than the pattern, by the verdicts."""
+    archive = Archive(spark, data_dir)
+    scored = run_prediction(archive.tweets(), new_run(spark)).rows
+    return evaluation.pattern_against_model(scored, archive.verdicts())
+
+
 def classify_webpages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predict mode on the full texts of each collection's web pages, with models trained on pages alone."""
     return run_prediction(Archive(spark, data_dir).webpages(), new_run(spark)).rows

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicsieve.operators import evaluation, scores
+from topicsieve.operators import calibration, evaluation, scores
 from topicsieve.plans import publishing, training_sets
-from topicsieve.queries.archive import Archive, new_run
+from topicsieve.queries.archive import Archive, new_run, output_root
+from topicsieve.runtime.scratch import materialize
 
 
 def _judged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +61,14 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.threshold_sweep(_judged_scores(spark, data_dir))
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current score as the share of verdicts that bear it out, so that it means the same in every collection."""
+    archive = Archive(spark, data_dir)
+    current = materialize(archive.current_scores().select("collection_id", "record_id", "probability"))
+    judged = evaluation.with_verdicts(current, archive.verdicts(), how="inner")
+    return calibration.calibrated(current, calibration.isotonic_steps(judged))
+
+
 def pattern_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the classifier merely repeats the pattern, or finds relevant records beyond it."""
     archive = Archive(spark, data_dir)
@@ -73,6 +82,6 @@ def review_prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_relevant_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the records that are currently classed relevant, one folder per collection, for other teams."""
+    """Export the records that are classed relevant to `relevant`, one folder per collection, in place of the last."""
     archive = Archive(spark, data_dir)
-    return publishing.export_relevant(archive.records(), archive.current_scores(), f"{new_run(spark).folder}/relevant")
+    return publishing.export_relevant(archive.records(), archive.current_scores(), f"{output_root(spark)}/relevant")
