@@ -109,6 +109,16 @@ def test_predictions_go_on_to_histograms_and_into_the_store(spark, inputs, tmp_p
     assert len(stored) == 120 and stored["3-3"] == float(scores["3-3"])
 
 
+def test_saved_models_score_the_folders_again_without_any_fit(spark, corpus, inputs, tmp_path, monkeypatch):
+    prediction.run_prediction(corpus.only(["3"]), Run(str(tmp_path / "first"), NOON), [Setting(tokens="context")])
+    monkeypatch.delattr("topicsieve.learning.trainer.Trainer.fit")
+    start("score", inputs, tmp_path / "second", "--models", str(tmp_path / "first"))
+    first, second = (tmp_path / run / "predictions" for run in ("first", "second"))
+    lines = sorted(output_lines(first / "20240501-120000_3_offers"))
+    assert len(lines) == 60 and sorted(output_lines(second / "20240501-120000_3_offers")) == lines
+    assert [entry["status"] for entry in report_of(second).values()] == ["no_model", "no_model", "done"]
+
+
 def test_a_model_of_the_context_does_not_see_the_pattern(spark, tmp_path):
     texts = ["flood bridge closed", "cheap hotel offers"] * 10 + ["bridge closed", "flood"]
     records = table(spark, "collection_id string, record_id string, raw_text string", [("1", t, t) for t in texts])

@@ -1,18 +1,27 @@
 """Streaming jobs under failure. Their results on whole archives are compared with SQL elsewhere."""
 
+import random
 from pathlib import Path
 
 import pytest
 
 from tests.support import assert_same_rows, table, tuples
+from topicsieve import cli
+from topicsieve.operators import evaluation
+from topicsieve.operators.scores import current_scores
 from topicsieve.queries.archive import Archive
+from topicsieve.runtime.session import overridden
 from topicsieve.sources import schemas
+from topicsieve.sources.buckets import STATE_BUCKETS, BucketedTable
+from topicsieve.sources.text_folders import watch_text_folders
 from topicsieve.streaming import scores, tweets
+from topicsieve.streaming.folders import ScoreIntoStore, ScoreLedger
 from topicsieve.streaming.job import read_inbox
 from topicsieve.streaming.replay import replay
 from topicsieve.streaming.shortlist import Shortlist
 
 LINES, SCORES = ["tweet_lines"], ["score_lines"]
+FACTS = "record_id string, collection_id string, score struct<run string, probability double>, vote int"
 JOBS = {
     "ingest": (lambda a, folder: tweets.IngestRecords(a.catalog, a.stop_words, folder), LINES),
     "class counts": (lambda a, folder: tweets.ClassCounts(a.catalog, a.stop_words, folder), LINES),
@@ -23,15 +32,20 @@ JOBS = {
 }
 
 
+def forget_commit(folder: Path, batch_no: int) -> list[Path]:
+    """Without its commit record, the last batch is run again, as after a crash just before the commit."""
+    commits = [file for name in (batch_no, f".{batch_no}.crc") for file in folder.glob(f"checkpoints/*/commits/{name}")]
+    for commit in commits:
+        commit.unlink()
+    return commits
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_a_batch_that_was_written_but_not_committed_counts_once(spark, odd_dir, tmp_path, name):
     archive, (make_job, inputs) = Archive(spark, odd_dir), JOBS[name]
     expected = tuples(replay(make_job(archive, str(tmp_path)), *map(archive.table, inputs), n_deliveries=2))
 
-    # Without its commit record, the last batch is run again, as after a crash just before the commit.
-    commits = [*Path(tmp_path).glob("checkpoints/*/commits/1"), *Path(tmp_path).glob("checkpoints/*/commits/.1.crc")]
-    for commit in commits:
-        commit.unlink()
+    commits = forget_commit(tmp_path, 1)
     job = make_job(archive, str(tmp_path))
     job.catch_up(*(read_inbox(spark, f"{tmp_path}/inbox-{n}", schemas.BY_TABLE[name]) for n, name in enumerate(inputs)))
 
@@ -47,7 +61,6 @@ def test_every_ingested_line_is_a_record_or_set_aside(spark, odd_dir, tmp_path):
 
 
 def test_later_scores_and_judgments_correct_the_published_figures(spark, tmp_path):
-    facts = "record_id string, collection_id string, score struct<run string, probability double>, vote int"
     batches = [
         ([("a", None, None, 1)], []),
         ([("a", "1", ("run 2", 0.9), None)], [("1", 1, 0, 0, 0, 1.0)]),
@@ -57,10 +70,75 @@ def test_later_scores_and_judgments_correct_the_published_figures(spark, tmp_pat
     ]
     job = scores.RunningEvaluation(spark, str(tmp_path))
     for batch_no, (batch, figures) in enumerate(batches):
-        job.add_batch(table(spark, facts, batch), batch_no)
+        job.add_batch(table(spark, FACTS, batch), batch_no)
         assert tuples(job.result()) == figures
 
 
+def test_thirty_batches_equal_the_batch_query_and_read_no_more_files_than_two(spark, tmp_path, monkeypatch):
+    randomness, n_files, read_buckets = random.Random(1), [], BucketedTable._rows
+
+    def fact() -> tuple:
+        record_id, score = str(randomness.randrange(60)), (str(randomness.randrange(9)), randomness.random())
+        return randomness.choice([(record_id, "1", score, None), (record_id, None, None, randomness.choice([1, -1]))])
+
+    def spy(state, buckets):
+        n_files[-1] += len((rows := read_buckets(state, buckets)).inputFiles())
+        return rows
+
+    monkeypatch.setattr(BucketedTable, "_rows", spy)
+    batches = [[fact() for _ in range(20)] for _ in range(30)]
+    with overridden(spark, {STATE_BUCKETS.setting: 2, "spark.sql.leafNodeDefaultParallelism": 1}):
+        for batch_no, batch in enumerate(batches):
+            n_files.append(0)
+            restarted = scores.RunningEvaluation(spark, str(tmp_path))
+            restarted.add_batch(table(spark, FACTS, batch), batch_no)
+
+    facts = table(spark, FACTS, sum(batches, []))
+    verdicts = evaluation.majority_verdicts(facts.selectExpr("record_id", "(vote + 1) DIV 2 AS relevant"))
+    current = current_scores(facts.where("vote IS NULL").select("collection_id", "record_id", "score.*"))
+    expected = evaluation.confusion_counts(current.join(verdicts, "record_id"))
+    assert tuples(restarted.result().drop("accuracy")) == tuples(expected)
+    assert max(n_files) == n_files[1]
+
+
+def test_each_file_added_to_a_text_folder_is_scored_once_across_restarts(spark, odd_dir, tmp_path):
+    # The tweets are made up.
+    archive, inbox, folder = Archive(spark, odd_dir), tmp_path / "in [box]", tmp_path / "job"
+
+    def deliver_and_restart(files: dict[str, str]) -> ScoreIntoStore:
+        for name, content in files.items():
+            (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+            (inbox / name).write_text(content)
+        job = ScoreIntoStore(archive.catalog, archive.models(), archive.table("document_store"), str(folder))
+        job.catch_up(watch_text_folders(spark, str(inbox)))
+        return job
+
+    deliver_and_restart({"z_1/monday": "x\triver flood\nx\tcheap\n", "notes/1": "x\triver\n"})
+    deliver_and_restart({"z_1/tuesday": "x\tcheap\nbroken\n", "z_2/tuesday": "y\tstorm\n", "z_4/a": "z\tno model\n"})
+    assert forget_commit(folder, 1)
+    scored = deliver_and_restart({}).result().where("n_scores > 0")
+    assert tuples(scored.selectExpr("record_id", "n_scores", "relevance > 0.5")) == [("x", 3, True), ("y", 1, False)]
+
+
+def test_a_late_run_displaces_no_score_and_stray_files_are_reported(spark, tmp_path):
+    inbox, folder = tmp_path / "inbox", tmp_path / "job"
+    inbox.mkdir()
+
+    def deliver_and_restart(files: dict[str, str]) -> None:
+        for name, content in files.items():
+            (inbox / name).write_text(content)
+        cli.main(["watch-scores", "--scores", str(inbox), "--output", str(folder)])
+
+    deliver_and_restart({"20240202-000000_1_a": "Id\tProbability\nx\t0.2\n", "backup.tsv": "x\t1\n"})
+    deliver_and_restart({"20240101-000000_1_a": "x\t0.9\ny\t0.9\n"})
+    assert forget_commit(folder, 1)
+    deliver_and_restart({})
+    job = ScoreLedger(spark, str(folder))
+    assert tuples(job.result()) == [("1", "20240101-000000", 2, 2, 0, 1, 1), ("1", "20240202-000000", 2, 1, 1, 1, 0)]
+    assert tuples(job.current_scores().select("record_id", "probability")) == [("x", 0.2), ("y", 0.9)]
+    assert tuples(job.stray_files()) == [("backup.tsv", 1)]
+
+
 def test_shortlist_is_mined_again_only_when_it_is_in_doubt(spark, tmp_path, monkeypatch):
     job, mined = Shortlist(table(spark, schemas.CATALOG, []), (), str(tmp_path), length=1), []
     mine = job._mine

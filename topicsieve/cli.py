@@ -10,20 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicsieve.learning.settings import DEFAULT_GRID
 from topicsieve.operators.mining import Support
-from topicsieve.plans import modes, publishing
+from topicsieve.plans import modes, publishing, rescoring
+from topicsieve.plans.corpus import Corpus
 from topicsieve.queries import all_queries
 from topicsieve.queries.archive import OUTPUT_FOLDER_SETTING
 from topicsieve.runtime.session import build_session, overridden
+from topicsieve.runtime.sizing import local_table
+from topicsieve.sources.catalog import read_catalog
+from topicsieve.sources.models import load_models
 from topicsieve.sources.outputs import Run
+from topicsieve.sources.score_files import watch_score_files
 from topicsieve.sources.stop_words import read_stop_words
+from topicsieve.sources.text_folders import watch_text_folders
 from topicsieve.sources.versions import write_version
+from topicsieve.streaming.folders import ScoreIntoStore, ScoreLedger
+from topicsieve.streaming.job import AVAILABLE_NOW, Trigger
 
 _ROWS_SHOWN = 200
 
 
 def _run_mode(spark: SparkSession, run: Run, options: argparse.Namespace) -> DataFrame:
-    stop_words = read_stop_words(spark, options.stop_words) if options.stop_words else None
-    settings = {}
+    stop_words, settings = _stop_words(spark, options), {}
     if options.command == modes.MINING:
         settings = {"support": Support(options.min_support, options.min_count), "max_size": options.max_size}
     elif options.command == modes.PREDICT:
@@ -31,6 +38,25 @@ def _run_mode(spark: SparkSession, run: Run, options: argparse.Namespace) -> Dat
     return modes.run_mode(spark, options.command, options.catalog, options.data, run, stop_words, **settings)
 
 
+def _score(spark: SparkSession, run: Run, options: argparse.Namespace) -> DataFrame:
+    corpus = Corpus.from_files(spark, options.catalog, options.data, _stop_words(spark, options))
+    report = rescoring.rescore(corpus, options.models or options.output, run).report
+    return local_table(spark, report, "collection_id string, status string, output_name string")
+
+
+def _watch_texts(spark: SparkSession, run: Run, options: argparse.Namespace) -> DataFrame:
+    catalog, models = read_catalog(spark, options.catalog), load_models(spark, options.models or options.output)
+    job = ScoreIntoStore(catalog, models, spark.read.parquet(options.documents), run.folder, _trigger(options))
+    job.catch_up(watch_text_folders(spark, options.data))
+    return job.result().selectExpr("count(*) AS n_documents", "count_if(n_scores > 0) AS n_scored")
+
+
+def _watch_scores(spark: SparkSession, run: Run, options: argparse.Namespace) -> DataFrame:
+    job = ScoreLedger(spark, run.folder, _trigger(options))
+    job.catch_up(watch_score_files(spark, options.scores))
+    return job.result().orderBy("collection_id", "run")
+
+
 def _write_histograms(spark: SparkSession, run: Run, options: argparse.Namespace) -> DataFrame:
     return publishing.write_histograms(spark, options.scores, run).orderBy("collection_id", "run", "bin_no")
 
@@ -46,6 +72,14 @@ def _run_query(spark: SparkSession, run: Run, options: argparse.Namespace) -> Da
         return write_version(all_queries()[options.name](spark, options.tables), f"{run.folder}/{options.name}")
 
 
+def _stop_words(spark: SparkSession, options: argparse.Namespace) -> frozenset[str] | None:
+    return read_stop_words(spark, options.stop_words) if options.stop_words else None
+
+
+def _trigger(options: argparse.Namespace) -> Trigger:
+    return {"processingTime": options.every} if options.every else AVAILABLE_NOW
+
+
 def _utc_time(text: str) -> datetime:
     time = datetime.fromisoformat(text)
     return time.astimezone(UTC) if time.tzinfo else time.replace(tzinfo=UTC)
@@ -62,15 +96,18 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--run-time", type=_utc_time, help="ISO time that names the outputs; repeat it to resume")
         return command
 
+    def add_texts(command: argparse.ArgumentParser) -> None:
+        command.add_argument("--catalog", required=True, help="the JSON catalog")
+        command.add_argument("--data", required=True, help="folder that holds the text folders z_<id>")
+        command.add_argument("--stop-words", help="file with one stop word per line (default: Spark's English list)")
+
     for mode, summary in (
         (modes.MINING, "write each collection's frequent word sets, ranked"),
         (modes.TRAINING, "export each collection's training set"),
         (modes.PREDICT, "tune a classifier per collection and write every record's probability of relevance"),
     ):
         command = add_command(mode, _run_mode, summary)
-        command.add_argument("--catalog", required=True, help="the JSON catalog")
-        command.add_argument("--data", required=True, help="folder that holds the text folders z_<id>")
-        command.add_argument("--stop-words", help="file with one stop word per line (default: Spark's English list)")
+        add_texts(command)
         if mode == modes.MINING:
             command.add_argument("--min-support", type=float, default=Support.share, help="least share of the records")
             command.add_argument("--min-count", type=int, default=Support.floor, help="least number of records")
@@ -79,6 +116,18 @@ def build_parser() -> argparse.ArgumentParser:
             views = "all words, the words without stop words, or those without the pattern's own words as well"
             command.add_argument("--learn-from", choices=("words", "terms", "context"), default="words", help=views)
 
+    score = add_command("score", _score, "write every record's probability under the saved models, without training")
+    watch = add_command("watch", _watch_texts, "score each new text file once, into a copy of the document table")
+    for command in (score, watch):
+        add_texts(command)
+        command.add_argument("--models", help="the --output of the predict runs, if it is another folder")
+    watch.add_argument("--documents", required=True, help="Parquet table to start from, unless a copy exists already")
+
+    ledger = add_command("watch-scores", _watch_scores, "keep current scores and an account of each run's score files")
+    ledger.add_argument("--scores", required=True, help="folder of score files")
+    for command in (watch, ledger):
+        command.add_argument("--every", help="keep looking at this interval, like '1 minute' (default: stop when done)")
+
     command = add_command("histogram", _write_histograms, "write a ten-bin histogram of each score file")
     command.add_argument("--scores", required=True, help="folder of score files")
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicsieve.functions import text
 from topicsieve.queries.archive import Archive, new_run
-from topicsieve.streaming.replay import replay
+from topicsieve.streaming.folders import ScoreIntoStore, ScoreLedger
+from topicsieve.streaming.replay import replay, replay_score_files, replay_text_folders
 from topicsieve.streaming.scores import RunningEvaluation, ScoreHistogram, UpsertRelevance
 from topicsieve.streaming.shortlist import Shortlist
 from topicsieve.streaming.tweets import ClassCounts, DailyRelevance, IngestRecords, OnlineClassifier, ScoreRecords
@@ -69,3 +70,16 @@ def stream_evaluate_predictions(spark: SparkSession, data_dir: str) -> DataFrame
     archive = Archive(spark, data_dir)
     job = RunningEvaluation(spark, new_run(spark).folder)
     return replay(job, archive.table("score_lines"), archive.table("judgments"))
+
+
+def stream_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch a folder of score files, and account for each run's accepted, rejected and still current lines."""
+    return replay_score_files(ScoreLedger(spark, new_run(spark).folder), Archive(spark, data_dir).table("score_lines"))
+
+
+def stream_folders_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch the text folders, score each delivered file once, and keep the document table's relevance current."""
+    archive = Archive(spark, data_dir)
+    tables = (archive.catalog, archive.table("saved_models"), archive.table("document_store"))
+    stored = replay_text_folders(ScoreIntoStore(*tables, new_run(spark).folder), archive.table("tweet_lines"))
+    return stored.select("record_id", "collection_id", "relevance", "n_scores")

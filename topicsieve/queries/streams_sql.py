@@ -34,3 +34,26 @@ FROM document_store FULL JOIN winning_scores USING (record_id)
 """
 
 CONFUSION = f"SELECT collection_id, tp, fp, fn, tn, accuracy FROM ({scores_sql.CONFUSION})"
+
+RUN_ACCOUNTS = f"""{DEFINITIONS}
+SELECT collection_id, run, n_lines, coalesce(n_valid, 0) AS n_scores, n_lines - n_scores AS n_rejected,
+       coalesce(n_newest, 0) AS n_current, coalesce(n_above_half, 0) AS n_relevant
+FROM (
+    SELECT regexp_extract(file_name, '_([^_]+)_', 1) AS collection_id, file_name[1:15] AS run, count(*) AS n_lines
+    FROM score_lines
+    WHERE regexp_matches(file_name, '^[0-9]{{8}}-[0-9]{{6}}_[^_]+_')
+    GROUP BY ALL
+)
+NATURAL LEFT JOIN (SELECT collection_id, run, count(*) AS n_valid FROM saved_scores GROUP BY ALL)
+NATURAL LEFT JOIN (
+    SELECT collection_id, run, count(*) AS n_newest, count(*) FILTER (prediction = 1) AS n_above_half
+    FROM current_scores
+    GROUP BY ALL
+)
+"""
+
+STORE_AFTER_SCORING = f"""{DEFINITIONS}
+SELECT record_id, collection_id, coalesce(best, relevance) AS relevance, coalesce(n, 0) AS n_scores
+FROM document_store
+FULL JOIN (SELECT record_id, max(probability) AS best, count(*) AS n FROM scored_records GROUP BY ALL) USING (record_id)
+"""

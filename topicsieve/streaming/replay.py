@@ -1,10 +1,14 @@
 """Feeding archived tables through a streaming job, as when the job is set up over an archive that exists already."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicsieve.runtime.files import Files
 from topicsieve.runtime.sizing import spread
+from topicsieve.sources.score_files import watch_score_files, write_score_files
+from topicsieve.sources.text_folders import watch_text_folders, write_text_folders
 from topicsieve.streaming.job import StreamJob, read_inbox
 
 N_DELIVERIES = 3
@@ -31,3 +35,27 @@ def replay(job: StreamJob, *tables: DataFrame, n_deliveries: int = N_DELIVERIES)
                     files.move(staged, f"{inbox}/{delivery}")
             job.catch_up(*streams)
     return job.result()
+
+
+def replay_text_folders(job: StreamJob, lines: DataFrame, n_deliveries: int = N_DELIVERIES) -> DataFrame:
+    """Like `replay`, but tweet lines arrive as files in text folders, in equal spans of `delivered_at`."""
+    second = F.unix_seconds("delivered_at")
+    first, last = (value or 0 for value in lines.agg(F.min(second), F.max(second)).first())
+    delivery = F.floor((second - first) * n_deliveries / (last - first + 1))
+    return _replay_files(job, lines, delivery, n_deliveries, write_text_folders, watch_text_folders)
+
+
+def replay_score_files(job: StreamJob, lines: DataFrame, n_deliveries: int = N_DELIVERIES) -> DataFrame:
+    """Like `replay`, but score lines arrive as whole score files, in no order of their runs."""
+    delivery = F.pmod(F.xxhash64("file_name"), F.lit(n_deliveries))
+    return _replay_files(job, lines, delivery, n_deliveries, write_score_files, watch_score_files)
+
+
+def _replay_files(
+    job: StreamJob, lines: DataFrame, delivery: Column, n_deliveries: int, write: Callable, watch: Callable
+) -> DataFrame:
+    inbox = f"{job.folder}/inbox"
+    for number in range(n_deliveries):
+        write(lines.where(delivery == number), inbox)
+        job.catch_up(watch(job.spark, inbox))
+    return job.result()

@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from topicsieve.functions.scores import prediction
 from topicsieve.operators import evaluation
 from topicsieve.operators.scores import newest_scores, parse_scores, unit_histogram
-from topicsieve.runtime.sizing import broadcast_if_small
+from topicsieve.runtime.scratch import materialize
+from topicsieve.sources.buckets import BucketedTable
 from topicsieve.sources.store import DocumentStore
 from topicsieve.streaming.job import AVAILABLE_NOW, StreamJob, Trigger
 
@@ -35,6 +36,7 @@ class UpsertRelevance(StreamJob):
         self._store = DocumentStore(f"{folder}/store", documents)
 
     def start(self, lines: DataFrame) -> list[StreamingQuery]:
+        self._store.create()
         return [self._each_batch(parse_scores(lines), "store", self.add_batch)]
 
     def add_batch(self, scores: DataFrame, _batch_no: int) -> None:
@@ -48,17 +50,14 @@ class RunningEvaluation(StreamJob):
     """Publishes each collection's confusion counts while both scores and judgments keep arriving.
 
     Either may come first, by any delay, and either may overturn an earlier pair, which no watermarked join allows. So
-    each batch is logged, summed up by record id. For just the ids that it touches, the pairs as they stood before it
-    are taken out of the counts and the pairs as they stand now are put in.
+    the job keeps each id's newest scores and the sum of its votes. For just the buckets of ids that a batch touches,
+    the pairs as they stood before it are taken out of the counts and the pairs as they stand now are put in.
     """
 
     def __init__(self, spark: SparkSession, folder: str, trigger: Trigger = AVAILABLE_NOW):
         super().__init__(spark, folder, trigger)
-        self._log = self._versions(
-            "log",
-            "record_id string, collection_id string, score struct<run string, probability double>, votes bigint, "
-            "batch_no bigint",
-        )
+        state = "record_id string, collection_id string, score struct<run string, probability double>, vote bigint"
+        self._state = BucketedTable(spark, f"{folder}/state", state, "record_id")
         self._figures = self._versions(
             "figures", "collection_id string, tp bigint, fp bigint, fn bigint, tn bigint, accuracy double"
         )
@@ -72,12 +71,8 @@ class RunningEvaluation(StreamJob):
         return self._figures.latest()
 
     def add_batch(self, facts: DataFrame, batch_no: int) -> None:
-        summary = facts.groupBy("record_id", "collection_id").agg(
-            F.expr("max(score) AS score"), F.expr("sum(vote) AS votes"), F.expr(f"{batch_no}L AS batch_no")
-        )
-        touched = self._log.write(summary, batch_no).select("record_id")
-        history = self._log.read(number for number in self._log.numbers() if number <= batch_no)
-        changes = _confusion_changes(history.join(broadcast_if_small(touched), "record_id", "left_semi"), batch_no)
+        before, after = self._state.update(batch_no, materialize(facts), _summed_up)
+        changes = _confusion_changes(before.selectExpr("*", "-1 AS change").union(after.selectExpr("*", "1")))
         counts = (
             self._figures.latest(before=batch_no)
             .drop("accuracy")
@@ -88,24 +83,13 @@ class RunningEvaluation(StreamJob):
         self._figures.write(evaluation.with_accuracy(counts).where("accuracy IS NOT NULL"), batch_no)
 
 
-def _confusion_changes(history: DataFrame, batch_no: int) -> DataFrame:
-    """What a batch adds to the confusion counts, from the whole logged history of the ids that it touches."""
-    earlier = f"FILTER (WHERE batch_no < {batch_no})"
-    votes = (
-        history.where("collection_id IS NULL")
-        .groupBy("record_id")
-        .agg(F.expr(f"sum(votes) {earlier} AS old_votes"), F.expr("sum(votes) AS new_votes"))
-    )
-    scores = (
-        history.where("collection_id IS NOT NULL")
-        .groupBy("record_id", "collection_id")
-        .agg(F.expr(f"max(score) {earlier} AS old"), F.expr("max(score) AS new"))
-    )
-    both_states = "stack(2, -1, old.probability, old_votes, 1, new.probability, new_votes)"
-    pairs = (
-        scores.join(votes, "record_id")
-        .selectExpr("collection_id", f"{both_states} AS (change, probability, votes)")
-        .where("probability IS NOT NULL AND votes != 0")
-        .withColumns({"prediction": prediction("probability"), "verdict": F.expr("int(votes > 0)")})
-    )
-    return evaluation.confusion_counts(pairs, weight="change")
+def _summed_up(facts: DataFrame) -> DataFrame:
+    """One row for each id and collection with its newest score, and one without a collection for the id's votes."""
+    return facts.groupBy("record_id", "collection_id").agg(F.expr("max(score) AS score"), F.expr("sum(vote) AS vote"))
+
+
+def _confusion_changes(states: DataFrame) -> DataFrame:
+    """The confusion counts of the state whose `change` is 1, less those of the state whose `change` is -1."""
+    verdicts = states.where("vote != 0").selectExpr("record_id", "change", "int(vote > 0) AS verdict")
+    scores = states.where("collection_id IS NOT NULL").withColumn("prediction", prediction("score.probability"))
+    return evaluation.confusion_counts(scores.join(verdicts, ["record_id", "change"]), weight="change")
