@@ -43,7 +43,7 @@ def test_odd_rows_and_a_hot_passage_equal_the_sql(spark, as_if_large, tmp_path):
 
     result = tuples(measure_contamination(spark, str(tmp_path)))
     assert_same_rows(result, stated_in_sql(tmp_path))
-    assert [row[-1] for row in result if row[0] in range(20, 28)] == [False, True, False, True, True, False, True, False]
+    assert [row[0] for row in result if row[0] in range(20, 28) and row[-1]] == [21, 23, 24, 26]
 
 
 def test_proximity_matches_equal_a_scan(spark, tmp_path):

@@ -36,6 +36,8 @@ LAYOUTS = {
     "paragraphs as divs": f"<div>{LINKS}</div><div><h1>Flood</h1>{STORY.replace('p>', 'div>')}</div><div>Legal</div>",
     "teasers": f"<article><h2>Other</h2><p>Also today.</p></article><article><h1>Flood</h1>{STORY}</article>",
     "unnamed comments": f"<div>{LINKS}</div><div><h1>Flood</h1>{STORY}</div><div><h3>Readers</h3>{CHATTER}</div>",
+    "own header": f"<header>Daily</header><div><header><h1>Flood</h1></header>{STORY}</div><div>{LINKS}</div>",
+    "misleading class": f'<article class="has-comments"><h1>Flood</h1>{STORY}</article><div>{CHATTER}</div>',
     "bare": f"<title>Tab</title><h1>Flood</h1>{STORY}",
 }
 

@@ -27,6 +27,8 @@ FURNITURE_WORDS = frozenset(
     "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply "
     "share sidebar signup social sponsor sponsored subscribe widget".split()
 )
+# The words of class names and ids that mark a header as the article's own.
+CONTENT_WORDS = frozenset("article entry post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STORY_CHARS = 200
 _LISTS = CONTAINERS | {"dl", "ol", "table", "ul"}
@@ -100,19 +102,23 @@ class Page:
             self._in_main.append(self._in_main[parent] or is_main)
 
     def _declares_furniture(self, element: Element) -> bool:
-        attributes, parent = element.attributes, element.parent.number
+        attributes, own = element.attributes, element.number
         if element.tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES:
             return True
         if not attributes and element.tag not in ("form", "header"):
             return False
         names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
         words = {word.lower() for word in _NAME_WORD.findall(names)}
-        heads_page = "header" in (element.tag, *words) and not (self._article[parent] or self._in_main[parent])
-        # A form or a class like "has-sidebar" may wrap the whole page.
-        wraps_page = self._has_headline[element.number] and 2 * self._chars[element.number] > self._chars[0]
-        if heads_page and element.tag == "header":
-            return True
-        return (heads_page or element.tag == "form" or not words.isdisjoint(FURNITURE_WORDS)) and not wraps_page
+        if "header" in (element.tag, *words) and words.isdisjoint(CONTENT_WORDS) and not self._is_text(element.parent):
+            words.add("masthead")
+        # A form, or a class like "has-sidebar", may wrap the article or the whole page.
+        is_large = element.tag in ("article", "main") or 2 * self._chars[own] > self._chars[0]
+        is_wrapper = element.tag != "header" and is_large and self._has_headline[own]
+        return (element.tag == "form" or not words.isdisjoint(FURNITURE_WORDS)) and not is_wrapper
+
+    def _is_text(self, element: Element) -> bool:
+        has_paragraphs = any(type(part) is not str and part.tag == "p" for part in element.content)
+        return self._is_marked(element) or has_paragraphs and element.parent is not None
 
     def _density(self, chars: int, tags: int, link_chars: int, links: int) -> float:
         if not chars:
