@@ -12,6 +12,7 @@ from topicsieve.operators import labeling
 from topicsieve.operators.records import attach_collections, parse_records, with_baskets, with_terms, with_words
 from topicsieve.operators.sampling import with_row_keys
 from topicsieve.runtime.scratch import materialize, materialize_numbered
+from topicsieve.runtime.session import meanwhile
 from topicsieve.runtime.sizing import collect_small, local_table
 from topicsieve.sources.catalog import collection_ids, read_catalog
 from topicsieve.sources.stop_words import english_stop_words
@@ -76,8 +77,9 @@ class TrainingData:
         records = materialize(labelled if keep_text else labelled.drop("raw_text"))
         counts = labeling.class_counts(records)
 
-        self.records = with_row_keys(records.where("label IS NOT NULL"), "content").drop("content")
-        self.sizes = {row.collection_id: row for row in collect_small(counts)}
+        with meanwhile(self.spark, collect_small, counts) as sizes:
+            self.records = with_row_keys(records.where("label IS NOT NULL"), "content").drop("content")
+        self.sizes = {row.collection_id: row for row in sizes.result()}
         self.counts = local_table(
             self.spark, (row.asDict() for row in self.sizes.values() if row.has_pattern), counts.schema.toDDL()
         )

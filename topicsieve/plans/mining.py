@@ -14,6 +14,7 @@ from topicsieve.operators.patterns import mine_choices, rank_patterns
 from topicsieve.plans.corpus import Corpus
 from topicsieve.plans.reports import DONE, Result, file_report
 from topicsieve.runtime.scratch import materialize
+from topicsieve.runtime.session import meanwhile
 from topicsieve.runtime.sizing import collect_small, lookup_table
 from topicsieve.sources.outputs import Outputs, Run
 from topicsieve.sources.schemas import BASKETS, ITEMSETS
@@ -27,8 +28,9 @@ def run_mining(corpus: Corpus, run: Run, support: Support = Support(), max_size:
     """Mine and rank every collection's frequent word sets, and write them as lines `<freq> <pattern>`."""
     outputs = Outputs(run, PATTERNS_FOLDER, corpus.catalog, suffix=".txt")
     baskets = materialize(corpus.baskets())
-    sizes = dict(collect_small(group_sizes(baskets)))
-    patterns = rank_patterns(mining.frequent_itemsets(baskets, support=support, max_size=max_size))
+    with meanwhile(baskets.sparkSession, collect_small, group_sizes(baskets)) as counted:
+        patterns = rank_patterns(mining.frequent_itemsets(baskets, support=support, max_size=max_size))
+    sizes = dict(counted.result())
     outputs.write(patterns, sizes, "text", ["concat(freq, ' ', pattern)"], order=["pattern_rank"])
     facts = {collection_id: {"status": DONE, "n_records": n_records} for collection_id, n_records in sizes.items()}
     return Result(patterns, outputs, file_report(outputs, facts))

@@ -1,6 +1,7 @@
 """The predict job: from records and patterns, through a tuned classifier per collection, to score files."""
 
 from collections.abc import Collection, Sequence
+from contextlib import nullcontext
 from functools import reduce
 from itertools import batched
 
@@ -14,6 +15,7 @@ from topicsieve.operators.evaluation import training_error
 from topicsieve.plans.corpus import Corpus, TrainingData
 from topicsieve.plans.reports import DONE, Facts, Result, account, file_report, labelling_status
 from topicsieve.runtime.scratch import materialize
+from topicsieve.runtime.session import meanwhile
 from topicsieve.runtime.sizing import collect_small, local_table
 from topicsieve.sources.folders import as_line
 from topicsieve.sources.models import save_models
@@ -46,14 +48,13 @@ def classify(
         winners = tuning.choose_models(trainer, ids, grid)
 
     models = model_table(data.spark, [trial.model for trial in winners], run and run.time)
-    if run:
-        save_models(models, data.corpus.catalog, run)
-    scorer = Scorer(models)
-    scored = materialize(
-        scorer.score(data.viewed(data.marked(ids), views), *views)
-        .withColumn("n_words", F.expr("bigint(size(words))"))
-        .select("collection_id", "record_id", "n_words", "label", "probability", "prediction", "in_training")
-    )
+    with meanwhile(data.spark, save_models, models, data.corpus.catalog, run) if run else nullcontext():
+        scored = materialize(
+            Scorer(models)
+            .score(data.viewed(data.marked(ids), views), *views)
+            .withColumn("n_words", F.expr("bigint(size(words))"))
+            .select("collection_id", "record_id", "n_words", "label", "probability", "prediction", "in_training")
+        )
     errors = {row.collection_id: row for row in collect_small(training_error(scored.where("in_training"), data.counts))}
     facts = {
         trial.collection_id: {

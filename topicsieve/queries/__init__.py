@@ -1,7 +1,8 @@
 """Ready-made queries over a folder of the archive's Parquet tables. Each takes `(spark, data_dir)`.
 
 A query that writes files puts them in a new folder below `spark.topicsieve.outputDir`, or else below the cluster's
-shared folder, and logs where. The `*_sql` modules state the same results in DuckDB's SQL, for the tests.
+shared folder, and logs where; only the export of relevant records always uses the same one. The `*_sql` modules state
+the same results in DuckDB's SQL, for the tests.
 """
 
 import importlib

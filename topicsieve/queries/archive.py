@@ -15,6 +15,7 @@ from topicsieve.operators.scores import current_scores, parse_scores
 from topicsieve.plans.corpus import Corpus
 from topicsieve.runtime.files import Files
 from topicsieve.runtime.scratch import scratch_folder, shared_folder
+from topicsieve.runtime.session import meanwhile
 from topicsieve.runtime.sizing import spread
 from topicsieve.sources import schemas
 from topicsieve.sources.catalog import write_catalog
@@ -116,7 +117,9 @@ class Archive:
 
     def tweets_from_files(self) -> Corpus:
         """The same corpus as `tweets`, but read from a JSON catalog and text folders."""
-        return Corpus.from_files(self._spark, self.catalog_file(), self.text_folders(), self.stop_words)
+        with meanwhile(self._spark, self.text_folders) as folders:
+            catalog_path, stop_words = self.catalog_file(), self.stop_words
+        return Corpus.from_files(self._spark, catalog_path, folders.result(), stop_words)
 
 
 def output_root(spark: SparkSession) -> str:

@@ -1,10 +1,11 @@
 """Spark sessions and their settings."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from types import ModuleType
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -43,6 +44,15 @@ def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable, *arguments: object) -> Iterator[Future]:
+    """Run the jobs of an action beside those of a block, on cores that would idle. The block ends when both have."""
+    with ThreadPoolExecutor(1) as pool:
+        outcome = pool.submit(inheritable_thread_target(spark)(action), *arguments)
+        yield outcome
+        outcome.result()
+
+
 def ship_with_tasks(module: ModuleType) -> None:
     """Send a module's code along with the tasks that call it, so executors need not have this package installed."""
     cloudpickle.register_pickle_by_value(module)

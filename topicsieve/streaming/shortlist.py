@@ -55,7 +55,7 @@ class Shortlist(CatalogJob):
 
     def add_batch(self, baskets: DataFrame, batch_no: int) -> None:
         new = self._baskets.write(baskets, batch_no)
-        if batch_no == self._baskets.numbers()[0]:
+        if self._tracked.newest(before=batch_no) < 0:
             tracked = self._mine(new)
         else:
             arrivals = count_arrivals(new)
