@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import FRAGMENTS, ODD_DOCUMENTS, documents, ids_of, with_clashing_columns
 from tests.support import assert_same_rows, table, tuples
-from topicsieve.llm.token_counts import EDITS, apply_edits, count_tokens
+from topicsieve.llm.token_counts import EDITS, apply_edits, count_and_edit, count_tokens
 
 
 def edited(text: str, edits: list[tuple]) -> str:
@@ -41,9 +41,9 @@ def test_stored_trees_follow_any_edits(spark, tmp_path, byte_level, byte_level_p
 def test_an_edit_anywhere_in_a_special_token_is_noticed(spark, byte_level, byte_level_path):
     texts = {length: "x y" * 30 + "z" * length + "<|endoftext|?> and more" * 9 for length in range(140)}
     joined = F.expr("array(struct(instr(text, '?') - 1 AS position, 1 AS removed, '' AS inserted))")
-    counted = count_tokens(documents(spark, texts.items()), byte_level_path).withColumn("edits", joined)
+    docs = documents(spark, texts.items()).withColumn("edits", joined)
     expected = [(doc_id, len(ids_of(byte_level, text.replace("?", "", 1)))) for doc_id, text in texts.items()]
-    assert tuples(apply_edits(counted, byte_level_path).select("doc_id", "n_tokens")) == expected
+    assert tuples(count_and_edit(docs, byte_level_path).select("doc_id", "n_tokens")) == expected
 
 
 def test_odd_rows_and_odd_edits(spark, byte_level, byte_level_path):

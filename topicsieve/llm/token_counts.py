@@ -6,21 +6,22 @@ characters to the leaves that it touches, widened by the context that pre-token
 encoded again, and the sums above them are updated. The counts are exact.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicsieve.llm.batches import flat_bytes, flat_lists, ids_and_texts, share, slices
+from topicsieve.llm.batches import flat_bytes, flat_lists, ids_and_texts, share, slices, whole_text
 from topicsieve.llm.bpe import Vocabulary, load_vocabulary
 from topicsieve.llm.pieces import SPACE
 
 EDITS = "array<struct<position: bigint, removed: bigint, inserted: string>>"
 TREES = "doc_id bigint, text string, n_tokens bigint, char_sums array<int>, token_sums array<int>"
+EDITED_TREES = f"{TREES}, n_tokens_before bigint, n_edits bigint, encoded_chars bigint"
 
 _LEAF_BYTES = 128
 
@@ -33,14 +34,13 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     A null text counts as the empty one, which has no tokens. Every row gives one row, also if it is repeated or its
     `doc_id` is null; other columns are ignored. Nothing is shuffled.
     """
-    shared = share(docs.sparkSession, load_vocabulary(tokenizer_path))
+    return _in_tasks(ids_and_texts(docs), tokenizer_path, [_with_trees], TREES)
 
-    def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            trees = [SegmentTree.over(*leaves) for leaves in _leaves(batch["text"], shared.value)]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "text": batch["text"], **_tree_columns(trees)})
 
-    return ids_and_texts(docs).mapInArrow(build, TREES)
+def count_and_edit(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """`count_tokens` and `apply_edits` in one pass, for documents that have `edits` but no trees yet."""
+    rows = docs.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"), _usable_edits())
+    return _in_tasks(rows, tokenizer_path, [_with_trees, _edited], EDITED_TREES)
 
 
 def apply_edits(counted: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -53,30 +53,47 @@ def apply_edits(counted: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Returns the columns of `count_tokens`, with `n_tokens_before`, `n_edits` and `encoded_chars`, the work it took.
     """
-    shared = share(counted.sparkSession, load_vocabulary(tokenizer_path))
+    rows = counted.select("doc_id", "text", "n_tokens", "char_sums", "token_sums", _usable_edits())
+    return _in_tasks(rows, tokenizer_path, [_edited], EDITED_TREES)
+
+
+def _in_tasks(rows: DataFrame, tokenizer_path: str, steps: list[Callable], schema: str) -> DataFrame:
+    shared = share(rows.sparkSession, load_vocabulary(tokenizer_path))
 
-    def update(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            trees = list(map(SegmentTree, _as_lists(batch["char_sums"]), _as_lists(batch["token_sums"])))
-            drafts = list(map(_Draft, batch["text"].to_pylist(), trees, batch["edits"].to_pylist()))
-            _edit_all(drafts, shared.value)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "text": [draft.text for draft in drafts],
-                    **_tree_columns(trees),
-                    "n_tokens_before": batch["n_tokens"],
-                    "n_edits": [len(draft.edits) for draft in drafts],
-                    "encoded_chars": [draft.encoded_chars for draft in drafts],
-                }
-            )
+            for step in steps:
+                batch = step(batch, shared.value)
+            yield batch
+
+    return rows.mapInArrow(run, schema)
+
 
+def _usable_edits() -> Column:
     fields = "edit.position, greatest(edit.removed, 0), make_valid_utf8(coalesce(edit.inserted, ''))"
     edits = f"transform(filter(edits, edit -> edit.position IS NOT NULL), edit -> struct({fields}))"
-    rows = counted.selectExpr(
-        "doc_id", "text", "n_tokens", "char_sums", "token_sums", f"coalesce(cast({edits} AS {EDITS}), array()) AS edits"
+    return F.expr(f"coalesce(cast({edits} AS {EDITS}), array()) AS edits")
+
+
+def _with_trees(batch: pa.RecordBatch, vocabulary: Vocabulary) -> pa.RecordBatch:
+    trees = [SegmentTree.over(*leaves) for leaves in _leaves(batch["text"], vocabulary)]
+    return pa.record_batch(dict(zip(batch.column_names, batch.columns)) | _tree_columns(trees))
+
+
+def _edited(batch: pa.RecordBatch, vocabulary: Vocabulary) -> pa.RecordBatch:
+    trees = list(map(SegmentTree, _as_lists(batch["char_sums"]), _as_lists(batch["token_sums"])))
+    drafts = list(map(_Draft, batch["text"].to_pylist(), trees, batch["edits"].to_pylist()))
+    _edit_all(drafts, vocabulary)
+    return pa.record_batch(
+        {
+            "doc_id": batch["doc_id"],
+            "text": [draft.text for draft in drafts],
+            **_tree_columns(trees),
+            "n_tokens_before": batch["n_tokens"],
+            "n_edits": [len(draft.edits) for draft in drafts],
+            "encoded_chars": [draft.encoded_chars for draft in drafts],
+        }
     )
-    return rows.mapInArrow(update, f"{TREES}, n_tokens_before bigint, n_edits bigint, encoded_chars bigint")
 
 
 @dataclass
