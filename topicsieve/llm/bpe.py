@@ -25,26 +25,31 @@ from topicsieve.llm.pieces import ByteLevelSplitter, PieceMemo, character_kinds
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 _NO_TOKEN = -1
-_REMEMBERED_PAIRS = 500_000
+_REMEMBERED_PAIRS = 300_000
+_MEMO_BYTES = 48 * 1024 * 1024
 
 
-def encode(docs: DataFrame, tokenizer_path: str, packed: bool = False) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_path: str, packed: bool = False, and_decode: bool = False) -> DataFrame:
     """`doc_id`, `n_tokens` and `token_ids` of each row's whole `text`, exactly as the tokenizers library gives them.
 
     The ids are an array, or little-endian unsigned 32-bit integers if `packed`. No special token is added, but one
     that is spelt out in a text gets its id. A null or empty text has no ids. Every row gives one row, also if it is
     repeated or its `doc_id` is null; other columns are ignored. Nothing is shuffled.
+
+    `and_decode` adds the `text` of `decode` in the same pass, which spares every task a second Python process.
     """
     shared = share(docs.sparkSession, load_vocabulary(tokenizer_path))
 
     def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spellings = shared.value.spellings()
         for batch in slices(batches, "text"):
             ids, offsets = shared.value.encode(*flat_bytes(batch["text"]))
             token_ids = ids_column(ids, offsets, packed)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets), "token_ids": token_ids})
+            encoded = pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets), "token_ids": token_ids})
+            yield encoded.append_column("text", _spell(token_ids, spellings)) if and_decode else encoded
 
     schema = f"doc_id bigint, n_tokens bigint, token_ids {ids_type(packed)}"
-    return ids_and_texts(docs).mapInArrow(encode_batches, schema)
+    return ids_and_texts(docs).mapInArrow(encode_batches, f"{schema}, text string" if and_decode else schema)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -89,7 +94,7 @@ class Vocabulary:
         splitter: ByteLevelSplitter,
     ):
         self.splitter = splitter
-        self.memo = PieceMemo(self._encode_pieces)
+        self.memo = PieceMemo(self._encode_pieces, _MEMO_BYTES)
         self._special_ids = dict(special_ids)
         spelt = {**tokens, **{token: spelling for spelling, token in special_ids.items()}}
         self._spellings = [spelt.get(token, b"") for token in range(max(spelt) + 1)]

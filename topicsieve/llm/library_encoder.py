@@ -37,6 +37,7 @@ _KINDS = bytes(
 )
 _BLANKED = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _PIECES_PER_CALL = 256
+_MEMO_BYTES = 96 * 1024 * 1024
 
 
 class LibraryEncoder:
@@ -53,7 +54,7 @@ class LibraryEncoder:
         settings = json.loads(self._tokenizer.to_str())
         self._memo = None
         if _is_wordwise(settings):
-            self._memo = PieceMemo(self._encode_pieces)
+            self._memo = PieceMemo(self._encode_pieces, _MEMO_BYTES)
             self._model_only = Tokenizer(self._tokenizer.model)
             self._model_only.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
             ids, suffix = self._tokenizer.get_vocab(), settings["model"]["end_of_word_suffix"]

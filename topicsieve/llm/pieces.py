@@ -18,7 +18,7 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 # The endings that byte-level BPE keeps together with a leading apostrophe.
 CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
-_MEMO_BYTES = 96 * 1024 * 1024
+# What Python needs for an entry of the memo, beside its bytes.
 _MEMO_ENTRY_BYTES = 120
 
 
@@ -97,19 +97,20 @@ class ByteLevelSplitter:
 
 
 class PieceMemo:
-    """Remembers the ids of the pieces that a worker has met, within a fixed amount of memory.
+    """Remembers the ids of the pieces that a worker has met, within about `max_bytes` of memory.
 
     `encode_new` takes distinct pieces, and yields each with its ids as packed unsigned 32-bit integers.
     """
 
-    def __init__(self, encode_new: Callable[[list[bytes]], Iterable[tuple[bytes, bytes]]]):
+    def __init__(self, encode_new: Callable[[list[bytes]], Iterable[tuple[bytes, bytes]]], max_bytes: int):
         self._encode_new = encode_new
+        self._max_bytes = max_bytes
         self._known: dict[bytes, bytes] = {}
         self._size = 0
 
     def encode(self, data: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the pieces that lie in `data` at `bounds`, and the offsets of the pieces among those ids."""
-        if self._size > _MEMO_BYTES:
+        if self._size > self._max_bytes:
             self._known, self._size = {}, 0
         pieces = cut_bytes(data, bounds).dictionary_encode()
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()

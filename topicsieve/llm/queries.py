@@ -39,8 +39,7 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_trip(docs: DataFrame) -> DataFrame:
     """The columns of `encode_documents`, and the packed `token_ids`."""
-    path = tokenizer_file(BYTE_LEVEL_VOCABULARY)
-    return bpe.decode(bpe.encode(docs, path, packed=True), path).selectExpr(
+    return bpe.encode(docs, tokenizer_file(BYTE_LEVEL_VOCABULARY), packed=True, and_decode=True).selectExpr(
         "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(text, 256) AS decoded_sha256", "token_ids"
     )
 
