@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicsieve.operators.joins import join_by_key
-from topicsieve.runtime.scratch import materialize
-from topicsieve.runtime.sizing import broadcast_if_small
+from topicsieve.runtime.sizing import broadcast_if_small, compacted
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -39,8 +38,8 @@ def _stars(links: DataFrame) -> DataFrame:
     edges = links.where("node != neighbour")
     edges = edges.selectExpr("greatest(node, neighbour) AS node", "least(node, neighbour) AS parent")
     while True:
-        edges = materialize(edges.distinct())
-        tangled = materialize(
+        edges = compacted(edges.distinct())
+        tangled = compacted(
             edges.unionByName(edges.selectExpr("parent AS node", "bigint(NULL) AS parent"))
             .groupBy("node")
             .agg(F.min("parent").alias("least"), F.expr("count(parent) + max(int(parent IS NULL)) AS n_roles"))

@@ -7,7 +7,7 @@ takes as many as it has room for. Documents without links cost nothing to move,
 left of it at the end. Only numbers are shuffled, never texts.
 """
 
-from collections import Counter
+import math
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from topicsieve.llm.numbering import numbered
 from topicsieve.operators.joins import join_by_key
-from topicsieve.runtime.scratch import materialize
-from topicsieve.runtime.sizing import broadcast_if_small, collect_small, local_table
+from topicsieve.runtime.sizing import broadcast_if_small, collect_small, compacted, local_table
 
 
 def shard_documents(
@@ -31,7 +30,7 @@ def shard_documents(
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
-    nodes = materialize(_nodes(docs))
+    nodes = compacted(_nodes(docs))
     n_nodes = nodes.count()
     capacities = [n_nodes // n_shards + (shard < n_nodes % n_shards) for shard in range(n_shards)]
     edges = _equal_texts(nodes) if links is None else _equal_texts(nodes).union(_between_nodes(links, nodes))
@@ -39,7 +38,7 @@ def shard_documents(
 
     labelled = nodes.drop("text_hash").join(broadcast_if_small(labels), "node", "left")
     unlinked = _fill(labelled.where("shard IS NULL").drop("shard"), room)
-    placed = materialize(labelled.where("shard IS NOT NULL").unionByName(unlinked))
+    placed = compacted(labelled.where("shard IS NOT NULL").unionByName(unlinked))
     return numbered(placed, ["shard"], ["node"], "slot").select("doc_id", "n_bytes", "text_crc32", "shard", "slot")
 
 
@@ -52,23 +51,26 @@ def propagate_labels(links: DataFrame, capacities: list[int], max_iterations: in
     """
     n_shards = len(capacities)
     both_ways = links.select("node", "neighbour").union(links.select("neighbour", "node"))
-    edges = materialize(both_ways.where("node != neighbour").distinct())
+    edges = compacted(both_ways.where("node != neighbour").distinct())
     labels = edges.selectExpr("node", f"int(node % {n_shards}) AS shard").distinct()
-    fewest_cut, best, idle_turns = None, None, 0
+    fewest_cut, best, turn, fruitless = math.inf, None, 1, set()
     for iteration in range(max_iterations + 1):
-        labels = materialize(labels)
-        wishes = materialize(_wishes(edges, labels, n_shards))
-        totals = collect_small(wishes.groupBy("shard").agg(F.count("*"), F.sum("n_cut"), F.sum("gain")))
-        residents = Counter({shard: n_nodes for shard, n_nodes, _, _ in totals})
-        room = [capacity - residents[shard] for shard, capacity in enumerate(capacities)]
-        n_cut, possible_gain = (sum(row[column] for row in totals) for column in (2, 3))
-        if fewest_cut is None or n_cut < fewest_cut:
-            fewest_cut, best, idle_turns = n_cut, (labels, room), 0
+        labels = compacted(labels)
+        wishes = compacted(_wishes(edges, labels, n_shards))
+        measures = (F.expr("count(*) AS n_nodes"), F.expr("sum(n_cut) AS n_cut"), F.expr("max(gain) AS gain"))
+        totals = collect_small(wishes.groupBy("shard", "turn").agg(*measures).coalesce(1))
+        room = list(capacities)
+        for row in totals:
+            room[row.shard] -= row.n_nodes
+        if (n_cut := sum(row.n_cut for row in totals)) < fewest_cut:
+            fewest_cut, best, fruitless = n_cut, (labels, room), set()
         else:
-            idle_turns += 1
-        if possible_gain == 0 or idle_turns == 2 or iteration == max_iterations:
+            fruitless.add(turn)
+        promising = {row.turn for row in totals if row.gain > 0} - fruitless
+        if not promising or iteration == max_iterations:
             break
-        asks = F.expr(f"gain > 0 AND turn = {iteration % 2}")
+        turn = 1 - turn if 1 - turn in promising else turn
+        asks = F.expr(f"gain > 0 AND turn = {turn}")
         labels = wishes.where(~asks).select("node", "shard").union(_admit(wishes.where(asks), room))
     return best
 
@@ -82,7 +84,7 @@ def _nodes(docs: DataFrame) -> DataFrame:
         F.crc32(text).alias("text_crc32"),
         F.xxhash64(text).alias("text_hash"),
     )
-    distinct = materialize(measures.groupBy(*measures.columns).count())
+    distinct = compacted(measures.groupBy(*measures.columns).count())
     firsts = numbered(distinct, [], measures.columns, "first_node", weight=F.col("count"))
     # Two steps keep the arrays short, however often a row is repeated.
     runs = firsts.selectExpr("*", "explode(sequence(first_node, first_node + count - 1, 65536)) AS run")
