@@ -35,7 +35,7 @@ def ngrams(text: str) -> list[str]:
     return [gram for gram in grams if gram != " "]
 
 
-def test_scores_are_the_posteriors_of_naive_bayes(spark, examples, model):
+def test_scores_are_the_posteriors_of_naive_bayes_times_the_familiar_share(spark, examples, model):
     counts = {lang: Counter(ngrams(" ".join(text for own, text in examples if own == lang))) for lang in SYLLABLES}
     seen, priors = set().union(*counts.values()), Counter(lang for lang, _ in examples)
 
@@ -45,7 +45,8 @@ def test_scores_are_the_posteriors_of_naive_bayes(spark, examples, model):
             lang: priors[lang] * math.prod((own[gram] + 0.1) / (own.total() + 0.1 * len(seen)) for gram in known)
             for lang, own in counts.items()
         }
-        return max(odds, key=odds.get), pytest.approx(max(odds.values()) / sum(odds.values()), abs=1e-4)
+        posterior = max(odds.values()) / sum(odds.values())
+        return max(odds, key=odds.get), pytest.approx(posterior * len(known) / len(ngrams(text)), abs=1e-4)
 
     texts = ["ka", "Ren, KA!", "kaRÉ", "ДА", "qqq", "ren7ka lo"]
     identified = identify_languages(documents(spark, enumerate(texts)), model)
@@ -61,6 +62,11 @@ def test_odd_rows(spark, model):
     assert kept.dtypes == docs.dtypes and tuples(kept.select("doc_id")) == [(None,), (4,), (4,)]
 
 
+def test_an_unknown_script_is_rejected(spark, model):
+    docs = documents(spark, [(1, "καλη μερα " * 50), (2, "kalo mi ren " * 50 + "καλη μερα")])
+    assert tuples(keep_identified(docs, model).select("doc_id")) == [(2,)]
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     tied = train_language_model(table(spark, LABELLED, [(lang, "same") for lang in ("zz", "yy", "xx")]))
     docs = documents(spark, [(1, "same")])

@@ -3,6 +3,9 @@
 The n-grams are those of a text's lower-cased runs of letters, each with a blank on both sides. Training sums their
 counts over all labelled texts. The matrix of log-probabilities is broadcast, and a batch of texts is scored as the
 product of its sparse n-gram rows with that matrix.
+
+The posterior alone is confident even about a script that the model has never seen. So a text's score is its language's
+posterior times the share of its n-grams that are familiar from any of the languages.
 """
 
 from collections.abc import Iterable, Iterator
@@ -22,6 +25,9 @@ UNDETERMINED = "und"
 # The most entries of the matrix, languages times buckets. This bounds what is collected and broadcast.
 MOST_WEIGHTS = 1 << 24
 
+# An n-gram is familiar if it has at least this share of the n-grams of some language.
+_FAMILIAR_SHARE = 1e-6
+
 _BLANK = ord(" ")
 _ASCII_FOLDED = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else _BLANK for byte in range(256)).lower()
 # The odd number nearest to 2^32 over the golden ratio, for multiplicative hashing.
@@ -63,17 +69,21 @@ class LanguageModel:
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    is_familiar: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """The likeliest language of each text, and its posterior probability."""
+        """The likeliest language of each text, and its score."""
         buckets, offsets, has_letter = self.ngrams.of(texts)
         scores = np.tile(self.log_priors[:, None], len(texts))
         for total, weights in zip(scores, self.log_probabilities):
             total += np.add.reduceat(sum(weights.take(of_length) for of_length in buckets), offsets[:-1], dtype=float)
         best = np.where(has_letter, scores.argmax(axis=0), len(self.languages))
-        posterior = has_letter / np.exp(scores - scores.max(axis=0)).sum(axis=0)
+        posterior = 1 / np.exp(scores - scores.max(axis=0)).sum(axis=0)
+        n_familiar = _count_per_text((self.is_familiar.take(of_length) for of_length in buckets), offsets)
+        n_ngrams = _count_per_text((of_length != self.ngrams.width - 1 for of_length in buckets), offsets)
+        score = posterior * n_familiar / np.maximum(n_ngrams, 1)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, pa.array(posterior)], ["lang_pred", "score"])
+        return pa.StructArray.from_arrays([names, pa.array(score)], ["lang_pred", "score"])
 
 
 def train_language_model(labelled: DataFrame, ngrams: NGrams = NGrams(), smoothing: float = 0.1) -> LanguageModel:
@@ -111,12 +121,13 @@ def train_language_model(labelled: DataFrame, ngrams: NGrams = NGrams(), smoothi
     smoothed = counts[:, seen] + smoothing
     log_probabilities = np.zeros((len(counts), ngrams.width), np.float32)
     log_probabilities[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+    is_familiar = np.append((counts >= _FAMILIAR_SHARE * counts.sum(axis=1, keepdims=True)).any(axis=0), False)
     languages = [label for label, is_learnt in zip(labels, learnt) if is_learnt]
-    return LanguageModel(ngrams, languages, np.log(n_texts / n_texts.sum()), log_probabilities)
+    return LanguageModel(ngrams, languages, np.log(n_texts / n_texts.sum()), log_probabilities, is_familiar)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add `lang_pred` and `score`, its posterior probability, or replace them. Only the whole `text` is looked at.
+    """Add `lang_pred` and `score`, from 0 to 1, or replace them. Only the whole `text` is looked at.
 
     A text that is null or has no letter is `und` with the score 0, and so is every text if the model knows no
     language. Of tied languages the first in the alphabet wins. Every row gives one row, and nothing is shuffled.
@@ -148,6 +159,10 @@ def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     return predicted(whole_text("text"))
 
 
+def _count_per_text(marks: Iterable[np.ndarray], offsets: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(sum(marked.view(np.uint8) for marked in marks), offsets[:-1], dtype=np.int64)
+
+
 def _folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of texts between blanks, with letters in lower case and blanks for the rest, and offsets."""
     padded = pc.binary_join_element_wise(" ", texts.cast(pa.string()), " ", "")
