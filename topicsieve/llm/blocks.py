@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicsieve.operators.joins import join_by_key
+from topicsieve.runtime.sizing import can_broadcast, compacted
 
 
 def in_blocks(rows: DataFrame, bucket: Sequence[str], item: Column, block_size: int) -> DataFrame:
@@ -26,13 +27,17 @@ def in_blocks(rows: DataFrame, bucket: Sequence[str], item: Column, block_size:
 def with_visitors(blocks: DataFrame, bucket: Sequence[str]) -> DataFrame:
     """Each block once alone, with null `visitors`, and once with the items of each later block of its bucket.
 
-    Every meeting has a join key of its own, so those of a crowded bucket spread over all tasks. The blocks of other
-    buckets stay where they are.
+    Only the blocks of crowded buckets travel. They are broadcast if they are measured to be small. Otherwise every
+    meeting gets a join key of its own, so that the meetings spread over all tasks.
     """
-    crowded = blocks.where("n_blocks > 1")
-    hosts = crowded.where("block < n_blocks - 1").selectExpr("*", "explode(sequence(block + 1, n_blocks - 1)) AS later")
-    guests = crowded.where("block > 0").selectExpr(
-        *bucket, "block AS later", "items AS visitors", "explode(sequence(0, block - 1)) AS host"
-    )
-    met = hosts.join(guests.withColumnRenamed("host", "block").hint("merge"), [*bucket, "block", "later"])
+    crowded = compacted(blocks.where("n_blocks > 1"))
+    hosts = crowded.where("block < n_blocks - 1")
+    guests = crowded.where("block > 0").selectExpr(*bucket, "block AS later", "items AS visitors")
+    if can_broadcast(crowded):
+        guests = guests.repartition(blocks.sparkSession.sparkContext.defaultParallelism, *bucket, "later")
+        met = guests.join(F.broadcast(hosts), list(bucket)).where("block < later")
+    else:
+        hosts = hosts.selectExpr("*", "explode(sequence(block + 1, n_blocks - 1)) AS later")
+        guests = guests.selectExpr("*", "explode(sequence(0, later - 1)) AS block")
+        met = hosts.join(guests.hint("merge"), [*bucket, "block", "later"])
     return blocks.unionByName(met.drop("later"), allowMissingColumns=True)

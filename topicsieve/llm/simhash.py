@@ -3,9 +3,8 @@
 Equal fingerprints are merged first. The distinct ones are then sharded so that any two within the radius share a
 bucket: if the 64 bits are cut into m bands, the two agree on at least m - radius of them (Manku et al., "Detecting
 Near-Duplicates for Web Crawling", 2007). Each shard gets a BK-tree. A crowded bucket has several shards, and the tree
-of each is sent to the later ones. Trees travel from executor to executor, since a broadcast variable would take every
-fingerprint through one machine. A task passes on a spanning forest of the links that it finds, so a dense group yields
-no more rows than a loose one. No link is missed.
+of each is broadcast to the later ones, or sent to them by a join if the trees are too large for that. A task passes on
+a spanning forest of the links that it finds, so a dense group yields no more rows than a loose one. No link is missed.
 """
 
 from collections.abc import Iterable, Iterator
