@@ -15,9 +15,10 @@ from topicsieve.runtime.sizing import spread
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that are not more likely than not in one.
+    """Learn the languages from the labelled documents, and drop those that score under one half for all of them.
 
-    Texts that are null or have no letter go. A null `lang` is no reason to go, and repeated rows share their fate.
+    Texts that are null, have no letter or are in an unknown script go. A null `lang` is no reason to go, and repeated
+    rows share their fate.
     """
     docs = spread(docs)
     return keep_identified(docs, train_language_model(docs))
