@@ -47,6 +47,16 @@ def test_the_article_is_found_in_any_layout(layout):
     assert Page(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}</body></html>").main_text() == TEXT
 
 
+def test_one_long_marked_up_block_does_not_displace_its_siblings():
+    page = f"<div>{LINKS}</div><div><div>Short.</div><div>{f'{FIRST} <i>so</i> ' * 9}</div></div>"
+    assert Page(page).main_text() == "Short." + f" {FIRST} so" * 9
+
+
+def test_a_brief_story_beats_a_longer_notice():
+    page = f"<div>{FIRST}</div><div><h1>Flood</h1><p>Yes.<p>Again.<p>More soon.</div><div>{SECOND}</div>"
+    assert Page(page).main_text() == "Flood Yes. Again. More soon."
+
+
 def test_markup_references_and_white_space():
     page = (
         '<article><script>var t = "</p>";</script><style>p {}</style><!-- note --><p>Fi<b>sh</b>\n &amp;\t'

@@ -117,8 +117,7 @@ class Page:
         return (element.tag == "form" or not words.isdisjoint(FURNITURE_WORDS)) and not is_wrapper
 
     def _is_text(self, element: Element) -> bool:
-        has_paragraphs = any(type(part) is not str and part.tag == "p" for part in element.content)
-        return self._is_marked(element) or has_paragraphs and element.parent is not None
+        return self._is_marked(element) or _n_paragraphs(element) > 0 and element.parent is not None
 
     def _density(self, chars: int, tags: int, link_chars: int, links: int) -> float:
         if not chars:
@@ -140,10 +139,16 @@ class Page:
                 self._prose[parent] -= self._chars[own] - self._prose[own]
         for element in self.elements:
             if element.tag in CONTAINERS and self._prose[element.number]:
-                blocks = [part.number for part in element.content if type(part) is not str and part.tag in BLOCKS]
-                loose = self._prose[element.number] - sum(self._prose[block] for block in blocks)
-                of_blocks = (self.densities[at] * self._prose[at] / self._chars[at] for at in blocks if self._prose[at])
-                self.density_sums[element.number] = sum(of_blocks) + self._density(loose, 1, 0, 0)
+                self.density_sums[element.number] = self._density_sum(element)
+
+    def _density_sum(self, container: Element) -> float:
+        children = [part for part in container.content if type(part) is not str]
+        blocks = [child.number for child in children if child.tag in BLOCKS and self._prose[child.number]]
+        inline = [child.number for child in children if child.tag not in BLOCKS and self._chars[child.number]]
+        link_chars = [self._link_chars[at] for at in inline if self._link_chars[at]]
+        own_chars = self._prose[container.number] - sum(self._prose[at] for at in blocks) + sum(link_chars)
+        own = self._density(own_chars, sum(self._tags[at] + 1 for at in inline), sum(link_chars), len(link_chars))
+        return own + sum(self.densities[at] * self._prose[at] / self._chars[at] for at in blocks)
 
     def _is_marked(self, element: Element) -> bool:
         return self._article[element.number] is not None or self._in_main[element.number]
@@ -159,10 +164,11 @@ class Page:
 
     @cached_property
     def _story(self) -> Element | None:
-        """The smallest container around the headline that has a long paragraph's worth of other prose."""
+        """The smallest container around the headline that has several paragraphs, or other prose worth as much."""
         for element in _path_to_body(self._headline):
             other_prose = self._prose[element.number] - self._prose[self._headline.number]
-            if element.tag in CONTAINERS and element.tag != "header" and other_prose >= _STORY_CHARS:
+            is_enough = other_prose >= _STORY_CHARS or _n_paragraphs(element) > 2
+            if is_enough and element.tag in CONTAINERS and element.tag != "header":
                 return element
         return None
 
@@ -198,6 +204,10 @@ class Page:
                 waiting.extend(reversed(part.content))
 
 
+def _n_paragraphs(element: Element) -> int:
+    return sum(type(part) is not str and part.tag == "p" for part in element.content)
+
+
 def _look(element: Element) -> tuple[str, str | None]:
     return element.tag, element.attributes.get("class")
 
