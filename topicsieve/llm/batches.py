@@ -32,6 +32,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYT
         firsts = np.unique(offsets_of(sizes)[:-1] // size, return_index=True)[1].tolist()
         for first, end in zip(firsts, [*firsts[1:], batch.num_rows]):
             yield batch.slice(first, end - first)
+    # A worker outlives its task, and would keep its peak memory while the executor needs it for other stages.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

@@ -94,7 +94,7 @@ class Vocabulary:
         splitter: ByteLevelSplitter,
     ):
         self.splitter = splitter
-        self.memo = PieceMemo(self._encode_pieces, _MEMO_BYTES)
+        self._memo = PieceMemo(_MEMO_BYTES)
         self._special_ids = dict(special_ids)
         spelt = {**tokens, **{token: spelling for spelling, token in special_ids.items()}}
         self._spellings = [spelt.get(token, b"") for token in range(max(spelt) + 1)]
@@ -123,9 +123,13 @@ class Vocabulary:
     def encode(self, data: bytes, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the UTF-8 texts that lie in `data` at `offsets`, and the offsets of the texts among those ids."""
         bounds = self.splitter.bounds(data, offsets)
-        ids, piece_offsets = self.memo.encode(data, bounds)
+        ids, piece_offsets = self.encode_pretokens(data, bounds)
         return ids, piece_offsets[np.searchsorted(bounds, offsets)]
 
+    def encode_pretokens(self, data: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for the pre-tokens that the splitter has found."""
+        return self._memo.encode(data, bounds, self._encode_pieces)
+
     def _stay_apart(self, left: int, right: int) -> bool:
         """Undo the merges along the border of two tokens, latest first, and see that none across it came earlier."""
         deadline = len(self._spellings)

@@ -54,7 +54,7 @@ class LibraryEncoder:
         settings = json.loads(self._tokenizer.to_str())
         self._memo = None
         if _is_wordwise(settings):
-            self._memo = PieceMemo(self._encode_pieces, _MEMO_BYTES)
+            self._memo = PieceMemo(_MEMO_BYTES)
             self._model_only = Tokenizer(self._tokenizer.model)
             self._model_only.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
             ids, suffix = self._tokenizer.get_vocab(), settings["model"]["end_of_word_suffix"]
@@ -67,7 +67,7 @@ class LibraryEncoder:
             encoded = _encode(self._tokenizer, [data[start:end] for start, end in pairwise(offsets.tolist())])
             return np.concatenate(encoded), offsets_of(list(map(len, encoded)))
         data, bounds = _cut_into_words(data, offsets)
-        ids, piece_offsets = self._memo.encode(data, bounds)
+        ids, piece_offsets = self._memo.encode(data, bounds, self._encode_pieces)
         return ids, piece_offsets[np.searchsorted(bounds, offsets)]
 
     def _encode_pieces(self, pieces: list[bytes]) -> Iterator[tuple[bytes, bytes]]:

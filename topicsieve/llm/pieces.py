@@ -99,24 +99,29 @@ class ByteLevelSplitter:
 class PieceMemo:
     """Remembers the ids of the pieces that a worker has met, within about `max_bytes` of memory.
 
-    `encode_new` takes distinct pieces, and yields each with its ids as packed unsigned 32-bit integers.
+    It must not refer to the encoder that owns it. Python seldom frees such a cycle, so every finished job would leave
+    its vocabulary and memo behind in the workers.
     """
 
-    def __init__(self, encode_new: Callable[[list[bytes]], Iterable[tuple[bytes, bytes]]], max_bytes: int):
-        self._encode_new = encode_new
+    def __init__(self, max_bytes: int):
         self._max_bytes = max_bytes
         self._known: dict[bytes, bytes] = {}
         self._size = 0
 
-    def encode(self, data: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the pieces that lie in `data` at `bounds`, and the offsets of the pieces among those ids."""
+    def encode(
+        self, data: bytes, bounds: np.ndarray, encode_new: Callable[[list[bytes]], Iterable[tuple[bytes, bytes]]]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces that lie in `data` at `bounds`, and the offsets of the pieces among those ids.
+
+        `encode_new` takes distinct pieces, and yields each with its ids as packed unsigned 32-bit integers.
+        """
         if self._size > self._max_bytes:
             self._known, self._size = {}, 0
         pieces = cut_bytes(data, bounds).dictionary_encode()
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         encoded = list(map(self._known.get, distinct))
         new = {distinct[at]: at for at, ids in enumerate(encoded) if ids is None}
-        for piece, ids in self._encode_new(list(new)):
+        for piece, ids in encode_new(list(new)):
             encoded[new[piece]] = self._known[piece] = ids
             self._size += _MEMO_ENTRY_BYTES + len(piece) + len(ids)
         ids, offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(pieces.indices))

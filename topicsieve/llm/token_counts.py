@@ -171,7 +171,7 @@ def _leaves(texts: pa.Array, vocabulary: Vocabulary) -> list[Leaves]:
     """
     data, offsets = flat_bytes(texts)
     bounds = vocabulary.splitter.bounds(data, offsets)
-    _, token_offsets = vocabulary.memo.encode(data, bounds)
+    _, token_offsets = vocabulary.encode_pretokens(data, bounds)
     firm = bounds[1:][vocabulary.splitter.kinds(data)[bounds[1:] - 1] != SPACE]
     owner_start = np.repeat(offsets[:-1], np.diff(np.searchsorted(firm, offsets, "right")))
     cuts = np.union1d(offsets, firm[np.diff((firm - owner_start) // _LEAF_BYTES, prepend=0) > 0])
