@@ -3,6 +3,7 @@
 import hashlib
 import random
 import sys
+import weakref
 from itertools import pairwise
 
 import numpy as np
@@ -77,6 +78,15 @@ def test_empty_table(spark, byte_level_path):
     assert tuples(bpe.decode(bpe.encode(documents(spark, []), byte_level_path), byte_level_path)) == []
 
 
+def test_a_dropped_vocabulary_is_freed_at_once():
+    tokens = {byte: bytes([byte]) for byte in range(256)}
+    vocabulary = bpe.Vocabulary(tokens, [], {}, ByteLevelSplitter(character_kinds(), ()))
+    encoded(vocabulary, ["some text"])
+    remains = weakref.ref(vocabulary)
+    del vocabulary
+    assert remains() is None
+
+
 def test_other_kinds_of_tokenizer_are_refused(word_level_path):
     with pytest.raises(ValueError, match="not a plain byte-level BPE"):
         bpe.load_vocabulary(word_level_path)

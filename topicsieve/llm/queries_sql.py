@@ -10,11 +10,15 @@ WITH texts AS (
     FROM texts
 ), widths AS (
     SELECT DISTINCT least(len(words), 13) AS width FROM split WHERE is_item AND len(words) > 0
+), placed AS MATERIALIZED (
+    SELECT is_item, id, row_no, n_words, unnest(range(n_words)) AS first, unnest(words) AS word
+    FROM (SELECT *, len(words) AS n_words FROM split)
 ), passages AS MATERIALIZED (
-    SELECT is_item, id, row_no, width, unnest(range(1, len(words) - width + 2)) AS first, unnest(list_transform(
-        range(1, len(words) - width + 2), lambda i: array_to_string(words[i:i + width - 1], ' '))) AS passage
-    FROM split, widths
-    WHERE NOT is_item OR width = least(len(words), 13)
+    SELECT is_item, id, row_no, width, first, string_agg(word, ' ') OVER (
+        PARTITION BY row_no, width ORDER BY first ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING) AS passage
+    FROM placed, widths
+    WHERE NOT is_item OR width = least(n_words, 13)
+    QUALIFY first + width <= n_words
 ), covered AS (
     SELECT doc.row_no, item.id::VARCHAR AS item_id, unnest(range(doc.first, doc.first + doc.width)) AS place
     FROM passages doc JOIN passages item USING (passage)
