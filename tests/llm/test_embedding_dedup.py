@@ -4,11 +4,13 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import components, with_clashing_columns
 from tests.support import assert_same_rows, table, tuples
+from topicsieve.llm.blocks import across_parts
 from topicsieve.llm.embedding_dedup import IndexSettings, near_duplicate_vectors
-from topicsieve.llm.multi_index import Grid, unit_vectors
+from topicsieve.llm.multi_index import Grid, fit_index, unit_vectors
 from topicsieve.llm.queries import group_similar_vectors
 
 VECTORS = "vec_id bigint, embedding array<float>, label int"
@@ -62,6 +64,38 @@ def test_a_crowd_in_many_blocks_and_cells_counts_each_link_once(spark, as_if_lar
     assert tuples(result) == [(at, links[at].sum(), group, at == group) for at, group in enumerate(groups)]
 
 
+def test_a_tight_group_lies_in_one_core_whose_pairs_all_link():
+    random = np.random.default_rng(4)
+    cosines = np.append(np.full(300, 0.9999), random.uniform(0.98, 1, 300))
+    crowd = at_cosine(np.tile(np.eye(4)[0], (600, 1)), cosines, random)
+    vectors = np.vstack([crowd, unit_vectors(random.standard_normal((100, 4)))])
+    hubs = fit_index(vectors, 4, 0.98, 0.99)[1].of(vectors)
+    assert len(set(hubs[:300])) == 1 and hubs[0] > 0 and (hubs[300:600] == 0).any()
+    assert (vectors @ vectors.T)[(hubs[:, None] == hubs) & (hubs > 0)].min() >= 0.98
+
+
+def test_only_rows_of_different_parts_meet(spark):
+    parts = [0] * 9 + [1] * 60 + [2]
+    rows = [("a", part, node) for node, part in enumerate(parts)] + [("b", 1, 100), ("b", 1, 101)]
+    met = across_parts(table(spark, "cell string, hub int, node bigint", rows), ["cell"], "hub", F.col("node"), 4)
+    pairs = [sorted((one, other)) for row in met.collect() for one in row["items"] for other in row.visitors]
+    assert sorted(pairs) == [[one, other] for one in range(70) for other in range(70) if parts[one] < parts[other]]
+
+
+def test_neighbouring_cores_with_a_fringe_and_two_labels_equal_brute_force(spark):
+    random = np.random.default_rng(5)
+    centres = np.repeat(unit_vectors(np.array([[1, 0, 0, 0, 0, 0], [1, 0.25, 0, 0, 0, 0]])), 150, axis=0)
+    crowds = at_cosine(centres, np.where(np.arange(300) % 5, 0.999, 0.99), random)
+    vectors = np.vstack([crowds, crowds[::7], random.standard_normal((60, 6))]).astype("f4")
+    labels = random.integers(2, size=len(vectors))
+    rows = table(spark, VECTORS, zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
+    result = near_duplicate_vectors(rows, settings=IndexSettings(target_recall=1, cell_size=8, block_size=16))
+
+    links = all_links(vectors, labels)
+    groups = [min(group) for group in components(range(len(vectors)), zip(*np.nonzero(links))).values()]
+    assert tuples(result) == [(at, links[at].sum(), group, at == group) for at, group in enumerate(groups)]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     alone = [(10 * at + copy, vector, 1) for at, vector in enumerate(unusable, 1) for copy in (0, 1)]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicsieve.operators.joins import join_by_key
+from topicsieve.runtime.scratch import materialize
 from topicsieve.runtime.sizing import can_broadcast, compacted
 
 
@@ -14,14 +15,7 @@ def in_blocks(rows: DataFrame, bucket: Sequence[str], item: Column, block_size:
 
     A bucket of more than `block_size` rows is dealt out by the hash of `node`, which must be unique within it.
     """
-    sizes = rows.groupBy(*bucket).agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
-    return (
-        join_by_key(rows, sizes.where("n_blocks > 1"), bucket, "left")
-        .fillna(1, ["n_blocks"])
-        .groupBy(*bucket, "n_blocks", F.expr("pmod(xxhash64(node), n_blocks) AS block"))
-        .agg(F.collect_list(item).alias("items"))
-        .where("n_blocks > 1 OR size(items) > 1")
-    )
+    return _all_blocks(rows, bucket, item, block_size).where("n_blocks > 1 OR size(items) > 1")
 
 
 def with_visitors(blocks: DataFrame, bucket: Sequence[str]) -> DataFrame:
@@ -41,3 +35,43 @@ def with_visitors(blocks: DataFrame, bucket: Sequence[str]) -> DataFrame:
         guests = guests.selectExpr("*", "explode(sequence(0, later - 1)) AS block")
         met = hosts.join(guests.hint("merge"), [*bucket, "block", "later"])
     return blocks.unionByName(met.drop("later"), allowMissingColumns=True)
+
+
+def across_parts(rows: DataFrame, bucket: Sequence[str], part: str, item: Column, block_size: int) -> DataFrame:
+    """Blocks of `items` and `visitors` in which any two rows of a bucket meet once, unless they have the same `part`.
+
+    A bucket must have a bounded number of parts. The n blocks of the larger part are dealt to about √n lanes, and each
+    block of the smaller one is sent to every lane, so that no task either copies a block n times or reads all n.
+    """
+    sized_part = F.struct("n_blocks", part)
+    blocks = materialize(_all_blocks(rows, [*bucket, part], item, block_size))
+    parts = blocks.groupBy(*bucket).agg(F.collect_set(sized_part).alias("parts")).where("size(parts) > 1")
+    met = join_by_key(blocks, parts, bucket, "inner")
+    met = met.select(*bucket, "block", "items", sized_part.alias("own"), F.explode("parts").alias("other"))
+    hosts = met.where("own > other").selectExpr(
+        *bucket,
+        "own AS host",
+        "other AS guest",
+        "block % ceil(sqrt(own.n_blocks)) AS lane",
+        "explode(sequence(0, other.n_blocks - 1)) AS guest_block",
+        "items",
+    )
+    guests = met.where("own < other").selectExpr(
+        *bucket,
+        "other AS host",
+        "own AS guest",
+        "explode(sequence(0, ceil(sqrt(other.n_blocks)) - 1)) AS lane",
+        "block AS guest_block",
+        "items AS visitors",
+    )
+    return hosts.join(guests.hint("merge"), [*bucket, "host", "guest", "lane", "guest_block"])
+
+
+def _all_blocks(rows: DataFrame, bucket: Sequence[str], item: Column, block_size: int) -> DataFrame:
+    sizes = rows.groupBy(*bucket).agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
+    return (
+        join_by_key(rows, sizes.where("n_blocks > 1"), bucket, "left")
+        .fillna(1, ["n_blocks"])
+        .groupBy(*bucket, "n_blocks", F.expr("pmod(xxhash64(node), n_blocks) AS block"))
+        .agg(F.collect_list(item).alias("items"))
+    )

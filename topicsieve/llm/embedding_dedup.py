@@ -3,6 +3,9 @@
 Equal vectors are merged first. Every distinct one is filed in its nearest cell of the grid, and visits the next nearest
 until the slack that gives the target recall is used up. Within a cell and label, residents and visitors are compared
 in double precision, in blocks of a bounded size. A task passes on link counts and a spanning forest, never pairs.
+
+The core of a large group of near copies lies so close to its hub that all its pairs are proven to link. It is counted
+instead of being compared with itself, and meets only the other vectors of its cells.
 """
 
 import math
@@ -16,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicsieve.llm.batches import cut_lists, flat_lists, ranges, share, slices
-from topicsieve.llm.blocks import in_blocks, with_visitors
+from topicsieve.llm.blocks import across_parts, in_blocks, with_visitors
 from topicsieve.llm.components import unite, with_component_ids
-from topicsieve.llm.multi_index import Grid, fit_grid, unit_vectors
+from topicsieve.llm.multi_index import Grid, Hubs, fit_index, unit_vectors
 from topicsieve.operators.joins import join_by_key
 from topicsieve.runtime.scratch import materialize, materialize_numbered
 
@@ -70,7 +73,8 @@ def near_duplicate_vectors(
         .withColumnRenamed("row_no", "node")
     )
 
-    found = materialize(_search(distinct, _grid_for(distinct, min_cosine, settings), min_cosine, settings.block_size))
+    routed = materialize(_routed(distinct, *_index_for(distinct, min_cosine, settings)))
+    found = materialize(_verified(_meetings(routed, settings.block_size), min_cosine).union(_within_cores(routed)))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = (
         with_component_ids(distinct.drop("label", "embedding"), found)
@@ -85,10 +89,10 @@ def near_duplicate_vectors(
     )
 
 
-def _grid_for(distinct: DataFrame, min_cosine: float, settings: IndexSettings) -> Grid:
+def _index_for(distinct: DataFrame, min_cosine: float, settings: IndexSettings) -> tuple[Grid, Hubs]:
     n_vectors, largest_label = distinct.groupBy("label").count().agg(F.sum("count"), F.max("count")).first()
     if not n_vectors:
-        return Grid((np.zeros((1, 1)), np.zeros((1, 1))), 0.0)
+        return Grid((np.zeros((1, 1)), np.zeros((1, 1))), 0.0), Hubs(np.zeros((0, 2)), min_cosine)
     wanted = math.ceil(math.sqrt(largest_label / settings.cell_size))
     n_codewords = max(1, min(wanted, settings.max_sample // _SAMPLE_PER_CODEWORD))
     size = min(settings.max_sample, max(_SMALLEST_SAMPLE, _SAMPLE_PER_CODEWORD * n_codewords))
@@ -96,33 +100,55 @@ def _grid_for(distinct: DataFrame, min_cosine: float, settings: IndexSettings) -
     values, offsets = flat_lists(drawn.select("embedding").toArrow()["embedding"].combine_chunks())
     lengths, frequencies = np.unique(np.diff(offsets), return_counts=True)
     sample = _as_rows(values.to_numpy(), offsets, lengths[frequencies.argmax()])
-    return fit_grid(sample, n_codewords, min_cosine, settings.target_recall)
+    return fit_index(sample, n_codewords, min_cosine, settings.target_recall)
 
 
-def _search(distinct: DataFrame, grid: Grid, min_cosine: float, block_size: int) -> DataFrame:
-    """For each `node` and meeting of blocks, the `n_links` found there and a `neighbour` that they connect it to."""
-    shared = share(distinct.sparkSession, grid)
+def _routed(distinct: DataFrame, grid: Grid, hubs: Hubs) -> DataFrame:
+    """Add the `cells` that each vector visits, its own first, and the `hub` in whose core it lies, or 0."""
+    shared = share(distinct.sparkSession, (grid, hubs))
     rows = distinct.select("node", "copies", "label", "embedding")
 
     def traverse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "embedding", 1024 * shared.value.n_dimensions):
+        grid, hubs = shared.value
+        for batch in slices(batches, "embedding", 1024 * grid.n_dimensions):
             values, offsets = flat_lists(batch["embedding"])
-            cells = shared.value.traverse(_as_rows(values.to_numpy(), offsets, shared.value.n_dimensions))
-            yield batch.append_column("cells", cut_lists(*cells))
+            vectors = _as_rows(values.to_numpy(), offsets, grid.n_dimensions)
+            hub = np.where(np.diff(offsets) == grid.n_dimensions, hubs.of(vectors), 0)
+            yield batch.append_column("cells", cut_lists(*grid.traverse(vectors))).append_column("hub", pa.array(hub))
+
+    return rows.mapInArrow(traverse, f"{rows.schema.toDDL()}, cells array<bigint>, hub bigint")
+
+
+def _meetings(routed: DataFrame, block_size: int) -> DataFrame:
+    """Blocks in which any two vectors that visit a `cell` meet once, unless they lie in the same core."""
+    visits = routed.selectExpr("*", "size(embedding) AS n_dimensions", "explode(cells) AS cell")
+    item, columns = F.struct("node", "copies", "embedding", "cells"), ["cell", "items", "visitors"]
+    outside_cores = with_visitors(in_blocks(visits.where("hub = 0"), _BUCKET, item, block_size), _BUCKET)
+    near_cores = join_by_key(visits, visits.where("hub > 0").select(*_BUCKET).distinct(), _BUCKET, "semi")
+    with_cores = across_parts(near_cores, _BUCKET, "hub", item, block_size)
+    return outside_cores.select(columns).union(with_cores.select(columns))
+
+
+def _verified(meetings: DataFrame, min_cosine: float) -> DataFrame:
+    """For each `node` and meeting of blocks, the `n_links` found there and a `neighbour` that they connect it to."""
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "items", 1 << 15):
-            meetings = zip(batch["cell"].to_pylist(), _blocks(batch["items"]), _blocks(batch["visitors"]))
-            columns = zip(*(_meet(cell, block, visitors, min_cosine) for cell, block, visitors in meetings))
+            blocks = zip(batch["cell"].to_pylist(), _blocks(batch["items"]), _blocks(batch["visitors"]))
+            columns = zip(*(_meet(cell, block, visitors, min_cosine) for cell, block, visitors in blocks))
             yield pa.record_batch(list(map(np.concatenate, columns)), ["node", "neighbour", "n_links"])
 
-    routed = materialize(rows.mapInArrow(traverse, f"{rows.schema.toDDL()}, cells array<bigint>"))
-    visits = routed.selectExpr("*", "size(embedding) AS n_dimensions", "explode(cells) AS cell")
-    blocks = in_blocks(visits, _BUCKET, F.struct("node", "copies", "embedding", "cells"), block_size)
-    meetings = with_visitors(blocks, _BUCKET).select("cell", "items", "visitors")
     return meetings.mapInArrow(verify, "node bigint, neighbour bigint, n_links bigint")
 
 
+def _within_cores(routed: DataFrame) -> DataFrame:
+    """The same columns for the links within each core, as a star around its least node."""
+    core = ["label", "hub"]
+    members = routed.where("hub > 0").select(*core, "node", "copies")
+    cores = members.groupBy(*core).agg(F.min("node").alias("neighbour"), F.sum("copies").alias("n_rows"))
+    return join_by_key(members, cores, core, "inner").selectExpr("node", "neighbour", "n_rows - copies AS n_links")
+
+
 @dataclass(frozen=True)
 class _Block:
     nodes: np.ndarray

@@ -13,6 +13,10 @@ from topicsieve.llm.batches import offsets_of
 _LLOYD_STEPS = 12
 _ROWS_AT_A_TIME = 512
 _CALIBRATION_PAIRS = 20_000
+# A group of near copies gets a hub if the sample holds so many of them, which also bounds the number of hubs.
+_HUB_MEMBERS = 16
+# Far more than the rounding error of a cosine or a squared distance.
+_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -63,15 +67,31 @@ class Grid:
         return [half - half.min(axis=1, keepdims=True) for half in distances]
 
 
-def fit_grid(sample: np.ndarray, n_codewords: int, min_cosine: float, target_recall: float) -> Grid:
+@dataclass(frozen=True)
+class Hubs:
+    """The `centres` of large groups of near copies.
+
+    By the triangle inequality, all vectors within half the angle of `min_cosine` from one centre link with each other.
+    """
+
+    centres: np.ndarray
+    min_cosine: float
+
+    def of(self, vectors: np.ndarray) -> np.ndarray:
+        """For each unit vector, the number from 1 of the nearest centre within that angle, or 0."""
+        reach = np.full((len(vectors), 1), np.sqrt((1 + self.min_cosine) / 2) + _MARGIN)
+        return np.hstack([reach, vectors @ self.centres.T]).argmax(axis=1)
+
+
+def fit_index(sample: np.ndarray, n_codewords: int, min_cosine: float, target_recall: float) -> tuple[Grid, Hubs]:
     """Fit the codebooks to unit vectors, and the slack so that `target_recall` of the hardest links are found.
 
     Those are each sampled vector's weakest link in the sample, by brute force, and made-up partners at exactly
     `min_cosine`. A group of near copies counts once for the codebooks, which would otherwise cut it to pieces.
     """
     random = np.random.default_rng(0)
-    is_copy, weakest = _brute_force(sample, min_cosine)
-    spread_out = sample[~is_copy]
+    first, weakest = _brute_force(sample, min_cosine)
+    spread_out = sample[first == np.arange(len(sample))]
     grid = Grid(tuple(_k_means(half, n_codewords, random) for half in _halves(spread_out)), 0.0)
 
     origins = spread_out[random.integers(len(spread_out), size=_CALIBRATION_PAIRS)]
@@ -81,7 +101,11 @@ def fit_grid(sample: np.ndarray, n_codewords: int, min_cosine: float, target_rec
     if len(linked := np.flatnonzero(weakest != np.arange(len(sample)))):
         trials.append((sample[linked], sample[weakest[linked]]))
     slack = max(np.quantile(grid.needed_slack(*pairs), target_recall, method="higher") for pairs in trials)
-    return replace(grid, slack=float(slack) + 1e-9)
+
+    sums = np.zeros_like(sample)
+    np.add.at(sums, first, sample)
+    centres = unit_vectors(sums[np.bincount(first, minlength=len(sample)) >= _HUB_MEMBERS])
+    return replace(grid, slack=float(slack) + _MARGIN), Hubs(centres, min_cosine)
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
@@ -105,16 +129,16 @@ def _excess_at_home(visitor: list[np.ndarray], resident: list[np.ndarray]) -> np
 
 
 def _brute_force(sample: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each vector links to an earlier one, and its least similar link, which is itself if it has none."""
+    """Each vector's first link, itself included, and its least similar link, which is itself if it has none."""
     sample = sample.astype(np.float32)
-    is_copy, weakest = np.zeros(len(sample), bool), np.arange(len(sample))
+    first, weakest = np.arange(len(sample)), np.arange(len(sample))
     for start in range(0, len(sample), _ROWS_AT_A_TIME):
         rows = np.arange(start, min(start + _ROWS_AT_A_TIME, len(sample)))
         cosines = sample[rows] @ sample.T
         cosines[rows - start, rows] = 2
         is_link = cosines >= min_cosine
-        is_copy[rows], weakest[rows] = is_link.argmax(axis=1) < rows, np.where(is_link, cosines, 3).argmin(axis=1)
-    return is_copy, weakest
+        first[rows], weakest[rows] = is_link.argmax(axis=1), np.where(is_link, cosines, 3).argmin(axis=1)
+    return first, weakest
 
 
 def _k_means(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
