@@ -38,6 +38,11 @@ LAYOUTS = {
     "unnamed comments": f"<div>{LINKS}</div><div><h1>Flood</h1>{STORY}</div><div><h3>Readers</h3>{CHATTER}</div>",
     "own header": f"<header>Daily</header><div><header><h1>Flood</h1></header>{STORY}</div><div>{LINKS}</div>",
     "misleading class": f'<article class="has-comments"><h1>Flood</h1>{STORY}</article><div>{CHATTER}</div>',
+    "lead": f'<div>{LINKS}</div><div><h1>Flood</h1><p class="lead">{FIRST}</p><div class="text"><p>Short.</p>'
+    f'<p>{SECOND.replace(", ", ",<p>")}</div></div>',
+    "unnamed parts": f"<div>{LINKS}</div><div><h1>Flood</h1><div><p>{FIRST}<p>Short.</div><div>{LINKS}</div>"
+    f"<div><p>{SECOND}</p></div></div>",
+    "microdata": f'<article><h1>Flood</h1>{STORY}<div itemprop="comment">{CHATTER}</div></article>',
     "bare": f"<title>Tab</title><h1>Flood</h1>{STORY}",
 }
 
@@ -57,6 +62,22 @@ def test_a_brief_story_beats_a_longer_notice():
     assert Page(page).main_text() == "Flood Yes. Again. More soon."
 
 
+def test_a_long_part_keeps_its_lead_and_sequel_but_not_the_comments():
+    body = f"<p>{FIRST}</p><div>{STORY * 9}</div><div>Buy</div><div>{STORY}</div><div><h3>Readers</h3>{CHATTER}</div>"
+    body, story = f'{body}<p><a href="/">Home</a></p>', f" {FIRST} Short. {SECOND}"
+    assert Page(f"<div>{LINKS}</div><div><h1>Flood</h1>{body}</div>").main_text() == f"Flood {FIRST}{story * 10}"
+
+
+def test_the_frame_of_a_page_adds_nothing_to_the_story():
+    page = f"<div><div>{LINKS}</div><h1>Flood</h1><div>{STORY * 9}</div><div><p>{FIRST}</p></div><p>Legal</p></div>"
+    assert Page(page).main_text() == "Flood" + f" {FIRST} Short. {SECOND}" * 9
+
+
+def test_anchors_of_headings_and_comments_in_code_are_not_furniture():
+    page = '<article><h2 id="related-work">Related work</h2><pre><code>x = 1 <span class="comment"># one</span></code>'
+    assert Page(page).main_text() == "Related work x = 1 # one"
+
+
 def test_markup_references_and_white_space():
     page = (
         '<article><script>var t = "</p>";</script><style>p {}</style><!-- note --><p>Fi<b>sh</b>\n &amp;\t'

@@ -32,6 +32,7 @@ CONTENT_WORDS = frozenset("article entry post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STORY_CHARS = 200
 _LISTS = CONTAINERS | {"dl", "ol", "table", "ul"}
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -107,8 +108,7 @@ class Page:
             return True
         if not attributes and element.tag not in ("form", "header"):
             return False
-        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
+        words = _name_words(element)
         if "header" in (element.tag, *words) and words.isdisjoint(CONTENT_WORDS) and not self._is_text(element.parent):
             words.add("masthead")
         # A form, or a class like "has-sidebar", may wrap the article or the whole page.
@@ -142,7 +142,7 @@ class Page:
                 self.density_sums[element.number] = self._density_sum(element)
 
     def _density_sum(self, container: Element) -> float:
-        children = [part for part in container.content if type(part) is not str]
+        children = _children(container)
         blocks = [child.number for child in children if child.tag in BLOCKS and self._prose[child.number]]
         inline = [child.number for child in children if child.tag not in BLOCKS and self._chars[child.number]]
         link_chars = [self._link_chars[at] for at in inline if self._link_chars[at]]
@@ -172,18 +172,39 @@ class Page:
                 return element
         return None
 
+    @cached_property
+    def _story_stands_alone(self) -> bool:
+        """Whether the story opens with its headline. One that has other text first may be the frame of the page."""
+        around = set(_path_to_body(self._headline))
+        earlier = (each for each in self.elements[self._story.number : self._headline.number] if each not in around)
+        return self._story.parent is not None and not any(self._chars[each.number] for each in earlier)
+
     def _selected(self, best: Element, threshold: float) -> list[Element]:
-        """The subtree with the greatest sum, widened to its article, or with its like and the headline before them."""
+        """The subtree with the greatest sum, widened to its article, or with its headline and the rest of its text."""
         if article := self._article[best.number]:
             return [article]
-        selected = [best]
-        if best.tag == "section" or "class" in best.attributes:
-            alike = (part for part in best.parent.content if type(part) is not str and _look(part) == _look(best))
-            selected = [sibling for sibling in alike if sibling is best or self._reaches(sibling, threshold)]
+        siblings = _children(best.parent) if best.parent else [best]
+        selected = [each for each in siblings if each is best or self._continues(best, each, threshold)]
         if self._headline and self._headline.number + self._tags[self._headline.number] < selected[0].number:
             return [self._headline, *selected]
         return selected
 
+    def _continues(self, best: Element, sibling: Element, threshold: float) -> bool:
+        """Whether a sibling holds more of the best subtree's text.
+
+        It does if the two are named alike. Under a shared headline, so do a paragraph, and an unnamed container that
+        opens with one and is as dense as the threshold. Comments open with a heading or are wrapped one by one.
+        """
+        is_alike = _look(sibling) == _look(best)
+        if is_alike and (best.tag == "section" or "class" in best.attributes):
+            return self._reaches(sibling, threshold)
+        if not (self._is_in_story(best.parent) and self._story_stands_alone):
+            return False
+        if sibling.tag == "p":
+            return self._reaches(sibling, threshold)
+        opening = next((child.tag for child in _children(sibling) if self._chars[child.number]), None)
+        return is_alike and opening == "p" and self.densities[sibling.number] >= threshold
+
     def _reaches(self, element: Element, threshold: float) -> bool:
         """Short prose has a low density too, so only an element that is mostly links can fall short."""
         number = element.number
@@ -204,8 +225,20 @@ class Page:
                 waiting.extend(reversed(part.content))
 
 
+def _name_words(element: Element) -> set[str]:
+    """The words that name an element's purpose. A heading's id only repeats its text, and in code they name syntax."""
+    if element.parent.tag in ("code", "pre"):
+        return set()
+    sources = ("class",) if element.tag in _HEADINGS else ("class", "id", "itemprop")
+    return {word.lower() for source in sources for word in _NAME_WORD.findall(element.attributes.get(source) or "")}
+
+
+def _children(element: Element) -> list[Element]:
+    return [part for part in element.content if type(part) is not str]
+
+
 def _n_paragraphs(element: Element) -> int:
-    return sum(type(part) is not str and part.tag == "p" for part in element.content)
+    return sum(child.tag == "p" for child in _children(element))
 
 
 def _look(element: Element) -> tuple[str, str | None]:
