@@ -21,6 +21,7 @@ LARGE_DATA_SETTINGS = {
     "spark.topicsieve.shardTerms": 300,
     "spark.topicsieve.weightsPerWave": 150_000,
     "spark.topicsieve.fanIn": 4,
+    "spark.topicsieve.sketchesPerTask": 2,
 }
 
 

@@ -27,6 +27,15 @@ def test_estimated_area_follows_crowded_and_equal_scores(spark):
     assert [row[3] for row in tuples(evaluation.approx_area_under_roc(*arguments))] == pytest.approx(exact, abs=0.004)
 
 
+def test_percentiles_weigh_unequal_stretches_of_partitions(spark, as_if_large):
+    ids = spark.range(0, 120_000, numPartitions=6).where("id < 40000 OR id % 100 = 0")
+    saved = ids.selectExpr("'a' AS collection_id", "'r' AS run", "id / 120000 AS probability")
+    ranks = {row[2]: rank for rank, row in enumerate(tuples(saved))}
+    estimates = tuples(scores.approx_quantiles(saved, [0, 1, 50, 99, 100]))
+    assert [(row[2], row[4]) for row in estimates] == [(pct, len(ranks)) for pct in (0, 1, 50, 99, 100)]
+    assert [ranks[row[3]] / len(ranks) for row in estimates] == pytest.approx([0, 0.01, 0.5, 0.99, 1], abs=0.0016)
+
+
 def test_training_error_per_training_record_and_per_record(spark):
     predicted = [("a", 1, 1), ("a", 1, 1), ("a", 0, 1), ("a", 0, 0)]
     training = table(spark, "collection_id string, label int, prediction int", predicted)

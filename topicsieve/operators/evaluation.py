@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from topicsieve.operators.joins import join_by_key
 from topicsieve.operators.ordering import running_totals
+from topicsieve.operators.sketches import quantile_points
 from topicsieve.runtime.scratch import materialize
 from topicsieve.runtime.sizing import broadcast_if_small, lookup_table
 
@@ -16,9 +17,6 @@ VOTE = "CASE relevant WHEN 1 THEN 1 WHEN 0 THEN -1 ELSE 0 END"
 # The cells of a confusion matrix by (prediction, verdict).
 CONFUSION_CELLS = {"tp": (1, 1), "fp": (1, 0), "fn": (0, 1), "tn": (0, 0)}
 
-# The partial quantile sketches that one task merges.
-_SKETCHES_PER_TASK = 2000
-
 
 def majority_verdicts(judgments: DataFrame) -> DataFrame:
     """Each record id's `verdict`: the majority of its marks. A tie gives none."""
@@ -180,12 +178,7 @@ def approx_area_under_roc(
     Each class is stood in for by evenly spaced quantiles of its scores. These follow the scores wherever they crowd,
     and keep ties as ties, which bins of fixed width do not.
     """
-    midpoints = ", ".join(f"{(point + 0.5) / n_points}D" for point in range(n_points))
-    points = (
-        scored.groupBy(*keys, truth, F.expr(f"spark_partition_id() DIV {_SKETCHES_PER_TASK} AS part"))
-        .agg(F.expr("count(*) AS n"), F.expr(f"percentile_approx({score}, array({midpoints}), {n_points}) AS points"))
-        .withColumn("point", F.explode("points"))
-    )
+    points = quantile_points(scored, [*keys, truth], score, n_points)
     return area_under_roc(points, keys, "point", truth, weight="n").selectExpr(
         *keys, *(f"{total} DIV {n_points} AS {total}" for total in ("n_positives", "n_negatives")), "auc AS est_auc"
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from topicsieve.functions import text
 from topicsieve.functions.scores import is_relevant, prediction
 from topicsieve.operators.joins import join_by_key
+from topicsieve.operators.sketches import quantile_points
 from topicsieve.runtime.sizing import lookup_table
 
 N_BINS = 10
@@ -117,16 +118,16 @@ def unit_histogram(scores: DataFrame, n_bins: int = N_BINS) -> DataFrame:
     return scores.groupBy(*_BY_RUN, bin_no).agg(F.expr("count(*) AS n_scores"))
 
 
-def approx_quantiles(scores: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 2000) -> DataFrame:
-    """Percentiles of each run's probabilities, with a rank error of 1 / `accuracy`."""
-    pcts = f"array({', '.join(map(str, percentiles))})"
+def approx_quantiles(scores: DataFrame, percentiles: Sequence[int] = PERCENTILES, n_points: int = 1000) -> DataFrame:
+    """Percentiles of each run's probabilities, with a rank error of 1.5 / `n_points`."""
+    run = Window.partitionBy(*_BY_RUN)
     return (
-        scores.groupBy(*_BY_RUN)
-        .agg(
-            F.percentile_approx("probability", [pct / 100 for pct in percentiles], accuracy).alias("quantiles"),
-            F.expr("count(*) AS n_scores"),
-        )
-        .selectExpr(*_BY_RUN, f"inline(arrays_zip({pcts}, quantiles)) AS (pct, probability)", "n_scores")
+        quantile_points(scores, _BY_RUN, "probability", n_points)
+        .withColumns({"reached": F.sum("n").over(run.orderBy("point")), "total": F.sum("n").over(run)})
+        .withColumn("pct", F.explode(F.lit(list(percentiles))))
+        .where("100 * reached >= pct * total")
+        .groupBy(*_BY_RUN, "pct")
+        .agg(F.min("point").alias("probability"), F.expr(f"max(total) DIV {n_points} AS n_scores"))
     )
 
 
