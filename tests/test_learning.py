@@ -20,7 +20,7 @@ from topicsieve.learning.settings import CLASSIFIERS, NAIVE_BAYES, Fit, Setting,
 from topicsieve.learning.trainer import FAN_IN, WEIGHTS_PER_WAVE, Model, Trainer, hashed_examples
 from topicsieve.plans.classifiers import converged_coefficients, judgment_scores
 from topicsieve.runtime.session import overridden
-from topicsieve.runtime.sizing import SLICE_BYTES
+from topicsieve.runtime.sizing import SLICE_BYTES, stored_bytes
 
 SCHEMA = "collection_id string, row_key bigint, label int, fold int, words array<string>"
 NARROW = Setting(num_features=16)
@@ -95,6 +95,23 @@ def test_a_model_ignores_other_collections_held_out_folds_and_partitioning(spark
     assert dense(together) == pytest.approx(dense(alone), abs=1e-9)
 
 
+def test_collected_sums_do_not_grow_with_the_number_of_partitions(spark, texts, monkeypatch):
+    wanted, sizes, to_arrow = Fit("a", Setting(max_iter=2)), [], type(texts).toArrow
+    [in_one_task] = fit(texts, wanted)
+
+    def measured(rows):
+        collected = to_arrow(rows)
+        sizes.append(collected.nbytes)
+        return collected
+
+    monkeypatch.setattr(type(texts), "toArrow", measured)
+    with overridden(spark, {SLICE_BYTES.setting: stored_bytes(texts) // 24}):
+        [in_many_tasks] = fit(texts, wanted)
+    # Five sums for the moments and one for each gradient, of eight bytes a weight.
+    assert [round(size / 8 / wanted.setting.num_features) for size in sizes] == [5, 1, 1]
+    assert dense(in_many_tasks) == pytest.approx(dense(in_one_task), abs=1e-9)
+
+
 def test_a_missing_class_or_no_words_leave_only_an_intercept(spark):
     texts = [("one class", 1, 1, 0, ["a"]), ("one class", 2, 1, 1, ["b"])]
     texts += [("blank", 1, 1, 0, []), ("blank", 2, 0, 0, [])]

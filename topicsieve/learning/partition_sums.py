@@ -80,7 +80,8 @@ def sum_partition(
 
 
 def merge_totals(totals: pa.Table) -> pa.Table:
-    """Add up some rows of `sum_partition` that belong to one request."""
+    """Add up some rows of `sum_partition` that belong to one request, by `part`, in whatever order they arrived."""
+    totals = totals.sort_by("part")
     merged = sum(np.frombuffer(total) for total in totals["total"].to_pylist())
     return totals.slice(0, 1).drop_columns("total").append_column("total", [[merged.tobytes()]])
 
